@@ -1,0 +1,43 @@
+"""Keeping each flight's seat inventory current while passenger rows arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tarmac.plans.bookings.parties import booked_passengers
+from tarmac.plans.seats.seat_maps import MASKS, count_in, empty_seat_map, first_in, held_masks, remove_held
+from tarmac.sources.folders import Folder
+from tarmac.sources.scratch import materialize
+from tarmac.streaming.sinks import UpsertTable, for_each_batch
+
+
+def inventory_table(output: Folder) -> UpsertTable:
+    """One row per flight: ``seats_held``, ``seats_vacant``, ``first_seat`` and the ``sections`` of its seat map."""
+    return UpsertTable(output / "inventory", ["flight_code"])
+
+
+def track_seat_inventory(
+    passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame, output: Folder
+) -> StreamingQuery:
+    """Start with empty cabins, and after each batch of ``passengers`` upsert the flights that it touches.
+
+    The table is the only state. Taking a seat twice changes nothing, so repeated rows need no further memory.
+    """
+    inventory = inventory_table(output)
+    inventory.upsert(_summarise(empty_seat_map(flights, seats)), 0)
+
+    def update(batch: DataFrame, number: int) -> None:
+        taken = materialize(held_masks(booked_passengers(batch, bookings)))
+        touched = inventory.read().join(taken, "flight_code", "left_semi").selectExpr("flight_code", "inline(sections)")
+        inventory.upsert(_summarise(remove_held(touched.join(taken, ["flight_code", "section"], "left"))), number + 1)
+
+    return for_each_batch(passengers.select("booking_number", "seat_id"), output / "progress", update)
+
+
+def _summarise(seat_map: DataFrame) -> DataFrame:
+    return seat_map.groupBy("flight_code").agg(
+        count_in("seats & ~vacant").alias("seats_held"),
+        count_in("vacant").alias("seats_vacant"),
+        first_in("strict_pairs").alias("first_seat"),
+        F.collect_list(F.struct("section", *MASKS)).alias("sections"),
+    )

@@ -1,0 +1,76 @@
+"""Feeding a stored table to a streaming job in several deliveries, to catch up on a backlog or rehearse a restart."""
+
+from collections.abc import Callable, Sequence
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tarmac.session import apply_defaults, overridden
+from tarmac.sources.folders import Folder
+from tarmac.sources.schemas import INBOXES, TABLES
+from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.tables import scan_table, table_path
+
+DELIVERIES = 3
+
+_BYTES_PER_FILE = 32 << 20
+_BYTES_PER_STATE_PARTITION = 1 << 20
+
+
+def read_inbox(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
+    """Stream the Parquet files that appear in a folder under the table's fixed schema, each inbox row once."""
+    rows = apply_defaults(spark).readStream.schema(TABLES[table].ddl).parquet(inbox_dir, recursiveFileLookup=True)
+    return rows.dropDuplicates([INBOXES[table].key]) if table in INBOXES else rows
+
+
+class Replay:
+    """A table cut into deliveries, which appear one by one in the inbox folder that ``stream`` reads.
+
+    With ``in_key_order`` the deliveries are ascending ranges of the table's key. Otherwise rows are dealt evenly,
+    so that they come arbitrarily late and copies come in different deliveries.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, in_key_order: bool = False):
+        self.size = Folder(spark, table_path(data_dir, table)).size()
+        self._files_per_delivery = max(ceil(self.size / DELIVERIES / _BYTES_PER_FILE), 1)
+        self._folder = scratch_folder(spark, f"replay-{table}")
+
+        rows, files = scan_table(spark, data_dir, table), DELIVERIES * self._files_per_delivery
+        rows = rows.repartitionByRange(files, TABLES[table].key) if in_key_order else rows.repartition(files)
+        rows.write.parquet(f"{self._folder.path}/backlog")
+        (self._folder / "inbox").make()
+        self.stream = read_inbox(spark, f"{self._folder.path}/inbox", table)
+
+    def deliver(self, number: int) -> None:
+        """Make the next files appear in the inbox, all at the same moment."""
+        backlog, parcel = self._folder / "backlog", self._folder / "parcel"
+        parcel.make()
+        for name in sorted(backlog.names(), key=_part_number)[: self._files_per_delivery]:
+            (backlog / name).move_to(parcel / name)
+        parcel.move_to(self._folder / f"inbox/{number}")
+
+
+def run_replay(start: Callable[[], StreamingQuery], replays: Sequence[Replay]) -> None:
+    """Run a streaming job over all deliveries. After the first, it is stopped and restarted from its progress.
+
+    A stream keeps the number of state partitions that it starts with and pays for each in every batch, so a small
+    backlog gets fewer than the session's number of shuffle partitions.
+    """
+    spark = replays[0].stream.sparkSession
+    wanted = 1 + ceil(sum(replay.size for replay in replays) / _BYTES_PER_STATE_PARTITION)
+    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for numbers in ([0], range(1, DELIVERIES)):
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start()
+        try:
+            for number in numbers:
+                for replay in replays:
+                    replay.deliver(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def _part_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
