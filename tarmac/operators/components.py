@@ -14,9 +14,9 @@ from tarmac.sources.scratch import materialize_counted
 
 def link_groups(rows: DataFrame, group_by: Sequence[str], member: str) -> DataFrame:
     """Edges that connect the members of each group: one from each to the lowest, and not one per pair."""
-    lowest = rows.groupBy(*group_by).agg(F.min(member).alias("node"), F.max(member).alias("_highest"))
-    linked = lookup(rows.select(*group_by, member), lowest.where("node < _highest"), group_by, "inner")
-    return linked.selectExpr("node", f"{member} AS other").where("node != other")
+    extremes = rows.groupBy(*group_by).agg(F.min(member).alias("_lowest"), F.max(member).alias("_highest"))
+    linked = lookup(rows.select(*group_by, member), extremes.where("_lowest < _highest"), group_by, "inner")
+    return linked.where(f"_lowest != {member}").selectExpr("_lowest AS node", f"{member} AS other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -53,16 +53,18 @@ def check_primary_key(rows: DataFrame, existing: DataFrame, key: str, order_by:
 
 
 def first_claims(rows: DataFrame, existing: DataFrame, columns: Sequence[str], claimant: str) -> DataFrame:
-    """Count, as ``claims_won``, the values of ``columns`` that each claimant is lowest on and that are not stored.
+    """The lowest ``claimant`` of each value of ``columns`` that is not stored, in one row per value.
 
-    Claimants that win nothing have no row. Repeats are aggregated away before any join, and ``existing`` is
-    only joined to the batch's values, so a small batch is checked without shuffling a large table.
+    This is an aggregation and not a join, so a value that is repeated very often shrinks before the shuffle.
     """
-    columns = list(columns)
-    claims = rows.where(~any_null(columns)).groupBy(*columns).agg(F.min(claimant).alias(claimant))
-    taken = lookup(existing.select(*columns), claims, columns, "inner").select(*columns, claimant).distinct()
-    scores = stack([claims.selectExpr(claimant, "1 AS _won"), taken.selectExpr(claimant, "-1 AS _won")])
-    return scores.groupBy(claimant).agg(F.sum("_won").alias("claims_won")).where("claims_won > 0")
+    return (
+        stack([rows.select(*columns, claimant), existing.select(*columns)])
+        .where(~any_null(columns))
+        .groupBy(*columns)
+        .agg(F.min(claimant).alias(claimant), F.bool_or(F.isnull(claimant)).alias("_is_stored"))
+        .where("NOT _is_stored")
+        .select(claimant)
+    )
 
 
 def _in_order_of(rows: DataFrame, checked: DataFrame) -> DataFrame:

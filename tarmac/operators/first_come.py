@@ -1,8 +1,9 @@
 """First come, first served, where each claimant gets everything that it claims or nothing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
@@ -54,21 +55,27 @@ def _sweep(claims: DataFrame, claimant: str, resource: list[str]) -> DataFrame:
 
 
 def _sweep_range(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge each claimant by its claims in this range.
+    verdicts = judge_range(batches, follows_others=TaskContext.get().partitionId() > 0)
+    yield pa.record_batch({name: pa.array(verdicts.keys(), pa.int64()), "verdict": pa.array(verdicts.values(), pa.int32())})
 
-    The range's opening claimant may have more claims in the range before. So, except in the first range, the
-    fate of a resource is unknown if that claimant or a lower one wants it.
+
+def judge_range(batches: Iterable[pa.RecordBatch], follows_others: bool) -> dict[int, int]:
+    """Judge each claimant by its rows in one sorted range: claimant, the resource's lowest claimant, resource.
+
+    In a range that follows others, the opening claimant may have more claims in the range before. So the fate of
+    a resource is unknown there if that claimant or a lower one wants it.
     """
-    follows_others = TaskContext.get().partitionId() > 0
     rows = (row for batch in batches for row in zip(*(column.to_numpy().tolist() for column in batch.columns)))
-    awaiting, claimants, verdicts = {}, [], []
+    verdicts, for_next_claimant, unknown_up_to = {}, {}, -inf
     for claimant, group in groupby(rows, itemgetter(0)):
-        claimants.append(claimant)
+        if follows_others and not verdicts:
+            unknown_up_to = claimant
         wanted = [(row[1], row[2:]) for row in group]
-        verdict = max(awaiting.get(resource, GRANTED) for _, resource in wanted)
-        if follows_others and any(lowest < claimant and lowest <= claimants[0] for lowest, _ in wanted):
+        verdict = max(for_next_claimant.get(resource, GRANTED) for _, resource in wanted)
+        if any(lowest < claimant and lowest <= unknown_up_to for lowest, _ in wanted):
             verdict = max(verdict, UNDECIDED)
         if verdict != REFUSED:
-            awaiting.update((resource, REFUSED if verdict == GRANTED else UNDECIDED) for _, resource in wanted)
-        verdicts.append(verdict)
-    yield pa.record_batch({name: pa.array(claimants, pa.int64()), "verdict": pa.array(verdicts, pa.int32())})
+            consequence = REFUSED if verdict == GRANTED and claimant > unknown_up_to else UNDECIDED
+            for_next_claimant.update((resource, consequence) for _, resource in wanted)
+        verdicts[claimant] = verdict
+    return verdicts

@@ -46,13 +46,20 @@ def count_overlaps(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     No pairs are formed. Within a time cell the count is the rows that depart before the slot ends, less those
     that have arrived when it starts. Two slots that both reach in from earlier cells were counted there.
     """
-    slots = rows.groupBy(*by, *SLOT).agg(F.count("*").alias("copies"))
-    ends = slots.selectExpr("*", _cells_touched(_COUNTING_CELL_BITS)).selectExpr(
-        "*",
-        f"shiftright(departs, {_COUNTING_CELL_BITS}) < cell AS reaches_in",
-        "stack(2, departs, true, arrives, false) AS (minute, is_departure)",
+    cell = Window.partitionBy(*by, "cell")
+    ends = (
+        rows.groupBy(*by, *SLOT)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", _cells_touched(_COUNTING_CELL_BITS))
+        .withColumn("in_cell", F.sum("copies").over(cell))
+        .where("in_cell > 1")
+        .selectExpr(
+            "*",
+            f"shiftright(departs, {_COUNTING_CELL_BITS}) < cell AS reaches_in",
+            "stack(2, departs, true, arrives, false) AS (minute, is_departure)",
+        )
     )
-    so_far = Window.partitionBy(*by, "cell").orderBy("minute", "is_departure").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = cell.orderBy("minute", "is_departure").rowsBetween(Window.unboundedPreceding, 0)
     swept = ends.withColumns(
         {
             "departed": F.expr("sum(IF(is_departure, copies, 0))").over(so_far),

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows whose 8-byte fingerprints are broadcast.
+MOST_FINGERPRINTS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
@@ -18,6 +21,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, batch_rows: int, columns: Sequence[str]) -> DataFrame:
+    """Drop rows of a large table that cannot equal any of a batch's ``batch_rows`` rows in ``columns``.
+
+    A small batch then costs a scan of the table but no shuffle of it. For a large one the table stays as it is.
+    """
+    if batch_rows > MOST_FINGERPRINTS:
+        return table
+    types = dict(table.dtypes)
+    fingerprint = F.expr(f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})")
+    wanted = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
+    return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

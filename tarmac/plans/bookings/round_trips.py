@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import fields_of, is_well_formed, records
 from tarmac.operators.constraints import any_null, first_claims
-from tarmac.operators.joins import lookup, stack
+from tarmac.operators.joins import lookup, narrow_to_batch, stack
 from tarmac.operators.numbering import largest_key, number_rows
 from tarmac.operators.verdicts import accepted, is_accepted, reject
 from tarmac.plans.bookings.manifests import explode_manifests
 from tarmac.sources.loads import LoadJob
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize_counted
 from tarmac.sources.store import Store
 
 PAYER = ("card_issued_by", "cardholders_name")
@@ -63,9 +63,11 @@ def check_requests(requests: DataFrame, flights: DataFrame, schedules: DataFrame
     """
     routed = validate_round_trips(requests, flights, schedules).select(*requests.columns, "reason")
     complete = reject(routed, "missing_field", any_null(PURCHASE))
-    valid = materialize(reject(complete, "bad_manifest", ~F.forall(records("manifest"), is_well_formed)))
-    legs_won = first_claims(expand_booking_legs(accepted(valid)), bookings, NATURAL_KEY, "request_id")
-    checked = reject(valid.join(legs_won, "request_id", "left"), "duplicate_booking", F.expr("NOT claims_won <=> 2"))
+    valid, count = materialize_counted(reject(complete, "bad_manifest", ~F.forall(records("manifest"), is_well_formed)))
+    legs = expand_booking_legs(accepted(valid))
+    stored = narrow_to_batch(bookings, legs, 2 * count, NATURAL_KEY)
+    legs_won = first_claims(legs, stored, NATURAL_KEY, "request_id").groupBy("request_id").count()
+    checked = reject(valid.join(legs_won, "request_id", "left"), "duplicate_booking", F.expr("NOT count <=> 2"))
     return checked.select(*valid.columns)
 
 

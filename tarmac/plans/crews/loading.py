@@ -12,13 +12,13 @@ from tarmac.operators.constraints import (
 )
 from tarmac.operators.first_come import refused_claimants
 from tarmac.operators.intervals import SLOT, refused_intervals
-from tarmac.operators.joins import lookup, stack
+from tarmac.operators.joins import lookup, narrow_to_batch, stack
 from tarmac.operators.numbering import assign_keys
 from tarmac.operators.verdicts import accepted, rejected
 from tarmac.plans.flights.routes import stored_timed_flights
 from tarmac.sources.loads import LoadJob, as_offered
 from tarmac.sources.schemas import STORED
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, materialize_counted
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
 
@@ -53,8 +53,9 @@ def check_crew_rows(offered: DataFrame, flights: DataFrame, employees: DataFrame
 
 def assign_crews(offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
     """Check assignments one by one, then their ids, then their pairs, and give the accepted ones ids."""
-    checked = materialize(check_crew_rows(offered, flights, employees))
-    checked = check_unique(check_primary_key(checked, crews, CREWS.key, "row_id"), crews, CREWS.unique, "row_id")
+    batch, count = materialize_counted(check_crew_rows(offered, flights, employees))
+    checked = check_primary_key(batch, narrow_to_batch(crews, batch, count, [CREWS.key]), CREWS.key, "row_id")
+    checked = check_unique(checked, narrow_to_batch(crews, batch, count, CREWS.unique), CREWS.unique, "row_id")
     return assign_keys(checked, crews, CREWS.key, ["row_id"])
 
 

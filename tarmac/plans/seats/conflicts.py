@@ -9,7 +9,7 @@ from tarmac.operators.joins import lookup, stack
 from tarmac.operators.numbering import number_within
 from tarmac.plans.bookings.parties import booked_passengers
 from tarmac.plans.bookings.round_trips import expand_booking_legs
-from tarmac.plans.seats.seat_maps import empty_seat_map, held_masks, locate_seats, take_seats
+from tarmac.plans.seats.seat_maps import empty_seat_map, held_masks, locate_seats, on_crowded_seats, take_seats
 from tarmac.plans.seats.vacancy import vacant_seats
 from tarmac.sources.scratch import materialize
 
@@ -17,16 +17,11 @@ FLIGHT_SEAT = ("flight_code", "seat_id")
 
 
 def double_booked_seats(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The seats that two or more different passenger rows hold on one flight, and the booking that came first.
-
-    A plain count finds the few seats in question, so that only their rows go through the distinct counts.
-    """
-    holders = booked_passengers(passengers.where("seat_id IS NOT NULL"), bookings)
-    crowded = holders.groupBy(*FLIGHT_SEAT).count().where("count > 1")
+    """The seats that two or more different passenger rows hold on one flight, and the booking that came first."""
+    holders = booked_passengers(passengers, bookings).select("flight_code", "time_of_booking", *passengers.columns)
     claim = F.struct(F.isnull("time_of_booking"), "time_of_booking", "booking_number")
     return (
-        lookup(holders, crowded, FLIGHT_SEAT, "left_semi")
-        .select("flight_code", "time_of_booking", *passengers.columns)
+        on_crowded_seats(holders)
         .distinct()
         .groupBy(*FLIGHT_SEAT)
         .agg(
@@ -54,8 +49,7 @@ def reseat_misplaced_passengers(
         .select("flight_code", *order, F.expr("(seat_aircraft = aircraft_id) IS TRUE AS in_cabin"))
     )
     seated = on_board.where("in_cabin")
-    crowded = seated.groupBy(*FLIGHT_SEAT).count().where("count > 1")
-    rivals = lookup(seated, crowded, FLIGHT_SEAT, "left_semi").distinct().withColumn("holder", F.struct(*order))
+    rivals = on_crowded_seats(seated).distinct().withColumn("holder", F.struct(*order))
     keepers = rivals.groupBy(*FLIGHT_SEAT).agg(F.min("holder").alias("keeper"))
     displaced = lookup(rivals, keepers, FLIGHT_SEAT, "inner").where("holder > keeper").select(*on_board.columns)
 

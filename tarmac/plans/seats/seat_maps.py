@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
 from tarmac.plans.bookings.parties import booked_passengers
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Tables
 
 # The seat_placement of a seat next to the aisle. Two such seats in a row have the aisle between them.
@@ -62,6 +63,23 @@ def held_masks(holdings: DataFrame, holder: Sequence[str] = ("flight_code",)) ->
     return located.groupBy(*holder, "section").agg(F.bit_or("bit").alias("held"))
 
 
+def on_crowded_seats(holdings: DataFrame) -> DataFrame:
+    """The rows whose ``flight_code`` and ``seat_id`` another row has too, and a few that share their section.
+
+    Adding up a section's bits and taking each off once leaves the surplus holders. Unless some seat has three or
+    more, which makes the sum carry, that is exactly the mask of the crowded seats.
+    """
+    located = locate_seats(holdings.where("seat_id IS NOT NULL"))
+    crowded = (
+        located.groupBy("flight_code", "section")
+        .agg(F.expr("count(*) AS rows"), F.expr("bit_or(bit) AS held"), F.expr("try_sum(bit) - bit_or(bit) AS surplus"))
+        .where("rows > bit_count(held)")
+        .selectExpr("flight_code", "section", "IF(bit_count(surplus) + bit_count(held) = rows, surplus, held) AS mask")
+    )
+    matched = lookup(located, materialize(crowded), ["flight_code", "section"], "inner")
+    return matched.where("mask & bit != 0").select(*holdings.columns)
+
+
 def cabin_sections(seats: DataFrame) -> DataFrame:
     """The masks of every aircraft's sections while nobody is on board."""
     neighbours = seats.selectExpr(

@@ -54,11 +54,11 @@ def travel_circles(passengers: DataFrame) -> DataFrame:
     """Group the ids that chains of shared bookings connect. A circle is named after its lowest id."""
     known = passengers.where("person_id IS NOT NULL")
     links = link_groups(known.where("booking_number IS NOT NULL"), ["booking_number"], "person_id")
-    members = (
+    linked = connected_components(links).toDF("person_id", "circle")
+    circles = linked.groupBy("circle").agg(F.min("person_id").alias("circle_id"), F.count("*").alias("circle_size"))
+    return (
         known.select("person_id")
         .distinct()
-        .join(connected_components(links).toDF("person_id", "circle"), "person_id", "left")
-        .withColumn("circle", F.coalesce("circle", "person_id"))
+        .join(lookup(linked, circles, "circle"), "person_id", "left")
+        .selectExpr("person_id", "coalesce(circle_id, person_id) AS circle_id", "coalesce(circle_size, 1) AS circle_size")
     )
-    circles = members.groupBy("circle").agg(F.min("person_id").alias("circle_id"), F.count("*").alias("circle_size"))
-    return lookup(members, circles, "circle").drop("circle")

@@ -25,26 +25,36 @@ def recommend_destinations(
         .join(flown, "flight_code")
         .groupBy("person_id")
         .agg(
-            F.expr("min(struct(origin IS NULL, flight_date, flight_code, origin)).origin AS home"),
+            F.expr("nvl(min(struct(origin IS NULL, flight_date, flight_code, origin)).origin, '') AS home"),
             F.sort_array(F.collect_set("origin")).alias("left_from"),
             F.collect_set("destination").alias("visited"),
         )
     )
-    visitors = travellers.select("home", F.explode("visited").alias("airport")).groupBy("home", "airport").count()
-    ranked = F.expr("sort_array(collect_list(struct(-count, airport))).airport")
-    overall = visitors.groupBy("airport").agg(F.sum("count").alias("count")).select(ranked).scalar()
-    by_home = visitors.groupBy("home").agg(ranked.alias("nearby"))
-
-    # A list's first entries are enough: only the visited airports can drop out of them.
-    enough = F.size("visited") + suggestions
-    candidates = F.concat(
-        F.filter("left_from", lambda airport: F.array_contains("overall", airport)),
-        F.slice(F.coalesce("nearby", F.array()), 1, enough),
-        F.slice("overall", 1, enough),
-    )
+    # Only visited airports can drop out of a list, so a traveller needs no more of it than this power of two.
+    travellers = travellers.withColumn("depth", F.expr(f"shiftleft(1, int(ceil(log2(size(visited) + {suggestions}))))"))
+    candidates = "array_except(concat(array_except(left_from, never_visited), favourites), visited)"
     return (
-        lookup(travellers, by_home, "home")
-        .withColumn("overall", overall)
-        .select("person_id", F.posexplode(F.slice(F.array_except(candidates, "visited"), 1, suggestions)))
+        lookup(travellers, _favourites(travellers, flown), ["home", "depth"])
+        .selectExpr("person_id", f"posexplode(slice({candidates}, 1, {suggestions}))")
         .selectExpr("person_id", "pos + 1 AS suggestion_rank", "col AS destination")
     )
+
+
+def _favourites(travellers: DataFrame, flown: DataFrame) -> DataFrame:
+    """For each ``home`` and ``depth``: that many of the home's favourite airports, then that many of everybody's."""
+    visits = travellers.selectExpr("home", "depth", "explode(visited) AS airport")
+    visitors = materialize(visits.groupBy("home", "airport").agg(F.count("*").alias("count"), F.max("depth").alias("depth")))
+    ranked = F.expr("sort_array(collect_list(struct(-count, airport))).airport")
+    overall = visitors.groupBy("airport").agg(F.sum("count").alias("count")).select(ranked)
+    never_visited = flown.select("origin").subtract(visitors.select("airport")).select(F.collect_list("origin"))
+    return (
+        visitors.groupBy("home")
+        .agg(ranked.alias("nearby"), F.expr("bit_count(max(depth) - 1) AS deepest"))
+        .selectExpr("*", "explode(transform(sequence(0, deepest), power -> shiftleft(1, power))) AS depth")
+        .select(
+            "home",
+            "depth",
+            F.concat(F.slice("nearby", 1, "depth"), F.slice(overall.scalar(), 1, "depth")).alias("favourites"),
+            never_visited.scalar().alias("never_visited"),
+        )
+    )

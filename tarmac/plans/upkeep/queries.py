@@ -32,8 +32,8 @@ def run_all_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     After a stop, the same call goes on without repeating finished jobs.
     """
     store = Store(spark, data_dir, store_dir)
-    store.copy_tables(*STORED)
-    return inboxes.work_off_inboxes(store, load)
+    report, _ = concurrently(spark, partial(inboxes.work_off_inboxes, store, load), partial(store.copy_tables, *STORED))
+    return report
 
 
 def column_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:

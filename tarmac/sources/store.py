@@ -11,6 +11,7 @@ Nothing is overwritten or removed. A store expects one writer at a time and atom
 """
 
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ class Store(Tables):
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         super().__init__(spark, data_dir)
         self.root = Folder(spark, store_dir) if store_dir else scratch_folder(spark, "store")
+        self._copying = {table: Lock() for table in STORED}
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. A load shows in all of its tables at once, when it has finished."""
@@ -48,12 +50,11 @@ class Store(Tables):
 
     def copy_tables(self, *tables: str) -> None:
         """Copy those of the tables that the store does not have yet from the input folder."""
-        missing = [table for table in tables if self._current_version(table) is None]
-        concurrently(self.spark, *(partial(self.replace_rows, table, self.read(table)) for table in missing))
+        concurrently(self.spark, *(partial(self._copy_table, table) for table in tables))
 
     def append_rows(self, table: str, rows: DataFrame, label: str) -> None:
         """Add rows, matched by column name and converted to the table's types. Each label is added once."""
-        self.copy_tables(table)
+        self._copy_table(table)
         (self._current_version(table) / label).publish(conform(rows, table))
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
@@ -84,6 +85,11 @@ class Store(Tables):
             (job, load) for job in journal.names() for load in sorted({*(journal / job).names()} - {*self.loads(job)})
         ]
 
+    def _copy_table(self, table: str) -> None:
+        with self._copying[table]:
+            if self._current_version(table) is None:
+                self.replace_rows(table, super().read(table))
+
     def _read_loads(self, area: str, job: str) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.root.path}/{area}/{job}/{load}" for load in self.loads(job)))
 

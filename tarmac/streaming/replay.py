@@ -37,7 +37,10 @@ class Replay:
         self._folder = scratch_folder(spark, f"replay-{table}")
 
         rows, files = scan_table(spark, data_dir, table), DELIVERIES * self._files_per_delivery
-        rows = rows.repartitionByRange(files, TABLES[table].key) if in_key_order else rows.repartition(files)
+        if in_key_order:
+            rows = rows.repartitionByRange(files, TABLES[table].key)
+        else:
+            rows = rows.selectExpr("*", "_metadata.row_index").repartition(files, "row_index").drop("row_index")
         rows.write.parquet(f"{self._folder.path}/backlog")
         (self._folder / "inbox").make()
         self.stream = read_inbox(spark, f"{self._folder.path}/inbox", table)
