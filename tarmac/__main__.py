@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tarmac.catalog import entry_points
 from tarmac.operators.verdicts import RejectedRowError
 from tarmac.session import build_session
-from tarmac.sources.scratch import clear_scratch
+from tarmac.sources.scratch import temporary_scratch
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -50,11 +50,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parse_arguments(arguments))
     spark = build_session(options.pop("master"))
     try:
-        run(spark, **options)
+        with temporary_scratch(spark):
+            run(spark, **options)
     except RejectedRowError as rejection:
         sys.exit(f"Rejected: {rejection}")
     finally:
-        clear_scratch(spark)
         spark.stop()
 
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.sources.scratch import materialize_measured
 
 # The grid has this many cells per standard deviation, and this many on either side of the mean.
 _CELLS_PER_UNIT = 4
-_OUTERMOST_CELL = 20
+_LAST_CELL = 20
 # Coordinates are summed as whole multiples of this step, because integer sums do not depend on their order.
 _STEP = 1e-4
 _RESTARTS = 8
@@ -25,28 +25,35 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], clusters: int, name:
     """
     if len(features) > 3:
         raise ValueError("The histogram is only small for up to three features")
-    summaries = {
-        f"feature_{index}": F.expr(f"array(avg({feature}), IF(min({feature}) < max({feature}), stddev_pop({feature}), 0))")
-        for index, feature in enumerate(features)
-    }
-    rows, measured = materialize_measured(rows, **summaries)
-    point = [
-        f"(({feature}) - {mean:.9e}) / {spread:.9e}" if spread else "0D"
-        for feature, (mean, spread) in zip(features, map(measured.get, summaries))
-    ]
-    cell = (f"least(greatest(floor({axis} * {_CELLS_PER_UNIT}), -{_OUTERMOST_CELL}), {_OUTERMOST_CELL})" for axis in point)
-    sums = (F.expr(f"sum(CAST({axis} / {_STEP:e} AS BIGINT))") for axis in point)
-    histogram = rows.groupBy(F.expr(f"array({', '.join(cell)}) AS cell")).agg(F.count("*"), *sums).drop("cell").collect()
-    if not histogram:
+    rows, scales = materialize_measured(rows, **{feature: _mean_and_spread(feature) for feature in features})
+    point = [_standardised(feature, *scales[feature]) for feature in features]
+    cells = _histogram(rows, point)
+    if not len(cells):
         return rows.withColumn(name, F.lit(0))
 
-    cells = np.array(sorted(histogram), dtype=float)
     centres = _fit_centres(cells[:, 1:] * _STEP / cells[:, :1], cells[:, 0], clusters)
     distances = (" + ".join(f"pow({axis} - {at:.9e}, 2)" for axis, at in zip(point, centre)) for centre in centres)
     choices = ", ".join(f"struct({distance} AS distance, {index} AS id)" for index, distance in enumerate(distances))
     return rows.withColumn(name, F.expr(f"array_min(array({choices})).id"))
 
 
+def _mean_and_spread(feature: str) -> Column:
+    return F.expr(f"array(avg({feature}), IF(min({feature}) < max({feature}), stddev_pop({feature}), 0))")
+
+
+def _standardised(feature: str, mean: float, spread: float) -> str:
+    """Keeping seven digits of the scale hides the noise that the order of floating-point sums leaves in it."""
+    return f"(({feature}) - {mean:.6e}) / {spread:.6e}" if spread else "0D"
+
+
+def _histogram(rows: DataFrame, point: Sequence[str]) -> np.ndarray:
+    """One sorted row per occupied cell: its number of points, then the sums of their coordinates in steps."""
+    cell = (f"greatest(-{_LAST_CELL}, least(floor({axis} * {_CELLS_PER_UNIT}), {_LAST_CELL}))" for axis in point)
+    sums = (F.expr(f"sum(CAST({axis} / {_STEP:e} AS BIGINT))") for axis in point)
+    cells = rows.groupBy(F.expr(f"array({', '.join(cell)}) AS cell")).agg(F.count("*"), *sums).drop("cell")
+    return np.array(sorted(cells.collect()), dtype=float)
+
+
 def _fit_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
     """The best of several weighted runs of Lloyd's algorithm from k-means++ starts, in ascending order."""
     random = np.random.default_rng(0)

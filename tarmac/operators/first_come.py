@@ -56,7 +56,8 @@ def _sweep(claims: DataFrame, claimant: str, resource: list[str]) -> DataFrame:
 
 def _sweep_range(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     verdicts = judge_range(batches, follows_others=TaskContext.get().partitionId() > 0)
-    yield pa.record_batch({name: pa.array(verdicts.keys(), pa.int64()), "verdict": pa.array(verdicts.values(), pa.int32())})
+    columns = [pa.array(verdicts.keys(), pa.int64()), pa.array(verdicts.values(), pa.int32())]
+    yield pa.record_batch(columns, [name, "verdict"])
 
 
 def judge_range(batches: Iterable[pa.RecordBatch], follows_others: bool) -> dict[int, int]:

@@ -80,7 +80,8 @@ def refused_intervals(offers: DataFrame, held: DataFrame, key: str, order_by: st
     """
     offers = offers.selectExpr(order_by, key, "departs", "arrives - 1 AS last_minute")
     events = (
-        stack([offers.selectExpr(key, "departs AS minute", "1 AS offered"), held.withColumnRenamed("departs", "minute")])
+        offers.selectExpr(key, "departs AS minute", "1 AS offered")
+        .unionByName(held.selectExpr(key, "departs AS minute", "arrives"), allowMissingColumns=True)
         .groupBy(key, "minute")
         .agg(F.max("offered").alias("offered"), F.max("arrives").alias("arrives"))
     )

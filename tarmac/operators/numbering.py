@@ -11,7 +11,7 @@ from tarmac.operators.verdicts import accepted, is_accepted, with_reason
 from tarmac.sources.scratch import materialize
 
 # The most rows of one group that are numbered in a single task.
-LARGEST_WINDOW = 200_000
+LARGEST_WINDOW = 100_000
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -65,6 +65,17 @@ def number_within(
     return in_small.unionByName(in_large).select(*rows.columns, name)
 
 
+def with_previous(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **previous: str) -> DataFrame:
+    """Add values of the row before in the same group, as ``lag`` would. ``previous`` maps new names to columns.
+
+    Rows find their predecessor by position in one overall order, so no group has to fit a single task.
+    """
+    ordered = number_rows(rows, [*group_by, *order_by], "_place")
+    values = (f"{column} AS {name}" for name, column in previous.items())
+    before = ordered.selectExpr(*group_by, "_place + 1 AS _place", *values)
+    return ordered.join(before, ["_place", *group_by], "left").drop("_place")
+
+
 def largest_key(key: str, *tables: DataFrame) -> Column:
     """The largest value of ``key`` in the tables, or 0 if they have none."""
     keys = tables[0].select(key)

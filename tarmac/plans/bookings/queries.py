@@ -39,9 +39,10 @@ def book_round_trips_resume(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def validate_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, without booking, that each request's return reverses its outbound, and show the airports and date order."""
+    """Check, without booking, that each return reverses its outbound route, and show airports and date order."""
     tables = Tables(spark, data_dir)
-    return round_trips.validate_round_trips(tables.booking_requests, tables.flights, tables.flight_schedules).selectExpr(
+    validated = round_trips.validate_round_trips(tables.booking_requests, tables.flights, tables.flight_schedules)
+    return validated.selectExpr(
         "request_id",
         "outbound_origin",
         "outbound_destination",

@@ -73,7 +73,8 @@ def check_requests(requests: DataFrame, flights: DataFrame, schedules: DataFrame
 
 def book_round_trips(requests: DataFrame, flights: DataFrame, schedules: DataFrame, bookings: DataFrame) -> DataFrame:
     """Check the requests and give the accepted ones an ``outbound_booking`` and a ``return_booking`` number."""
-    numbered = number_rows(check_requests(requests, flights, schedules, bookings), ["request_id"], "trip", is_accepted())
+    checked = check_requests(requests, flights, schedules, bookings)
+    numbered = number_rows(checked, ["request_id"], "trip", is_accepted())
     return_booking = largest_key("booking_number", bookings) + 2 * F.col("trip")
     return numbered.withColumns({"outbound_booking": return_booking - 1, "return_booking": return_booking}).drop("trip")
 

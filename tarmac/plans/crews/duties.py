@@ -7,7 +7,10 @@ from tarmac.functions.times import MINUTES_PER_DAY, clock_time
 from tarmac.operators.intervals import SLOT, overlapping_pairs
 from tarmac.operators.joins import lookup
 from tarmac.operators.medians import exact_median
+from tarmac.operators.timelines import totals_at
 from tarmac.plans.crews.roles import FULL_CREW, with_role
+from tarmac.plans.flights.routes import CHANGE_MINUTES, with_previous_flight
+from tarmac.sources.scratch import materialize
 
 _ROLE_COUNTS = {"captain": "captains", "first officer": "first_officers", "cabin crew": "cabin_crew"}
 
@@ -87,6 +90,35 @@ def crew_rosters(crews: DataFrame, timed: DataFrame) -> DataFrame:
     )
 
 
+def crew_positioning(crews: DataFrame, timed: DataFrame) -> DataFrame:
+    """The duties that start at another airport than the one before ended, each with a flight to get there.
+
+    ``positioning_flight`` is the direct flight that lands first, or null if none leaves time to change at both ends.
+    """
+    flown = crews.select("employee_id", "flight_code").distinct().join(timed, "flight_code")
+    stranded = materialize(
+        with_previous_flight(flown, "employee_id")
+        .where("origin != landed_at")
+        .withColumn("minute", F.col("landed") + CHANGE_MINUTES)
+    )
+    way = ["landed_at", "origin"]
+    rides = (
+        timed.selectExpr("origin AS landed_at", "destination AS origin", "departs AS minute", "arrives", "flight_code")
+        .groupBy(*way, "minute")
+        .agg(F.min(F.struct("arrives", "flight_code")).alias("ride"))
+    )
+    soonest = totals_at(stranded, rides, way, ahead=True, ride=F.min("ride"))
+    return lookup(stranded, soonest, [*way, "minute"]).selectExpr(
+        "employee_id",
+        "flight_code",
+        "previous_flight",
+        "landed_at",
+        "origin AS needed_at",
+        "departs - landed AS minutes_between",
+        f"IF(ride.arrives + {CHANGE_MINUTES} <= departs, ride.flight_code, NULL) AS positioning_flight",
+    )
+
+
 def crew_cost_per_flight(crews: DataFrame, timed: DataFrame, employees: DataFrame) -> DataFrame:
     """Share each monthly salary among the employee's flights of that month by duration, and sum it per flight."""
     flights = timed.selectExpr("flight_code", "trunc(flight_date, 'month') AS month", "arrives - departs AS minutes")

@@ -1,5 +1,7 @@
 """Loading offered employees and crew assignments under the rules of their tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,6 @@ def offered_for(staff_inserts: DataFrame, table: str) -> DataFrame:
     return staff_inserts.where(F.col("target_table") == table).select("row_id", "statement_id", *STORED[table].columns)
 
 
-def without_given_keys(offered: DataFrame) -> DataFrame:
-    return offered.withColumn(CREWS.key, F.lit(None).cast("bigint"))
-
-
 def load_employees(offered: DataFrame, employees: DataFrame) -> DataFrame:
     """Check required values, widths and given ids, in that order, and give the accepted employees ids."""
     checked = check_lengths(check_not_null(offered, EMPLOYEES.required), EMPLOYEES.widths)
@@ -59,6 +57,18 @@ def assign_crews(offered: DataFrame, crews: DataFrame, flights: DataFrame, emplo
     return assign_keys(checked, crews, CREWS.key, ["row_id"])
 
 
+def check_crew_pairs(offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Check assignments by their flight and employee alone. Ids that they bring are dropped."""
+    keyless = offered.withColumn(CREWS.key, F.lit(None).cast("bigint"))
+    batch, count = materialize_counted(check_crew_rows(keyless, flights, employees))
+    return check_unique(batch, narrow_to_batch(crews, batch, count, CREWS.unique), CREWS.unique, "row_id")
+
+
+def assign_crew_pairs(offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
+    """Give each accepted pair a new id. The ids then do not depend on how an ordered inbox is cut into batches."""
+    return assign_keys(check_crew_pairs(offered, crews, flights, employees), crews, CREWS.key, ["row_id"])
+
+
 def assign_crew_statements(offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
     """Apply statements in order of their ids, each whole or not at all. Every row gets its statement's reason.
 
@@ -94,8 +104,7 @@ def assign_crews_without_overlap(
     Only the first offer of a pair competes. Its repeats fail as ``unique`` if it is accepted, else as it did.
     """
     pair = list(CREWS.unique)
-    checked = check_crew_rows(without_given_keys(offered), flights, employees)
-    checked = materialize(check_unique(checked, crews, pair, "row_id"))
+    checked = materialize(check_crew_pairs(offered, crews, flights, employees))
     slots = timed.select("flight_code", *SLOT)
     refused = refused_intervals(
         accepted(checked).join(slots, "flight_code"), crews.join(slots, "flight_code"), "employee_id", "row_id"
@@ -105,21 +114,21 @@ def assign_crews_without_overlap(
     return assign_keys(decided.select(*checked.columns), crews, CREWS.key, ["row_id"])
 
 
+def _crew_job(assign: Callable[..., DataFrame]) -> LoadJob:
+    return LoadJob(
+        assign.__name__,
+        lambda offered, store: assign(offered, store.flight_crews, store.flights, store.employees),
+        {"flight_crews": as_offered},
+    )
+
+
 LOAD_EMPLOYEES = LoadJob(
     "load_employees", lambda offered, store: load_employees(offered, store.employees), {"employees": as_offered}
 )
 
-ASSIGN_CREWS = LoadJob(
-    "assign_crews",
-    lambda offered, store: assign_crews(offered, store.flight_crews, store.flights, store.employees),
-    {"flight_crews": as_offered},
-)
-
-ASSIGN_CREW_STATEMENTS = LoadJob(
-    "assign_crew_statements",
-    lambda offered, store: assign_crew_statements(offered, store.flight_crews, store.flights, store.employees),
-    {"flight_crews": as_offered},
-)
+ASSIGN_CREWS = _crew_job(assign_crews)
+ASSIGN_CREW_PAIRS = _crew_job(assign_crew_pairs)
+ASSIGN_CREW_STATEMENTS = _crew_job(assign_crew_statements)
 
 ASSIGN_CREWS_WITHOUT_OVERLAP = LoadJob(
     "assign_crews_without_overlap",
@@ -134,7 +143,8 @@ def onboard_staff(store: Store, staff_inserts: DataFrame, load: str) -> DataFram
     """Load employees and then crews, so that new hires can fly. Returns the final crew rows with what is new."""
     hired = LOAD_EMPLOYEES.run(store, offered_for(staff_inserts, "employees"), load)
     assigned = ASSIGN_CREWS.run(store, offered_for(staff_inserts, "flight_crews"), load)
-    staff = store.employees.join(accepted(hired).selectExpr("employee_id", "true AS new_employee"), "employee_id", "left")
+    new_staff = accepted(hired).selectExpr("employee_id", "true AS new_employee")
+    staff = store.employees.join(new_staff, "employee_id", "left")
     return (
         store.flight_crews.join(accepted(assigned).selectExpr(CREWS.key, "true AS new_assignment"), CREWS.key, "left")
         .transform(lookup, staff, "employee_id")

@@ -1,7 +1,7 @@
 """Planning a season's crews from scratch.
 
 Flights are first chained into lines of work, each of which one crew can fly without ever being carried between
-airports. The lines are then staffed.
+airports. The workloads of the crews are then evened out, and the crews are staffed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +12,13 @@ from tarmac.operators.components import connected_components
 from tarmac.operators.intervals import SLOT
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_rows, number_within
-from tarmac.plans.crews.roles import flying_staff, with_crew_needs
+from tarmac.plans.crews.roles import FULL_CREW, flying_staff, with_crew_needs
 from tarmac.plans.flights.routes import CHANGE_MINUTES, ROUTE, with_both_airports
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, materialize_measured
+
+# The season is cut into quarters, and crews trade the rest of their lines at the start of these, in this order.
+_QUARTERS = 4
+_TRADING_QUARTERS = (2, 1, 3)
 
 
 def hand_overs(flights: DataFrame, rest_minutes: int) -> DataFrame:
@@ -55,30 +59,73 @@ def hand_overs(flights: DataFrame, rest_minutes: int) -> DataFrame:
 
 
 def lines_of_work(flights: DataFrame, rest_minutes: int) -> DataFrame:
-    """Give each flight the ``crew_number`` of its line, counted from the line with the most ``season_minutes``."""
-    chains = connected_components(hand_overs(flights, rest_minutes)).toDF("flight_code", "line")
-    chained = materialize(flights.join(chains, "flight_code", "left").withColumn("line", F.nvl("line", "flight_code")))
-    lines = chained.groupBy("line").agg(
-        F.expr("sum(arrives - departs) AS season_minutes"), F.min("flight_code").alias("lowest_code")
+    """Give each flight the number of its ``line``, counted from the line with the most flying."""
+    chains = connected_components(hand_overs(flights, rest_minutes)).toDF("flight_code", "chain")
+    chained = flights.join(chains, "flight_code", "left").withColumn("chain", F.coalesce("chain", "flight_code"))
+    lines = chained.groupBy("chain").agg(F.expr("sum(arrives - departs) AS flown"), F.min("flight_code").alias("code"))
+    lines = number_rows(lines, [F.desc("flown"), "code"], "line")
+    return materialize(lookup(chained, lines, "chain").select(*flights.columns, "line"))
+
+
+def trade_lines(stints: DataFrame, quarter: int, minute: int, crews: int) -> DataFrame:
+    """Let the first ``crews`` crews trade what is left of their lines when a quarter starts at ``minute``.
+
+    Among the crews that are then rested at one airport, the one that has flown least takes the most work. A stint
+    is the part of a line in one quarter, and keeps its flights while its ``crew_number`` changes.
+    """
+    done = f"quarter < {quarter}"
+    resting = (
+        stints.where(f"crew_number <= {crews}")
+        .groupBy("crew_number")
+        .agg(
+            F.expr(f"sum(IF({done}, minutes, 0)) AS flown"),
+            F.expr(f"sum(IF({done}, 0, minutes)) AS to_fly"),
+            F.expr(f"coalesce(max_by(destination, IF({done}, quarter, NULL)), min_by(origin, quarter)) AS airport"),
+            F.expr(f"bool_or({done} AND rested > {minute}) AS is_busy"),
+        )
+        .where("NOT is_busy")
+    )
+    sides = resting.selectExpr("airport", "crew_number", "stack(2, true, flown, false, -to_fly) AS (takes, load)")
+    trades = (
+        number_within(sides, ["airport", "takes"], ["load", "crew_number"], "turn")
+        .groupBy("airport", "turn")
+        .agg(F.max_by("crew_number", "takes").alias("taker"), F.min_by("crew_number", "takes").alias("crew_number"))
     )
-    lines = number_rows(lines, [F.desc("season_minutes"), "lowest_code"], "crew_number")
-    return lookup(chained, lines, "line").drop("line", "lowest_code")
+    new_crew = F.expr(f"IF({done}, crew_number, coalesce(taker, crew_number))")
+    traded = stints.join(trades, "crew_number", "left").withColumn("crew_number", new_crew)
+    return materialize(traded.select(*stints.columns))
 
 
 def plan_crew_rosters(timed: DataFrame, employees: DataFrame, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
     """One row per flight with both airports and per place in its crew, with the ``employee_id`` who fills it.
 
-    Everybody flies one line, so takes off where they last landed and at least ``rest_minutes`` later. The plan
-    is cheap in that it uses as few crews as possible and the lowest-paid people of each role. It is fair in that
-    crews take turns at every airport. Where a role runs out of people, the shortest lines stay open.
+    Everybody stays with one crew, which takes off where it last landed and at least ``rest_minutes`` later. The
+    plan is cheap in that it uses as few crews as possible and the lowest-paid people of each role. It is fair in
+    that crews take turns at every airport, and the full ones trade work to even out their ``season_minutes``.
+    Where a role runs out of people, its places stay open on the shortest lines.
     """
-    flights = materialize(with_both_airports(timed).select("flight_code", *ROUTE, *SLOT))
+    flights, season = materialize_measured(
+        with_both_airports(timed).select("flight_code", *ROUTE, *SLOT), first=F.min("departs"), last=F.max("departs")
+    )
+    start = season["first"] or 0
+    quarter_minutes = ((season["last"] or 0) - start) // _QUARTERS + 1
+    its_quarter = F.expr(f"(departs - ({start})) DIV {quarter_minutes}")
+    lines = lines_of_work(flights, rest_minutes).withColumn("quarter", its_quarter)
+
+    staff = number_within(flying_staff(employees), ["crew_role"], ["salary", "employee_id"], "pay_rank")
+    crews_by_role = (F.expr(f"count_if(crew_role = '{role}') DIV {needed}") for role, needed in FULL_CREW.items())
+    full_crews = min(flying_staff(employees).agg(*crews_by_role).first())
+    stints = _stints(lines, rest_minutes)
+    for quarter in _TRADING_QUARTERS:
+        stints = trade_lines(stints, quarter, start + quarter * quarter_minutes, full_crews)
+
+    season_minutes = F.sum("minutes").over(Window.partitionBy("crew_number")).alias("season_minutes")
     places = (
-        with_crew_needs(lines_of_work(flights, rest_minutes))
+        lines.join(stints.select("line", "quarter", "crew_number", season_minutes), ["line", "quarter"])
+        .transform(with_crew_needs)
         .selectExpr("*", "explode(sequence(1, needed)) AS place_number")
         .withColumn("pay_rank", F.expr("(crew_number - 1) * needed + place_number"))
     )
-    staff = number_within(flying_staff(employees), ["crew_role"], ["salary", "employee_id"], "pay_rank")
     return lookup(places, staff, ["crew_role", "pay_rank"]).select(
         "flight_code",
         "crew_role",
@@ -91,3 +138,13 @@ def plan_crew_rosters(timed: DataFrame, employees: DataFrame, rest_minutes: int
         "season_minutes",
         "salary",
     )
+
+
+def _stints(lines: DataFrame, rest_minutes: int) -> DataFrame:
+    return lines.groupBy("line", "quarter").agg(
+        F.col("line").alias("crew_number"),
+        F.expr("sum(arrives - departs) AS minutes"),
+        F.min_by("origin", "departs").alias("origin"),
+        F.max_by("destination", "departs").alias("destination"),
+        (F.max("arrives") + rest_minutes).alias("rested"),
+    )

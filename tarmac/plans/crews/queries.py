@@ -76,6 +76,12 @@ def crew_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duties.crew_rosters(tables.flight_crews, stored_timed_flights(tables))
 
 
+def crew_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find employees who are rostered from an airport where they have not landed, and a flight to bring them there."""
+    tables = Tables(spark, data_dir)
+    return duties.crew_positioning(tables.flight_crews, stored_timed_flights(tables))
+
+
 def crew_cost_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each employee's monthly salary over the flights they worked, giving every flight's crew cost."""
     tables = Tables(spark, data_dir)
@@ -104,6 +110,6 @@ def fill_crew_vacancies(
 
 
 def plan_crew_rosters(spark: SparkSession, data_dir: str, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
-    """Plan the season's crews from scratch with few and cheap people, who always take off where they landed."""
+    """Plan the season's crews from scratch, cheaply and fairly, so that everyone takes off where they landed."""
     tables = Tables(spark, data_dir)
     return planning.plan_crew_rosters(stored_timed_flights(tables), tables.employees, rest_minutes)

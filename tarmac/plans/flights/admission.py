@@ -110,24 +110,24 @@ def check_flight_times(offered: DataFrame, schedules: DataFrame) -> DataFrame:
 
 
 def latest_filings(offered: DataFrame, weekdays: DataFrame, flights: DataFrame) -> DataFrame:
-    """The last admissible filing per flight number and date, with its ``flight_code`` and ``merge_action``."""
+    """The last admissible filing per flight number and date, with the ``flight_code`` that it refiles, if any."""
     filing = F.struct("submitted_at", "row_id", "aircraft_id", "flight_time")
-    winners = (
+    return (
         new_flights(accepted(check_flights(offered, weekdays)))
         .where("flight_number IS NOT NULL AND flight_date IS NOT NULL")
         .groupBy(*FLIGHT_NAME)
         .agg(F.max(filing).alias("filing"))
         .select(*FLIGHT_NAME, "filing.*")
         .join(flight_directory(flights).select(*FLIGHT_NAME, "flight_code"), list(FLIGHT_NAME), "left")
-        .withColumn("merge_action", F.expr("IF(flight_code IS NULL, 'inserted', 'updated')"))
     )
-    return assign_keys(winners, flights, "flight_code", ["row_id"]).select(*flights.columns, "merge_action")
 
 
 def upsert_refiled_flights(store: Store, offered: DataFrame) -> DataFrame:
     """Merge the latest filings into the store's flights, and return the table with each row's ``merge_action``."""
     before = store.flights
     filings = latest_filings(offered, store.schedule_weekdays, before)
+    filings = filings.withColumn("merge_action", F.expr("IF(flight_code IS NULL, 'inserted', 'updated')"))
+    filings = assign_keys(filings, before, "flight_code", ["row_id"]).select(*before.columns, "merge_action")
     kept = before.join(filings, "flight_code", "left_anti")
     store.replace_rows("flights", kept.unionByName(filings.drop("merge_action")))
     actions = filings.select("flight_code", "merge_action")

@@ -54,7 +54,7 @@ def earliest_arrivals(timed: DataFrame, start: datetime, change_minutes: int = C
         waiting = best.where("improved").selectExpr(
             "origin", "destination AS stop", f"arrives + {change_minutes} AS ready"
         )
-        catchable = waiting.join(timetable, "stop").where("origin != destination AND ready <= element_at(departures, -1)")
+        catchable = waiting.join(timetable, "stop").where("origin != destination AND ready <= last_departure")
         offers = _count_missed(catchable, measured["longest"]).selectExpr(*ROUTE, "arrivals[missed] AS offer")
         best, improving = materialize_counted(
             stack([best.drop("improved"), offers])
@@ -80,6 +80,7 @@ def _route_timetables(timed: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(F.sort_array(F.collect_list(F.struct("departs", "arrives"))).alias("flights"))
         .selectExpr("origin AS stop", "destination", "flights.departs AS departures", "flights.arrives AS arrivals")
+        .withColumn("last_departure", F.array_max("departures"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.times import epoch_minute, parse_duration
 from tarmac.operators.joins import lookup
+from tarmac.operators.numbering import with_previous
 from tarmac.sources.tables import Tables
 
 ROUTE = ("origin", "destination")
@@ -34,6 +35,18 @@ def timed_flights(flights: DataFrame, schedules: DataFrame) -> DataFrame:
     )
 
 
+def with_previous_flight(timed: DataFrame, flyer: str) -> DataFrame:
+    """Add the ``previous_flight`` of the same aircraft or person, and when it ``landed`` and where (``landed_at``)."""
+    return with_previous(
+        timed.select(flyer, "flight_code", *ROUTE, "departs", "arrives"),
+        [flyer],
+        ["departs", "flight_code"],
+        previous_flight="flight_code",
+        landed="arrives",
+        landed_at="destination",
+    )
+
+
 def stored_routes(tables: Tables) -> DataFrame:
     """The stored flights whose schedule names both airports."""
     return with_both_airports(flight_routes(tables.flights, tables.flight_schedules))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import clock_time, iso_weekday
-from tarmac.operators.numbering import number_rows
 from tarmac.plans.flights.admission import scheduled_weekdays
-from tarmac.plans.flights.routes import FLIGHT_NAME
+from tarmac.plans.flights.routes import FLIGHT_NAME, with_previous_flight
 
 
 def flight_weekday_audit(flights: DataFrame, weekdays: DataFrame) -> DataFrame:
@@ -41,20 +40,8 @@ def schedule_gaps(weekdays: DataFrame, flights: DataFrame, first_day: date, last
 
 
 def aircraft_rotations(timed: DataFrame) -> DataFrame:
-    """Compare each flight with its aircraft's previous one: the time on the ground, and a change of airport.
-
-    Flights find their predecessor by position in one overall order, so no aircraft has to fit a single task.
-    """
-    flown = timed.where("aircraft_id IS NOT NULL").drop("flight_date")
-    ordered = number_rows(flown, ["aircraft_id", "departs", "flight_code"], "position")
-    previous = ordered.selectExpr(
-        "aircraft_id",
-        "position + 1 AS position",
-        "flight_code AS previous_flight",
-        "arrives AS landed",
-        "destination AS landed_at",
-    )
-    return ordered.join(previous, ["position", "aircraft_id"], "left").select(
+    """Compare each flight with its aircraft's previous one: the time on the ground, and a change of airport."""
+    return with_previous_flight(timed.where("aircraft_id IS NOT NULL"), "aircraft_id").select(
         "flight_code",
         "aircraft_id",
         clock_time("departs").alias("departure_time"),

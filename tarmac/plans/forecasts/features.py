@@ -75,7 +75,9 @@ def with_usual_loads(outlooks: DataFrame) -> DataFrame:
         "IF(is_past AND capacity > 0, final_rows - early_rows, 0) AS own_late",
     )
     history = own.groupBy("flight_number").agg(
-        F.sum("own_seats").alias("all_seats"), F.sum("own_final").alias("all_final"), F.sum("own_late").alias("all_late")
+        F.sum("own_seats").alias("all_seats"),
+        F.sum("own_final").alias("all_final"),
+        F.sum("own_late").alias("all_late"),
     )
     seats = F.col("all_seats") - F.col("own_seats") + _PRIOR_SEATS
     return (

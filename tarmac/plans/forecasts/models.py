@@ -42,7 +42,8 @@ def forecast_flight_passengers(outlooks: DataFrame) -> DataFrame:
         estimator = LinearRegression(solver="normal", regParam=_REGULARISATION)
         late_rows = _fit_score(estimator, flights, LATE_DEMAND_FEATURES, "final_rows - early_rows")
     predicted = F.col("early_rows") + F.greatest(late_rows, F.lit(0.0))
-    return flights.where("NOT is_past").select("flight_code", "early_rows", "final_rows", predicted.alias("predicted_rows"))
+    coming = flights.where("NOT is_past")
+    return coming.select("flight_code", "early_rows", "final_rows", predicted.alias("predicted_rows"))
 
 
 def predict_pair_sellout(outlooks: DataFrame) -> DataFrame:
@@ -65,6 +66,7 @@ def _fit_score(estimator: Estimator, flights: DataFrame, features: Sequence[str]
     Weights keep six digits, which hides the noise that the order of floating-point sums leaves in them.
     """
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
-    model = estimator.fit(flights.where("is_past").select(vector.alias("features"), F.expr(f"double({label}) AS label")))
+    examples = flights.where("is_past").select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    model = estimator.fit(examples)
     terms = (f"{weight:.5e} * ({feature})" for weight, feature in zip(model.coefficients, features))
     return F.expr(" + ".join([f"{model.intercept:.5e}", *terms]))

@@ -24,4 +24,6 @@ def predict_pair_sellout(
 
 
 def _outlooks(tables: Tables, first_forecast_day: date) -> DataFrame:
-    return flight_outlooks(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers, first_forecast_day)
+    return flight_outlooks(
+        tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers, first_forecast_day
+    )

@@ -1,6 +1,7 @@
 -- Each flight's first pair, beside the first among its 1st and 2nd vacant seat, 3rd and 4th, and so on.
 -- Uses: vacant_seats, adjacent_seat_pairs
-SELECT flight_code, min(first_seat) FILTER (place & 1 = 1) AS disjoint_first_seat, min(first_seat) AS sliding_first_seat,
+SELECT flight_code, min(first_seat) FILTER (place & 1 = 1) AS disjoint_first_seat,
+       min(first_seat) AS sliding_first_seat,
        CASE WHEN disjoint_first_seat = sliding_first_seat THEN 'same'
             WHEN disjoint_first_seat > sliding_first_seat THEN 'later'
             WHEN sliding_first_seat IS NOT NULL THEN 'missed'

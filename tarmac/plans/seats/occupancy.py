@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
 from tarmac.plans.bookings.parties import booked_passengers
-from tarmac.plans.seats.seat_maps import cabin_sections, count_in, held_masks, locate_seats
+from tarmac.plans.seats.seat_maps import build_seat_map, cabin_sections, count_in, held_masks, locate_seats
 
 PASSENGER_LIST = {
     "flight_code": "bigint",
@@ -53,6 +53,22 @@ def flight_load_factors(flights: DataFrame, seats: DataFrame, bookings: DataFram
     )
 
 
+def aircraft_change_impact(
+    filings: DataFrame, flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame
+) -> DataFrame:
+    """For each stored flight that a filing gives another aircraft: the held seats to move, and how many cannot be."""
+    new_aircraft = filings.selectExpr("flight_code", "aircraft_id AS new_aircraft")
+    changed = flights.join(new_aircraft, "flight_code").where("NOT aircraft_id <=> new_aircraft")
+    capacities = seats.groupBy(F.col("aircraft_id").alias("new_aircraft")).agg(F.count("*").alias("new_capacity"))
+    loads = (
+        build_seat_map(changed, seats, bookings.join(changed, "flight_code", "left_semi"), passengers)
+        .groupBy("flight_code", F.col("aircraft_id").alias("old_aircraft"), "new_aircraft")
+        .agg(count_in("seats").alias("old_capacity"), count_in("seats & ~vacant").alias("seats_to_move"))
+    )
+    compared = lookup(loads, capacities, "new_aircraft").fillna(0, "new_capacity")
+    return compared.selectExpr(*loads.columns, "new_capacity", "greatest(seats_to_move - new_capacity, 0) AS shortfall")
+
+
 def party_seating(passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame) -> DataFrame:
     """Whether each booking of two or more seats on its own aircraft sits together, across the aisle or split.
 
@@ -90,7 +106,8 @@ def passenger_lists(passengers: DataFrame, bookings: DataFrame, flights: DataFra
 def write_passenger_lists(lists: DataFrame, lists_dir: str) -> None:
     """File the lists in one folder per flight date. Only the dates in ``lists`` are replaced."""
     in_order = lists.sortWithinPartitions("flight_date", "flight_code", "list_number")
-    in_order.write.option("partitionOverwriteMode", "dynamic").parquet(lists_dir, "overwrite", partitionBy="flight_date")
+    writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("flight_date").parquet(lists_dir)
 
 
 def read_passenger_lists(spark: SparkSession, lists_dir: str) -> DataFrame:

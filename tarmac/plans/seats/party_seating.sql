@@ -12,7 +12,9 @@ WITH party AS (
 )
 SELECT booking_number, count(*) AS seat_count, count(*) FILTER (follows IS NOT TRUE) AS block_count,
        count(*) FILTER (follows IS NOT TRUE OR crosses_aisle) AS strict_block_count,
-       CASE WHEN block_count > 1 THEN 'split' WHEN strict_block_count > 1 THEN 'across_aisle' ELSE 'together' END AS seating
+       CASE WHEN block_count > 1 THEN 'split'
+            WHEN strict_block_count > 1 THEN 'across_aisle'
+            ELSE 'together' END AS seating
 FROM compared
 GROUP BY booking_number
 HAVING count(*) > 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.manifests import seats_asked
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.round_trips import check_requests, expand_booking_legs
+from tarmac.plans.flights.admission import latest_filings
 from tarmac.plans.seats import conflicts, occupancy, search, vacancy
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.scratch import scratch_folder
@@ -78,11 +79,18 @@ def disjoint_pair_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vacant_seat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find room for larger parties: each flight's unbroken runs of vacant seats, with and without crossing the aisle."""
+    """Find room for larger parties: each flight's unbroken runs of vacant seats, in both aisle modes."""
     tables = Tables(spark, data_dir)
     return vacancy.vacant_seat_blocks(stored_seat_map(tables), tables.aircraft_seats)
 
 
+def seat_parties_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leg of each pending round trip, find the first run of vacant seats that holds the whole party."""
+    tables = Tables(spark, data_dir)
+    blocks = vacancy.vacant_seat_blocks(stored_seat_map(tables), tables.aircraft_seats)
+    return search.seat_parties_together(tables.booking_requests, tables.flights, blocks)
+
+
 def seat_pairs_after_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many pairs each flight would have left if all pending round trips were booked."""
     tables = Tables(spark, data_dir)
@@ -123,6 +131,15 @@ def flight_load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.flight_load_factors(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers)
 
 
+def aircraft_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn, before refiled flights are merged, where a new aircraft would move passengers or leave them behind."""
+    tables = Tables(spark, data_dir)
+    filings = latest_filings(tables.flight_inserts, tables.schedule_weekdays, tables.flights)
+    return occupancy.aircraft_change_impact(
+        filings, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
+    )
+
+
 def party_seating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each booking of two or more seats whether its party sits side by side, across the aisle or apart."""
     tables = Tables(spark, data_dir)

@@ -6,10 +6,12 @@ Each flight is worked out once, however many searches it draws.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.manifests import records
 from tarmac.functions.times import week_start
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
 from tarmac.plans.bookings.parties import booked_passengers
+from tarmac.plans.bookings.round_trips import expand_booking_legs
 from tarmac.plans.flights.routes import FLIGHT_NAME, flight_directory, resolve_flights
 from tarmac.plans.seats.seat_maps import (
     build_seat_map,
@@ -31,7 +33,7 @@ _SERVE_QUEUE = """
         (state, search) -> transform(
             array(get(filter(state.open, pair -> NOT (search.strict AND pair.crosses_aisle)), 0).first_seat),
             seat -> named_struct(
-                'open', filter(state.open, pair -> (pair.second_seat >= seat AND pair.first_seat <= seat + 1) IS NOT TRUE),
+                'open', filter(state.open, p -> seat IS NULL OR p.second_seat < seat OR p.first_seat > seat + 1),
                 'given', array_append(state.given, seat)
             )
         )[0],
@@ -102,7 +104,7 @@ def seat_pairs_at_request_time(
         .agg(F.collect_list(F.struct("taken_at", "bit")).alias("takings"))
     )
     history = empty_seat_map(flight_directory(flights), seats).join(takings, ["flight_code", "section"], "left")
-    held_then = F.expr("aggregate(takings, 0L, (mask, seat) -> IF(seat.taken_at > requested_at, mask, mask | seat.bit))")
+    held_then = F.expr("aggregate(takings, 0L, (mask, seat) -> mask | IF(seat.taken_at > requested_at, 0, seat.bit))")
     seen = apply_aisle_mode(remove_held(lookup(searches, history, FLIGHT_NAME).withColumn("held", held_then)))
     return (
         seen.groupBy("request_id", "flight_code")
@@ -147,3 +149,26 @@ def allocate_seat_pairs(
     return resolved.join(served, "request_id", "left").selectExpr(
         "request_id", "flight_code", "first_seat", "first_seat + 1 AS second_seat"
     )
+
+
+def seat_parties_together(requests: DataFrame, flights: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Offer each request for two or more travellers the first run of seats that holds them all, on each leg.
+
+    A run on one side of the aisle is preferred to an earlier one across it. Like a search, this reserves nothing.
+    """
+    parties = requests.withColumn("party_size", F.size(records("manifest"))).where("party_size > 1")
+    offers = (
+        blocks.selectExpr("*", "explode(sequence(2, int(seat_count))) AS party_size")
+        .groupBy("flight_code", "party_size")
+        .agg(F.expr("min(IF(query_mode = 1, first_seat, NULL)) AS together"), F.min("first_seat").alias("anyhow"))
+    )
+    legs = expand_booking_legs(parties).join(flights, "flight_code", "left_semi")
+    return lookup(legs, offers, ["flight_code", "party_size"]).selectExpr(
+        "request_id",
+        "leg",
+        "flight_code",
+        "party_size",
+        "nvl2(together, 'together', nvl2(anyhow, 'across_aisle', 'split')) AS seating",
+        "coalesce(together, anyhow) AS first_seat",
+        "coalesce(together, anyhow) + (party_size - 1) AS last_seat",
+    )

@@ -12,7 +12,8 @@ from tarmac.plans.bookings.parties import booked_passengers
 
 def flights_taken(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each ``person_id`` and ``flight_code`` that it is booked on, once."""
-    return booked_passengers(passengers, bookings).where("person_id IS NOT NULL").select("person_id", "flight_code").distinct()
+    documented = passengers.where("person_id IS NOT NULL")
+    return booked_passengers(documented, bookings).select("person_id", "flight_code").distinct()
 
 
 def traveller_histories(taken: DataFrame, flights: DataFrame, schedules: DataFrame) -> DataFrame:
@@ -60,5 +61,5 @@ def travel_circles(passengers: DataFrame) -> DataFrame:
         known.select("person_id")
         .distinct()
         .join(lookup(linked, circles, "circle"), "person_id", "left")
-        .selectExpr("person_id", "coalesce(circle_id, person_id) AS circle_id", "coalesce(circle_size, 1) AS circle_size")
+        .selectExpr("person_id", "coalesce(circle_id, person_id) AS circle_id", "nvl(circle_size, 1) AS circle_size")
     )

@@ -43,7 +43,9 @@ def recommend_destinations(
 def _favourites(travellers: DataFrame, flown: DataFrame) -> DataFrame:
     """For each ``home`` and ``depth``: that many of the home's favourite airports, then that many of everybody's."""
     visits = travellers.selectExpr("home", "depth", "explode(visited) AS airport")
-    visitors = materialize(visits.groupBy("home", "airport").agg(F.count("*").alias("count"), F.max("depth").alias("depth")))
+    visitors = materialize(
+        visits.groupBy("home", "airport").agg(F.count("*").alias("count"), F.max("depth").alias("depth"))
+    )
     ranked = F.expr("sort_array(collect_list(struct(-count, airport))).airport")
     overall = visitors.groupBy("airport").agg(F.sum("count").alias("count")).select(ranked)
     never_visited = flown.select("origin").subtract(visitors.select("airport")).select(F.collect_list("origin"))

@@ -36,7 +36,9 @@ def work_off_inboxes(store: Store, load: str) -> DataFrame:
 
 def answer_seat_requests(store: Store, load: str) -> DataFrame:
     """Write the answers to the seat searches to ``answers/LOAD`` in the store, once, and read them back."""
-    answers = find_seat_pairs(store.seat_requests, store.flights, store.aircraft_seats, store.bookings, store.passengers)
+    answers = find_seat_pairs(
+        store.seat_requests, store.flights, store.aircraft_seats, store.bookings, store.passengers
+    )
     folder = store.root / f"answers/{load}"
     folder.publish(answers)
     return store.spark.read.schema(answers.schema).parquet(folder.path)

@@ -34,6 +34,10 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
+    def remove(self) -> None:
+        """Remove the folder with its content. Meant only for scratch folders that the running job has made."""
+        self._system.delete(self._location, True)
+
     def move_to(self, target: "Folder") -> None:
         self._system.mkdirs(target._location.getParent())
         if target.exists() or not self._system.rename(self._location, target._location):

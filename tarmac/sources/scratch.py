@@ -6,13 +6,16 @@ Writing a result there cuts its lineage, lets it outlive any executor, and tells
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.folders import Folder
 
-_RUN_FOLDER = f"tarmac-{uuid.uuid4().hex}"
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 _choosing_folder = threading.Lock()
 
 
@@ -29,14 +32,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder among this run's scratch space."""
-    return Folder(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}")
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. DataFrames that read from it stop working."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    """A new folder in scratch space."""
+    return Folder(spark, f"{_temporary_folder.get() or _shared_folder(spark)}/tarmac-{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch data of a ``with`` block in a new folder, and remove that folder when the block ends.
+
+    Results are lazy and may read scratch data, so write or collect them inside the block.
+    """
+    own_folder = scratch_folder(spark, "temporary")
+    token = _temporary_folder.set(own_folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        own_folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.manifests import records
 from tarmac.functions.times import hour_start, period_number, seconds_between
+from tarmac.operators.joins import lookup
 from tarmac.plans.flights.routes import FLIGHT_NAME
 from tarmac.plans.seats.vacancy import refuses_aisle
 from tarmac.sources.folders import Folder
-from tarmac.streaming.sinks import UpsertTable, for_each_batch
+from tarmac.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, UpsertTable, for_each_batch
 
 # A search that comes more than this long after the previous one for its flight starts a new burst.
 BURST_GAP_MINUTES = 15
@@ -21,21 +22,21 @@ def hourly_table(output: Folder) -> UpsertTable:
     return UpsertTable(output / "hourly", ["hour_start", "card_issued_by"])
 
 
-def track_booking_rate(requests: DataFrame, output: Folder) -> StreamingQuery:
+def track_booking_rate(requests: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Count requests and travellers per clock hour and card issuer, correcting the hours that get late rows."""
     counts = (
         requests.where("time_of_booking IS NOT NULL")
         .groupBy(hour_start(F.col("time_of_booking")).alias("hour_start"), "card_issued_by")
         .agg(F.count("*").alias("request_count"), F.sum(F.size(records("manifest"))).alias("traveller_count"))
     )
-    return for_each_batch(counts, output / "progress", hourly_table(output).upsert)
+    return for_each_batch(counts, output / "progress", hourly_table(output).upsert, trigger)
 
 
 def burst_table(output: Folder) -> UpsertTable:
     return UpsertTable(output / "bursts", FLIGHT_NAME)
 
 
-def track_search_bursts(searches: DataFrame, output: Folder) -> StreamingQuery:
+def track_search_bursts(searches: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the bursts of searches for each flight number and date current.
 
     Searches within one period of ``BURST_GAP_MINUTES`` always share a burst, so the stream only keeps a summary
@@ -58,7 +59,7 @@ def track_search_bursts(searches: DataFrame, output: Folder) -> StreamingQuery:
         periods.upsert(changed, number)
         bursts.upsert(merge_periods(periods.read().join(changed, list(FLIGHT_NAME), "left_semi")), number)
 
-    return for_each_batch(summaries, output / "progress", update)
+    return for_each_batch(summaries, output / "progress", update, trigger)
 
 
 def merge_periods(periods: DataFrame) -> DataFrame:
@@ -79,24 +80,32 @@ def merge_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def match_searches_to_requests(searches: DataFrame, requests: DataFrame, directory: DataFrame) -> DataFrame:
+def searched_flights(searches: DataFrame, directory: DataFrame) -> DataFrame:
+    """The searches that name a flight, with its code.
+
+    Run this as a stream of its own, without state: only there can Spark split a flight that everybody asks for.
+    """
+    return lookup(searches, directory, FLIGHT_NAME, "inner").select("request_id", "flight_code", "requested_at")
+
+
+def match_searches_to_requests(searches: DataFrame, requests: DataFrame) -> DataFrame:
     """Join searches to the booking requests for the same outbound flight that follow within the time allowed.
 
-    Either side may be a stream and may come first. The join key includes the period, of which a search reaches
-    its own and the next, so a popular flight is spread over tasks and a row only meets its neighbours in time.
+    Either side may be a stream and may come first. The join key includes the period, of which a request looks at
+    its own and the one before, so a popular flight is spread over tasks and a row only meets its neighbours in time.
     """
-    own_period = period_number(F.col("requested_at"), FOLLOW_UP_MINUTES)
-    searched = searches.join(directory, list(FLIGHT_NAME)).select(
+    searched = searches.select(
         F.col("request_id").alias("search_id"),
         "flight_code",
         "requested_at",
-        F.explode(F.sequence(own_period, own_period + 1)).alias("period"),
+        period_number(F.col("requested_at"), FOLLOW_UP_MINUTES).alias("period"),
     )
+    own_period = period_number(F.col("time_of_booking"), FOLLOW_UP_MINUTES)
     requested = requests.select(
         F.col("request_id").alias("booking_request_id"),
         "flight_code",
         "time_of_booking",
-        period_number(F.col("time_of_booking"), FOLLOW_UP_MINUTES).alias("period"),
+        F.explode(F.sequence(own_period - 1, own_period)).alias("period"),
     )
     wait = seconds_between(F.col("requested_at"), F.col("time_of_booking"))
     return (

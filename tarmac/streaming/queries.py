@@ -1,6 +1,6 @@
 """Entry points that replay an input folder through a streaming job and return what the job has written by the end.
 
-Every replay comes in several batches, with one stop and restart in between. Output goes to a new scratch folder.
+Every replay comes in several batches, with a stop and a restart between them. Output goes to a new scratch folder.
 """
 
 from functools import partial
@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 from tarmac.functions.manifests import records
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS, new_bookings
-from tarmac.plans.crews.loading import ASSIGN_CREWS, offered_for, without_given_keys
+from tarmac.plans.crews.loading import ASSIGN_CREW_PAIRS, offered_for
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.flights.routes import flight_directory
-from tarmac.plans.seats.search import answer_searches, prepare_answers
+from tarmac.plans.seats.search import prepare_answers
 from tarmac.session import concurrently
 from tarmac.sources.scratch import materialize, scratch_folder
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
-from tarmac.streaming import demand, inventory
+from tarmac.streaming import demand, seats
 from tarmac.streaming.replay import Replay, run_replay
-from tarmac.streaming.sinks import append_to_folder, load_continuously
+from tarmac.streaming.sinks import append_to_folder, load_continuously, read_appended
 
 
 def admit_flights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check flights as they arrive, storing the admitted ones and quarantining the rest exactly once."""
     store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "flight_inserts")
-    run_replay(partial(load_continuously, ADMIT_FLIGHTS, inbox.stream, store), [inbox])
+    run_replay([inbox], partial(load_continuously, ADMIT_FLIGHTS, inbox.stream(), store))
     admitted = accepted(store.journal(ADMIT_FLIGHTS.name)).join(store.flights.select("flight_code"), "flight_code")
-    return admitted.unionByName(store.quarantine(ADMIT_FLIGHTS.name)).select("row_id", "reason", "message", "flight_code")
+    verdicts = admitted.unionByName(store.quarantine(ADMIT_FLIGHTS.name))
+    return verdicts.select("row_id", "reason", "message", "flight_code")
 
 
 def book_round_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book round trips continuously, with duplicate checks and booking numbers that carry over between batches."""
     store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "booking_requests", in_key_order=True)
-    run_replay(partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream, store), [inbox])
+    run_replay([inbox], partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream(), store))
     passenger_rows = F.size(records("manifest")).cast("bigint").alias("passenger_rows")
     legs = new_bookings(accepted(store.journal(BOOK_ROUND_TRIPS.name)))
     return legs.select("request_id", "leg", "flight_code", "booking_number", passenger_rows)
@@ -44,17 +45,20 @@ def book_round_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_crews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept crew assignments as they arrive, keeping each flight and employee pair unique. Given ids are ignored."""
     store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "staff_inserts", in_key_order=True)
-    offered = without_given_keys(offered_for(inbox.stream, "flight_crews"))
-    run_replay(partial(load_continuously, ASSIGN_CREWS, offered, store), [inbox])
-    return store.journal(ASSIGN_CREWS.name).select("row_id", "reason", "flight_crew_id")
+    offered = offered_for(inbox.stream(), "flight_crews")
+    run_replay([inbox], partial(load_continuously, ASSIGN_CREW_PAIRS, offered, store))
+    return store.journal(ASSIGN_CREW_PAIRS.name).select("row_id", "reason", "flight_crew_id")
 
 
 def find_seat_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer seat searches as they arrive, once each, from answers that are prepared when the job starts."""
-    tables = Tables(spark, data_dir)
-    prepared = prepare_answers(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers)
-    inbox, answers = concurrently(spark, partial(Replay, spark, data_dir, "seat_requests"), partial(materialize, prepared))
-    return _replay_to_folder(answer_searches(inbox.stream, answers), [inbox], "answers")
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "seat-answers")
+    answers = prepare_answers(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers)
+    inbox, answers = concurrently(
+        spark, partial(Replay, spark, data_dir, "seat_requests"), partial(materialize, answers)
+    )
+    run_replay([inbox], partial(seats.answer_continuously, inbox.stream(), answers, output))
+    return seats.read_answers(output)
 
 
 def seat_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,21 +66,21 @@ def seat_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), scratch_folder(spark, "seat-inventory")
     inbox = Replay(spark, data_dir, "passengers")
     standing = (tables.bookings, tables.flights, tables.aircraft_seats)
-    run_replay(partial(inventory.track_seat_inventory, inbox.stream, *standing, output), [inbox])
-    return inventory.inventory_table(output).read().drop("sections")
+    run_replay([inbox], partial(seats.track_seat_inventory, inbox.stream(), *standing, output))
+    return seats.inventory_table(output).read().drop("sections")
 
 
 def booking_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track booking requests and their travellers per hour and card issuer, however late or often they come."""
     inbox, output = Replay(spark, data_dir, "booking_requests"), scratch_folder(spark, "booking-rate")
-    run_replay(partial(demand.track_booking_rate, inbox.stream, output), [inbox])
+    run_replay([inbox], partial(demand.track_booking_rate, inbox.stream(), output))
     return demand.hourly_table(output).read()
 
 
 def search_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving seat searches into bursts of interest in one flight, split by pauses of over 15 minutes."""
     inbox, output = Replay(spark, data_dir, "seat_requests"), scratch_folder(spark, "search-bursts")
-    run_replay(partial(demand.track_search_bursts, inbox.stream, output), [inbox])
+    run_replay([inbox], partial(demand.track_search_bursts, inbox.stream(), output))
     return demand.burst_table(output).read()
 
 
@@ -88,11 +92,10 @@ def search_to_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(Replay, spark, data_dir, "booking_requests"),
         partial(materialize, flight_directory(Tables(spark, data_dir).flights)),
     )
-    matches = demand.match_searches_to_requests(searches.stream, requests.stream, directory)
-    return _replay_to_folder(matches, [searches, requests], "matches")
-
-
-def _replay_to_folder(stream: DataFrame, replays: list[Replay], label: str) -> DataFrame:
-    output = scratch_folder(stream.sparkSession, label)
-    run_replay(partial(append_to_folder, stream, output), replays)
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output.path}/rows")
+    between, output = scratch_folder(spark, "searched-flights"), scratch_folder(spark, "matches")
+    searched = demand.searched_flights(searches.stream(keep_copies=True), directory)
+    once = read_appended(between, searched.schema).dropDuplicates(["request_id"])
+    matches = demand.match_searches_to_requests(once, requests.stream())
+    starters = partial(append_to_folder, searched, between), partial(append_to_folder, matches, output)
+    run_replay([searches, requests], *starters)
+    return spark.read.schema(matches.schema).parquet(f"{output.path}/rows")

@@ -1,7 +1,6 @@
 """Feeding a stored table to a streaming job in several deliveries, to catch up on a backlog or rehearse a restart."""
 
 from collections.abc import Callable, Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,26 +13,29 @@ from tarmac.sources.tables import scan_table, table_path
 
 DELIVERIES = 3
 
-_BYTES_PER_FILE = 32 << 20
-_BYTES_PER_STATE_PARTITION = 1 << 20
+_BYTES_PER_TASK = 1 << 20
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear in a folder under the table's fixed schema, each inbox row once."""
+def read_inbox(spark: SparkSession, inbox_dir: str, table: str, keep_copies: bool = False) -> DataFrame:
+    """Stream the Parquet files that appear in a folder under the table's fixed schema.
+
+    A row that an inbox delivers again, in whichever batch, is dropped unless ``keep_copies`` is set.
+    """
     rows = apply_defaults(spark).readStream.schema(TABLES[table].ddl).parquet(inbox_dir, recursiveFileLookup=True)
-    return rows.dropDuplicates([INBOXES[table].key]) if table in INBOXES else rows
+    return rows if keep_copies or table not in INBOXES else rows.dropDuplicates([INBOXES[table].key])
 
 
 class Replay:
-    """A table cut into deliveries, which appear one by one in the inbox folder that ``stream`` reads.
+    """A table cut into deliveries, which appear one by one in an inbox folder.
 
     With ``in_key_order`` the deliveries are ascending ranges of the table's key. Otherwise rows are dealt evenly,
     so that they come arbitrarily late and copies come in different deliveries.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, in_key_order: bool = False):
+        self.spark, self.table = spark, table
         self.size = Folder(spark, table_path(data_dir, table)).size()
-        self._files_per_delivery = max(ceil(self.size / DELIVERIES / _BYTES_PER_FILE), 1)
+        self._files_per_delivery = _tasks_for(spark, self.size // DELIVERIES)
         self._folder = scratch_folder(spark, f"replay-{table}")
 
         rows, files = scan_table(spark, data_dir, table), DELIVERIES * self._files_per_delivery
@@ -43,7 +45,9 @@ class Replay:
             rows = rows.selectExpr("*", "_metadata.row_index").repartition(files, "row_index").drop("row_index")
         rows.write.parquet(f"{self._folder.path}/backlog")
         (self._folder / "inbox").make()
-        self.stream = read_inbox(spark, f"{self._folder.path}/inbox", table)
+
+    def stream(self, keep_copies: bool = False) -> DataFrame:
+        return read_inbox(self.spark, f"{self._folder.path}/inbox", self.table, keep_copies)
 
     def deliver(self, number: int) -> None:
         """Make the next files appear in the inbox, all at the same moment."""
@@ -54,25 +58,28 @@ class Replay:
         parcel.move_to(self._folder / f"inbox/{number}")
 
 
-def run_replay(start: Callable[[], StreamingQuery], replays: Sequence[Replay]) -> None:
-    """Run a streaming job over all deliveries. After the first, it is stopped and restarted from its progress.
+def run_replay(replays: Sequence[Replay], *starters: Callable[[], StreamingQuery]) -> None:
+    """After each delivery, restart a job's streams from their saved progress, upstream first, until they catch up.
 
     A stream keeps the number of state partitions that it starts with and pays for each in every batch, so a small
     backlog gets fewer than the session's number of shuffle partitions.
     """
-    spark = replays[0].stream.sparkSession
-    wanted = 1 + ceil(sum(replay.size for replay in replays) / _BYTES_PER_STATE_PARTITION)
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for numbers in ([0], range(1, DELIVERIES)):
-        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start()
-        try:
-            for number in numbers:
-                for replay in replays:
-                    replay.deliver(number)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    spark = replays[0].spark
+    partitions = max(_tasks_for(spark, sum(replay.size for replay in replays)), 2)
+    for number in range(DELIVERIES):
+        for replay in replays:
+            replay.deliver(number)
+        for start in starters:
+            with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+                query = start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+
+def _tasks_for(spark: SparkSession, size: int) -> int:
+    return min(1 + size // _BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _part_number(file_name: str) -> int:

@@ -5,7 +5,8 @@ WITH marked AS (
     WHERE flight_number IS NOT NULL AND flight_date IS NOT NULL
     WINDOW in_order AS (PARTITION BY flight_number, flight_date ORDER BY requested_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY flight_number, flight_date ORDER BY requested_at) AS burst
+    SELECT *,
+           count(*) FILTER (starts_burst) OVER (PARTITION BY flight_number, flight_date ORDER BY requested_at) AS burst
     FROM marked
 )
 SELECT flight_number, flight_date, min(requested_at) AS burst_start, max(requested_at) AS burst_end,

@@ -1,14 +1,33 @@
-"""Keeping each flight's seat inventory current while passenger rows arrive."""
+"""Answering seat searches as they arrive, and keeping the seat inventory current as passengers do."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.bookings.parties import booked_passengers
+from tarmac.plans.seats.search import answer_searches
 from tarmac.plans.seats.seat_maps import MASKS, count_in, empty_seat_map, first_in, held_masks, remove_held
 from tarmac.sources.folders import Folder
 from tarmac.sources.scratch import materialize
-from tarmac.streaming.sinks import UpsertTable, for_each_batch
+from tarmac.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, UpsertTable, for_each_batch
+
+
+def answer_continuously(
+    searches: DataFrame, prepared: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append the ``prepared`` answer to each search, in one folder per batch.
+
+    The join runs on the batch and not in the stream, where Spark could not split a flight that everybody asks for.
+    """
+
+    def answer(batch: DataFrame, number: int) -> None:
+        (output / f"answers/{number:09d}").publish(answer_searches(batch, prepared))
+
+    return for_each_batch(searches, output / "progress", answer, trigger)
+
+
+def read_answers(output: Folder) -> DataFrame:
+    return output.spark.read.parquet(f"{output.path}/answers", recursiveFileLookup=True)
 
 
 def inventory_table(output: Folder) -> UpsertTable:
@@ -17,7 +36,12 @@ def inventory_table(output: Folder) -> UpsertTable:
 
 
 def track_seat_inventory(
-    passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame, output: Folder
+    passengers: DataFrame,
+    bookings: DataFrame,
+    flights: DataFrame,
+    seats: DataFrame,
+    output: Folder,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start with empty cabins, and after each batch of ``passengers`` upsert the flights that it touches.
 
@@ -31,7 +55,7 @@ def track_seat_inventory(
         touched = inventory.read().join(taken, "flight_code", "left_semi").selectExpr("flight_code", "inline(sections)")
         inventory.upsert(_summarise(remove_held(touched.join(taken, ["flight_code", "section"], "left"))), number + 1)
 
-    return for_each_batch(passengers.select("booking_number", "seat_id"), output / "progress", update)
+    return for_each_batch(passengers.select("booking_number", "seat_id"), output / "progress", update, trigger)
 
 
 def _summarise(seat_map: DataFrame) -> DataFrame:

@@ -1,40 +1,65 @@
-"""Where streams write. Spark may run a batch twice, and every sink here then keeps it once."""
+"""Where streams write. Spark may run a batch twice, and every sink here then keeps it once.
 
-from collections.abc import Callable, Sequence
+A ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default a stream works off what has arrived
+and stops; ``{"processingTime": "1 minute"}`` keeps it running.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tarmac.sources.folders import Folder
 from tarmac.sources.loads import LoadJob
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, temporary_scratch
 from tarmac.sources.store import Store
 
+Trigger = Mapping[str, bool | str]
+
+UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-def for_each_batch(stream: DataFrame, progress: Folder, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+
+def for_each_batch(
+    stream: DataFrame, progress: Folder, handle: Callable[[DataFrame, int], None], trigger: Trigger
+) -> StreamingQuery:
     """Start a stream that hands each batch and its number to ``handle``.
 
     The batch is written once and read back in the caller's session. It can then be used several times without
     running the stream's stateful steps again, and with adaptive execution, which stateful streams switch off.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
-    return writer.foreachBatch(lambda batch, number: handle(materialize(batch, spark), number)).start()
 
+    def handle_written(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(spark):
+            handle(materialize(batch, spark), number)
+
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).option("checkpointLocation", progress.path)
+    return writer.foreachBatch(handle_written).start()
 
-def load_continuously(job: LoadJob, offered: DataFrame, store: Store) -> StreamingQuery:
+
+def load_continuously(
+    job: LoadJob, offered: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Run a load job on each batch of a stream. Each batch is checked against what the earlier ones stored."""
 
     def load(batch: DataFrame, number: int) -> None:
         job.run(store, batch, f"batch-{number:09d}")
 
-    return for_each_batch(offered, store.root / f"progress/{job.name}", load)
+    return for_each_batch(offered, store.root / f"progress/{job.name}", load, trigger)
+
+
+def append_to_folder(stream: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Append a stream's rows to ``rows`` in the output folder."""
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{output.path}/progress")
+    return writer.start(f"{output.path}/rows", "parquet")
 
 
-def append_to_folder(stream: DataFrame, output: Folder) -> StreamingQuery:
-    """Append a stream's rows to ``rows`` in the output folder, exactly once."""
-    return stream.writeStream.option("checkpointLocation", f"{output.path}/progress").start(f"{output.path}/rows", "parquet")
+def read_appended(output: Folder, schema: StructType) -> DataFrame:
+    """Stream the rows that ``append_to_folder`` commits. Start that stream first."""
+    (output / "rows").make()
+    return output.spark.readStream.schema(schema).parquet(f"{output.path}/rows")
 
 
 class UpsertTable:

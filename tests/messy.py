@@ -96,7 +96,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         if dice.random() < 0.06:
             return dice.choice([f"Bo,P1,{dice.choice(BAD_NUMBERS)},1", "Bo,P1,1", "Bo, Li,P1,1,1", "\t", "Bo,P1,1,"])
         seat = dice.choice(["{}", " {} ", "{:+}", "{:04}"]).format(dice.choice(wanted_seats))
-        return dice.choice([f"Ása, P{dice.randrange(9)},{seat},7", f",,{seat},-9223372036854775808", " ", ""][: dice.randint(2, 4)])
+        records = [f"Ása, P{dice.randrange(9)},{seat},7", f",,{seat},-9223372036854775808", " ", ""]
+        return dice.choice(records[: dice.randint(2, 4)])
 
     booking_requests = []
     for request in dice.ids(300):

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise, permutations
+from statistics import mean, pstdev
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_crew_statements_apply_in_order(result, folder):
         faults = {row_fault(row, flights, employees) for row in rows}
         faults.add(len(set(new_ids) - ids) < len(new_ids) and "primary_key")
         faults.add(len(set(new_pairs) - pairs) < len(new_pairs) and "unique")
-        reason = next((fault for fault in ("not_null", "foreign_key", "primary_key", "unique") if fault in faults), None)
+        reason = next(filter(faults.__contains__, ("not_null", "foreign_key", "primary_key", "unique")), None)
         if reason is None:
             ids.update(new_ids)
             pairs.update(new_pairs)
@@ -77,7 +78,7 @@ def test_searches_reserve_pairs_in_order_of_time(result, folder):
         pairs[pair.flight_code].append(pair)
     for search in select(folder, "FROM resolved_searches ORDER BY requested_at, request_id"):
         taken = given[search.flight_code]
-        allowed = ((p.first_seat, p.second_seat) for p in pairs[search.flight_code] if not (search.query_mode and p.crosses_aisle))
+        allowed = (pair[1:3] for pair in pairs[search.flight_code] if not (search.query_mode and pair.crosses_aisle))
         seats = next((pair for pair in allowed if taken.isdisjoint(pair)), (None, None))
         taken.update(seats)
         expected.append((search.request_id, search.flight_code, *seats))
@@ -202,6 +203,14 @@ def test_plan_uses_the_fewest_crews_and_the_cheapest_people(result, folder):
         assert planned == {employee.employee_id for employee in by_pay[: crews * needed]}
 
 
+@pytest.mark.parametrize("dataset", ["sample"])
+@pytest.mark.runs("plan_crew_rosters")
+def test_full_crews_fly_similar_hours(result):
+    short_handed = {row.crew_number for row in result if row.employee_id is None}
+    minutes = {row.crew_number: row.season_minutes for row in result if row.crew_number not in short_handed}
+    assert pstdev(minutes.values()) < 0.15 * mean(minutes.values())
+
+
 @pytest.mark.runs("admit_flights_stream")
 def test_streamed_flights_get_the_batch_verdicts_and_fresh_codes(result, folder):
     batch = select(folder, "SELECT row_id, reason, message, flight_code FROM admit_flights")

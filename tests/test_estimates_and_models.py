@@ -71,7 +71,8 @@ def test_forecast_beats_adding_the_mean_late_demand(result, folder, dataset):
 def test_sellouts_rank_above_other_flights(result, folder, dataset):
     outcomes = """
         SELECT flight_code, pair_count = 0 FROM first_seat_pair_per_flight JOIN flights USING (flight_code)
-        WHERE query_mode = 1 AND flight_date >= DATE '2024-03-18' AND aircraft_id IN (SELECT aircraft_id FROM aircraft_seats)
+        WHERE query_mode = 1 AND flight_date >= DATE '2024-03-18'
+          AND aircraft_id IN (SELECT aircraft_id FROM aircraft_seats)
     """
     assert_same_rows([row[:2] for row in result], select(folder, outcomes))
     assert all(0 <= row.probability <= 1 for row in result)
@@ -83,7 +84,10 @@ def test_sellouts_rank_above_other_flights(result, folder, dataset):
 @pytest.mark.parametrize("dataset", ["messy"])
 @pytest.mark.parametrize(
     "query",
-    [pytest.param(query, marks=pytest.mark.runs(query.__name__)) for query in (forecast_flight_passengers, predict_pair_sellout)],
+    [
+        pytest.param(forecast_flight_passengers, marks=pytest.mark.runs("forecast_flight_passengers")),
+        pytest.param(predict_pair_sellout, marks=pytest.mark.runs("predict_pair_sellout")),
+    ],
 )
 def test_predictions_ignore_the_late_bookings_of_coming_flights(spark, tmp_path, folder, result, query):
     late = """

@@ -115,7 +115,11 @@ def test_overlaps(spark, slots):
     labelled = [(label, *slot) for label, slot in enumerate(slots)]
     rows = spark.createDataFrame(labelled, "label int, key int, departs bigint, arrives bigint").coalesce(2)
     in_order = sorted(labelled, key=lambda row: (row[2], row[0]))
-    pairs = [(a[1], a[0], b[0], min(a[3], b[3]) - b[2]) for a, b in combinations(in_order, 2) if a[1] == b[1] and b[2] < a[3]]
+    pairs = [
+        (key, label, later, min(arrives, later_arrives) - departs)
+        for (label, key, _, arrives), (later, later_key, departs, later_arrives) in combinations(in_order, 2)
+        if key == later_key and departs < arrives
+    ]
     assert_same_rows(rows_of(overlapping_pairs(rows, ["key"], "label")), pairs)
     counts = {(*slot, sum(label in pair[1:3] for pair in pairs)) for label, *slot in labelled}
     assert_same_rows(rows_of(count_overlaps(rows, ["key"])), [row for row in counts if row[-1]])
@@ -141,7 +145,8 @@ def test_covering(spark, slots, spells):
 @example([[2**31 - 1, 2**31 - 1], [-(2**31), 2**31 - 1], [5], [1, 1, 1, 9], [65_535, 65_536], [-1, 0, 70_000]])
 def test_medians(spark, groups):
     rows = spark.createDataFrame([(key, v) for key, values in enumerate(groups) for v in values], "key int, value int")
-    assert dict(rows_of(exact_median(rows.coalesce(2), "key", "value", "median"))) == dict(enumerate(map(median, groups)))
+    medians = exact_median(rows.coalesce(2), "key", "value", "median")
+    assert dict(rows_of(medians)) == dict(enumerate(map(median, groups)))
 
 
 @pytest.mark.parametrize(("batch_rows", "left"), [(2, [1, 5]), (joins.MOST_FINGERPRINTS + 1, list(range(8)))])

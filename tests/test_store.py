@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,8 +15,9 @@ from tarmac.plans.flights import queries as flights
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.seats.queries import export_passenger_lists
 from tarmac.plans.upkeep.queries import run_all_jobs
+from tarmac.session import concurrently
 from tarmac.sources.schemas import STORED
-from tarmac.sources.scratch import materialize, scratch_folder
+from tarmac.sources.scratch import materialize, scratch_folder, temporary_scratch
 from tarmac.sources.store import Store
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, rows_of, select, write_tables
@@ -89,7 +91,8 @@ def test_all_jobs_see_earlier_jobs_and_go_on_after_a_stop(spark, messy, store, t
     ):
         searched = "IF(flight_code IS NULL, 'unknown_flight', IF(first_seat IS NULL, 'no_pair', 'pair_found'))"
         outcome = "coalesce(reason, 'accepted')" if written else searched
-        expected += select(write_tables(tmp_path / job, **tables), f"SELECT '{job}', {outcome}, count(*) FROM {job} GROUP BY 2")
+        seen_by_job = write_tables(tmp_path / job, **tables)
+        expected += select(seen_by_job, f"SELECT '{job}', {outcome}, count(*) FROM {job} GROUP BY 2")
         tables |= {table: rows_of(store.read(table)) for table in written}
     assert_same_rows(report, expected)
 
@@ -125,7 +128,8 @@ def test_refiling_twice_changes_nothing_more(spark, messy, store):
 def test_backfilling_twice_adds_nothing_more(spark, messy, store):
     bookings.backfill_return_passengers(spark, messy, store.root.path)
     assert bookings.backfill_return_passengers(spark, messy, store.root.path).isEmpty()
-    assert_same_rows(rows_of(store.passengers), select(messy, "FROM passengers UNION ALL FROM backfill_return_passengers"))
+    repaired = select(messy, "FROM passengers UNION ALL FROM backfill_return_passengers")
+    assert_same_rows(rows_of(store.passengers), repaired)
 
 
 def test_merging_strands_nobody_and_leaves_no_duplicates(spark, messy, store):
@@ -148,8 +152,14 @@ def test_exporting_a_date_again_replaces_only_its_folder(spark, messy, tmp_path)
     assert {file.parent.name for file in files ^ files_in(lists_dir)} == {"flight_date=2024-03-10"}
 
 
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_go_to_the_shared_folder_and_only_temporary_ones_are_removed(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        (temporary,) = concurrently(spark, lambda: materialize(kept))
+        files = [Path(urlparse(file).path) for file in temporary.inputFiles()]
+        assert files and all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -30,10 +30,7 @@ def send(spark, inbox, table, rows):
 
 
 def catch_up(query):
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    assert query.awaitTermination(timeout=300)
 
 
 def test_a_batch_that_fails_between_two_tables_is_completed_once(spark, tmp_path):
@@ -50,7 +47,8 @@ def test_a_batch_that_fails_between_two_tables_is_completed_once(spark, tmp_path
         return number, outbound, NIGHT, back, "Card", payer, "Anna,P1,1,1"
 
     def start(store):
-        return load_continuously(BOOK_ROUND_TRIPS, read_inbox(spark, str(tmp_path / "inbox"), "booking_requests"), store)
+        requests = read_inbox(spark, str(tmp_path / "inbox"), "booking_requests")
+        return load_continuously(BOOK_ROUND_TRIPS, requests, store)
 
     send(spark, tmp_path / "inbox", "booking_requests", [request(1, 1, 2, "A"), request(2, 1, 4, "A")])
     with pytest.raises(StreamingQueryException, match="the disk is gone"):
@@ -82,7 +80,13 @@ def test_a_late_search_joins_two_bursts(spread_spark, tmp_path):
 
 def test_upserts_replace_keys_ignore_replays_and_survive_compaction(spark, tmp_path):
     table = UpsertTable(Folder(spark, str(tmp_path)), ["key"], compact_after=2)
-    updates = [(0, "(1, 'a'), (1, 'b'), (2, 'c')"), (1, "(NULL, 'd')"), (2, "(1, 'e')"), (2, "(2, 'x')"), (3, "(NULL, 'f')")]
+    updates = [
+        (0, "(1, 'a'), (1, 'b'), (2, 'c')"),
+        (1, "(NULL, 'd')"),
+        (2, "(1, 'e')"),
+        (2, "(2, 'replayed')"),
+        (3, "(NULL, 'f')"),
+    ]
     for version, values in updates:
         table.upsert(spark.sql(f"SELECT CAST(key AS INT), value FROM VALUES {values} AS rows(key, value)"), version)
     assert_same_rows(rows_of(table.read()), [(1, "e"), (2, "c"), (None, "f")])

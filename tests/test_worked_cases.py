@@ -139,5 +139,6 @@ def test_a_first_crew_is_hired_and_put_on_a_flight(spark, tmp_path):
     assert_same_rows(crew, [(n, 73, n, f"Þór {n}", position, True, True) for n, position in enumerate(positions, 1)])
 
     store = Store(spark, folder, str(tmp_path / "store"))
-    reasons = [row.reason for job in ("load_employees", "assign_crews") for row in sorted(rows_of(store.quarantine(job)))]
+    quarantines = [sorted(rows_of(store.quarantine(job))) for job in ("load_employees", "assign_crews")]
+    reasons = [row.reason for quarantine in quarantines for row in quarantine]
     assert reasons == ["too_long", "not_null", "unique", "foreign_key", "foreign_key", "not_null"]
