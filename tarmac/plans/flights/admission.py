@@ -124,6 +124,7 @@ def latest_filings(offered: DataFrame, weekdays: DataFrame, flights: DataFrame)
 
 def upsert_refiled_flights(store: Store, offered: DataFrame) -> DataFrame:
     """Merge the latest filings into the store's flights, and return the table with each row's ``merge_action``."""
+    store.require_no_pending_loads()
     before = store.flights
     filings = latest_filings(offered, store.schedule_weekdays, before)
     filings = filings.withColumn("merge_action", F.expr("IF(flight_code IS NULL, 'inserted', 'updated')"))

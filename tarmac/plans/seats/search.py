@@ -19,21 +19,32 @@ from tarmac.plans.seats.seat_maps import (
     empty_seat_map,
     first_in,
     locate_held_seats,
+    lowest_seat,
     remove_held,
+    seat_bit,
 )
-from tarmac.plans.seats.vacancy import adjacent_seat_pairs, apply_aisle_mode, first_seat_pair, refuses_aisle
+from tarmac.plans.seats.vacancy import apply_aisle_mode, first_seat_pair, refuses_aisle
+from tarmac.sources.scratch import materialize
 
 ANSWER = ("flight_code", "first_seat", "first_seat_placement", "second_seat", "second_seat_placement")
 
-# Folds a flight's queue over its open pairs. The array of one element only gives the chosen seat a name.
-_SERVE_QUEUE = """
+# The lowest seat of a section ``part`` that starts a pair which ``search`` allows.
+_FIRST_ALLOWED = lowest_seat("part.section", "(part.pairs & IF(search.strict, part.strict_pairs, -1))")
+
+# The pairs of ``part`` without the three that ``seat`` and the seat after it belong to.
+_PAIRS_LEFT = f"part.pairs & ~({' | '.join(seat_bit('part.section', f'try_add(seat, {step})') for step in (-1, 0, 1))})"
+
+# Folds a flight's queue over its sections. The array of one element only gives the chosen seat a name.
+_SERVE_QUEUE = f"""
     aggregate(
         queue,
-        named_struct('open', open_pairs, 'given', CAST(array() AS array<bigint>)),
+        named_struct('cabin', sections, 'given', CAST(array() AS array<bigint>)),
         (state, search) -> transform(
-            array(get(filter(state.open, pair -> NOT (search.strict AND pair.crosses_aisle)), 0).first_seat),
+            array(array_min(transform(state.cabin, part -> {_FIRST_ALLOWED}))),
             seat -> named_struct(
-                'open', filter(state.open, p -> seat IS NULL OR p.second_seat < seat OR p.first_seat > seat + 1),
+                'cabin', transform(state.cabin, part -> named_struct(
+                    'section', part.section, 'pairs', {_PAIRS_LEFT}, 'strict_pairs', part.strict_pairs
+                )),
                 'given', array_append(state.given, seat)
             )
         )[0],
@@ -127,22 +138,21 @@ def allocate_seat_pairs(
     placed = number_within(
         resolved.where("flight_code IS NOT NULL"), ["flight_code", "strict"], ["requested_at", "request_id"], "place"
     )
-    wanted = flights.join(placed.select("flight_code").distinct(), "flight_code", "left_semi")
-    seat_map = build_seat_map(wanted, seats, bookings, passengers)
-    pair_counts = seat_map.groupBy("flight_code").agg(count_in("pairs").alias("pair_count"))
-    queues = (
-        lookup(placed, pair_counts, "flight_code", "inner")
-        .where("place <= pair_count")
-        .groupBy("flight_code")
-        .agg(F.sort_array(F.collect_list(F.struct("requested_at", "request_id", "strict"))).alias("queue"))
-    )
-    open_pairs = (
-        adjacent_seat_pairs(seat_map, seats)
+    cabins = materialize(
+        build_seat_map(flights, seats, bookings, passengers)
+        .where("pairs != 0")
         .groupBy("flight_code")
-        .agg(F.sort_array(F.collect_list(F.struct("first_seat", "second_seat", "crosses_aisle"))).alias("open_pairs"))
+        .agg(
+            count_in("pairs").alias("pair_count"),
+            F.collect_list(F.struct("section", "pairs", "strict_pairs")).alias("sections"),
+        )
     )
     served = (
-        queues.join(open_pairs, "flight_code")
+        lookup(placed, cabins, "flight_code", "inner")
+        .where("place <= pair_count")
+        .groupBy("flight_code")
+        .agg(F.sort_array(F.collect_list(F.struct("requested_at", "request_id", "strict"))).alias("queue"))
+        .join(cabins, "flight_code")
         .selectExpr("queue.request_id", f"{_SERVE_QUEUE} AS first_seat")
         .selectExpr("inline(arrays_zip(request_id, first_seat))")
     )

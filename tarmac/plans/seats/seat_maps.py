@@ -36,11 +36,7 @@ _SECTION_SEATS = 1 << _SECTION_BITS
 
 def locate_seats(rows: DataFrame) -> DataFrame:
     """Add the ``section`` of each row's ``seat_id``, and its ``bit`` in that section's masks."""
-    return rows.selectExpr(
-        "*",
-        f"shiftright(seat_id, {_SECTION_BITS}) AS section",
-        f"shiftleft(1L, CAST(seat_id & {_SECTION_SEATS - 1} AS INT)) AS bit",
-    )
+    return rows.selectExpr("*", f"{_section_of('seat_id')} AS section", f"{_bit_of('seat_id')} AS bit")
 
 
 def locate_held_seats(rows: DataFrame) -> DataFrame:
@@ -138,4 +134,22 @@ def count_in(mask: str) -> Column:
 
 def first_in(mask: str) -> Column:
     """Aggregate: the lowest seat id that a mask holds over the rows of a seat map, or null."""
-    return F.expr(f"min(IF({mask} = 0, NULL, section * {_SECTION_SEATS} + bit_count(~{mask} & ({mask} - 1))))")
+    return F.expr(f"min({lowest_seat('section', mask)})")
+
+
+def lowest_seat(section: str, mask: str) -> str:
+    """SQL for the lowest seat id in a mask of a section, or null."""
+    return f"IF({mask} = 0, NULL, {section} * {_SECTION_SEATS} + bit_count(~{mask} & ({mask} - 1)))"
+
+
+def seat_bit(section: str, seat: str) -> str:
+    """SQL for a seat's bit in the masks of a section, or 0 if it lies in another."""
+    return f"IF({_section_of(seat)} = {section}, {_bit_of(seat)}, 0)"
+
+
+def _section_of(seat: str) -> str:
+    return f"shiftright({seat}, {_SECTION_BITS})"
+
+
+def _bit_of(seat: str) -> str:
+    return f"shiftleft(1L, CAST({seat} & {_SECTION_SEATS - 1} AS INT))"

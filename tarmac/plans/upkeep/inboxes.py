@@ -41,4 +41,4 @@ def answer_seat_requests(store: Store, load: str) -> DataFrame:
     )
     folder = store.root / f"answers/{load}"
     folder.publish(answers)
-    return store.spark.read.schema(answers.schema).parquet(folder.path)
+    return folder.read(answers.schema)

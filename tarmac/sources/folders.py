@@ -1,8 +1,11 @@
 """Folders on any file system that Spark can reach, and publishing Parquet into them all at once."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -34,9 +37,15 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder with its content. Meant only for scratch folders that the running job has made."""
-        self._system.delete(self._location, True)
+    @contextmanager
+    def temporary_child(self) -> Iterator["Folder"]:
+        """Make a new folder inside this one, and remove it when the ``with`` block ends."""
+        child = self / f"tarmac-temporary-{uuid.uuid4().hex}"
+        child.make()
+        try:
+            yield child
+        finally:
+            self._system.delete(child._location, True)
 
     def move_to(self, target: "Folder") -> None:
         self._system.mkdirs(target._location.getParent())
@@ -47,6 +56,11 @@ class Folder:
         """A new hidden folder beside this one, in which its content can be prepared."""
         return Folder(self.spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
 
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All Parquet rows in the folder and below it."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def publish(self, rows: DataFrame) -> None:
         """Write ``rows`` here unless that is done already. Readers see all of them or none.
 

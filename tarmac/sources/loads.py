@@ -1,5 +1,6 @@
 """Loading an inbox into a store exactly once, even if the run stops halfway."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from tarmac.operators.verdicts import accepted, raise_on_rejection, rejected
 from tarmac.session import concurrently
+from tarmac.sources.folders import Folder
 from tarmac.sources.store import Store, load_label
-from tarmac.sources.tables import Tables
+
+_LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 def as_offered(rows: DataFrame) -> DataFrame:
@@ -22,12 +25,12 @@ class LoadJob:
     """A job that checks offered rows, appends the accepted ones and quarantines the rest.
 
     ``decide`` gives each offered row a ``reason`` and, if that is null, its new keys. ``appends`` turns the
-    accepted rows into rows for each table. The verdicts are journaled before any table is touched and all
-    later steps read the journal, so a restart never mistakes the load's own rows for duplicates.
+    accepted rows into rows for each table. The verdicts are written before any row is appended and all later
+    steps read them back, so a restart never mistakes the load's own rows for duplicates.
     """
 
     name: str
-    decide: Callable[[DataFrame, Tables], DataFrame]
+    decide: Callable[[DataFrame, Store], DataFrame]
     appends: Mapping[str, Callable[[DataFrame], DataFrame]]
 
     def run(self, store: Store, offered: DataFrame, load: str, strict: bool = False) -> DataFrame:
@@ -37,44 +40,51 @@ class LoadJob:
         rejection raises ``RejectedRowError`` before anything is written to the store.
         """
         self.resume(store)
-        early_copies = [] if strict else self.appends
-        verdicts, _ = concurrently(
-            store.spark, partial(self.begin, store, offered, load, strict), partial(store.copy_tables, *early_copies)
-        )
-        self.finish(store, verdicts, load)
-        return verdicts
+        journal = self._folder(store, "journal", load)
+        if journal.exists():
+            return journal.read()
+        return self.finish(store, self.begin(store, offered, load, strict), load)
 
     def resume(self, store: Store) -> None:
-        """Finish this job's interrupted loads from their journals."""
-        for job, load in store.unfinished_loads():
+        """Finish this job's interrupted loads from their written verdicts."""
+        for job, load in store.pending_loads():
             if job == self.name:
-                self.finish(store, self._read_journal(store, load), load)
+                self.finish(store, self._folder(store, "pending", load).read(), load)
 
     def begin(self, store: Store, offered: DataFrame, load: str, strict: bool = False) -> DataFrame:
-        """Decide the offered rows against the store and journal the verdicts."""
-        journal = store.root / f"journal/{self.name}/{load}"
-        if journal.exists():
-            return self._read_journal(store, load)
-        if unfinished := store.unfinished_loads():
-            raise RuntimeError(f"Unfinished loads hold keys that must not be given out again: {unfinished}")
-        verdicts = self.decide(offered, store)
+        """Decide the offered rows against the store and write the verdicts, while its tables are being copied."""
+        store.require_no_pending_loads()
+        if self._folder(store, "journal", load).exists():
+            raise FileExistsError(f"Load {load} of {self.name} has finished already")
+        pending = self._folder(store, "pending", load)
+
+        def write_verdicts() -> DataFrame:
+            verdicts = self.decide(offered, store)
+            if strict:
+                raise_on_rejection(verdicts)
+            pending.publish(verdicts)
+            return pending.read(verdicts.schema)
+
         if strict:
-            raise_on_rejection(verdicts)
-        journal.publish(verdicts)
-        return store.spark.read.schema(verdicts.schema).parquet(journal.path)
+            return write_verdicts()
+        return concurrently(store.spark, write_verdicts, partial(store.copy_tables, *self.appends))[0]
 
     def write(self, store: Store, verdicts: DataFrame, load: str, table: str) -> None:
         """Append the load's rows to one of its tables, unless they are there."""
         store.append_rows(table, self.appends[table](accepted(verdicts)), load_label(self.name, load))
 
-    def finish(self, store: Store, verdicts: DataFrame, load: str) -> None:
-        """Write whatever the load still lacks, then let readers of the store see it."""
+    def finish(self, store: Store, verdicts: DataFrame, load: str) -> DataFrame:
+        """Write whatever the load still lacks. Moving its verdicts to the journal then shows it to readers."""
         concurrently(
             store.spark,
             *(partial(self.write, store, verdicts, load, table) for table in self.appends),
-            partial((store.root / f"quarantine/{self.name}/{load}").publish, rejected(verdicts)),
+            partial(self._folder(store, "quarantine", load).publish, rejected(verdicts)),
         )
-        (store.root / f"finished/{self.name}/{load}").make()
-
-    def _read_journal(self, store: Store, load: str) -> DataFrame:
-        return store.spark.read.parquet(f"{store.root.path}/journal/{self.name}/{load}")
+        journal = self._folder(store, "journal", load)
+        self._folder(store, "pending", load).move_to(journal)
+        return journal.read(verdicts.schema)
+
+    def _folder(self, store: Store, area: str, load: str) -> Folder:
+        if not _LOAD_NAME.fullmatch(load):
+            raise ValueError(f"A load name becomes a folder name and has to match {_LOAD_NAME.pattern}: {load!r}")
+        return store.root / f"{area}/{self.name}/{load}"

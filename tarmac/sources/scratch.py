@@ -42,13 +42,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     Results are lazy and may read scratch data, so write or collect them inside the block.
     """
-    own_folder = scratch_folder(spark, "temporary")
-    token = _temporary_folder.set(own_folder.path)
-    try:
-        yield
-    finally:
-        _temporary_folder.reset(token)
-        own_folder.remove()
+    with Folder(spark, _shared_folder(spark)).temporary_child() as own_folder:
+        token = _temporary_folder.set(own_folder.path)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

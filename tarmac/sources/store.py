@@ -3,9 +3,9 @@
 Everything in it is plain Parquet::
 
     tables/TABLE/VERSION/LOAD/   the rows that one load added; the highest version is the table
-    journal/JOB/LOAD/            the verdict on every row that the load was offered
-    quarantine/JOB/LOAD/         the rows that it rejected, with their reasons
-    finished/JOB/LOAD/           present once all of the above is written
+    quarantine/JOB/LOAD/         the rows that the load rejected, with their reasons
+    pending/JOB/LOAD/            the verdict on every row that it was offered, while the above is being written
+    journal/JOB/LOAD/            the same verdicts, once the load has finished
 
 Nothing is overwritten or removed. A store expects one writer at a time and atomic renaming of folders.
 """
@@ -38,9 +38,10 @@ class Store(Tables):
         version = self._current_version(table)
         if version is None:
             return super().read(table)
-        hidden = {load_label(job, load) for job, load in self.unfinished_loads()}
-        paths = [f"{version.path}/{label}" for label in version.names() if label not in hidden]
-        return self.spark.read.schema(STORED[table].ddl).parquet(*paths)
+        paths = [version.path]
+        if hidden := {load_label(job, load) for job, load in self.pending_loads()}:
+            paths = [f"{version.path}/{label}" for label in version.names() if label not in hidden]
+        return self.spark.read.schema(STORED[table].ddl).parquet(*paths, recursiveFileLookup=True)
 
     def create_table(self, table: str) -> None:
         """Create a table empty and typed. Raises ``FileExistsError`` if the store has it."""
@@ -67,32 +68,31 @@ class Store(Tables):
         draft.move_to(version)
 
     def journal(self, job: str) -> DataFrame:
-        """The verdicts of all loads of a job."""
-        return self._read_loads("journal", job)
+        """The verdicts of all finished loads of a job."""
+        return (self.root / f"journal/{job}").read()
 
     def quarantine(self, job: str) -> DataFrame:
         """The rows that all loads of a job rejected."""
-        return self._read_loads("quarantine", job)
+        return (self.root / f"quarantine/{job}").read()
 
-    def loads(self, job: str) -> list[str]:
-        """The names of a job's finished loads."""
-        return (self.root / f"finished/{job}").names()
+    def has_quarantine(self, job: str) -> bool:
+        return (self.root / f"quarantine/{job}").exists()
 
-    def unfinished_loads(self) -> list[tuple[str, str]]:
+    def pending_loads(self) -> list[tuple[str, str]]:
         """The job and name of each load that was decided but not written to the end."""
-        journal = self.root / "journal"
-        return [
-            (job, load) for job in journal.names() for load in sorted({*(journal / job).names()} - {*self.loads(job)})
-        ]
+        pending = self.root / "pending"
+        return [(job, load) for job in pending.names() for load in (pending / job).names()]
+
+    def require_no_pending_loads(self) -> None:
+        """Raise ``RuntimeError`` while a stopped load holds rows and keys that the tables do not show yet."""
+        if pending := self.pending_loads():
+            raise RuntimeError(f"Unfinished loads have to be resumed first: {pending}")
 
     def _copy_table(self, table: str) -> None:
         with self._copying[table]:
             if self._current_version(table) is None:
                 self.replace_rows(table, super().read(table))
 
-    def _read_loads(self, area: str, job: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.root.path}/{area}/{job}/{load}" for load in self.loads(job)))
-
     def _current_version(self, table: str) -> Folder | None:
         versions = self.root / f"tables/{table}"
         names = versions.names()

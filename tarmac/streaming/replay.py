@@ -13,7 +13,7 @@ from tarmac.sources.tables import scan_table, table_path
 
 DELIVERIES = 3
 
-_BYTES_PER_TASK = 1 << 20
+_BYTES_PER_TASK = 256 * 1024
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, table: str, keep_copies: bool = False) -> DataFrame:
@@ -38,12 +38,13 @@ class Replay:
         self._files_per_delivery = _tasks_for(spark, self.size // DELIVERIES)
         self._folder = scratch_folder(spark, f"replay-{table}")
 
-        rows, files = scan_table(spark, data_dir, table), DELIVERIES * self._files_per_delivery
+        rows = scan_table(spark, data_dir, table).selectExpr("*", "_metadata.row_index")
+        files = DELIVERIES * self._files_per_delivery
         if in_key_order:
-            rows = rows.repartitionByRange(files, TABLES[table].key)
+            rows = rows.repartitionByRange(files, TABLES[table].key, "row_index")
         else:
-            rows = rows.selectExpr("*", "_metadata.row_index").repartition(files, "row_index").drop("row_index")
-        rows.write.parquet(f"{self._folder.path}/backlog")
+            rows = rows.repartition(files, "row_index")
+        rows.drop("row_index").write.parquet(f"{self._folder.path}/backlog")
         (self._folder / "inbox").make()
 
     def stream(self, keep_copies: bool = False) -> DataFrame:

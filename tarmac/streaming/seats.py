@@ -27,7 +27,7 @@ def answer_continuously(
 
 
 def read_answers(output: Folder) -> DataFrame:
-    return output.spark.read.parquet(f"{output.path}/answers", recursiveFileLookup=True)
+    return (output / "answers").read()
 
 
 def inventory_table(output: Folder) -> UpsertTable:

@@ -118,6 +118,20 @@ def test_each_offered_row_is_stored_under_a_unique_key_or_quarantined(spark, mes
     assert len(new) - len(old) + store.quarantine(query.__name__).count() == store.journal(query.__name__).count()
 
 
+def test_a_finished_load_is_not_repeated_after_its_table_was_rewritten(spark, messy, store):
+    flights.admit_flights(spark, messy, store.root.path)
+    loaded = rows_of(store.flights)
+    store.replace_rows("flights", store.flights)
+    flights.admit_flights(spark, messy, store.root.path)
+    assert_same_rows(rows_of(store.flights), loaded)
+
+
+@pytest.mark.parametrize("load", ["", "_hidden", "a/b", "*"])
+def test_load_names_that_readers_would_miss_are_refused(spark, messy, load):
+    with pytest.raises(ValueError, match="load name"):
+        flights.admit_flights(spark, messy, load=load)
+
+
 def test_refiling_twice_changes_nothing_more(spark, messy, store):
     expected = select(messy, "SELECT * EXCLUDE (merge_action) FROM upsert_refiled_flights")
     for _ in range(2):
