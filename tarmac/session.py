@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key over many tasks even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without sorting either side, where every partition of one side measures at most this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No row is too late for these streams, so their state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
