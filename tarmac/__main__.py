@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -48,6 +49,8 @@ def run(spark: SparkSession, name: str, data_dir: str, output: str | None, **opt
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parse_arguments(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tarmac").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     try:
         with temporary_scratch(spark):

@@ -12,7 +12,6 @@ from tarmac.operators.constraints import (
     check_primary_key,
     check_unique,
 )
-from tarmac.operators.first_come import refused_claimants
 from tarmac.operators.intervals import SLOT, refused_intervals
 from tarmac.operators.joins import lookup, narrow_to_batch, stack
 from tarmac.operators.numbering import assign_keys
@@ -27,9 +26,6 @@ from tarmac.sources.tables import Tables
 EMPLOYEES = STORED["employees"]
 CREWS = STORED["flight_crews"]
 
-# The reasons against a crew statement, from the one that is reported first.
-_STATEMENT_FAULTS = ("not_null", "foreign_key", "primary_key", "unique")
-
 
 def offered_for(staff_inserts: DataFrame, table: str) -> DataFrame:
     """The rows of the staff inbox that are meant for ``table``, with that table's columns."""
@@ -69,33 +65,6 @@ def assign_crew_pairs(offered: DataFrame, crews: DataFrame, flights: DataFrame,
     return assign_keys(check_crew_pairs(offered, crews, flights, employees), crews, CREWS.key, ["row_id"])
 
 
-def assign_crew_statements(offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
-    """Apply statements in order of their ids, each whole or not at all. Every row gets its statement's reason.
-
-    An aborted statement claims nothing, so a later one may use its ids and pairs.
-    """
-    checked = materialize(check_crew_rows(offered, flights, employees))
-    claim = ["fault", "first_value", "second_value"]
-    wanted = _crew_claims(checked).groupBy("statement_id", *claim).count()
-    stored = lookup(_crew_claims(crews), wanted, claim, "left_semi").selectExpr(*claim, "true AS stored").distinct()
-    claims = materialize(lookup(wanted, stored, claim))
-
-    reasons = F.array(*map(F.lit, _STATEMENT_FAULTS))
-    row_faults = rejected(checked).withColumn("fault", (F.array_position(reasons, F.col("reason")) - 1).cast("int"))
-    own_faults = stack([row_faults, claims.where("stored OR count > 1")]).select("statement_id", "fault").distinct()
-    sound = materialize(lookup(claims, own_faults, "statement_id", "left_anti").select("statement_id", *claim))
-    committed = lookup(sound, refused_claimants(sound, "statement_id", claim), "statement_id", "left_anti")
-    too_late = lookup(claims, committed.withColumnRenamed("statement_id", "holder"), claim, "inner")
-
-    outcomes = (
-        stack([own_faults, too_late.where("holder < statement_id")])
-        .groupBy("statement_id")
-        .agg(F.get(reasons, F.min("fault")).alias("reason"))
-    )
-    decided = lookup(checked.drop("reason"), outcomes, "statement_id").select(*checked.columns)
-    return assign_keys(decided, crews, CREWS.key, ["statement_id", "row_id"])
-
-
 def assign_crews_without_overlap(
     offered: DataFrame, crews: DataFrame, flights: DataFrame, employees: DataFrame, timed: DataFrame
 ) -> DataFrame:
@@ -114,9 +83,10 @@ def assign_crews_without_overlap(
     return assign_keys(decided.select(*checked.columns), crews, CREWS.key, ["row_id"])
 
 
-def _crew_job(assign: Callable[..., DataFrame]) -> LoadJob:
+def crew_job(name: str, assign: Callable[..., DataFrame]) -> LoadJob:
+    """A load job for a function of the offered rows and the stored crews, flights and employees."""
     return LoadJob(
-        assign.__name__,
+        name,
         lambda offered, store: assign(offered, store.flight_crews, store.flights, store.employees),
         {"flight_crews": as_offered},
     )
@@ -126,9 +96,9 @@ LOAD_EMPLOYEES = LoadJob(
     "load_employees", lambda offered, store: load_employees(offered, store.employees), {"employees": as_offered}
 )
 
-ASSIGN_CREWS = _crew_job(assign_crews)
-ASSIGN_CREW_PAIRS = _crew_job(assign_crew_pairs)
-ASSIGN_CREW_STATEMENTS = _crew_job(assign_crew_statements)
+ASSIGN_CREWS = crew_job("assign_crews", assign_crews)
+
+ASSIGN_CREW_PAIRS = crew_job("assign_crew_pairs", assign_crew_pairs)
 
 ASSIGN_CREWS_WITHOUT_OVERLAP = LoadJob(
     "assign_crews_without_overlap",
@@ -170,11 +140,3 @@ def constraint_violations(staff_inserts: DataFrame, tables: Tables) -> DataFrame
         rejected(checked).selectExpr("row_id", "reason AS violation", f"'{column}' AS column_name")
         for column, checked in findings
     )
-
-
-def _crew_claims(rows: DataFrame) -> DataFrame:
-    """The id and the pair that each crew row takes up, with the ``fault`` of taking either a second time."""
-    by_id, by_pair = _STATEMENT_FAULTS.index("primary_key"), _STATEMENT_FAULTS.index("unique")
-    claims = f"stack(2, {by_id}, flight_crew_id, 0L, {by_pair}, flight_code, employee_id)"
-    stacked = rows.selectExpr("*", f"{claims} AS (fault, first_value, second_value)")
-    return stacked.where("first_value IS NOT NULL AND second_value IS NOT NULL")

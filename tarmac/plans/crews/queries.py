@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.crews import duties, loading, planning, vacancies
+from tarmac.plans.crews import duties, loading, planning, statements, vacancies
 from tarmac.plans.crews.loading import offered_for
 from tarmac.plans.flights.routes import CHANGE_MINUTES, stored_timed_flights
 from tarmac.sources.store import Store
@@ -32,7 +32,7 @@ def assign_crew_statements(
 ) -> DataFrame:
     """Apply crew inserts a statement at a time, so that a whole crew is stored or none of it."""
     store = Store(spark, data_dir, store_dir)
-    verdicts = loading.ASSIGN_CREW_STATEMENTS.run(store, offered_for(store.staff_inserts, "flight_crews"), load)
+    verdicts = statements.ASSIGN_CREW_STATEMENTS.run(store, offered_for(store.staff_inserts, "flight_crews"), load)
     return verdicts.groupBy("statement_id", "reason").count().selectExpr("statement_id", "count AS row_count", "reason")
 
 

@@ -11,7 +11,7 @@ from tarmac.plans.bookings.round_trips import check_requests, expand_booking_leg
 from tarmac.plans.flights.admission import latest_filings
 from tarmac.plans.seats import conflicts, occupancy, search, vacancy
 from tarmac.plans.seats.seat_maps import stored_seat_map
-from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.scratch import scratch_folder, temporary_scratch
 from tarmac.sources.tables import Tables
 
 
@@ -156,6 +156,7 @@ def export_passenger_lists(
     tables = Tables(spark, data_dir)
     lists_dir = lists_dir or scratch_folder(spark, "passenger-lists").path
     flights = tables.flights if day is None else tables.flights.where(F.col("flight_date") == day)
-    lists = occupancy.passenger_lists(tables.passengers, tables.bookings, flights, tables.aircraft_seats)
-    occupancy.write_passenger_lists(lists, lists_dir)
+    with temporary_scratch(spark):
+        lists = occupancy.passenger_lists(tables.passengers, tables.bookings, flights, tables.aircraft_seats)
+        occupancy.write_passenger_lists(lists, lists_dir)
     return occupancy.read_passenger_lists(spark, lists_dir)

@@ -1,5 +1,6 @@
 """Loading an inbox into a store exactly once, even if the run stops halfway."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -10,8 +11,11 @@ from pyspark.sql import DataFrame
 from tarmac.operators.verdicts import accepted, raise_on_rejection, rejected
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
+from tarmac.sources.scratch import temporary_scratch
 from tarmac.sources.store import Store, load_label
 
+_log = logging.getLogger(__name__)
+
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -42,6 +46,7 @@ class LoadJob:
         self.resume(store)
         journal = self._folder(store, "journal", load)
         if journal.exists():
+            _log.warning("%s has finished load %s before, so the offered rows are not read", self.name, load)
             return journal.read()
         return self.finish(store, self.begin(store, offered, load, strict), load)
 
@@ -49,6 +54,7 @@ class LoadJob:
         """Finish this job's interrupted loads from their written verdicts."""
         for job, load in store.pending_loads():
             if job == self.name:
+                _log.warning("%s resumes the interrupted load %s", self.name, load)
                 self.finish(store, self._folder(store, "pending", load).read(), load)
 
     def begin(self, store: Store, offered: DataFrame, load: str, strict: bool = False) -> DataFrame:
@@ -59,10 +65,11 @@ class LoadJob:
         pending = self._folder(store, "pending", load)
 
         def write_verdicts() -> DataFrame:
-            verdicts = self.decide(offered, store)
-            if strict:
-                raise_on_rejection(verdicts)
-            pending.publish(verdicts)
+            with temporary_scratch(store.spark):
+                verdicts = self.decide(offered, store)
+                if strict:
+                    raise_on_rejection(verdicts)
+                pending.publish(verdicts)
             return pending.read(verdicts.schema)
 
         if strict:
@@ -82,6 +89,7 @@ class LoadJob:
         )
         journal = self._folder(store, "journal", load)
         self._folder(store, "pending", load).move_to(journal)
+        _log.info("%s finished load %s in %s", self.name, load, store.root.path)
         return journal.read(verdicts.schema)
 
     def _folder(self, store: Store, area: str, load: str) -> Folder:

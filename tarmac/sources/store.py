@@ -1,11 +1,13 @@
 """The output folder that the loading jobs append to.
 
-Everything in it is plain Parquet::
+All rows in it are plain Parquet::
 
     tables/TABLE/VERSION/LOAD/   the rows that one load added; the highest version is the table
     quarantine/JOB/LOAD/         the rows that the load rejected, with their reasons
     pending/JOB/LOAD/            the verdict on every row that it was offered, while the above is being written
     journal/JOB/LOAD/            the same verdicts, once the load has finished
+    answers/LOAD/                the answers to seat searches
+    streams/JOB/                 a streaming job's progress and the tables that it keeps
 
 Nothing is overwritten or removed. A store expects one writer at a time and atomic renaming of folders.
 """

@@ -1,6 +1,8 @@
-"""Entry points that replay an input folder through a streaming job and return what the job has written by the end.
+"""Entry points that bring a streaming job up to date and return everything that it has written so far.
 
-Every replay comes in several batches, with a stop and a restart between them. Output goes to a new scratch folder.
+With ``inbox_dir``, a job works off the files that have arrived in ``inbox_dir/TABLE`` since its last run. Without
+it, the table in ``data_dir`` is replayed in several batches, with a stop and a restart between them. Output and
+progress are kept in ``store_dir``, or else in a new scratch folder.
 """
 
 from functools import partial
@@ -16,86 +18,108 @@ from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.flights.routes import flight_directory
 from tarmac.plans.seats.search import prepare_answers
 from tarmac.session import concurrently
-from tarmac.sources.scratch import materialize, scratch_folder
+from tarmac.sources.scratch import materialize
 from tarmac.sources.store import Store
-from tarmac.sources.tables import Tables
 from tarmac.streaming import demand, seats
-from tarmac.streaming.replay import Replay, run_replay
-from tarmac.streaming.sinks import append_to_folder, load_continuously, read_appended
+from tarmac.streaming.inboxes import catch_up, open_inbox
+from tarmac.streaming.sinks import append_to_folder, load_continuously, read_appended, stream_appended
 
 
-def admit_flights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def admit_flights_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Check flights as they arrive, storing the admitted ones and quarantining the rest exactly once."""
-    store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "flight_inserts")
-    run_replay([inbox], partial(load_continuously, ADMIT_FLIGHTS, inbox.stream(), store))
-    admitted = accepted(store.journal(ADMIT_FLIGHTS.name)).join(store.flights.select("flight_code"), "flight_code")
-    verdicts = admitted.unionByName(store.quarantine(ADMIT_FLIGHTS.name))
+    store = Store(spark, data_dir, store_dir)
+    inbox = open_inbox(store, "flight_inserts", inbox_dir)
+    catch_up([inbox], partial(load_continuously, ADMIT_FLIGHTS, inbox.stream(), store))
+    stored = store.flights.select("flight_code").join(accepted(store.journal(ADMIT_FLIGHTS.name)), "flight_code")
+    verdicts = stored.unionByName(store.quarantine(ADMIT_FLIGHTS.name))
     return verdicts.select("row_id", "reason", "message", "flight_code")
 
 
-def book_round_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_round_trips_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Book round trips continuously, with duplicate checks and booking numbers that carry over between batches."""
-    store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "booking_requests", in_key_order=True)
-    run_replay([inbox], partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream(), store))
+    store = Store(spark, data_dir, store_dir)
+    inbox = open_inbox(store, "booking_requests", inbox_dir, in_key_order=True)
+    catch_up([inbox], partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream(), store))
     passenger_rows = F.size(records("manifest")).cast("bigint").alias("passenger_rows")
     legs = new_bookings(accepted(store.journal(BOOK_ROUND_TRIPS.name)))
     return legs.select("request_id", "leg", "flight_code", "booking_number", passenger_rows)
 
 
-def assign_crews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_crews_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Accept crew assignments as they arrive, keeping each flight and employee pair unique. Given ids are ignored."""
-    store, inbox = Store(spark, data_dir), Replay(spark, data_dir, "staff_inserts", in_key_order=True)
+    store = Store(spark, data_dir, store_dir)
+    inbox = open_inbox(store, "staff_inserts", inbox_dir, in_key_order=True)
     offered = offered_for(inbox.stream(), "flight_crews")
-    run_replay([inbox], partial(load_continuously, ASSIGN_CREW_PAIRS, offered, store))
+    catch_up([inbox], partial(load_continuously, ASSIGN_CREW_PAIRS, offered, store))
     return store.journal(ASSIGN_CREW_PAIRS.name).select("row_id", "reason", "flight_crew_id")
 
 
-def find_seat_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_seat_pairs_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Answer seat searches as they arrive, once each, from answers that are prepared when the job starts."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "seat-answers")
-    answers = prepare_answers(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers)
+    store = Store(spark, data_dir, store_dir)
+    output = store.root / "streams/seat_answers"
+    answers = prepare_answers(store.flights, store.aircraft_seats, store.bookings, store.passengers)
     inbox, answers = concurrently(
-        spark, partial(Replay, spark, data_dir, "seat_requests"), partial(materialize, answers)
+        spark, partial(open_inbox, store, "seat_requests", inbox_dir), partial(materialize, answers)
     )
-    run_replay([inbox], partial(seats.answer_continuously, inbox.stream(), answers, output))
+    catch_up([inbox], partial(seats.answer_continuously, inbox.stream(), answers, output))
     return seats.read_answers(output)
 
 
-def seat_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_inventory_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep each flight's held and vacant seats and its first true pair up to date as passenger rows arrive."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "seat-inventory")
-    inbox = Replay(spark, data_dir, "passengers")
-    standing = (tables.bookings, tables.flights, tables.aircraft_seats)
-    run_replay([inbox], partial(seats.track_seat_inventory, inbox.stream(), *standing, output))
+    store = Store(spark, data_dir, store_dir)
+    inbox, output = open_inbox(store, "passengers", inbox_dir), store.root / "streams/seat_inventory"
+    standing = (store.bookings, store.flights, store.aircraft_seats)
+    catch_up([inbox], partial(seats.track_seat_inventory, inbox.stream(), *standing, output))
     return seats.inventory_table(output).read().drop("sections")
 
 
-def booking_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_rate_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Track booking requests and their travellers per hour and card issuer, however late or often they come."""
-    inbox, output = Replay(spark, data_dir, "booking_requests"), scratch_folder(spark, "booking-rate")
-    run_replay([inbox], partial(demand.track_booking_rate, inbox.stream(), output))
+    store = Store(spark, data_dir, store_dir)
+    inbox, output = open_inbox(store, "booking_requests", inbox_dir), store.root / "streams/booking_rate"
+    catch_up([inbox], partial(demand.track_booking_rate, inbox.stream(), output))
     return demand.hourly_table(output).read()
 
 
-def search_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_bursts_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Group arriving seat searches into bursts of interest in one flight, split by pauses of over 15 minutes."""
-    inbox, output = Replay(spark, data_dir, "seat_requests"), scratch_folder(spark, "search-bursts")
-    run_replay([inbox], partial(demand.track_search_bursts, inbox.stream(), output))
+    store = Store(spark, data_dir, store_dir)
+    inbox, output = open_inbox(store, "seat_requests", inbox_dir), store.root / "streams/search_bursts"
+    catch_up([inbox], partial(demand.track_search_bursts, inbox.stream(), output))
     return demand.burst_table(output).read()
 
 
-def search_to_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_to_booking_stream(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Match arriving seat searches with the booking requests for the same flight that follow within half an hour."""
+    store = Store(spark, data_dir, store_dir)
+    between, output = store.root / "streams/searched_flights", store.root / "streams/search_matches"
     searches, requests, directory = concurrently(
         spark,
-        partial(Replay, spark, data_dir, "seat_requests"),
-        partial(Replay, spark, data_dir, "booking_requests"),
-        partial(materialize, flight_directory(Tables(spark, data_dir).flights)),
+        partial(open_inbox, store, "seat_requests", inbox_dir),
+        partial(open_inbox, store, "booking_requests", inbox_dir),
+        partial(materialize, flight_directory(store.flights)),
     )
-    between, output = scratch_folder(spark, "searched-flights"), scratch_folder(spark, "matches")
     searched = demand.searched_flights(searches.stream(keep_copies=True), directory)
-    once = read_appended(between, searched.schema).dropDuplicates(["request_id"])
-    matches = demand.match_searches_to_requests(once, requests.stream())
+    searched_once = stream_appended(between, searched.schema).dropDuplicates(["request_id"])
+    matches = demand.match_searches_to_requests(searched_once, requests.stream())
     starters = partial(append_to_folder, searched, between), partial(append_to_folder, matches, output)
-    run_replay([searches, requests], *starters)
-    return spark.read.schema(matches.schema).parquet(f"{output.path}/rows")
+    catch_up([searches, requests], *starters)
+    return read_appended(output, matches.schema)

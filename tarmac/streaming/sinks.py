@@ -47,7 +47,7 @@ def load_continuously(
     def load(batch: DataFrame, number: int) -> None:
         job.run(store, batch, f"batch-{number:09d}")
 
-    return for_each_batch(offered, store.root / f"progress/{job.name}", load, trigger)
+    return for_each_batch(offered, store.root / f"streams/{job.name}/progress", load, trigger)
 
 
 def append_to_folder(stream: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -57,6 +57,11 @@ def append_to_folder(stream: DataFrame, output: Folder, trigger: Trigger = UNTIL
 
 
 def read_appended(output: Folder, schema: StructType) -> DataFrame:
+    """The rows that ``append_to_folder`` has committed."""
+    return output.spark.read.schema(schema).parquet(f"{output.path}/rows")
+
+
+def stream_appended(output: Folder, schema: StructType) -> DataFrame:
     """Stream the rows that ``append_to_folder`` commits. Start that stream first."""
     (output / "rows").make()
     return output.spark.readStream.schema(schema).parquet(f"{output.path}/rows")

@@ -9,10 +9,10 @@ from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import TABLES
 from tarmac.sources.store import Store
-from tarmac.streaming.demand import burst_table, track_search_bursts
-from tarmac.streaming.replay import read_inbox
+from tarmac.streaming.inboxes import Inbox
+from tarmac.streaming.queries import booking_rate_stream, search_bursts_stream
 from tarmac.streaming.sinks import UpsertTable, load_continuously
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, select, write_tables
 
 DAY = date(2024, 3, 10)
 NIGHT = datetime(2024, 3, 10, 1, 50)
@@ -47,7 +47,7 @@ def test_a_batch_that_fails_between_two_tables_is_completed_once(spark, tmp_path
         return number, outbound, NIGHT, back, "Card", payer, "Anna,P1,1,1"
 
     def start(store):
-        requests = read_inbox(spark, str(tmp_path / "inbox"), "booking_requests")
+        requests = Inbox(spark, str(tmp_path / "inbox"), "booking_requests").stream()
         return load_continuously(BOOK_ROUND_TRIPS, requests, store)
 
     send(spark, tmp_path / "inbox", "booking_requests", [request(1, 1, 2, "A"), request(2, 1, 4, "A")])
@@ -66,13 +66,18 @@ def test_a_batch_that_fails_between_two_tables_is_completed_once(spark, tmp_path
     assert sorted(row.request_id for row in rows_of(store.quarantine("book_round_trips"))) == [2, 3]
 
 
-def test_a_late_search_joins_two_bursts(spread_spark, tmp_path):
-    output, inbox = Folder(spread_spark, str(tmp_path / "out")), tmp_path / "inbox"
+def test_replaying_into_the_same_store_again_counts_nothing_twice(spark, folders, tmp_path):
+    for _ in range(2):
+        counted = rows_of(booking_rate_stream(spark, folders["messy"], str(tmp_path)))
+        assert_same_rows(counted, select(folders["messy"], "FROM booking_rate_stream"))
 
+
+def test_a_late_search_in_a_live_inbox_joins_two_bursts(spread_spark, folders, tmp_path):
     def bursts_after(*minutes):
-        send(spread_spark, inbox, "seat_requests", [(m, "N1", DAY, 0, NIGHT + timedelta(minutes=m)) for m in minutes])
-        catch_up(track_search_bursts(read_inbox(spread_spark, str(inbox), "seat_requests"), output))
-        return [row.search_count for row in sorted(rows_of(burst_table(output).read()))]
+        searches = [(minute, "N1", DAY, 0, NIGHT + timedelta(minutes=minute)) for minute in minutes]
+        send(spread_spark, tmp_path / "inbox" / "seat_requests", "seat_requests", searches)
+        bursts = search_bursts_stream(spread_spark, folders["empty"], str(tmp_path / "store"), str(tmp_path / "inbox"))
+        return [row.search_count for row in sorted(rows_of(bursts))]
 
     assert bursts_after(0, 30, 46) == [1, 1, 1]
     assert bursts_after(15, 30) == [3, 1]
