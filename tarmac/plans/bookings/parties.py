@@ -12,6 +12,11 @@ def booked_passengers(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     return passengers.join(bookings.where("flight_code IS NOT NULL"), "booking_number")
 
 
+def passengers_on(flights: DataFrame, passengers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The passenger rows of some flights, with their booking and flight. The largest table is joined last."""
+    return passengers.join(bookings.join(flights, "flight_code"), "booking_number")
+
+
 def with_party_size(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Add each booking's number of ``passenger_rows``, which may be 0."""
     sizes = passengers.groupBy("booking_number").agg(F.count("*").alias("passenger_rows"))

@@ -49,7 +49,8 @@ def expand_booking_legs(requests: DataFrame) -> DataFrame:
 
 def resolve_booking_numbers(legs: DataFrame, bookings: DataFrame) -> DataFrame:
     """Look legs up by flight, time and payer: ``match_count``, and ``booking_number`` if there is just one."""
-    stored = bookings.groupBy(*NATURAL_KEY).agg(
+    candidates = narrow_to_batch(bookings, legs, legs.count(), NATURAL_KEY)
+    stored = candidates.groupBy(*NATURAL_KEY).agg(
         F.count("*").alias("match_count"), F.expr("IF(count(*) = 1, min(booking_number), NULL) AS booking_number")
     )
     return lookup(legs, stored, NATURAL_KEY).fillna(0, "match_count")

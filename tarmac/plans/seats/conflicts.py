@@ -5,23 +5,39 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import seats_asked
 from tarmac.operators.first_come import refused_claimants
-from tarmac.operators.joins import lookup, stack
+from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
 from tarmac.plans.bookings.parties import booked_passengers
 from tarmac.plans.bookings.round_trips import expand_booking_legs
-from tarmac.plans.seats.seat_maps import empty_seat_map, held_masks, locate_seats, on_crowded_seats, take_seats
+from tarmac.plans.seats.seat_maps import (
+    FLIGHT_SECTION,
+    MASKS,
+    empty_seat_map,
+    held_masks,
+    locate_seats,
+    remove_held,
+    section_loads,
+)
 from tarmac.plans.seats.vacancy import vacant_seats
 from tarmac.sources.scratch import materialize
 
 FLIGHT_SEAT = ("flight_code", "seat_id")
 
+_RESEATING_ORDER = ("booking_number", "seat_id", "person_id", "person_name", "price_id")
+
 
 def double_booked_seats(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The seats that two or more different passenger rows hold on one flight, and the booking that came first."""
-    holders = booked_passengers(passengers, bookings).select("flight_code", "time_of_booking", *passengers.columns)
+    """The seats that two or more different passenger rows hold on one flight, and the booking that came first.
+
+    The masks point out the few seats in question, so that only their rows go through the distinct counts.
+    """
+    holders = booked_passengers(passengers, bookings)
+    crowded = materialize(section_loads(holders).where("crowded != 0").select(*FLIGHT_SECTION, "crowded"))
     claim = F.struct(F.isnull("time_of_booking"), "time_of_booking", "booking_number")
     return (
-        on_crowded_seats(holders)
+        lookup(locate_seats(holders), crowded, FLIGHT_SECTION, "inner")
+        .where("crowded & bit != 0")
+        .select("flight_code", "time_of_booking", *passengers.columns)
         .distinct()
         .groupBy(*FLIGHT_SEAT)
         .agg(
@@ -41,27 +57,30 @@ def reseat_misplaced_passengers(
 
     A flight's k-th such passenger gets its k-th lowest vacant seat, or null when those run out.
     """
-    order = ("booking_number", "seat_id", "person_id", "person_name", "price_id")
-    on_board = materialize(
-        booked_passengers(passengers, bookings)
-        .join(flights, "flight_code")
-        .join(seats.selectExpr("seat_id", "aircraft_id AS seat_aircraft"), "seat_id", "left")
-        .select("flight_code", *order, F.expr("(seat_aircraft = aircraft_id) IS TRUE AS in_cabin"))
-    )
-    seated = on_board.where("in_cabin")
-    rivals = on_crowded_seats(seated).distinct().withColumn("holder", F.struct(*order))
-    keepers = rivals.groupBy(*FLIGHT_SEAT).agg(F.min("holder").alias("keeper"))
-    displaced = lookup(rivals, keepers, FLIGHT_SEAT, "inner").where("holder > keeper").select(*on_board.columns)
-
-    misplaced = stack([on_board.where("NOT in_cabin").distinct(), displaced])
-    queue = number_within(misplaced, ["flight_code"], order, "vacancy_rank")
-    offers = vacant_seats(take_seats(empty_seat_map(flights, seats), seated), seats).selectExpr(
-        "flight_code", "vacancy_rank", "seat_id AS new_seat_id"
-    )
-    problem = "CASE WHEN seat_id IS NULL THEN 'no_seat' WHEN in_cabin THEN 'seat_taken' ELSE 'wrong_aircraft' END"
-    return queue.join(offers, ["flight_code", "vacancy_rank"], "left").selectExpr(
-        "flight_code", *order, f"{problem} AS problem", "new_seat_id"
+    holders = booked_passengers(passengers, bookings.join(flights, "flight_code", "left_semi"))
+    sections = empty_seat_map(flights.select("flight_code", "aircraft_id"), seats)
+    sections = materialize(sections.join(section_loads(holders), FLIGHT_SECTION, "full").fillna(0, MASKS))
+    queue = number_within(_misplaced(holders, sections), ["flight_code"], _RESEATING_ORDER, "vacancy_rank")
+    vacant = vacant_seats(remove_held(sections), seats)
+    offers = vacant.selectExpr("flight_code", "vacancy_rank", "seat_id AS new_seat_id")
+    return queue.join(offers, ["flight_code", "vacancy_rank"], "left").drop("vacancy_rank")
+
+
+def _misplaced(holders: DataFrame, sections: DataFrame) -> DataFrame:
+    """The different passenger rows that have a ``problem``. Of those who share a seat, the first in order keeps it."""
+    masks = sections.selectExpr(*FLIGHT_SECTION, "seats", "crowded | (held & ~seats) AS doubtful")
+    problem = """CASE WHEN seat_id IS NULL THEN 'no_seat'
+                      WHEN seats & bit = 0 THEN 'wrong_aircraft'
+                      ELSE 'seat_taken' END"""
+    suspects = materialize(
+        lookup(locate_seats(holders), masks.where("doubtful != 0"), FLIGHT_SECTION)
+        .where("seat_id IS NULL OR doubtful & bit != 0")
+        .selectExpr("flight_code", *_RESEATING_ORDER, f"{problem} AS problem")
+        .distinct()
     )
+    holder = F.struct(*_RESEATING_ORDER)
+    keepers = suspects.where("problem = 'seat_taken'").groupBy(*FLIGHT_SEAT).agg(F.min(holder).alias("keeper"))
+    return lookup(suspects, keepers, FLIGHT_SEAT).where(~holder.eqNullSafe(F.col("keeper"))).select(*suspects.columns)
 
 
 def request_seat_conflicts(requests: DataFrame, flights: DataFrame, seat_map: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ def request_seat_conflicts(requests: DataFrame, flights: DataFrame, seat_map: Da
     legs = expand_booking_legs(_with_seats_asked(requests)).join(flights, "flight_code", "left_semi")
     asked = materialize(legs.selectExpr("request_id", "leg", "flight_code", "explode_outer(seat_ids) AS seat_id"))
     first_askers = asked.groupBy(*FLIGHT_SEAT).agg(F.min("request_id").alias("first_request"))
-    mapped = lookup(locate_seats(asked), seat_map, ["flight_code", "section"]).fillna(0, ["seats", "vacant"])
+    mapped = lookup(locate_seats(asked), seat_map, FLIGHT_SECTION).fillna(0, ["seats", "vacant"])
     return (
         lookup(mapped, first_askers, FLIGHT_SEAT)
         .groupBy("request_id", "leg", "flight_code")
@@ -102,7 +121,7 @@ def book_seats_first_come(
         .selectExpr("request_id", "flight_code", "explode(seat_ids) AS seat_id")
     )
     stored = held_masks(booked_passengers(passengers, bookings))
-    too_late = lookup(locate_seats(claims), stored, ["flight_code", "section"], "inner").where("held & bit != 0")
+    too_late = lookup(locate_seats(claims), stored, FLIGHT_SECTION, "inner").where("held & bit != 0")
     blocked = materialize(too_late.selectExpr("request_id", "true AS blocked").distinct())
 
     open_claims = lookup(claims, blocked, "request_id", "left_anti")

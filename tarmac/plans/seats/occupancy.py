@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
-from tarmac.plans.bookings.parties import booked_passengers
-from tarmac.plans.seats.seat_maps import build_seat_map, cabin_sections, count_in, held_masks, locate_seats
+from tarmac.plans.bookings.parties import booked_passengers, passengers_on
+from tarmac.plans.seats.seat_maps import (
+    build_seat_map,
+    cabin_sections,
+    count_in,
+    held_masks,
+    locate_seats,
+    section_loads,
+)
 
 PASSENGER_LIST = {
     "flight_code": "bigint",
@@ -24,19 +31,15 @@ PASSENGER_LIST = {
 
 def occupied_seats(passengers: DataFrame, bookings: DataFrame, seats: DataFrame) -> DataFrame:
     """Each flight code and known seat, of whichever aircraft, that a passenger holds."""
-    held = booked_passengers(passengers, bookings).select("flight_code", "seat_id")
-    return held.join(seats, "seat_id", "left_semi").select("flight_code", "seat_id").distinct()
+    sections = section_loads(booked_passengers(passengers, bookings))
+    return sections.join(locate_seats(seats), "section").where("held & bit != 0").select("flight_code", "seat_id")
 
 
 def flight_load_factors(flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Each flight's capacity, bookings and passenger rows, and the share of its own seats that they hold."""
     aircraft = flights.select("flight_code", "aircraft_id")
     cabins = locate_seats(seats).groupBy("aircraft_id", "section").agg(F.bit_or("bit").alias("seats"))
-    sections = (
-        locate_seats(booked_passengers(passengers, bookings))
-        .groupBy("flight_code", "section")
-        .agg(F.count("*").alias("passenger_rows"), F.bit_or("bit").alias("held"))
-    )
+    sections = section_loads(booked_passengers(passengers, bookings))
     loads = (
         lookup(sections.join(aircraft, "flight_code"), cabins, ["aircraft_id", "section"])
         .groupBy("flight_code")
@@ -93,8 +96,7 @@ def party_seating(passengers: DataFrame, bookings: DataFrame, flights: DataFrame
 def passenger_lists(passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame) -> DataFrame:
     """The different passenger rows of each dated flight, numbered in seat order with nulls last."""
     on_board = (
-        booked_passengers(passengers, bookings)
-        .join(flights.where("flight_date IS NOT NULL"), "flight_code")
+        passengers_on(flights.where("flight_date IS NOT NULL"), passengers, bookings)
         .join(seats, ["seat_id", "aircraft_id"], "left")
         .select(*(column for column in PASSENGER_LIST if column != "list_number"))
         .distinct()

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
 from tarmac.plans.bookings.parties import booked_passengers
-from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Tables
 
 # The seat_placement of a seat next to the aisle. Two such seats in a row have the aisle between them.
 AISLE = "a"
 
+FLIGHT_SECTION = ["flight_code", "section"]
 MASKS = ("seats", "vacant", "pairs", "strict_pairs")
 
 _SECTION_BITS = 5
@@ -59,21 +59,19 @@ def held_masks(holdings: DataFrame, holder: Sequence[str] = ("flight_code",)) ->
     return located.groupBy(*holder, "section").agg(F.bit_or("bit").alias("held"))
 
 
-def on_crowded_seats(holdings: DataFrame) -> DataFrame:
-    """The rows whose ``flight_code`` and ``seat_id`` another row has too, and a few that share their section.
+def section_loads(holdings: DataFrame) -> DataFrame:
+    """Per flight and section: the ``passenger_rows``, the ``held`` seats, and the ``crowded`` ones held repeatedly.
 
-    Adding up a section's bits and taking each off once leaves the surplus holders. Unless some seat has three or
-    more, which makes the sum carry, that is exactly the mask of the crowded seats.
+    Adding up the bits and taking each off once leaves exactly the seats with two holders. A third holder makes
+    the sum carry, and then all held seats of the section count as crowded. Rows without a seat have a null section.
     """
-    located = locate_seats(holdings.where("seat_id IS NOT NULL"))
-    crowded = (
-        located.groupBy("flight_code", "section")
-        .agg(F.expr("count(*) AS rows"), F.expr("bit_or(bit) AS held"), F.expr("try_sum(bit) - bit_or(bit) AS surplus"))
-        .where("rows > bit_count(held)")
-        .selectExpr("flight_code", "section", "IF(bit_count(surplus) + bit_count(held) = rows, surplus, held) AS mask")
+    return (
+        locate_seats(holdings)
+        .groupBy(*FLIGHT_SECTION)
+        .agg(F.count("*").alias("passenger_rows"), F.bit_or("bit").alias("held"), F.try_sum("bit").alias("sum"))
+        .withColumn("crowded", F.expr("IF(bit_count(held) + bit_count(sum - held) = passenger_rows, sum - held, held)"))
+        .drop("sum")
     )
-    matched = lookup(located, materialize(crowded), ["flight_code", "section"], "inner")
-    return matched.where("mask & bit != 0").select(*holdings.columns)
 
 
 def cabin_sections(seats: DataFrame) -> DataFrame:
@@ -115,7 +113,7 @@ def remove_held(seat_map: DataFrame) -> DataFrame:
 
 def take_seats(seat_map: DataFrame, holdings: DataFrame) -> DataFrame:
     """Mark each ``flight_code`` and ``seat_id`` of ``holdings`` as held. Seats of other aircraft change nothing."""
-    return remove_held(seat_map.join(held_masks(holdings), ["flight_code", "section"], "left"))
+    return remove_held(seat_map.join(held_masks(holdings), FLIGHT_SECTION, "left"))
 
 
 def build_seat_map(flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import stack
-from tarmac.plans.bookings.parties import booked_passengers, with_party_size
+from tarmac.plans.bookings.parties import passengers_on, with_party_size
 from tarmac.plans.flights.routes import ROUTE
 
 # The levels of the traffic report, each with the columns that it groups by.
@@ -28,8 +28,7 @@ def route_traffic_rollup(routes: DataFrame, bookings: DataFrame, passengers: Dat
     offered = flights.join(sold, "flight_code", "left").selectExpr(*finest, "1 AS flight_count", "booking_count")
 
     visits = (
-        booked_passengers(passengers, bookings)
-        .join(flights, "flight_code")
+        passengers_on(flights, passengers, bookings)
         .groupBy("person_id", *finest)
         .agg(F.count("*").alias("passenger_rows"))
     )

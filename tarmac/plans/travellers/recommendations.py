@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
-from tarmac.plans.bookings.parties import booked_passengers
+from tarmac.plans.bookings.parties import passengers_on
 from tarmac.sources.scratch import materialize
 
 
@@ -21,8 +21,7 @@ def recommend_destinations(
     """
     flown = routes.where((F.col("flight_date") < before) & F.isnotnull("destination"))
     travellers = materialize(
-        booked_passengers(passengers.where("person_id IS NOT NULL"), bookings)
-        .join(flown, "flight_code")
+        passengers_on(flown, passengers.where("person_id IS NOT NULL"), bookings)
         .groupBy("person_id")
         .agg(
             F.expr("nvl(min(struct(origin IS NULL, flight_date, flight_code, origin)).origin, '') AS home"),
