@@ -51,21 +51,24 @@ def earliest_arrivals(timed: DataFrame, start: datetime, change_minutes: int = C
     best = timetable.selectExpr("stop AS origin", "destination", "arrivals[0] AS arrives", "true AS improved")
     improving = measured["longest"] is not None
     while improving:
-        waiting = best.where("improved").selectExpr(
-            "origin", "destination AS stop", f"arrives + {change_minutes} AS ready"
-        )
-        catchable = waiting.join(timetable, "stop").where("origin != destination AND ready <= last_departure")
-        offers = _count_missed(catchable, measured["longest"]).selectExpr(*ROUTE, "arrivals[missed] AS offer")
-        best, improving = materialize_counted(
-            stack([best.drop("improved"), offers])
-            .groupBy(*ROUTE)
-            .agg(F.min("arrives").alias("known"), F.min("offer").alias("offer"))
-            .selectExpr(*ROUTE, "least(known, offer) AS arrives", "known IS NULL OR offer < known AS improved"),
-            "improved",
-        )
+        extended = _add_a_leg(best, timetable, measured["longest"], change_minutes)
+        best, improving = materialize_counted(extended, "improved")
     return best.select(*ROUTE, clock_time("arrives").alias("arrival_time"))
 
 
+def _add_a_leg(best: DataFrame, timetable: DataFrame, longest: int, change_minutes: int) -> DataFrame:
+    """Fly on from each arrival that has just ``improved``, with the first catchable flight of every route."""
+    waiting = best.where("improved").selectExpr("origin", "destination AS stop", f"arrives + {change_minutes} AS ready")
+    catchable = waiting.join(timetable, "stop").where("origin != destination AND ready <= last_departure")
+    offers = _count_missed(catchable, longest).selectExpr(*ROUTE, "arrivals[missed] AS offer")
+    return (
+        stack([best.drop("improved"), offers])
+        .groupBy(*ROUTE)
+        .agg(F.min("arrives").alias("known"), F.min("offer").alias("offer"))
+        .selectExpr(*ROUTE, "least(known, offer) AS arrives", "known IS NULL OR offer < known AS improved")
+    )
+
+
 def _route_timetables(timed: DataFrame) -> DataFrame:
     """One row per route, with the ascending times of the flights that no later flight overtakes.
 

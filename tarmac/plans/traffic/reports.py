@@ -27,21 +27,12 @@ def route_traffic_rollup(routes: DataFrame, bookings: DataFrame, passengers: Dat
     sold = bookings.groupBy("flight_code").agg(F.count("*").alias("booking_count"))
     offered = flights.join(sold, "flight_code", "left").selectExpr(*finest, "1 AS flight_count", "booking_count")
 
-    visits = (
-        passengers_on(flights, passengers, bookings)
-        .groupBy("person_id", *finest)
-        .agg(F.count("*").alias("passenger_rows"))
-    )
-    in_order = Window.partitionBy("person_id").orderBy(*finest)
-    groups = {grain: F.struct("person_id", *columns) for grain, columns in GRAINS.items()}
-    marks = {
-        f"opens_{grain}": F.isnotnull("person_id") & ~F.lag(group).over(in_order).eqNullSafe(group)
-        for grain, group in groups.items()
-    }
+    visits = passengers_on(flights, passengers, bookings).groupBy("person_id", *finest).count()
+    flown = _mark_first_visits(visits.withColumnRenamed("count", "passenger_rows"))
 
-    counts = ["flight_count", "booking_count", "passenger_rows"]
+    counts, marks = ["flight_count", "booking_count", "passenger_rows"], [f"first_in_{grain}" for grain in GRAINS]
     sums = [F.expr(f"coalesce(sum(CAST({name} AS BIGINT)), 0) AS {name}") for name in (*counts, *marks)]
-    totals = stack([offered, visits.withColumns(marks)]).groupBy(*finest).agg(*sums).rollup(*finest).agg(*sums)
+    totals = stack([offered, flown]).groupBy(*finest).agg(*sums).rollup(*finest).agg(*sums)
     level = sum(F.isnull(column).cast("int") for column in finest)
     return totals.select(
         F.get(F.lit(list(GRAINS)), level).alias("grain"),
@@ -51,6 +42,18 @@ def route_traffic_rollup(routes: DataFrame, bookings: DataFrame, passengers: Dat
     )
 
 
+def _mark_first_visits(visits: DataFrame) -> DataFrame:
+    """Mark each traveller's first row in every group of every grain. A traveller has one row per route and month."""
+    in_order = Window.partitionBy("person_id").orderBy(*ROUTE)
+    return visits.withColumns({f"last_{column}": F.lag(column).over(in_order) for column in ROUTE}).selectExpr(
+        "*",
+        "person_id IS NOT NULL AS first_in_route_month",
+        "person_id IS NOT NULL AND NOT (origin <=> last_origin AND destination <=> last_destination) AS first_in_route",
+        "person_id IS NOT NULL AND NOT origin <=> last_origin AS first_in_origin",
+        "person_id IS NOT NULL AND last_origin IS NULL AS first_in_total",
+    )
+
+
 def booking_curves(routes: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """The passenger rows booked on each route per day before departure, with their running total and share."""
     whole_route = Window.partitionBy(*ROUTE)
