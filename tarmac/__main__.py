@@ -14,9 +14,18 @@ from tarmac.catalog import entry_points
 from tarmac.operators.verdicts import RejectedRowError
 from tarmac.session import build_session
 from tarmac.sources.scratch import temporary_scratch
+from tarmac.sources.store import Store
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_OPTION_HELP = {
+    "load": "name of this load; a name that the store knows is only completed, never loaded again",
+    "strict": "fail on the first rejected row, before anything is written",
+    "inbox_dir": "folder with one subfolder of arriving files per table; without it, the input is replayed",
+    "lists_dir": "folder to file the lists in",
+    "day": "export only this flight date",
+}
+
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """One subcommand per entry point, with an option for each of its keyword parameters."""
@@ -28,19 +37,30 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         command.add_argument("data_dir", help="folder with one NAME.parquet per table")
         command.add_argument("--master", help="Spark master, if spark-submit does not name one")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, 20 rows are shown")
+        command.add_argument("--store-dir", help="store that a job writes to, or whose tables a report reads")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-            if kind is bool:
-                command.add_argument(flag, action="store_true")
-            else:
-                read = _PARSERS.get(kind, kind)
-                command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+            if parameter.name != "store_dir":
+                _add_option(command, parameter)
     return parser.parse_args(arguments)
 
 
-def run(spark: SparkSession, name: str, data_dir: str, output: str | None, **options) -> None:
-    result = entry_points()[name](spark, data_dir, **options)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    text = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+    if kind is bool:
+        command.add_argument(flag, action="store_true", help=text)
+    else:
+        command.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default, help=text)
+
+
+def run(spark: SparkSession, name: str, data_dir: str, store_dir: str | None, output: str | None, **options) -> None:
+    """Run an entry point. A job without ``store_dir`` is a dry run, whose writes go to scratch space."""
+    function = entry_points()[name]
+    if "store_dir" in inspect.signature(function).parameters:
+        result = function(spark, data_dir, store_dir, **options)
+    else:
+        result = function(spark, Store(spark, data_dir, store_dir) if store_dir else data_dir, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -1,5 +1,7 @@
 """The airline's jobs and reports, one package per subject.
 
-In each package, ``queries`` holds the entry points that take a session and an input folder. The other modules
-hold the logic as functions from DataFrames to DataFrames. The ``.sql`` files state the same results in plain SQL.
+In each package, ``queries`` holds the entry points that take a session and an input folder; those that only read
+also take a store. The other modules hold the logic as functions from DataFrames to DataFrames.
+
+The ``.sql`` files state the same results in plain SQL.
 """

@@ -8,7 +8,7 @@ from tarmac.operators.verdicts import accepted, is_accepted
 from tarmac.plans.bookings import manifests, parties, repairs, round_trips
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.sources.store import Store
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, Tables, open_tables
 
 
 def book_round_trips(
@@ -38,9 +38,9 @@ def book_round_trips_resume(spark: SparkSession, data_dir: str, store_dir: str |
     return parties.growth_by_flight(Tables(spark, data_dir), restarted)
 
 
-def validate_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_round_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Check, without booking, that each return reverses its outbound route, and show airports and date order."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     validated = round_trips.validate_round_trips(tables.booking_requests, tables.flights, tables.flight_schedules)
     return validated.selectExpr(
         "request_id",
@@ -53,23 +53,23 @@ def validate_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_booking_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_booking_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Expand each request into its two legs and look up their stored booking numbers by flight, time and payer."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     legs = round_trips.expand_booking_legs(tables.booking_requests)
     resolved = round_trips.resolve_booking_numbers(legs, tables.bookings)
     return resolved.select("request_id", "leg", "flight_code", "match_count", "booking_number")
 
 
-def parse_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_manifests(spark: SparkSession, source: Source) -> DataFrame:
     """Unpack every request's passenger text into typed rows and mark the malformed records."""
-    typed = manifests.type_passenger_records(manifests.explode_manifests(Tables(spark, data_dir).booking_requests))
+    typed = manifests.type_passenger_records(manifests.explode_manifests(open_tables(spark, source).booking_requests))
     return typed.select("request_id", "record_index", "record_text", *RECORD_FIELDS, "reason")
 
 
-def round_trip_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_trip_passenger_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Preview the passenger rows that booking the inbox would add on both legs, with their booking numbers."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     booked = round_trips.book_round_trips(
         tables.booking_requests, tables.flights, tables.flight_schedules, tables.bookings
     )
@@ -77,15 +77,15 @@ def round_trip_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("request_id", "leg", "record_index", "booking_number", *RECORD_FIELDS)
 
 
-def pack_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_manifests(spark: SparkSession, source: Source) -> DataFrame:
     """Pack each stored booking's passengers back into a manifest, so that the booking can be replayed elsewhere."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return manifests.pack_manifests(tables.bookings, tables.passengers)
 
 
-def stored_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_round_trips(spark: SparkSession, source: Source) -> DataFrame:
     """Pair the stored bookings into round trips and check that everyone who flies out also returns."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     trips = repairs.pair_bookings(tables.bookings, tables.flights, tables.flight_schedules)
     return repairs.count_returning(trips, tables.passengers)
 

@@ -6,7 +6,7 @@ from tarmac.plans.crews import duties, loading, planning, statements, vacancies
 from tarmac.plans.crews.loading import offered_for
 from tarmac.plans.flights.routes import CHANGE_MINUTES, stored_timed_flights
 from tarmac.sources.store import Store
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, open_tables
 
 
 def load_employees(
@@ -52,51 +52,51 @@ def onboard_staff(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return loading.onboard_staff(store, store.staff_inserts, load)
 
 
-def staff_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List every rule that each offered staff row breaks, so that senders can fix all faults at once."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return loading.constraint_violations(tables.staff_inserts, tables)
 
 
-def crew_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find every case of one employee assigned to two flights at once."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.crew_overlaps(tables.flight_crews, stored_timed_flights(tables))
 
 
-def crew_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_composition(spark: SparkSession, source: Source) -> DataFrame:
     """Check each flight's crew against one captain, one first officer and ten cabin crew."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.crew_composition(tables.flights, tables.flight_crews, tables.employees)
 
 
-def crew_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_rosters(spark: SparkSession, source: Source) -> DataFrame:
     """Lay out each employee's flights in time order, with the rest before each and the last week's flying."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.crew_rosters(tables.flight_crews, stored_timed_flights(tables))
 
 
-def crew_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_positioning(spark: SparkSession, source: Source) -> DataFrame:
     """Find employees who are rostered from an airport where they have not landed, and a flight to bring them there."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.crew_positioning(tables.flight_crews, stored_timed_flights(tables))
 
 
-def crew_cost_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+def crew_cost_per_flight(spark: SparkSession, source: Source) -> DataFrame:
     """Spread each employee's monthly salary over the flights they worked, giving every flight's crew cost."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.crew_cost_per_flight(tables.flight_crews, stored_timed_flights(tables), tables.employees)
 
 
-def payroll_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def payroll_by_position(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up staff numbers, pay and flying assignments for each position."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return duties.payroll_by_position(tables.employees, tables.flight_crews)
 
 
-def free_crew_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_crew_per_flight(spark: SparkSession, source: Source) -> DataFrame:
     """For every understaffed flight and role, count the employees who could step in and name the cheapest."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return vacancies.free_crew_per_flight(stored_timed_flights(tables), tables.flight_crews, tables.employees)
 
 
@@ -109,7 +109,7 @@ def fill_crew_vacancies(
     return filled.select("flight_code", "crew_role", "vacancy_number", "employee_id")
 
 
-def plan_crew_rosters(spark: SparkSession, data_dir: str, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
+def plan_crew_rosters(spark: SparkSession, source: Source, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
     """Plan the season's crews from scratch, cheaply and fairly, so that everyone takes off where they landed."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return planning.plan_crew_rosters(stored_timed_flights(tables), tables.employees, rest_minutes)

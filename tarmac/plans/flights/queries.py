@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.plans.flights import admission, connections, network, routes, schedule
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.store import Store
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, open_tables
 
 SEASON_FIRST_DAY = date(2024, 1, 15)
 SEASON_LAST_DAY = date(2024, 4, 7)
 JOURNEY_START = datetime(2024, 3, 4)
 
 
-def flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Give every flight the origin and destination of its schedule. Flights without one are left out."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return routes.flight_routes(tables.flights, tables.flight_schedules).selectExpr(
         "flight_code", *routes.FLIGHT_NAME, "origin AS originating_airport", "destination AS destination_airport"
     )
 
 
-def resolve_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_flights(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each seat search's flight number and date into a flight and aircraft, and show where that is ambiguous."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     resolved = routes.resolve_flights(tables.seat_requests, tables.flights)
     return resolved.select("request_id", "flight_code", "aircraft_id", "match_count")
 
@@ -52,47 +52,47 @@ def upsert_refiled_flights(spark: SparkSession, data_dir: str, store_dir: str |
     return admission.upsert_refiled_flights(store, store.flight_inserts)
 
 
-def check_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_flight_times(spark: SparkSession, source: Source) -> DataFrame:
     """Time the offered flights and reject those that would land before they take off."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return admission.check_flight_times(tables.flight_inserts, tables.flight_schedules)
 
 
-def flight_weekday_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_weekday_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check the flights that are stored already against the weekdays of their schedules."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return schedule.flight_weekday_audit(tables.flights, tables.schedule_weekdays)
 
 
 def schedule_gaps(
-    spark: SparkSession, data_dir: str, first_day: date = SEASON_FIRST_DAY, last_day: date = SEASON_LAST_DAY
+    spark: SparkSession, source: Source, first_day: date = SEASON_FIRST_DAY, last_day: date = SEASON_LAST_DAY
 ) -> DataFrame:
     """Find the dates of the season on which a scheduled flight is missing or was filed more than once."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return schedule.schedule_gaps(tables.schedule_weekdays, tables.flights, first_day, last_day)
 
 
-def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def aircraft_rotations(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each aircraft, to find departures before it has landed or from an airport where it is not."""
-    return schedule.aircraft_rotations(routes.stored_timed_flights(Tables(spark, data_dir)))
+    return schedule.aircraft_rotations(routes.stored_timed_flights(open_tables(spark, source)))
 
 
-def return_flight_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_flight_options(spark: SparkSession, source: Source) -> DataFrame:
     """For each flight, find the next one back that still has two seats side by side."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return connections.return_flight_options(routes.stored_timed_flights(tables), stored_seat_map(tables))
 
 
-def flight_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_connections(spark: SparkSession, source: Source) -> DataFrame:
     """Count the onward flights that leave 45 minutes to six hours after each arrival, and name the first."""
-    return connections.flight_connections(routes.stored_timed_flights(Tables(spark, data_dir)))
+    return connections.flight_connections(routes.stored_timed_flights(open_tables(spark, source)))
 
 
-def airport_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_reachability(spark: SparkSession, source: Source) -> DataFrame:
     """Find the fewest legs between any two airports of the schedule, and whether a way back exists."""
-    return network.airport_reachability(Tables(spark, data_dir).flight_schedules)
+    return network.airport_reachability(open_tables(spark, source).flight_schedules)
 
 
-def earliest_arrivals(spark: SparkSession, data_dir: str, start: datetime = JOURNEY_START) -> DataFrame:
+def earliest_arrivals(spark: SparkSession, source: Source, start: datetime = JOURNEY_START) -> DataFrame:
     """Find how early the dated flights get a traveller from each airport to every other, with time to change."""
-    return network.earliest_arrivals(routes.stored_timed_flights(Tables(spark, data_dir)), start)
+    return network.earliest_arrivals(routes.stored_timed_flights(open_tables(spark, source)), start)

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans.forecasts import models
 from tarmac.plans.forecasts.features import FIRST_FORECAST_DAY, flight_outlooks
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, Tables, open_tables
 
 
 def forecast_flight_passengers(
-    spark: SparkSession, data_dir: str, first_forecast_day: date = FIRST_FORECAST_DAY
+    spark: SparkSession, source: Source, first_forecast_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
     """Forecast, two weeks ahead, how many passengers each flight will end with."""
-    return models.forecast_flight_passengers(_outlooks(Tables(spark, data_dir), first_forecast_day))
+    return models.forecast_flight_passengers(_outlooks(open_tables(spark, source), first_forecast_day))
 
 
 def predict_pair_sellout(
-    spark: SparkSession, data_dir: str, first_forecast_day: date = FIRST_FORECAST_DAY
+    spark: SparkSession, source: Source, first_forecast_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
     """Warn, two weeks ahead, that a flight will run out of seats that are truly side by side."""
-    return models.predict_pair_sellout(_outlooks(Tables(spark, data_dir), first_forecast_day))
+    return models.predict_pair_sellout(_outlooks(open_tables(spark, source), first_forecast_day))
 
 
 def _outlooks(tables: Tables, first_forecast_day: date) -> DataFrame:

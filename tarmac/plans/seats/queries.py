@@ -12,148 +12,148 @@ from tarmac.plans.flights.admission import latest_filings
 from tarmac.plans.seats import conflicts, occupancy, search, vacancy
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.scratch import scratch_folder, temporary_scratch
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, open_tables
 
 
-def find_seat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_seat_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Answer every search for two vacant seats side by side. Mode 1 or null refuses a pair across the aisle."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return search.find_seat_pairs(
         tables.seat_requests, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
 
-def seat_pairs_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_pairs_at_request_time(spark: SparkSession, source: Source) -> DataFrame:
     """Replay history: the vacant seats and the pair that each search would have found when it was made."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return search.seat_pairs_at_request_time(
         tables.seat_requests, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
 
-def allocate_seat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_seat_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Serve searches first come, first served, reserving each pair so that no two callers get the same seat."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return search.allocate_seat_pairs(
         tables.seat_requests, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
 
-def unmet_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmet_pair_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per flight number and week, the searches that find no pair, and those that fail only on the aisle."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return search.unmet_pair_demand(
         tables.seat_requests, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
 
-def occupied_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupied_seats(spark: SparkSession, source: Source) -> DataFrame:
     """List the seats that passengers hold on each flight."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return occupancy.occupied_seats(tables.passengers, tables.bookings, tables.aircraft_seats)
 
 
-def vacant_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacant_seats(spark: SparkSession, source: Source) -> DataFrame:
     """List every vacant seat of every flight, with its row and placement."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     vacant = vacancy.vacant_seats(stored_seat_map(tables), tables.aircraft_seats)
     return vacant.select("flight_code", "seat_id", "seat_row", "seat_placement")
 
 
-def adjacent_seat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacent_seat_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """List all vacant pairs of every flight, marking those that the aisle splits."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return vacancy.adjacent_seat_pairs(stored_seat_map(tables), tables.aircraft_seats).drop("is_disjoint")
 
 
-def first_seat_pair_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seat_pair_per_flight(spark: SparkSession, source: Source) -> DataFrame:
     """Prepare, for every flight and both aisle modes, the first vacant pair and the number of pairs left."""
-    return vacancy.first_seat_pair(stored_seat_map(Tables(spark, data_dir)))
+    return vacancy.first_seat_pair(stored_seat_map(open_tables(spark, source)))
 
 
-def disjoint_pair_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def disjoint_pair_search(spark: SparkSession, source: Source) -> DataFrame:
     """Show on which flights a search that takes vacant seats two at a time misses the first pair, or every pair."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     pairs = vacancy.adjacent_seat_pairs(stored_seat_map(tables), tables.aircraft_seats)
     return vacancy.disjoint_pair_search(tables.flights, pairs)
 
 
-def vacant_seat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacant_seat_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Find room for larger parties: each flight's unbroken runs of vacant seats, in both aisle modes."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return vacancy.vacant_seat_blocks(stored_seat_map(tables), tables.aircraft_seats)
 
 
-def seat_parties_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_parties_together(spark: SparkSession, source: Source) -> DataFrame:
     """For each leg of each pending round trip, find the first run of vacant seats that holds the whole party."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     blocks = vacancy.vacant_seat_blocks(stored_seat_map(tables), tables.aircraft_seats)
     return search.seat_parties_together(tables.booking_requests, tables.flights, blocks)
 
 
-def seat_pairs_after_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_pairs_after_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many pairs each flight would have left if all pending round trips were booked."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     checked = check_requests(tables.booking_requests, tables.flights, tables.flight_schedules, tables.bookings)
     taken = expand_booking_legs(accepted(checked).withColumn("seat_id", F.explode(seats_asked("manifest"))))
     return vacancy.pairs_lost(stored_seat_map(tables), taken)
 
 
-def double_booked_seats(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_booked_seats(spark: SparkSession, source: Source) -> DataFrame:
     """Find seats that were given out more than once on one flight, and the booking with the best claim."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return conflicts.double_booked_seats(tables.passengers, tables.bookings)
 
 
-def reseat_misplaced_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reseat_misplaced_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """Find passengers with no seat, a seat on another aircraft or someone else's, and offer each a vacant one."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return conflicts.reseat_misplaced_passengers(
         tables.passengers, tables.bookings, tables.flights, tables.aircraft_seats
     )
 
 
-def request_seat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_seat_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Warn, before booking, of requested seats that are not on the aircraft, are held, or were asked for earlier."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return conflicts.request_seat_conflicts(tables.booking_requests, tables.flights, stored_seat_map(tables))
 
 
-def book_seats_first_come(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_seats_first_come(spark: SparkSession, source: Source) -> DataFrame:
     """Decide which round trips get their seats when no seat is sold twice and each request is all or nothing."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return conflicts.book_seats_first_come(tables.booking_requests, tables.flights, tables.bookings, tables.passengers)
 
 
-def flight_load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_load_factors(spark: SparkSession, source: Source) -> DataFrame:
     """Report capacity, bookings, passengers and the share of seats held for every flight."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return occupancy.flight_load_factors(tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers)
 
 
-def aircraft_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def aircraft_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Warn, before refiled flights are merged, where a new aircraft would move passengers or leave them behind."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     filings = latest_filings(tables.flight_inserts, tables.schedule_weekdays, tables.flights)
     return occupancy.aircraft_change_impact(
         filings, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
 
-def party_seating(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_seating(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each booking of two or more seats whether its party sits side by side, across the aisle or apart."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return occupancy.party_seating(tables.passengers, tables.bookings, tables.flights, tables.aircraft_seats)
 
 
 def export_passenger_lists(
-    spark: SparkSession, data_dir: str, lists_dir: str | None = None, day: date | None = None
+    spark: SparkSession, source: Source, lists_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """File every flight's passenger list by flight date, and return all that ``lists_dir`` then holds.
 
     With ``day``, only that date is exported again and the folders of all other dates stay as they are.
     """
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     lists_dir = lists_dir or scratch_folder(spark, "passenger-lists").path
     flights = tables.flights if day is None else tables.flights.where(F.col("flight_date") == day)
     with temporary_scratch(spark):

@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans.flights.routes import stored_routes
 from tarmac.plans.traffic import estimates, reports
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, open_tables
 
 
-def route_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_traffic_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total flights, bookings, passengers and different travellers by route and month, route, origin and overall."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return reports.route_traffic_rollup(stored_routes(tables), tables.bookings, tables.passengers)
 
 
-def booking_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each route how its passengers build up over the days before departure."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return reports.booking_curves(stored_routes(tables), tables.bookings, tables.passengers)
 
 
-def approx_route_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_route_travellers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different travellers fly each route per week, and in the season so far."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return estimates.approx_route_travellers(stored_routes(tables), tables.bookings, tables.passengers)
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and upper quantiles of how far ahead each route is booked."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return estimates.approx_lead_time_quantiles(stored_routes(tables), tables.bookings)
 
 
-def approx_hot_flight_searches(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+def approx_hot_flight_searches(spark: SparkSession, source: Source, share: float = 0.001) -> DataFrame:
     """Find the flights that draw an outsized share of all seat searches, by default more than 0.1%."""
-    return estimates.hot_flight_searches(Tables(spark, data_dir).seat_requests, share)
+    return estimates.hot_flight_searches(open_tables(spark, source).seat_requests, share)

@@ -8,64 +8,64 @@ from tarmac.operators.numbering import number_rows
 from tarmac.plans.flights.routes import flight_routes, stored_routes, stored_timed_flights
 from tarmac.plans.forecasts.features import FIRST_FORECAST_DAY
 from tarmac.plans.travellers import histories, identities, payers, recommendations
-from tarmac.sources.tables import Tables
+from tarmac.sources.tables import Source, open_tables
 
 
-def number_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_passenger_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Give the keyless passenger table dense, repeatable keys, in order of document, booking, seat, name and fare."""
-    passengers = Tables(spark, data_dir).passengers
+    passengers = open_tables(spark, source).passengers
     # The position in the file only tells identical rows apart, so that a mass of copies can span several tasks.
     located = passengers.selectExpr("*", "_metadata.row_index")
     order = ["person_id", "booking_number", "seat_id", "person_name", "price_id", "row_index"]
     return number_rows(located, order, "passenger_key").select("passenger_key", *passengers.columns)
 
 
-def traveller_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveller_histories(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up each traveller's flying: flights, first and last date, longest pause and usual destination."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     taken = histories.flights_taken(tables.passengers, tables.bookings)
     return histories.traveller_histories(taken, tables.flights, tables.flight_schedules)
 
 
-def traveller_flight_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveller_flight_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """Find travel documents that are booked on flights that are in the air at the same time."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     taken = histories.flights_taken(tables.passengers, tables.bookings)
     return histories.traveller_flight_clashes(taken, stored_timed_flights(tables))
 
 
-def travel_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_circles(spark: SparkSession, source: Source) -> DataFrame:
     """Group travellers into households and circles that shared bookings link, directly or through others."""
-    return histories.travel_circles(Tables(spark, data_dir).passengers)
+    return histories.travel_circles(open_tables(spark, source).passengers)
 
 
-def resolve_traveller_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_traveller_identities(spark: SparkSession, source: Source) -> DataFrame:
     """Link the passenger rows of one person despite misspelt names and missing, mistyped or shared documents."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return identities.resolve_traveller_identities(tables.passengers, tables.bookings)
 
 
 def recommend_destinations(
-    spark: SparkSession, data_dir: str, before: date = FIRST_FORECAST_DAY, suggestions: int = 3
+    spark: SparkSession, source: Source, before: date = FIRST_FORECAST_DAY, suggestions: int = 3
 ) -> DataFrame:
     """Learn from the flights before a date to suggest three new destinations to each traveller."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     routes = flight_routes(tables.flights, tables.flight_schedules)
     return recommendations.recommend_destinations(tables.passengers, tables.bookings, routes, before, suggestions)
 
 
-def payer_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Find cardholders stored under several spellings, which exact matching treats as different payers."""
-    return payers.payer_spelling_variants(Tables(spark, data_dir).bookings)
+    return payers.payer_spelling_variants(open_tables(spark, source).bookings)
 
 
-def top_payers_per_route(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_payers_per_route(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """Name the three payers who book the most passengers on each route."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return payers.top_payers_per_route(tables.bookings, tables.passengers, stored_routes(tables), top)
 
 
-def segment_payers(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def segment_payers(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Group payers into five segments by how often, how early and for how many people they book."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return payers.segment_payers(tables.bookings, tables.passengers, tables.flights, segments)

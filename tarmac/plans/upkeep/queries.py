@@ -8,7 +8,7 @@ from tarmac.plans.upkeep import audits, inboxes
 from tarmac.session import concurrently
 from tarmac.sources.schemas import STORED
 from tarmac.sources.store import Store
-from tarmac.sources.tables import Tables, scan_table
+from tarmac.sources.tables import Source, open_tables, scan_table
 
 
 def create_airline_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -36,11 +36,11 @@ def run_all_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return report
 
 
-def column_width_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_width_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure stored text against its declared widths, before it is moved to a system that enforces them."""
-    return audits.column_width_audit(Tables(spark, data_dir))
+    return audits.column_width_audit(open_tables(spark, source))
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find every stored value that has no parent row, over all links between the tables."""
-    return audits.orphan_reference_audit(Tables(spark, data_dir))
+    return audits.orphan_reference_audit(open_tables(spark, source))

@@ -38,3 +38,11 @@ class Tables:
         if table not in TABLES:
             raise AttributeError(table)
         return self.read(table)
+
+
+# What a report can read: an input folder, or tables that are open already, such as a store.
+Source = str | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    return source if isinstance(source, Tables) else Tables(spark, source)

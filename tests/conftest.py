@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks change here in the middle of the season, which shows up any result that depends on the zone.
@@ -45,7 +45,7 @@ def folders(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def runner(spark, folders, request):
     """Starts every entry point that a selected test is marked to need, so that they run side by side."""
     with Runner(spark, folders) as started:
@@ -75,6 +75,11 @@ def pytest_configure(config):
     config.addinivalue_line("markers", "runs(name): the entry point whose rows the `result` fixture holds")
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for the runner come last, so that the others run in the meantime."""
+    items.sort(key=lambda item: _wanted_result(item) is not None)
+
+
 def _wanted_result(item):
     mark = item.get_closest_marker("runs")
     return mark and (mark.args[0], item.callspec.params["dataset"])

@@ -6,13 +6,24 @@ from tarmac.__main__ import parse_arguments, run
 from tests.support import rows_of
 
 
-def test_options_reach_the_entry_point(spark, folders, tmp_path):
-    output = str(tmp_path / "gaps")
-    one_day = ["--first-day", "2024-03-10", "--last-day", "2024-03-10"]
-    options = vars(parse_arguments(["schedule_gaps", folders["messy"], "--output", output, *one_day]))
+def command(spark, output, *arguments):
+    options = vars(parse_arguments([*arguments, "--output", str(output)]))
     assert options.pop("master") is None
     run(spark, **options)
-    assert {row.flight_date for row in rows_of(spark.read.parquet(output))} == {date(2024, 3, 10)}
+    return rows_of(spark.read.parquet(str(output)))
+
+
+def test_options_reach_the_entry_point(spark, folders, tmp_path):
+    one_day = ["--first-day", "2024-03-10", "--last-day", "2024-03-10"]
+    gaps = command(spark, tmp_path / "gaps", "schedule_gaps", folders["messy"], *one_day)
+    assert {row.flight_date for row in gaps} == {date(2024, 3, 10)}
+
+
+def test_a_report_sees_what_a_job_has_stored(spark, folders, tmp_path):
+    in_store = [folders["messy"], "--store-dir", str(tmp_path / "store")]
+    admitted = {row.flight_code for row in command(spark, tmp_path / "verdicts", "admit_flights", *in_store)} - {None}
+    audited = {row.flight_code for row in command(spark, tmp_path / "audit", "flight_weekday_audit", *in_store)}
+    assert admitted and admitted < audited
 
 
 def test_help_lists_what_each_entry_point_does(capsys):
