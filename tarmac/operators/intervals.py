@@ -106,7 +106,8 @@ def free_spells(owners: DataFrame, busy: DataFrame, key: str, start: int, end: i
     minute before the window, which bounds it by the calendar.
     """
     longest = busy.groupBy(key, "departs").agg(F.max("arrives").alias("arrives"))
-    closing = owners.selectExpr(key, f"{end}L AS departs")
+    # An empty interval at the end closes each owner's last spell, and keeps later intervals from opening it again.
+    closing = owners.selectExpr(key, f"{end}L AS departs", f"{end}L AS arrives")
     earlier = Window.partitionBy(key).orderBy("departs").rowsBetween(Window.unboundedPreceding, -1)
     spells = stack([longest, closing]).select(
         key,

@@ -64,7 +64,7 @@ def aircraft_change_impact(
     changed = flights.join(new_aircraft, "flight_code").where("NOT aircraft_id <=> new_aircraft")
     capacities = seats.groupBy(F.col("aircraft_id").alias("new_aircraft")).agg(F.count("*").alias("new_capacity"))
     loads = (
-        build_seat_map(changed, seats, bookings.join(changed, "flight_code", "left_semi"), passengers)
+        build_seat_map(changed, seats, lookup(bookings, changed, "flight_code", "left_semi"), passengers)
         .groupBy("flight_code", F.col("aircraft_id").alias("old_aircraft"), "new_aircraft")
         .agg(count_in("seats").alias("old_capacity"), count_in("seats & ~vacant").alias("seats_to_move"))
     )

@@ -58,6 +58,8 @@ class Folder:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All Parquet rows in the folder and below it."""
+        if not self.exists():
+            raise FileNotFoundError(f"No rows have been written to {self.path} yet")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 

@@ -20,6 +20,14 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in TABLES[table].columns.items()))
 
 
+def without_redeliveries(rows: DataFrame, table: str) -> DataFrame:
+    """Each row of an inbox once. A stored table keeps its repeated rows."""
+    if table not in INBOXES:
+        return rows
+    # Copies agree in every column. Naming the target as well lets a filter on it reach the scan.
+    return rows.dropDuplicates([column for column in (INBOXES[table].key, "target_table") if column in rows.columns])
+
+
 class Tables:
     """The tables of an input folder as attributes, such as ``tables.flights``.
 
@@ -31,8 +39,7 @@ class Tables:
         self.data_dir = data_dir
 
     def read(self, table: str) -> DataFrame:
-        rows = scan_table(self.spark, self.data_dir, table)
-        return rows.dropDuplicates([INBOXES[table].key]) if table in INBOXES else rows
+        return without_redeliveries(scan_table(self.spark, self.data_dir, table), table)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in TABLES:

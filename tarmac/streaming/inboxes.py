@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.session import apply_defaults, overridden
 from tarmac.sources.folders import Folder
-from tarmac.sources.schemas import INBOXES, TABLES
+from tarmac.sources.schemas import TABLES
 from tarmac.sources.store import Store
-from tarmac.sources.tables import scan_table, table_path
+from tarmac.sources.tables import scan_table, table_path, without_redeliveries
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_TASK = 256 * 1024
@@ -28,7 +28,7 @@ class Inbox:
         """The rows under the table's fixed schema. Unless ``keep_copies``, redelivered rows come once."""
         reader = self.spark.readStream.schema(TABLES[self.table].ddl)
         rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
-        return rows if keep_copies or self.table not in INBOXES else rows.dropDuplicates([INBOXES[self.table].key])
+        return rows if keep_copies else without_redeliveries(rows, self.table)
 
     def deliver(self, number: int) -> None:
         """Senders fill a live inbox themselves."""

@@ -2,7 +2,8 @@
 
 With ``inbox_dir``, a job works off the files that have arrived in ``inbox_dir/TABLE`` since its last run. Without
 it, the table in ``data_dir`` is replayed in several batches, with a stop and a restart between them. Output and
-progress are kept in ``store_dir``, or else in a new scratch folder.
+progress are kept in ``store_dir``, or else in a new scratch folder. Until a first file has arrived, most jobs have
+no output to return and raise ``FileNotFoundError``.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ from tarmac.plans.crews.loading import ASSIGN_CREW_PAIRS, offered_for
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.flights.routes import flight_directory
 from tarmac.plans.seats.search import prepare_answers
+from tarmac.plans.seats.seat_maps import empty_seat_map, stored_seat_map
 from tarmac.session import concurrently
 from tarmac.sources.scratch import materialize
 from tarmac.sources.store import Store
@@ -80,8 +82,9 @@ def seat_inventory_stream(
     """Keep each flight's held and vacant seats and its first true pair up to date as passenger rows arrive."""
     store = Store(spark, data_dir, store_dir)
     inbox, output = open_inbox(store, "passengers", inbox_dir), store.root / "streams/seat_inventory"
-    standing = (store.bookings, store.flights, store.aircraft_seats)
-    catch_up([inbox], partial(seats.track_seat_inventory, inbox.stream(), *standing, output))
+    # A live inbox adds to the stored passengers, whereas a replay brings them all.
+    opening = stored_seat_map(store) if inbox_dir else empty_seat_map(store.flights, store.aircraft_seats)
+    catch_up([inbox], partial(seats.track_seat_inventory, inbox.stream(), store.bookings, opening, output))
     return seats.inventory_table(output).read().drop("sections")
 
 

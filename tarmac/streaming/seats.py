@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.bookings.parties import booked_passengers
 from tarmac.plans.seats.search import answer_searches
-from tarmac.plans.seats.seat_maps import MASKS, count_in, empty_seat_map, first_in, held_masks, remove_held
+from tarmac.plans.seats.seat_maps import FLIGHT_SECTION, MASKS, count_in, first_in, held_masks, remove_held
 from tarmac.sources.folders import Folder
 from tarmac.sources.scratch import materialize
 from tarmac.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, UpsertTable, for_each_batch
@@ -36,24 +36,19 @@ def inventory_table(output: Folder) -> UpsertTable:
 
 
 def track_seat_inventory(
-    passengers: DataFrame,
-    bookings: DataFrame,
-    flights: DataFrame,
-    seats: DataFrame,
-    output: Folder,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    passengers: DataFrame, bookings: DataFrame, seat_map: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Start with empty cabins, and after each batch of ``passengers`` upsert the flights that it touches.
+    """Start from ``seat_map``, and after each batch of ``passengers`` upsert the flights that it touches.
 
     The table is the only state. Taking a seat twice changes nothing, so repeated rows need no further memory.
     """
     inventory = inventory_table(output)
-    inventory.upsert(_summarise(empty_seat_map(flights, seats)), 0)
+    inventory.upsert(_summarise(seat_map), 0)
 
     def update(batch: DataFrame, number: int) -> None:
         taken = materialize(held_masks(booked_passengers(batch, bookings)))
         touched = inventory.read().join(taken, "flight_code", "left_semi").selectExpr("flight_code", "inline(sections)")
-        inventory.upsert(_summarise(remove_held(touched.join(taken, ["flight_code", "section"], "left"))), number + 1)
+        inventory.upsert(_summarise(remove_held(touched.join(taken, FLIGHT_SECTION, "left"))), number + 1)
 
     return for_each_batch(passengers.select("booking_number", "seat_id"), output / "progress", update, trigger)
 

@@ -96,6 +96,8 @@ class UpsertTable:
         return names[max((index for index, name in enumerate(names) if name.endswith("-whole")), default=0) :]
 
     def _scan(self, versions: list[str]) -> DataFrame:
+        if not versions:
+            raise FileNotFoundError(f"No rows have been written to {self.folder.path} yet")
         return self.folder.spark.read.parquet(*(f"{self.folder.path}/{name}" for name in versions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tarmac.operators import joins
 from tarmac.operators.clustering import cluster_rows
 from tarmac.operators.components import connected_components
 from tarmac.operators.first_come import GRANTED, REFUSED, UNDECIDED, judge_range, refused_claimants
-from tarmac.operators.intervals import count_overlaps, covering_spells, covering_totals, overlapping_pairs
+from tarmac.operators.intervals import count_overlaps, covering_spells, covering_totals, free_spells, overlapping_pairs
 from tarmac.operators.medians import exact_median
 from tarmac.operators.numbering import assign_keys, number_rows, number_within
 from tests.support import assert_same_rows, rows_of
@@ -125,6 +125,20 @@ def test_overlaps(spark, slots):
     assert_same_rows(rows_of(count_overlaps(rows, ["key"])), [row for row in counts if row[-1]])
 
 
+@few_examples
+@given(intervals, st.just((-200, 2000)))
+@example([(0, -50, -10), (0, 10, 30), (0, 15, 20), (0, 30, 40), (0, 200, 300), (1, -5, 5), (1, 100, 110)], (0, 100))
+def test_free_spells_hold_each_free_minute_once(spark, busy, span):
+    owners = spark.createDataFrame([(0,), (1,), (2,)], "key int")
+    busy_rows = spark.createDataFrame(busy, "key int, departs bigint, arrives bigint").coalesce(2)
+    expected = []
+    for key in (0, 1, 2):
+        taken = {minute for owner, departs, arrives in busy if owner == key for minute in range(departs, arrives)}
+        runs = (list(minutes) for is_taken, minutes in groupby(range(*span), taken.__contains__) if not is_taken)
+        expected += [(key, run[0], run[-1] + 1) for run in runs]
+    assert_same_rows(rows_of(free_spells(owners, busy_rows, "key", *span)), expected)
+
+
 @few_examples
 @given(intervals, intervals)
 def test_covering(spark, slots, spells):
