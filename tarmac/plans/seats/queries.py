@@ -9,7 +9,7 @@ from tarmac.functions.manifests import seats_asked
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.round_trips import check_requests, expand_booking_legs
 from tarmac.plans.flights.admission import latest_filings
-from tarmac.plans.seats import conflicts, occupancy, search, vacancy
+from tarmac.plans.seats import allocation, conflicts, occupancy, search, vacancy
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.scratch import scratch_folder, temporary_scratch
 from tarmac.sources.tables import Source, open_tables
@@ -34,7 +34,7 @@ def seat_pairs_at_request_time(spark: SparkSession, source: Source) -> DataFrame
 def allocate_seat_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Serve searches first come, first served, reserving each pair so that no two callers get the same seat."""
     tables = open_tables(spark, source)
-    return search.allocate_seat_pairs(
+    return allocation.allocate_seat_pairs(
         tables.seat_requests, tables.flights, tables.aircraft_seats, tables.bookings, tables.passengers
     )
 
