@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
-from tarmac.sources.scratch import materialize_counted
+from tarmac.sources.scratch import materialize_counted, materialize_measured
+
+EDGES_PER_TASK = 1_000_000
 
 
 def link_groups(rows: DataFrame, group_by: Sequence[str], member: str) -> DataFrame:
@@ -19,30 +22,31 @@ def link_groups(rows: DataFrame, group_by: Sequence[str], member: str) -> DataFr
     return linked.where(f"_lowest != {member}").selectExpr("_lowest AS node", f"{member} AS other")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of a two-column edge list a ``component``: some node that it is connected to.
 
     Two nodes get the same one exactly if a chain of edges links them. Nodes must not be null.
 
     In each pass every partition collapses the edges that it holds into one root per local component. A node that
     several partitions know then links their roots, and those links are the next, smaller graph. Roots are drawn
-    anew by hash in each pass, so even a single long chain shrinks by a constant share. Partitions are balanced
-    by size, which also splits the edges of a hub.
+    anew by hash in each pass, so even a single long chain shrinks by a constant share. Partitions are ranges of
+    about ``edges_per_task`` edges, which bounds a task's memory and splits the edges of a hub.
     """
-    edges = edges.toDF("node", "other")
+    edges, size = materialize_counted(edges.toDF("node", "other"))
     kind = edges.schema["node"].dataType.simpleString()
     levels = []
     for level in count():
-        stars = (
-            edges.hint("rebalance", "node")
-            .selectExpr("*", f"xxhash64(node, {level}) AS node_draw", f"xxhash64(other, {level}) AS other_draw")
-            .mapInArrow(_collapse, f"node {kind}, root {kind}")
-        )
+        drawn = edges.selectExpr("*", *(f"xxhash64({end}, {level}) AS {end}_draw" for end in ("node", "other")))
+        tasks = ceil(size / edges_per_task)
+        dealt = drawn.repartitionByRange(tasks, "node_draw", "other_draw") if tasks > 1 else drawn.coalesce(1)
         # A node has at most one root per partition.
+        stars = dealt.mapInArrow(_collapse, f"node {kind}, root {kind}")
         roots = stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
-        roots, shared = materialize_counted(roots.withColumn("component", F.array_min("roots")), "size(roots) > 1")
+        roots, measured = materialize_measured(
+            roots.withColumn("component", F.array_min("roots")), links=F.sum(F.size("roots") - 1)
+        )
         levels.append(roots.select("node", "component"))
-        if not shared:
+        if not (size := measured["links"]):
             break
         edges = roots.selectExpr("explode(roots) AS node", "component AS other").where("node != other").distinct()
 
@@ -53,6 +57,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which each position points at the lowest position that it is connected to."""
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+    return root
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node of a partition at the node with the lowest draw that the partition connects it to."""
     batches = [batch for batch in batches if batch.num_rows]
@@ -66,12 +81,5 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = np.empty(len(order), dtype=np.int64)
     numbers[order] = encoded.indices.to_numpy()
 
-    left, right = np.split(numbers, 2)
-    root = np.arange(len(encoded.dictionary))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        left, right = root[left], root[right]
+    root = unite(np.arange(len(encoded.dictionary)), *np.split(numbers, 2))
     yield pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})

@@ -17,11 +17,18 @@ LARGEST_WINDOW = 100_000
 _POSITION_MASK = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, where: Column | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    where: Column | None = None,
+    drop: Sequence[str] = (),
+) -> DataFrame:
     """Number the rows that meet ``where`` from 1 in the given order. The other rows get null.
 
     The rows are sorted into ranges and written once with their position in the range, which fixes the numbers
     against task retries. Only one count per range is collected. Rows that tie must be interchangeable.
+    The columns in ``drop`` serve only for sorting and are not written.
     """
     counted = F.lit(True) if where is None else where
     ranged = materialize(
@@ -31,6 +38,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, wh
         .selectExpr(
             "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_POSITION_MASK} AS _position"
         )
+        .drop(*drop)
     )
     sizes = dict(ranged.where("_counted").groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

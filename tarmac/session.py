@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key over many tasks even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide rows reach Python in small batches, which bounds a worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # No row is too late for these streams, so their state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

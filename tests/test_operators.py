@@ -104,7 +104,7 @@ def test_a_sweep_is_never_wrong_wherever_the_ranges_are_cut(claims, cuts):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spread_spark):
     chain, spokes = list(range(3000)), list(range(5000, 6000))
     edges = [*pairwise(chain), *((5500, spoke) for spoke in spokes), (-1, -1)]
-    labelled = rows_of(connected_components(spread_spark.createDataFrame(edges, "a bigint, b bigint")))
+    labelled = rows_of(connected_components(spread_spark.createDataFrame(edges, "a bigint, b bigint"), 1500))
     components = groupby(sorted(labelled, key=lambda row: row[::-1]), lambda row: row.component)
     assert sorted([row.node for row in rows] for _, rows in components) == [[-1], chain, spokes]
 
