@@ -99,7 +99,7 @@ def _splice(encoder: "PieceEncoder", size: int, start: int, text: str, reaches_e
     A chunk without a stable boundary of its own has no tokens, since an earlier one is widened across it.
     """
     places, tokens_before = encoder.stable_boundaries(text, start == 0, reaches_end)
-    own = np.searchsorted(places, size)
+    own = np.searchsorted(places, size, "right")
     if not own:
         return None, None, 0
     if own == len(places) and not reaches_end:
