@@ -19,7 +19,7 @@ from tarmac.sources.store import Store
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 _OPTION_HELP = {
-    "load": "name of this load; a name that the store knows is only completed, never loaded again",
+    "load": "name of this load, which skips rows that were loaded before; a known name is only completed",
     "strict": "fail on the first rejected row, before anything is written",
     "inbox_dir": "folder with one subfolder of arriving files per table; without it, the input is replayed",
     "lists_dir": "folder to file the lists in",

@@ -1,4 +1,4 @@
-"""K-means for a few features, in a fixed number of passes and independent of how the rows are partitioned."""
+"""K-means for a few features, independent of how the rows are partitioned."""
 
 from collections.abc import Sequence
 
@@ -8,33 +8,43 @@ from pyspark.sql import functions as F
 
 from tarmac.sources.scratch import materialize_measured
 
-# The grid has this many cells per standard deviation, and this many on either side of the mean.
+# Near the mean, the grid for the seeds has this many cells per standard deviation. Further out they widen in
+# proportion to their distance, so a trillion rows span no more than 120 cells per feature.
 _CELLS_PER_UNIT = 4
-_LAST_CELL = 20
 # Coordinates are summed as whole multiples of this step, because integer sums do not depend on their order.
 _STEP = 1e-4
 _RESTARTS = 8
-_MOST_STEPS = 100
+# The fit has converged when a step lowers the mean squared distance by less than this.
+_TOLERANCE = 1e-4
 
 
 def cluster_rows(rows: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
     """Add the number of each row's cluster. ``features`` are up to three SQL expressions, which are standardised.
 
-    Spark sums the rows up into a grid of at most 41 cells per feature, the centres are fitted to that weighted
-    histogram, and Spark then gives every row its nearest centre.
+    Lloyd's algorithm runs as one Spark aggregate per step over all rows, until it converges. It needs few steps,
+    because it starts from centres that are fitted to a coarse histogram of the rows.
     """
     if len(features) > 3:
         raise ValueError("The histogram is only small for up to three features")
     rows, scales = materialize_measured(rows, **{feature: _mean_and_spread(feature) for feature in features})
     point = [_standardised(feature, *scales[feature]) for feature in features]
-    cells = _histogram(rows, point)
-    if not len(cells):
+    cell = ", ".join(f"floor(asinh({axis}) * {_CELLS_PER_UNIT})" for axis in point)
+    _, sizes, means = _group_means(rows, point, F.expr(f"array({cell})"))
+    if not len(sizes):
         return rows.withColumn(name, F.lit(0))
 
-    centres = _fit_centres(cells[:, 1:] * _STEP / cells[:, :1], cells[:, 0], clusters)
+    centres, gain = _seeds(means, sizes, clusters), np.inf
+    while gain > _TOLERANCE:
+        used, sizes, means = _group_means(rows, point, _nearest(point, centres))
+        gain = np.average(((means - centres[used]) ** 2).sum(axis=1), weights=sizes)
+        centres[used] = means
+    return rows.withColumn(name, _nearest(point, centres))
+
+
+def _nearest(point: Sequence[str], centres: np.ndarray) -> Column:
     distances = (" + ".join(f"pow({axis} - {at:.9e}, 2)" for axis, at in zip(point, centre)) for centre in centres)
     choices = ", ".join(f"struct({distance} AS distance, {index} AS id)" for index, distance in enumerate(distances))
-    return rows.withColumn(name, F.expr(f"array_min(array({choices})).id"))
+    return F.expr(f"array_min(array({choices})).id")
 
 
 def _mean_and_spread(feature: str) -> Column:
@@ -46,15 +56,15 @@ def _standardised(feature: str, mean: float, spread: float) -> str:
     return f"(({feature}) - {mean:.6e}) / {spread:.6e}" if spread else "0D"
 
 
-def _histogram(rows: DataFrame, point: Sequence[str]) -> np.ndarray:
-    """One sorted row per occupied cell: its number of points, then the sums of their coordinates in steps."""
-    cell = (f"greatest(-{_LAST_CELL}, least(floor({axis} * {_CELLS_PER_UNIT}), {_LAST_CELL}))" for axis in point)
+def _group_means(rows: DataFrame, point: Sequence[str], group: Column) -> tuple[list, np.ndarray, np.ndarray]:
+    """The occupied groups in order, with the number of points and the mean point of each."""
     sums = (F.expr(f"sum(CAST({axis} / {_STEP:e} AS BIGINT))") for axis in point)
-    cells = rows.groupBy(F.expr(f"array({', '.join(cell)}) AS cell")).agg(F.count("*"), *sums).drop("cell")
-    return np.array(sorted(cells.collect()), dtype=float)
+    groups = sorted(rows.groupBy(group).agg(F.count("*"), *sums).collect())
+    totals = np.array([row[1:] for row in groups], dtype=float).reshape(-1, 1 + len(point))
+    return [row[0] for row in groups], totals[:, 0], totals[:, 1:] * _STEP / totals[:, :1]
 
 
-def _fit_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
+def _seeds(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     """The best of several weighted runs of Lloyd's algorithm from k-means++ starts, in ascending order."""
     random = np.random.default_rng(0)
     fits = []
@@ -63,15 +73,17 @@ def _fit_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> list
         while len(centres) < clusters and pull.any():
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
             pull = weights * _squared_distances(points, centres).min(axis=1)
-        nearest = None
-        for _ in range(_MOST_STEPS):
-            previous, nearest = nearest, _squared_distances(points, centres).argmin(axis=1)
-            if np.array_equal(previous, nearest):
+        cost = np.inf
+        while True:
+            distances = _squared_distances(points, centres)
+            previous, cost = cost, np.average(distances.min(axis=1), weights=weights)
+            if previous - cost < _TOLERANCE:
                 break
+            nearest = distances.argmin(axis=1)
             for cluster in np.unique(nearest):
                 centres[cluster] = np.average(points, axis=0, weights=weights * (nearest == cluster))
-        fits.append((weights @ _squared_distances(points, centres).min(axis=1), sorted(centres.tolist())))
-    return min(fits)[1]
+        fits.append((cost, sorted(centres.tolist())))
+    return np.array(min(fits)[1])
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

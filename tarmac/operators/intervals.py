@@ -158,13 +158,5 @@ def covering_totals(
     return lookup(probes, in_blocks, [*block, "minute"]).groupBy(*by, *SLOT).agg(*combined)
 
 
-def covering_spells(spells: DataFrame, slots: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The spells that cover at least one slot of their key."""
-    starts = spells.withColumn("minute", F.col("since"))
-    departures = slots.groupBy(*by, F.col("departs").alias("minute")).agg(F.min("arrives").alias("arrives"))
-    soonest = totals_at(starts, departures, by, ahead=True, soonest=F.min("arrives"))
-    return lookup(starts, soonest, [*by, "minute"]).where("soonest <= until").select(*spells.columns)
-
-
 def _cells_touched(bits: int) -> str:
     return f"explode(sequence(shiftright(departs, {bits}), shiftright(arrives - 1, {bits}))) AS cell"

@@ -13,7 +13,7 @@ from tarmac.sources.scratch import materialize, materialize_counted
 from tarmac.sources.store import Store
 
 
-def pair_bookings(bookings: DataFrame, flights: DataFrame, schedules: DataFrame) -> DataFrame:
+def pair_flights(bookings: DataFrame, flights: DataFrame, schedules: DataFrame) -> DataFrame:
     """The purchases that consist of exactly two flights over mirrored routes.
 
     Only a purchase's lowest booking number on each flight counts, and the lower of the two is the outbound.
@@ -32,9 +32,14 @@ def pair_bookings(bookings: DataFrame, flights: DataFrame, schedules: DataFrame)
         )
         .where("flights = 2")
     )
-    return accepted(validate_round_trips(two_flights, flights, schedules)).selectExpr(
-        "outbound_booking", "return_booking", "datediff(return_date, outbound_date) AS stay_days"
-    )
+    stay = F.datediff("return_date", "outbound_date").alias("stay_days")
+    mirrored = accepted(validate_round_trips(two_flights, flights, schedules))
+    return mirrored.select("outbound_booking", "return_booking", stay, "flight_code", "return_code")
+
+
+def pair_bookings(bookings: DataFrame, flights: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The two bookings of each round trip, and the days between their flights."""
+    return pair_flights(bookings, flights, schedules).drop("flight_code", "return_code")
 
 
 def count_returning(trips: DataFrame, passengers: DataFrame) -> DataFrame:

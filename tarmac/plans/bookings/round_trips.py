@@ -62,22 +62,37 @@ def check_requests(requests: DataFrame, flights: DataFrame, schedules: DataFrame
     After the route come ``missing_field``, ``bad_manifest`` and ``duplicate_booking``. A request is a duplicate
     unless it is the first valid one to use the natural keys of both of its legs, which have to differ.
     """
+    checked, winners = _contest(requests, flights, schedules, bookings)
+    return _refuse_losers(checked, winners.withColumn("trip", F.lit(0))).drop("trip")
+
+
+def book_round_trips(requests: DataFrame, flights: DataFrame, schedules: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Check the requests and give the accepted ones an ``outbound_booking`` and a ``return_booking`` number.
+
+    Only the ids of the accepted requests are sorted and numbered; the manifests join them afterwards.
+    """
+    checked, winners = _contest(requests, flights, schedules, bookings)
+    numbered = _refuse_losers(checked, number_rows(winners, ["request_id"], "trip"))
+    return_booking = largest_key("booking_number", bookings) + 2 * F.col("trip")
+    return numbered.withColumns({"outbound_booking": return_booking - 1, "return_booking": return_booking}).drop("trip")
+
+
+def _contest(
+    requests: DataFrame, flights: DataFrame, schedules: DataFrame, bookings: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The requests with the faults that each has by itself, and the ids of those that win both of their legs."""
     routed = validate_round_trips(requests, flights, schedules).select(*requests.columns, "reason")
     complete = reject(routed, "missing_field", any_null(PURCHASE))
     valid, count = materialize_counted(reject(complete, "bad_manifest", ~F.forall(records("manifest"), is_well_formed)))
     legs = expand_booking_legs(accepted(valid))
     stored = narrow_to_batch(bookings, legs, 2 * count, NATURAL_KEY)
     legs_won = first_claims(legs, stored, NATURAL_KEY, "request_id").groupBy("request_id").count()
-    checked = reject(valid.join(legs_won, "request_id", "left"), "duplicate_booking", F.expr("NOT count <=> 2"))
-    return checked.select(*valid.columns)
+    return valid, legs_won.where("count = 2").select("request_id")
 
 
-def book_round_trips(requests: DataFrame, flights: DataFrame, schedules: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Check the requests and give the accepted ones an ``outbound_booking`` and a ``return_booking`` number."""
-    checked = check_requests(requests, flights, schedules, bookings)
-    numbered = number_rows(checked, ["request_id"], "trip", is_accepted())
-    return_booking = largest_key("booking_number", bookings) + 2 * F.col("trip")
-    return numbered.withColumns({"outbound_booking": return_booking - 1, "return_booking": return_booking}).drop("trip")
+def _refuse_losers(checked: DataFrame, trips: DataFrame) -> DataFrame:
+    decided = reject(checked.join(trips, "request_id", "left"), "duplicate_booking", F.isnull("trip"))
+    return decided.select(*checked.columns, "trip")
 
 
 def new_bookings(booked: DataFrame) -> DataFrame:
@@ -99,4 +114,6 @@ def _book_into(requests: DataFrame, store: Store) -> DataFrame:
     return book_round_trips(requests, store.flights, store.flight_schedules, stack(used))
 
 
-BOOK_ROUND_TRIPS = LoadJob("book_round_trips", _book_into, {"bookings": new_bookings, "passengers": attach_passengers})
+BOOK_ROUND_TRIPS = LoadJob(
+    "book_round_trips", "request_id", _book_into, {"bookings": new_bookings, "passengers": attach_passengers}
+)

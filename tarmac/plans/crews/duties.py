@@ -67,6 +67,7 @@ def crew_rosters(crews: DataFrame, timed: DataFrame) -> DataFrame:
     flown, departure = duties(crews, timed), ["employee_id", "departs"]
     timeline = Window.partitionBy("employee_id").orderBy("departs")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    before_the_week = F.sum("minutes").over(timeline.rangeBetween(Window.unboundedPreceding, -7 * MINUTES_PER_DAY))
     totals = (
         flown.groupBy(*departure)
         .agg(F.count("*").alias("duties"), F.max("arrives").alias("lands"), F.expr("sum(arrives - departs) AS minutes"))
@@ -74,7 +75,7 @@ def crew_rosters(crews: DataFrame, timed: DataFrame) -> DataFrame:
             *departure,
             F.coalesce(F.sum("duties").over(earlier), F.lit(0)).alias("duties_before"),
             F.max("lands").over(earlier).alias("landed"),
-            F.sum("minutes").over(timeline.rangeBetween(1 - 7 * MINUTES_PER_DAY, 0)).alias("minutes_7_days"),
+            (F.sum("minutes").over(timeline) - F.coalesce(before_the_week, F.lit(0))).alias("minutes_7_days"),
         )
     )
     ties = Window.partitionBy(*departure).orderBy("flight_code")

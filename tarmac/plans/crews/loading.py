@@ -87,13 +87,17 @@ def crew_job(name: str, assign: Callable[..., DataFrame]) -> LoadJob:
     """A load job for a function of the offered rows and the stored crews, flights and employees."""
     return LoadJob(
         name,
+        "row_id",
         lambda offered, store: assign(offered, store.flight_crews, store.flights, store.employees),
         {"flight_crews": as_offered},
     )
 
 
 LOAD_EMPLOYEES = LoadJob(
-    "load_employees", lambda offered, store: load_employees(offered, store.employees), {"employees": as_offered}
+    "load_employees",
+    "row_id",
+    lambda offered, store: load_employees(offered, store.employees),
+    {"employees": as_offered},
 )
 
 ASSIGN_CREWS = crew_job("assign_crews", assign_crews)
@@ -102,6 +106,7 @@ ASSIGN_CREW_PAIRS = crew_job("assign_crew_pairs", assign_crew_pairs)
 
 ASSIGN_CREWS_WITHOUT_OVERLAP = LoadJob(
     "assign_crews_without_overlap",
+    "row_id",
     lambda offered, store: assign_crews_without_overlap(
         offered, store.flight_crews, store.flights, store.employees, stored_timed_flights(store)
     ),

@@ -1,82 +1,105 @@
 """Planning a season's crews from scratch.
 
-Flights are first chained into lines of work, each of which one crew can fly without ever being carried between
-airports. The workloads of the crews are then evened out, and the crews are staffed.
+Flights are chained into working days, and those into lines of work. Rides as passengers join a line that ends
+early to one that starts late somewhere else. The workloads of the crews are then evened out, and they are staffed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.times import clock_time
-from tarmac.operators.components import connected_components
+from tarmac.functions.times import MINUTES_PER_DAY, clock_time
 from tarmac.operators.intervals import SLOT
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import lookup, stack
 from tarmac.operators.numbering import number_rows, number_within
+from tarmac.plans.crews.lines import chain_legs, hand_overs, positioning_rides
 from tarmac.plans.crews.roles import FULL_CREW, flying_staff, with_crew_needs
 from tarmac.plans.flights.routes import CHANGE_MINUTES, ROUTE, with_both_airports
 from tarmac.sources.scratch import materialize, materialize_measured
 
+DAILY_REST_MINUTES = 10 * 60
+
 # The season is cut into quarters, and crews trade the rest of their lines at the start of these, in this order.
 _QUARTERS = 4
 _TRADING_QUARTERS = (2, 1, 3)
 
 
-def hand_overs(flights: DataFrame, rest_minutes: int) -> DataFrame:
-    """Link each flight (``onward``) to the one that brought its crew (``inbound``), where there is such a crew.
+def plan_crew_rosters(
+    timed: DataFrame,
+    employees: DataFrame,
+    rest_minutes: int = CHANGE_MINUTES,
+    daily_rest_minutes: int = DAILY_REST_MINUTES,
+) -> DataFrame:
+    """One row per flight with both airports and per place in its crew, and one per employee who rides along.
+
+    ``duty`` is ``operating`` or ``positioning``. Everybody stays with one crew, which takes off where it last landed
+    and at least ``rest_minutes`` later. A working day is a single flight, or several that leave ``daily_rest_minutes``
+    of 24 hours free, and that much rest follows it and every ride.
 
-    At every airport, rested crews queue and each departure takes the one that has waited longest. A new crew is
-    only called in when the queue is empty, which needs the fewest crews possible. The queue is not stepped
-    through: the k-th crew to become ready takes the k-th departure that finds anybody waiting, and both counts
-    follow from running totals per airport and minute.
+    The plan is cheap in that it calls in a crew only if none is waiting and no spare one comes by way of a hub, and
+    takes the lowest-paid people of each role. It is fair in that crews take turns at every airport and trade work to
+    even out their ``season_minutes``. Only when every employee of a role has a line do places stay open, on the
+    shortest lines and with an ``open_reason``.
     """
-    moment = ["airport", "minute"]
-    events = flights.selectExpr(
-        "flight_code",
-        f"stack(2, origin, departs, true, destination, arrives + {rest_minutes}, false) AS (airport, minute, leaves)",
-    )
-    events = number_within(events, [*moment, "leaves"], ["flight_code"], "place")
-    timeline = Window.partitionBy("airport").orderBy("minute")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    queues = (
-        events.groupBy(*moment)
-        .agg(F.count_if("leaves").alias("leaving"), F.expr("count_if(NOT leaves) AS joining"))
-        .withColumns({"left": F.sum("leaving").over(timeline), "joined": F.sum("joining").over(timeline)})
-        .withColumn("called_in", F.greatest(F.expr("max(left - joined)").over(earlier), F.lit(0)))
+    if not 0 <= rest_minutes <= daily_rest_minutes < MINUTES_PER_DAY:
+        raise ValueError("The daily rest must be at least the rest between flights, and shorter than a day")
+    flights, season = materialize_measured(
+        with_both_airports(timed).selectExpr("string(flight_code) AS leg", "flight_code", *ROUTE, *SLOT),
+        first=F.min("departs"),
+        last=F.max("departs"),
     )
-    ticket = F.expr("place + IF(leaves, left - leaving - called_in, joined - joining)")
-    return (
-        lookup(events, queues, moment, "inner")
-        .withColumn("ticket", ticket)
-        .where("ticket <= joined")
-        .groupBy("airport", "ticket")
-        .agg(
-            F.expr("max(IF(leaves, NULL, flight_code)) AS inbound"),
-            F.expr("max(IF(leaves, flight_code, NULL)) AS onward"),
-        )
-        .where("onward IS NOT NULL")
-        .select("inbound", "onward")
+    worked = materialize(working_days(flights, rest_minutes, MINUTES_PER_DAY - daily_rest_minutes))
+    rides = positioning_rides(_as_legs(worked), flights, daily_rest_minutes)
+    rides = rides.join(flights.withColumnRenamed("leg", "ride"), "ride").selectExpr(
+        "concat(ride, ' for ', onward) AS leg", "flight_code", *ROUTE, *SLOT, "'positioning' AS duty"
     )
+    flown = materialize(stack([worked, rides]))
+
+    start = season["first"] or 0
+    quarter_minutes = ((season["last"] or 0) - start) // _QUARTERS + 1
+    its_quarter = F.expr(f"(departs - ({start})) DIV {quarter_minutes}")
+    lines = lines_of_work(_as_legs(flown), daily_rest_minutes).withColumn("quarter", its_quarter)
+    complete = (F.expr(f"count_if(crew_role = '{role}') DIV {needed}") for role, needed in FULL_CREW.items())
+    crews_by_role = flying_staff(employees).agg(*complete).first()
+    stints = _stints(lines, daily_rest_minutes)
+    for quarter in _TRADING_QUARTERS:
+        stints = trade_lines(stints, quarter, start + quarter * quarter_minutes, crews_by_role)
+
+    season_minutes = F.sum("minutes").over(Window.partitionBy("crew_number")).alias("season_minutes")
+    crews = lines.join(stints.select("line", "quarter", "crew_number", season_minutes), ["line", "quarter"])
+    return _staffed(flown.join(crews.select("leg", "crew_number", "season_minutes"), "leg"), employees)
+
+
+def working_days(flights: DataFrame, rest_minutes: int, shift_minutes: int) -> DataFrame:
+    """Give the flights that one crew operates within one shift the same ``leg``.
+
+    A flight that lands after the end of its shift needs a rested crew.
+    """
+    shifts = flights.withColumn("shift", F.expr(f"floor(departs / {shift_minutes})"))
+    queueing = shifts.withColumn("origin", F.expr(f"IF(arrives <= (shift + 1) * {shift_minutes}, origin, NULL)"))
+    chained = chain_legs(flights, hand_overs(queueing, rest_minutes, ["shift"]))
+    first = F.min("leg").over(Window.partitionBy("chain"))
+    return chained.withColumns({"leg": first, "duty": F.lit("operating")}).drop("chain")
 
 
-def lines_of_work(flights: DataFrame, rest_minutes: int) -> DataFrame:
-    """Give each flight the number of its ``line``, counted from the line with the most flying."""
-    chains = connected_components(hand_overs(flights, rest_minutes)).toDF("flight_code", "chain")
-    chained = flights.join(chains, "flight_code", "left").withColumn("chain", F.coalesce("chain", "flight_code"))
-    lines = chained.groupBy("chain").agg(F.expr("sum(arrives - departs) AS flown"), F.min("flight_code").alias("code"))
-    lines = number_rows(lines, [F.desc("flown"), "code"], "line")
-    return materialize(lookup(chained, lines, "chain").select(*flights.columns, "line"))
+def lines_of_work(legs: DataFrame, rest_minutes: int) -> DataFrame:
+    """Give each leg the number of its ``line``, counted from the line with the most flying."""
+    chained = materialize(chain_legs(legs, hand_overs(legs, rest_minutes)))
+    lines = chained.groupBy("chain").agg(F.sum("minutes").alias("flown"), F.min("leg").alias("first"))
+    lines = number_rows(lines, [F.desc("flown"), "first"], "line")
+    return lookup(chained, lines, "chain").select(*legs.columns, "line")
 
 
-def trade_lines(stints: DataFrame, quarter: int, minute: int, crews: int) -> DataFrame:
-    """Let the first ``crews`` crews trade what is left of their lines when a quarter starts at ``minute``.
+def trade_lines(stints: DataFrame, quarter: int, minute: int, crews_by_role: Sequence[int]) -> DataFrame:
+    """Let crews trade what is left of their lines when a quarter starts at ``minute``.
 
-    Among the crews that are then rested at one airport, the one that has flown least takes the most work. A stint
-    is the part of a line in one quarter, and keeps its flights while its ``crew_number`` changes.
+    Among the crews that are then rested at one airport and have the same roles filled, the one that has flown least
+    takes the most work. A stint is the part of a line in one quarter, and keeps its legs while its crew changes.
     """
     done = f"quarter < {quarter}"
     resting = (
-        stints.where(f"crew_number <= {crews}")
-        .groupBy("crew_number")
+        stints.groupBy("crew_number")
         .agg(
             F.expr(f"sum(IF({done}, minutes, 0)) AS flown"),
             F.expr(f"sum(IF({done}, 0, minutes)) AS to_fly"),
@@ -85,10 +108,12 @@ def trade_lines(stints: DataFrame, quarter: int, minute: int, crews: int) -> Dat
         )
         .where("NOT is_busy")
     )
-    sides = resting.selectExpr("airport", "crew_number", "stack(2, true, flown, false, -to_fly) AS (takes, load)")
+    gaps = " + ".join(f"int(crew_number > {crews})" for crews in crews_by_role)
+    loads = "stack(2, true, flown, false, -to_fly) AS (takes, load)"
+    sides = resting.selectExpr("airport", f"{gaps} AS gaps", "crew_number", loads)
     trades = (
-        number_within(sides, ["airport", "takes"], ["load", "crew_number"], "turn")
-        .groupBy("airport", "turn")
+        number_within(sides, ["airport", "gaps", "takes"], ["load", "crew_number"], "turn")
+        .groupBy("airport", "gaps", "turn")
         .agg(F.max_by("crew_number", "takes").alias("taker"), F.min_by("crew_number", "takes").alias("crew_number"))
     )
     new_crew = F.expr(f"IF({done}, crew_number, coalesce(taker, crew_number))")
@@ -96,41 +121,42 @@ def trade_lines(stints: DataFrame, quarter: int, minute: int, crews: int) -> Dat
     return materialize(traded.select(*stints.columns))
 
 
-def plan_crew_rosters(timed: DataFrame, employees: DataFrame, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
-    """One row per flight with both airports and per place in its crew, with the ``employee_id`` who fills it.
+def _as_legs(flown: DataFrame) -> DataFrame:
+    return flown.groupBy("leg").agg(
+        F.min_by("origin", "departs").alias("origin"),
+        F.max_by("destination", "departs").alias("destination"),
+        F.min("departs").alias("departs"),
+        F.max("arrives").alias("arrives"),
+        F.expr("sum(IF(duty = 'operating', arrives - departs, 0)) AS minutes"),
+    )
 
-    Everybody stays with one crew, which takes off where it last landed and at least ``rest_minutes`` later. The
-    plan is cheap in that it uses as few crews as possible and the lowest-paid people of each role. It is fair in
-    that crews take turns at every airport, and the full ones trade work to even out their ``season_minutes``.
-    Where a role runs out of people, its places stay open on the shortest lines.
-    """
-    flights, season = materialize_measured(
-        with_both_airports(timed).select("flight_code", *ROUTE, *SLOT), first=F.min("departs"), last=F.max("departs")
+
+def _stints(lines: DataFrame, rest_minutes: int) -> DataFrame:
+    return lines.groupBy("line", "quarter").agg(
+        F.col("line").alias("crew_number"),
+        F.sum("minutes").alias("minutes"),
+        F.min_by("origin", "departs").alias("origin"),
+        F.max_by("destination", "departs").alias("destination"),
+        (F.max("arrives") + rest_minutes).alias("rested"),
     )
-    start = season["first"] or 0
-    quarter_minutes = ((season["last"] or 0) - start) // _QUARTERS + 1
-    its_quarter = F.expr(f"(departs - ({start})) DIV {quarter_minutes}")
-    lines = lines_of_work(flights, rest_minutes).withColumn("quarter", its_quarter)
 
-    staff = number_within(flying_staff(employees), ["crew_role"], ["salary", "employee_id"], "pay_rank")
-    crews_by_role = (F.expr(f"count_if(crew_role = '{role}') DIV {needed}") for role, needed in FULL_CREW.items())
-    full_crews = min(flying_staff(employees).agg(*crews_by_role).first())
-    stints = _stints(lines, rest_minutes)
-    for quarter in _TRADING_QUARTERS:
-        stints = trade_lines(stints, quarter, start + quarter * quarter_minutes, full_crews)
 
-    season_minutes = F.sum("minutes").over(Window.partitionBy("crew_number")).alias("season_minutes")
+def _staffed(flown: DataFrame, employees: DataFrame) -> DataFrame:
+    """Fill the crews in order of their numbers with each role's employees in order of their pay."""
+    staff = number_within(flying_staff(employees), ["crew_role"], ["salary", "employee_id"], "pay_rank")
     places = (
-        lines.join(stints.select("line", "quarter", "crew_number", season_minutes), ["line", "quarter"])
-        .transform(with_crew_needs)
+        with_crew_needs(flown)
         .selectExpr("*", "explode(sequence(1, needed)) AS place_number")
         .withColumn("pay_rank", F.expr("(crew_number - 1) * needed + place_number"))
     )
-    return lookup(places, staff, ["crew_role", "pay_rank"]).select(
+    filled = lookup(places, staff, ["crew_role", "pay_rank"]).where("duty = 'operating' OR employee_id IS NOT NULL")
+    return filled.select(
         "flight_code",
+        "duty",
         "crew_role",
         "place_number",
         "employee_id",
+        F.expr("IF(employee_id IS NULL, 'role_used_up', NULL) AS open_reason"),
         "crew_number",
         *ROUTE,
         clock_time("departs").alias("departure_time"),
@@ -138,13 +164,3 @@ def plan_crew_rosters(timed: DataFrame, employees: DataFrame, rest_minutes: int
         "season_minutes",
         "salary",
     )
-
-
-def _stints(lines: DataFrame, rest_minutes: int) -> DataFrame:
-    return lines.groupBy("line", "quarter").agg(
-        F.col("line").alias("crew_number"),
-        F.expr("sum(arrives - departs) AS minutes"),
-        F.min_by("origin", "departs").alias("origin"),
-        F.max_by("destination", "departs").alias("destination"),
-        (F.max("arrives") + rest_minutes).alias("rested"),
-    )

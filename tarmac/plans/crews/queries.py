@@ -109,7 +109,12 @@ def fill_crew_vacancies(
     return filled.select("flight_code", "crew_role", "vacancy_number", "employee_id")
 
 
-def plan_crew_rosters(spark: SparkSession, source: Source, rest_minutes: int = CHANGE_MINUTES) -> DataFrame:
+def plan_crew_rosters(
+    spark: SparkSession,
+    source: Source,
+    rest_minutes: int = CHANGE_MINUTES,
+    daily_rest_minutes: int = planning.DAILY_REST_MINUTES,
+) -> DataFrame:
     """Plan the season's crews from scratch, cheaply and fairly, so that everyone takes off where they landed."""
     tables = open_tables(spark, source)
-    return planning.plan_crew_rosters(stored_timed_flights(tables), tables.employees, rest_minutes)
+    return planning.plan_crew_rosters(stored_timed_flights(tables), tables.employees, rest_minutes, daily_rest_minutes)

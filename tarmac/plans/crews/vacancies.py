@@ -4,26 +4,26 @@ Both jobs work on free spells, the stretches between an employee's duties. Someo
 one of their spells covers it, so employees never have to be paired with flights.
 """
 
-import heapq
-from bisect import bisect_left, insort
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.intervals import SLOT, covering_spells, covering_totals, free_spells
+from tarmac.functions.times import MINUTES_PER_DAY
+from tarmac.operators.intervals import SLOT, covering_totals, free_spells
 from tarmac.operators.joins import lookup, stack
-from tarmac.operators.numbering import assign_keys
+from tarmac.operators.numbering import assign_keys, number_rows
+from tarmac.operators.timelines import totals_at
 from tarmac.operators.verdicts import reject
 from tarmac.plans.crews.duties import duties
-from tarmac.plans.crews.roles import flying_staff, with_crew_needs
+from tarmac.plans.crews.roles import FULL_CREW, flying_staff, with_crew_needs
 from tarmac.sources.loads import LoadJob, as_offered
 from tarmac.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# About how many vacancies and spells one task matches with each other.
-POOL_ROWS = 40_000
+# How many flights a spell draws per day and round, besides the one that lands soonest.
+_DRAWS = 6
 
+_SPELL = ["employee_id", "crew_role", "since", "until"]
 _ROLE_SLOT = ["crew_role", *SLOT]
 
 
@@ -54,37 +54,30 @@ def free_crew_per_flight(timed: DataFrame, crews: DataFrame, employees: DataFram
     )
 
 
-def fill_crew_vacancies(
-    timed: DataFrame, crews: DataFrame, employees: DataFrame, pool_rows: int = POOL_ROWS
-) -> DataFrame:
+def fill_crew_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per vacancy, with an ``employee_id`` unless nobody of that role is left who could take it.
 
-    Vacancies and free spells are dealt at random into pools, and each pool is matched in a task of its own. A
-    spell lies in one pool only, so no two tasks can double-book anyone. Vacancies and spells that could still be
-    of use to each other are then dealt again, until none are left.
+    In each round every free spell bids for a few of the flights that it covers, each flight takes as many bidders
+    as it lacks, and the winners' spells are cut around their new flights. A spell that covers no open flight leaves
+    for good, and the rounds end when none is left. Every choice is a hash, so partitioning changes nothing.
     """
-    vacancies = crew_shortages(timed, crews, employees).selectExpr(
-        "flight_code", *_ROLE_SLOT, "explode(sequence(1, CAST(vacancies AS INT))) AS vacancy_number"
-    )
-    vacancies, open_count, start, end = _with_span(vacancies)
-    staff = flying_staff(employees).drop("salary")
-    unfilled, placed = vacancies, []
-    for deal in count():
-        spells = free_spells(staff, stack([duties(crews, timed), *placed]), "employee_id", start, end)
-        if placed:
-            unfilled, spells = _of_use_to_each_other(unfilled, materialize(spells), start, end)
-            unfilled, open_count = materialize_counted(unfilled)
-            if not open_count:
-                break
-        spells, spell_count = materialize_counted(spells)
-        pools = 1 + (open_count + spell_count) // pool_rows
-        matched, left = materialize_counted(_match_in_pools(unfilled, spells, pools, deal), "employee_id IS NULL")
-        placed.append(matched.where("employee_id IS NOT NULL"))
-        if not left or pools == 1:
+    shortages, _, start, end = _with_span(crew_shortages(timed, crews, employees))
+    spells = free_spells(flying_staff(employees), duties(crews, timed), "employee_id", start, end).select(*_SPELL)
+    shortage, unfilled, placed = ["flight_code", "crew_role"], shortages, []
+    for turn in count():
+        unfilled = number_rows(unfilled, [*_ROLE_SLOT, "flight_code"], "number")
+        bidders = materialize(_bidders(spells, unfilled))
+        won, winners = materialize_counted(_winning_bids(bidders, unfilled, turn))
+        placed.append(won)
+        if not winners:
             break
-        unfilled = matched.where("employee_id IS NULL").drop("employee_id")
-    vacancy = ["flight_code", "crew_role", "vacancy_number"]
-    return vacancies.select(*vacancy).join(stack(placed).select(*vacancy, "employee_id"), vacancy, "left")
+        taken = unfilled.join(won.groupBy(*shortage).count(), shortage, "left")
+        unfilled = taken.withColumn("vacancies", F.expr("vacancies - coalesce(count, 0)")).where("vacancies > 0")
+        unfilled, spells = unfilled.select(*shortages.columns), _cut_around(bidders.select(*_SPELL).distinct(), won)
+
+    number = F.row_number().over(Window.partitionBy(*shortage).orderBy("employee_id")).alias("vacancy_number")
+    vacancies = shortages.selectExpr(*shortage, "explode(sequence(1, CAST(vacancies AS INT))) AS vacancy_number")
+    return vacancies.join(stack(placed).select(*shortage, number, "employee_id"), vacancies.columns, "left")
 
 
 def staff_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame) -> DataFrame:
@@ -95,6 +88,7 @@ def staff_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame) ->
 
 FILL_CREW_VACANCIES = LoadJob(
     "fill_crew_vacancies",
+    None,
     lambda timed, store: staff_vacancies(timed, store.flight_crews, store.employees),
     {"flight_crews": as_offered},
 )
@@ -106,35 +100,51 @@ def _with_span(slots: DataFrame) -> tuple[DataFrame, int, int, int]:
     return slots, measured["count"], measured["start"] or 0, measured["end"] or 0
 
 
-def _of_use_to_each_other(vacancies: DataFrame, spells: DataFrame, start: int, end: int) -> tuple[DataFrame, DataFrame]:
-    """The vacancies that some spell covers, and the spells that cover some vacancy."""
-    covered = covering_totals(vacancies, spells, ["crew_role"], start, end, {"employee_id": F.min})
+def _bidders(spells: DataFrame, unfilled: DataFrame) -> DataFrame:
+    """Each spell once per day on which it covers an open flight.
+
+    ``first`` to ``last`` are the numbers of the flights that depart in the rest of that day, and ``soonest`` is the
+    one of them that lands first.
+    """
+    role_day = ["crew_role", "day"]
+    days = f"explode(sequence(floor(since / {MINUTES_PER_DAY}), floor(until / {MINUTES_PER_DAY}))) AS day"
+    starts = spells.selectExpr("*", days).withColumn("minute", F.expr(f"greatest(since, day * {MINUTES_PER_DAY})"))
+    totals = {"first": F.min("first"), "last": F.max("last"), "soonest": F.min("soonest")}
+    departures = unfilled.selectExpr(
+        "crew_role",
+        f"floor(departs / {MINUTES_PER_DAY}) AS day",
+        "departs AS minute",
+        "number AS first",
+        "number AS last",
+        "struct(arrives, number) AS soonest",
+    )
+    departures = departures.groupBy(*role_day, "minute").agg(*(total.alias(name) for name, total in totals.items()))
+    ahead = totals_at(starts, departures, role_day, ahead=True, **totals).where("soonest IS NOT NULL")
+    return lookup(starts, ahead, [*role_day, "minute"], "inner").where("soonest.arrives <= until")
+
+
+def _winning_bids(bidders: DataFrame, unfilled: DataFrame, turn: int) -> DataFrame:
+    """The bids that a flight accepts, less those that overlap a flight which the bidder wins and which lands sooner."""
+    drawn = (f"first + pmod(xxhash64(employee_id, minute, {turn}, {draw}), last - first + 1)" for draw in range(_DRAWS))
+    bids = bidders.selectExpr(*_SPELL, f"explode(array_distinct(array(soonest.number, {', '.join(drawn)}))) AS number")
+    by_lot = Window.partitionBy("number").orderBy(F.xxhash64("employee_id", "flight_code"), "employee_id")
+    by_landing = Window.partitionBy(*_SPELL).orderBy("arrives", "flight_code")
     return (
-        lookup(vacancies, covered.where("employee_id IS NOT NULL"), _ROLE_SLOT, "left_semi"),
-        covering_spells(spells, vacancies, ["crew_role"]),
+        lookup(bids, unfilled.drop("crew_role"), "number", "inner")
+        .where("arrives <= until")
+        .withColumn("lot", F.row_number().over(by_lot))
+        # The fixed bound lets Spark discard most bids for a popular flight before it shuffles them.
+        .where(f"lot <= {max(FULL_CREW.values())} AND lot <= vacancies")
+        .withColumn("landed", F.lag("arrives").over(by_landing))
+        .where("landed IS NULL OR landed <= departs")
+        .select(*_SPELL, "flight_code", *SLOT)
     )
 
 
-def _match_in_pools(vacancies: DataFrame, spells: DataFrame, pools: int, deal: int) -> DataFrame:
-    def dealt(rows: DataFrame):
-        pool = F.pmod(F.xxhash64(F.lit(deal), *rows.columns), F.lit(pools))
-        return rows.withColumn("pool", pool).groupBy("crew_role", "pool")
-
-    schema = f"{vacancies.schema.toDDL()}, employee_id bigint"
-    return dealt(vacancies).cogroup(dealt(spells)).applyInPandas(_match_pool, schema)
-
-
-def _match_pool(vacancies: pd.DataFrame, spells: pd.DataFrame) -> pd.DataFrame:
-    """In order of departure, give each vacancy the covering spell that ends soonest, and keep that spell's rest."""
-    vacancies = vacancies.drop(columns="pool").sort_values([*SLOT, "flight_code", "vacancy_number"])
-    upcoming = sorted(zip(spells["since"], spells["until"], spells["employee_id"]))
-    begun, chosen = [], []
-    for departs, arrives in zip(vacancies["departs"], vacancies["arrives"]):
-        while upcoming and upcoming[0][0] <= departs:
-            insort(begun, heapq.heappop(upcoming)[1:])
-        fit, employee = bisect_left(begun, (arrives,)), None
-        if fit < len(begun):
-            until, employee = begun.pop(fit)
-            heapq.heappush(upcoming, (arrives, until, employee))
-        chosen.append(employee)
-    return vacancies.assign(employee_id=pd.array(chosen, dtype="Int64"))
+def _cut_around(spells: DataFrame, won: DataFrame) -> DataFrame:
+    """What is left of the spells before, between and after the flights that they have won."""
+    flights = won.groupBy(*_SPELL).agg(F.sort_array(F.collect_list(F.struct(*SLOT))).alias("flights"))
+    starts = "array_prepend(coalesce(flights.arrives, array()), since)"
+    ends = "array_append(coalesce(flights.departs, array()), until)"
+    parts = f"inline(arrays_zip({starts}, {ends})) AS (since, until)"
+    return spells.join(flights, _SPELL, "left").selectExpr("employee_id", "crew_role", parts).where("since < until")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import clock_time, epoch_minute, iso_weekday, parse_date, parse_duration
+from tarmac.operators.constraints import any_null
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import assign_keys
-from tarmac.operators.verdicts import accepted, reject, rejected
+from tarmac.operators.verdicts import accepted, is_accepted, reject, rejected
 from tarmac.plans.flights.routes import FLIGHT_NAME, flight_directory
 from tarmac.sources.loads import LoadJob
 from tarmac.sources.store import Store
@@ -86,29 +87,79 @@ def new_flights(admitted: DataFrame) -> DataFrame:
 
 ADMIT_FLIGHTS = LoadJob(
     "admit_flights",
+    "row_id",
     lambda offered, store: admit_flights(offered, store.schedule_weekdays, store.flights),
     {"flights": new_flights},
 )
 
 ADMIT_FLIGHT_STATEMENTS = LoadJob(
     "admit_flight_statements",
+    "row_id",
     lambda offered, store: admit_flight_statements(offered, store.schedule_weekdays, store.flights),
     {"flights": new_flights},
 )
 
 
-def check_flight_times(offered: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Work out when offered flights depart and arrive, and reject unreadable and negative durations."""
+def check_durations(scheduled: DataFrame) -> DataFrame:
+    """Time offered flights that have their ``departure_minute``, and reject unreadable and negative durations."""
     departs = epoch_minute(parse_date(F.col("flight_date")), F.col("departure_minute"))
-    timed = offered.join(schedules, "flight_number", "left").withColumns(
+    timed = scheduled.withColumns(
         {"departure_time": clock_time(departs), "duration_minutes": parse_duration(F.col("flight_time"))}
     )
     timed = timed.withColumn("arrival_time", F.timestamp_add("MINUTE", "duration_minutes", "departure_time"))
     readable = reject(timed, "bad_flight_time", F.isnotnull("flight_time") & F.isnull("duration_minutes"))
-    checked = reject(readable, "arrives_before_departure", F.col("duration_minutes") < 0)
+    return reject(readable, "arrives_before_departure", F.col("duration_minutes") < 0)
+
+
+def check_flight_times(offered: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Work out when offered flights depart and arrive, and whether their durations can be right."""
+    checked = check_durations(offered.join(schedules, "flight_number", "left"))
     return checked.select("row_id", "departure_time", "duration_minutes", "arrival_time", "reason")
 
 
+def finalize_flights(
+    offered: DataFrame, schedules: DataFrame, weekdays: DataFrame, seats: DataFrame, flights: DataFrame
+) -> DataFrame:
+    """Check that flights are complete, and then their number, day, aircraft and duration. Sound ones get a code."""
+    complete = reject(offered, "missing_field", any_null([*FLIGHT_NAME, "aircraft_id", "flight_time"]))
+    scheduled = lookup(complete, schedules.withColumn("scheduled", F.lit(True)), "flight_number")
+    dated = check_flights(reject(scheduled, "unknown_number", F.isnull("scheduled")), weekdays)
+    equipped = lookup(dated, seats.selectExpr("aircraft_id", "true AS in_fleet").distinct(), "aircraft_id")
+    checked = check_durations(reject(equipped, "unknown_aircraft", F.isnull("in_fleet")))
+    details = ("destination_airport", "departure_time", "arrival_time")
+    verdicts = checked.select(
+        *complete.columns,
+        *("parsed_date", "sqlstate", "message"),
+        *(F.when(is_accepted(), F.col(name)).alias(name) for name in details),
+    )
+    return assign_keys(verdicts, flights, "flight_code", ["row_id"])
+
+
+FINALIZE_FLIGHTS = LoadJob(
+    "finalize_flights",
+    "row_id",
+    lambda offered, store: finalize_flights(
+        offered, store.flight_schedules, store.schedule_weekdays, store.aircraft_seats, store.flights
+    ),
+    {"flights": new_flights},
+)
+
+
+def admit_late_flights(offered: DataFrame, weekdays: DataFrame, flights: DataFrame) -> DataFrame:
+    """Check flights that bring their own codes. A code that is stored already is rejected as ``primary_key``."""
+    stored = flights.selectExpr("flight_code", "true AS is_stored")
+    checked = check_flights(offered, weekdays).join(stored, "flight_code", "left")
+    return reject(checked, "primary_key", F.col("is_stored")).drop("is_stored")
+
+
+ADMIT_LATE_FLIGHTS = LoadJob(
+    "admit_late_flights",
+    "flight_code",
+    lambda offered, store: admit_late_flights(offered, store.schedule_weekdays, store.flights),
+    {"flights": new_flights},
+)
+
+
 def latest_filings(offered: DataFrame, weekdays: DataFrame, flights: DataFrame) -> DataFrame:
     """The last admissible filing per flight number and date, with the ``flight_code`` that it refiles, if any."""
     filing = F.struct("submitted_at", "row_id", "aircraft_id", "flight_time")

@@ -32,6 +32,10 @@ SELLOUT_FEATURES = (
 
 _REGULARISATION = 0.001
 
+# Only convergence ends an iterative fit.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
+
 
 def forecast_flight_passengers(outlooks: DataFrame) -> DataFrame:
     """Forecast each coming flight's passenger rows as its early rows plus the late ones that a model expects."""
@@ -54,7 +58,7 @@ def predict_pair_sellout(outlooks: DataFrame) -> DataFrame:
     flights = with_usual_loads(outlooks)
     probability = F.lit((measured["sold_out"] + 1) / (measured["past"] + 2))
     if 0 < measured["sold_out"] < measured["past"]:
-        estimator = LogisticRegression(regParam=_REGULARISATION, maxIter=15)
+        estimator = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE, maxIter=_UNLIMITED)
         probability = 1 / (1 + F.exp(-_fit_score(estimator, flights, SELLOUT_FEATURES, "sold_out")))
     probability = F.when(F.col("early_pairs") == 0, 1.0).otherwise(probability)
     return flights.where("NOT is_past").select("flight_code", "sold_out", probability.alias("probability"))

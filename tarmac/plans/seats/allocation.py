@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
 from tarmac.plans.flights.routes import resolve_flights
+from tarmac.plans.seats.search import narrow_to_searches
 from tarmac.plans.seats.seat_maps import build_seat_map, count_in, lowest_seat, seat_bit
 from tarmac.plans.seats.vacancy import refuses_aisle
 from tarmac.sources.scratch import materialize
@@ -49,8 +50,9 @@ def allocate_seat_pairs(
     placed = number_within(
         resolved.where("flight_code IS NOT NULL"), ["flight_code", "strict"], ["requested_at", "request_id"], "place"
     )
+    directory, bookings = narrow_to_searches(searches, flights, bookings)
     cabins = materialize(
-        build_seat_map(flights, seats, bookings, passengers)
+        build_seat_map(directory, seats, bookings, passengers)
         .where("pairs != 0")
         .groupBy("flight_code")
         .agg(

@@ -1,5 +1,8 @@
 """Who sits where: held seats, load factors, parties and passenger lists."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from tarmac.plans.seats.seat_maps import (
     locate_seats,
     section_loads,
 )
+from tarmac.sources.folders import Folder
 
 PASSENGER_LIST = {
     "flight_code": "bigint",
@@ -105,11 +109,22 @@ def passenger_lists(passengers: DataFrame, bookings: DataFrame, flights: DataFra
     return number_within(on_board, ["flight_date", "flight_code"], order, "list_number").select(*PASSENGER_LIST)
 
 
-def write_passenger_lists(lists: DataFrame, lists_dir: str) -> None:
-    """File the lists in one folder per flight date. Only the dates in ``lists`` are replaced."""
+def write_passenger_lists(lists: DataFrame, lists_dir: str, day: date | None = None) -> None:
+    """File the lists in one folder per flight date, in place of those of ``day``, or without one of all dates.
+
+    Nothing is deleted: replaced lists are kept under ``_exports``, where readers do not look.
+    """
+    filed = Folder(lists.sparkSession, lists_dir)
+    export = filed / f"_exports/{uuid.uuid4().hex}"
     in_order = lists.sortWithinPartitions("flight_date", "flight_code", "list_number")
-    writer = in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("flight_date").parquet(lists_dir)
+    in_order.write.partitionBy("flight_date").parquet((export / "new").path)
+    outdated = {name for name in filed.names() if name.startswith(f"flight_date={day or ''}")}
+    new = set((export / "new").names())
+    for name in sorted(outdated | new):
+        if name in outdated:
+            (filed / name).move_to(export / f"replaced/{name}")
+        if name in new:
+            (export / f"new/{name}").move_to(filed / name)
 
 
 def read_passenger_lists(spark: SparkSession, lists_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from tarmac.functions.manifests import seats_asked
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.round_trips import check_requests, expand_booking_legs
 from tarmac.plans.flights.admission import latest_filings
-from tarmac.plans.seats import allocation, conflicts, occupancy, search, vacancy
+from tarmac.plans.seats import allocation, conflicts, mirroring, occupancy, search, vacancy
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.scratch import scratch_folder, temporary_scratch
+from tarmac.sources.store import Store
 from tarmac.sources.tables import Source, open_tables
 
 
@@ -85,10 +86,10 @@ def vacant_seat_blocks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def seat_parties_together(spark: SparkSession, source: Source) -> DataFrame:
-    """For each leg of each pending round trip, find the first run of vacant seats that holds the whole party."""
+    """For each leg of each bookable round trip, find the first run of vacant seats that holds the whole party."""
     tables = open_tables(spark, source)
-    blocks = vacancy.vacant_seat_blocks(stored_seat_map(tables), tables.aircraft_seats)
-    return search.seat_parties_together(tables.booking_requests, tables.flights, blocks)
+    checked = check_requests(tables.booking_requests, tables.flights, tables.flight_schedules, tables.bookings)
+    return search.seat_parties_together(accepted(checked), stored_seat_map(tables), tables.aircraft_seats)
 
 
 def seat_pairs_after_booking(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,6 +114,11 @@ def reseat_misplaced_passengers(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def mirror_return_seats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Where a round trip returns on another aircraft, move its passengers to the matching seats, or else to others."""
+    return mirroring.mirror_return_seats(Store(spark, data_dir, store_dir))
+
+
 def request_seat_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Warn, before booking, of requested seats that are not on the aircraft, are held, or were asked for earlier."""
     tables = open_tables(spark, source)
@@ -151,12 +157,13 @@ def export_passenger_lists(
 ) -> DataFrame:
     """File every flight's passenger list by flight date, and return all that ``lists_dir`` then holds.
 
-    With ``day``, only that date is exported again and the folders of all other dates stay as they are.
+    With ``day``, only that date is exported again and the folders of all other dates stay as they are. A date that
+    has no passengers any more loses its list.
     """
     tables = open_tables(spark, source)
     lists_dir = lists_dir or scratch_folder(spark, "passenger-lists").path
     flights = tables.flights if day is None else tables.flights.where(F.col("flight_date") == day)
     with temporary_scratch(spark):
         lists = occupancy.passenger_lists(tables.passengers, tables.bookings, flights, tables.aircraft_seats)
-        occupancy.write_passenger_lists(lists, lists_dir)
+        occupancy.write_passenger_lists(lists, lists_dir, day)
     return occupancy.read_passenger_lists(spark, lists_dir)

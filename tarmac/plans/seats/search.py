@@ -1,6 +1,6 @@
 """Searches for two vacant seats side by side on the flight with a given number and date.
 
-Each flight is worked out once, however many searches it draws.
+Only the flights that are searched for are worked out, each once, however many searches it draws.
 """
 
 from pyspark.sql import DataFrame
@@ -20,14 +20,21 @@ from tarmac.plans.seats.seat_maps import (
     locate_held_seats,
     remove_held,
 )
-from tarmac.plans.seats.vacancy import apply_aisle_mode, first_seat_pair, refuses_aisle
+from tarmac.plans.seats.vacancy import apply_aisle_mode, first_seat_pair, refuses_aisle, vacant_seat_blocks
+from tarmac.sources.scratch import materialize
 
 ANSWER = ("flight_code", "first_seat", "first_seat_placement", "second_seat", "second_seat_placement")
 
 
-def prepare_answers(flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
-    """The answer for every flight number, date and aisle choice (``strict``) that has a flight."""
-    answers = first_seat_pair(build_seat_map(flight_directory(flights), seats, bookings, passengers), *FLIGHT_NAME)
+def narrow_to_searches(searches: DataFrame, flights: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The directory of the flights that are searched for, and the bookings on those flights."""
+    directory = flight_directory(flights).join(searches.select(*FLIGHT_NAME).distinct(), list(FLIGHT_NAME), "left_semi")
+    return directory, bookings.join(directory, "flight_code", "left_semi")
+
+
+def prepare_answers(directory: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The answer for every flight number and date of a ``flight_directory``, for either aisle choice (``strict``)."""
+    answers = first_seat_pair(build_seat_map(directory, seats, bookings, passengers), *FLIGHT_NAME)
     for seat in ("first_seat", "second_seat"):
         answers = lookup(answers, seats.selectExpr(f"seat_id AS {seat}", f"seat_placement AS {seat}_placement"), seat)
     return answers.selectExpr(*FLIGHT_NAME, "query_mode = 1 AS strict", *ANSWER)
@@ -43,7 +50,8 @@ def find_seat_pairs(
     searches: DataFrame, flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame
 ) -> DataFrame:
     """The allowed pair with the lowest seat id for each search, or nulls if it has no flight or no pair."""
-    return answer_searches(searches, prepare_answers(flights, seats, bookings, passengers))
+    directory, bookings = narrow_to_searches(searches, flights, bookings)
+    return answer_searches(searches, prepare_answers(directory, seats, bookings, passengers))
 
 
 def unmet_pair_demand(
@@ -53,8 +61,9 @@ def unmet_pair_demand(
     demand = searches.groupBy(*FLIGHT_NAME).agg(
         F.count("*").alias("searches"), F.count_if(refuses_aisle()).alias("strict_searches")
     )
+    directory, bookings = narrow_to_searches(searches, flights, bookings)
     supply = (
-        build_seat_map(flight_directory(flights), seats, bookings, passengers)
+        build_seat_map(directory, seats, bookings, passengers)
         .groupBy(*FLIGHT_NAME)
         .agg(F.expr("bool_or(pairs != 0) AS has_pair"), F.expr("bool_or(strict_pairs != 0) AS has_strict_pair"))
     )
@@ -74,6 +83,7 @@ def seat_pairs_at_request_time(
     searches: DataFrame, flights: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame
 ) -> DataFrame:
     """Answer each search from the bookings made up to its ``requested_at``. Those without a time always count."""
+    directory, bookings = narrow_to_searches(searches, flights, bookings)
     first_taken = (
         booked_passengers(passengers, bookings)
         .where("seat_id IS NOT NULL")
@@ -86,7 +96,7 @@ def seat_pairs_at_request_time(
         .groupBy("flight_code", "section")
         .agg(F.collect_list(F.struct("taken_at", "bit")).alias("takings"))
     )
-    history = empty_seat_map(flight_directory(flights), seats).join(takings, ["flight_code", "section"], "left")
+    history = empty_seat_map(directory, seats).join(takings, ["flight_code", "section"], "left")
     held_then = F.expr("aggregate(takings, 0L, (mask, seat) -> mask | IF(seat.taken_at > requested_at, 0, seat.bit))")
     seen = apply_aisle_mode(remove_held(lookup(searches, history, FLIGHT_NAME).withColumn("held", held_then)))
     return (
@@ -96,24 +106,34 @@ def seat_pairs_at_request_time(
     )
 
 
-def seat_parties_together(requests: DataFrame, flights: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Offer each request for two or more travellers the first run of seats that holds them all, on each leg.
+def seat_parties_together(requests: DataFrame, seat_map: DataFrame, seats: DataFrame) -> DataFrame:
+    """Offer each request, on each leg, the first run of vacant seats that holds all its travellers.
 
-    A run on one side of the aisle is preferred to an earlier one across it. Like a search, this reserves nothing.
+    ``seating`` is ``together``, which is preferred to an earlier run ``across_aisle``. A single traveller gets the
+    lowest vacant seat. Without a run it is ``split`` if enough seats are vacant, else ``no_room``, and ``no_party``
+    if the manifest is empty. Like a search, this reserves nothing.
     """
-    parties = requests.withColumn("party_size", F.size(records("manifest"))).where("party_size > 1")
-    offers = (
-        blocks.selectExpr("*", "explode(sequence(2, int(seat_count))) AS party_size")
+    seat_map = materialize(seat_map)
+    runs = (
+        vacant_seat_blocks(seat_map, seats)
+        .selectExpr("*", "explode(sequence(2, int(seat_count))) AS party_size")
         .groupBy("flight_code", "party_size")
         .agg(F.expr("min(IF(query_mode = 1, first_seat, NULL)) AS together"), F.min("first_seat").alias("anyhow"))
     )
-    legs = expand_booking_legs(parties).join(flights, "flight_code", "left_semi")
-    return lookup(legs, offers, ["flight_code", "party_size"]).selectExpr(
+    cabins = seat_map.groupBy("flight_code").agg(count_in("vacant").alias("room"), first_in("vacant").alias("lowest"))
+    legs = expand_booking_legs(requests.withColumn("party_size", F.size(records("manifest"))))
+    offered = lookup(lookup(legs, cabins, "flight_code"), runs, ["flight_code", "party_size"])
+    seating = """CASE WHEN party_size = 0 THEN 'no_party'
+                      WHEN together IS NOT NULL THEN 'together'
+                      WHEN anyhow IS NOT NULL THEN 'across_aisle'
+                      WHEN party_size <= room THEN 'split'
+                      ELSE 'no_room' END AS seating"""
+    return offered.withColumn("together", F.expr("IF(party_size = 1, lowest, together)")).selectExpr(
         "request_id",
         "leg",
         "flight_code",
         "party_size",
-        "nvl2(together, 'together', nvl2(anyhow, 'across_aisle', 'split')) AS seating",
+        seating,
         "coalesce(together, anyhow) AS first_seat",
         "coalesce(together, anyhow) + (party_size - 1) AS last_seat",
     )

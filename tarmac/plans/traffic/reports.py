@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.joins import stack
 from tarmac.plans.bookings.parties import passengers_on, with_party_size
 from tarmac.plans.flights.routes import ROUTE
+from tarmac.sources.scratch import materialize
 
 # The levels of the traffic report, each with the columns that it groups by.
 GRAINS = {
@@ -19,39 +20,28 @@ GRAINS = {
 def route_traffic_rollup(routes: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Count flights, bookings, passenger rows and different travellers at each of the ``GRAINS``.
 
-    Different travellers do not add up from grain to grain. So each traveller's route-months are sorted once and
-    marked where they open a new group of a grain; those marks do add up, and no passenger is counted four times.
+    Different travellers do not add up from grain to grain. So the passenger rows are reduced once to a row per
+    traveller, route and month, and those to a row per traveller and group of each coarser grain. All of these steps
+    are aggregates, which shrink a shared document before it is shuffled.
     """
     finest = GRAINS["route_month"]
     flights = routes.where("flight_date IS NOT NULL").withColumn("month_start", F.trunc("flight_date", "month"))
     sold = bookings.groupBy("flight_code").agg(F.count("*").alias("booking_count"))
-    offered = flights.join(sold, "flight_code", "left").selectExpr(*finest, "1 AS flight_count", "booking_count")
-
-    visits = passengers_on(flights, passengers, bookings).groupBy("person_id", *finest).count()
-    flown = _mark_first_visits(visits.withColumnRenamed("count", "passenger_rows"))
-
-    counts, marks = ["flight_count", "booking_count", "passenger_rows"], [f"first_in_{grain}" for grain in GRAINS]
-    sums = [F.expr(f"coalesce(sum(CAST({name} AS BIGINT)), 0) AS {name}") for name in (*counts, *marks)]
-    totals = stack([offered, flown]).groupBy(*finest).agg(*sums).rollup(*finest).agg(*sums)
+    offered = flights.join(sold, "flight_code", "left").selectExpr(*finest, "1L AS flight_count", "booking_count")
+
+    flown = passengers_on(flights, passengers, bookings).groupBy("person_id", *finest)
+    flown = materialize(flown.agg(F.count("*").alias("passenger_rows")))
+    visits, travellers = flown.where("person_id IS NOT NULL"), []
+    for grain in GRAINS.values():
+        visits = visits if grain == finest else visits.select("person_id", *grain).distinct()
+        travellers.append(visits.selectExpr(*grain, "1L AS traveller_count"))
+
+    counts = ["flight_count", "booking_count", "passenger_rows", "traveller_count"]
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+    additive = stack([offered, flown]).groupBy(*finest).agg(*sums[:-1]).rollup(*finest).agg(*sums[:-1])
+    totals = stack([additive, *travellers]).groupBy(*finest).agg(*sums)
     level = sum(F.isnull(column).cast("int") for column in finest)
-    return totals.select(
-        F.get(F.lit(list(GRAINS)), level).alias("grain"),
-        *finest,
-        *counts,
-        F.get(F.array(*marks), level).alias("traveller_count"),
-    )
-
-
-def _mark_first_visits(visits: DataFrame) -> DataFrame:
-    """Mark each traveller's first row in every group of every grain. A traveller has one row per route and month."""
-    in_order = Window.partitionBy("person_id").orderBy(*ROUTE)
-    return visits.withColumns({f"last_{column}": F.lag(column).over(in_order) for column in ROUTE}).selectExpr(
-        "*",
-        "person_id IS NOT NULL AS first_in_route_month",
-        "person_id IS NOT NULL AND NOT (origin <=> last_origin AND destination <=> last_destination) AS first_in_route",
-        "person_id IS NOT NULL AND NOT origin <=> last_origin AS first_in_origin",
-        "person_id IS NOT NULL AND last_origin IS NULL AS first_in_total",
-    )
+    return totals.select(F.get(F.lit(list(GRAINS)), level).alias("grain"), *finest, *counts)
 
 
 def booking_curves(routes: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:

@@ -63,12 +63,12 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, rows: DataFrame) -> None:
-        """Write ``rows`` here unless that is done already. Readers see all of them or none.
+    def publish(self, rows: DataFrame, within: str = "") -> None:
+        """Write ``rows`` here, or ``within`` a subfolder, unless that is done already. Readers see all of them or none.
 
         The rows go to a draft that is then renamed, which makes a repeated or interrupted write harmless.
         """
         if not self.exists():
             draft = self.draft()
-            rows.write.parquet(draft.path)
+            rows.write.parquet((draft / within).path)
             draft.move_to(self)

@@ -2,21 +2,23 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.operators.verdicts import accepted, raise_on_rejection, rejected
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
-from tarmac.sources.scratch import temporary_scratch
+from tarmac.sources.scratch import materialize, temporary_scratch
 from tarmac.sources.store import Store, load_label
 
 _log = logging.getLogger(__name__)
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_RETRY = "retry-"
 
 
 def as_offered(rows: DataFrame) -> DataFrame:
@@ -28,27 +30,46 @@ def as_offered(rows: DataFrame) -> DataFrame:
 class LoadJob:
     """A job that checks offered rows, appends the accepted ones and quarantines the rest.
 
-    ``decide`` gives each offered row a ``reason`` and, if that is null, its new keys. ``appends`` turns the
-    accepted rows into rows for each table. The verdicts are written before any row is appended and all later
-    steps read them back, so a restart never mistakes the load's own rows for duplicates.
+    ``key`` is the column that identifies an offered row, if there is one. ``decide`` gives each offered row a
+    ``reason`` and, if that is null, its new keys. ``appends`` turns the accepted rows into rows for each table. The
+    verdicts are written before any row is appended and all later steps read them back, so a restart never mistakes
+    the load's own rows for duplicates.
     """
 
     name: str
+    key: str | None
     decide: Callable[[DataFrame, Store], DataFrame]
     appends: Mapping[str, Callable[[DataFrame], DataFrame]]
 
     def run(self, store: Store, offered: DataFrame, load: str, strict: bool = False) -> DataFrame:
-        """Load ``offered`` under the name ``load`` and return the verdicts.
+        """Load the offered rows that this job has not decided before under the name ``load``, and return their verdicts.
 
-        A load that the store knows is completed if necessary, but never decided again. With ``strict``, any
-        rejection raises ``RejectedRowError`` before anything is written to the store.
+        An inbox that has grown can therefore be offered whole under a new name. A name that the store knows is
+        completed if necessary, but never decided again, and offering it new rows raises ``FileExistsError``.
+        With ``strict``, any rejection raises ``RejectedRowError`` before anything is written to the store.
         """
+        if load.startswith(_RETRY):
+            raise ValueError(f"A load name that starts with {_RETRY!r} is reserved for retries: {load!r}")
         self.resume(store)
         journal = self._folder(store, "journal", load)
         if journal.exists():
-            _log.warning("%s has finished load %s before, so the offered rows are not read", self.name, load)
+            if self.key and not self._unseen(store, offered).isEmpty():
+                raise FileExistsError(f"Load {load} of {self.name} has finished; give the new rows a new load name")
             return journal.read()
-        return self.finish(store, self.begin(store, offered, load, strict), load)
+        with temporary_scratch(store.spark):
+            if self.key and store.has_journal(self.name):
+                offered = materialize(self._unseen(store, offered), store.spark)
+            return self.finish(store, self.begin(store, offered, load, strict), load)
+
+    def retry(self, store: Store, reason: str, columns: Sequence[str]) -> DataFrame:
+        """Offer the ``columns`` of the rows that are quarantined for ``reason`` again, and return the new verdicts.
+
+        The quarantine gets a new version, with only the rows that are still rejected and their latest reason.
+        """
+        self.resume(store)
+        offered = store.quarantine(self.name).where(F.col("reason") == reason).select(*columns)
+        load = f"{_RETRY}{store.quarantine_version(self.name) + 1}"
+        return self.finish(store, self.begin(store, offered, load), load)
 
     def resume(self, store: Store) -> None:
         """Finish this job's interrupted loads from their written verdicts."""
@@ -85,13 +106,24 @@ class LoadJob:
         concurrently(
             store.spark,
             *(partial(self.write, store, verdicts, load, table) for table in self.appends),
-            partial(self._folder(store, "quarantine", load).publish, rejected(verdicts)),
+            partial(self._quarantine, store, verdicts, load),
         )
         journal = self._folder(store, "journal", load)
         self._folder(store, "pending", load).move_to(journal)
         _log.info("%s finished load %s in %s", self.name, load, store.root.path)
         return journal.read(verdicts.schema)
 
+    def _unseen(self, store: Store, offered: DataFrame) -> DataFrame:
+        decided = store.journal(self.name, offered.select(self.key).schema)
+        return offered.join(decided, self.key, "left_anti").select(*offered.columns)
+
+    def _quarantine(self, store: Store, verdicts: DataFrame, load: str) -> None:
+        if not load.startswith(_RETRY):
+            (store.quarantine_folder(self.name) / load).publish(rejected(verdicts))
+        elif (version := int(load.removeprefix(_RETRY))) > store.quarantine_version(self.name):
+            waiting = store.quarantine(self.name).join(verdicts, self.key, "left_anti")
+            store.quarantine_folder(self.name, version).publish(waiting.unionByName(rejected(verdicts)), within=load)
+
     def _folder(self, store: Store, area: str, load: str) -> Folder:
         if not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"A load name becomes a folder name and has to match {_LOAD_NAME.pattern}: {load!r}")

@@ -1,4 +1,4 @@
-"""The eight stored tables and four inboxes, with the rules that their rows have to meet.
+"""The eight stored tables and five inboxes, with the rules that their rows have to meet.
 
 Parquet enforces none of these rules, so the loading jobs and the audits read them from here.
 """
@@ -154,6 +154,17 @@ INBOXES = {
         },
         key="row_id",
     ),
+    "late_flights": Table(
+        columns={
+            "flight_code": "bigint",
+            "submitted_at": "timestamp_ntz",
+            "flight_date": "string",
+            "flight_number": "string",
+            "aircraft_id": "string",
+            "flight_time": "string",
+        },
+        key="flight_code",
+    ),
 }
 
 TABLES = STORED | INBOXES

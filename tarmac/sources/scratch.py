@@ -3,6 +3,8 @@
 Writing a result there cuts its lineage, lets it outlive any executor, and tells the optimizer its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -27,7 +29,9 @@ def _shared_folder(spark: SparkSession) -> str:
             return named
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        own_folder = tempfile.mkdtemp(prefix="tarmac-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
 
 

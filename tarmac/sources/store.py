@@ -2,12 +2,13 @@
 
 All rows in it are plain Parquet::
 
-    tables/TABLE/VERSION/LOAD/   the rows that one load added; the highest version is the table
-    quarantine/JOB/LOAD/         the rows that the load rejected, with their reasons
-    pending/JOB/LOAD/            the verdict on every row that it was offered, while the above is being written
-    journal/JOB/LOAD/            the same verdicts, once the load has finished
-    answers/LOAD/                the answers to seat searches
-    streams/JOB/                 a streaming job's progress and the tables that it keeps
+    tables/TABLE/VERSION/LOAD/     the rows that one load added; the highest version is the table
+    quarantine/JOB/VERSION/LOAD/   the rows that the load rejected, with their reasons; a retry starts a version
+    pending/JOB/LOAD/              the verdict on every row that it was offered, while the above is being written
+    journal/JOB/LOAD/              the same verdicts, once the load has finished
+    archive/TABLE/run=N/month=M/   the rows that left a table when it got version N
+    answers/LOAD/                  the answers to seat searches
+    streams/JOB/                   a streaming job's progress and the tables that it keeps
 
 Nothing is overwritten or removed. A store expects one writer at a time and atomic renaming of folders.
 """
@@ -16,6 +17,7 @@ from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
@@ -23,6 +25,8 @@ from tarmac.sources.schemas import STORED
 from tarmac.sources.scratch import scratch_folder
 from tarmac.sources.tables import Tables, conform
 
+_ARCHIVED = "_archived"
+
 
 class Store(Tables):
     """A writable copy of the tables in ``data_dir``, kept in ``store_dir`` or else in a new scratch folder.
@@ -62,20 +66,50 @@ class Store(Tables):
 
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's next version. They may be computed from the current one."""
-        current = self._current_version(table)
-        number = 1 if current is None else int(current.path.rpartition("/")[2]) + 1
-        version = self.root / f"tables/{table}/{number:06d}"
+        self._next_version(table).publish(conform(rows, table), within="base")
+
+    def archive_rows(self, table: str, rows: DataFrame) -> None:
+        """Split all of a table's ``rows`` between the archive, for those that have a ``month``, and its next version.
+
+        One rename publishes both parts, so a stop neither loses nor doubles a row. If it keeps the archived part
+        from being moved on to the archive folder, the next call does that.
+        """
+        self._file_archived(table)
+        if rows.where("month IS NOT NULL").isEmpty():
+            return
+        version = self._next_version(table)
         draft = version.draft()
-        conform(rows, table).write.parquet(f"{draft.path}/base")
+        places = rows.select(*STORED[table].columns, "month").fillna("none", "month")
+        places.write.partitionBy("month").parquet((draft / _ARCHIVED).path)
+        if (live := draft / f"{_ARCHIVED}/month=none").exists():
+            live.move_to(draft / "base")
+        else:
+            (draft / "base").make()
         draft.move_to(version)
+        self._file_archived(table)
+
+    def archive(self, table: str) -> DataFrame:
+        """A table's archived rows with their ``month``. A filter on that opens only the month's folders."""
+        folder = self.root / f"archive/{table}"
+        folder.make()
+        return self.spark.read.schema(f"{STORED[table].ddl}, run int, month string").parquet(folder.path).drop("run")
+
+    def journal(self, job: str, schema: StructType | None = None) -> DataFrame:
+        """The verdicts of all finished loads of a job, retries included."""
+        return (self.root / f"journal/{job}").read(schema)
 
-    def journal(self, job: str) -> DataFrame:
-        """The verdicts of all finished loads of a job."""
-        return (self.root / f"journal/{job}").read()
+    def has_journal(self, job: str) -> bool:
+        return bool((self.root / f"journal/{job}").names())
 
     def quarantine(self, job: str) -> DataFrame:
-        """The rows that all loads of a job rejected."""
-        return (self.root / f"quarantine/{job}").read()
+        """The rows that a job has rejected and no retry has recovered."""
+        return self.quarantine_folder(job).read()
+
+    def quarantine_version(self, job: str) -> int:
+        return max(map(int, (self.root / f"quarantine/{job}").names()), default=1)
+
+    def quarantine_folder(self, job: str, version: int | None = None) -> Folder:
+        return self.root / f"quarantine/{job}/{version or self.quarantine_version(job):06d}"
 
     def has_quarantine(self, job: str) -> bool:
         return (self.root / f"quarantine/{job}").exists()
@@ -95,6 +129,16 @@ class Store(Tables):
             if self._current_version(table) is None:
                 self.replace_rows(table, super().read(table))
 
+    def _file_archived(self, table: str) -> None:
+        versions = self.root / f"tables/{table}"
+        for number in versions.names():
+            if (archived := versions / f"{number}/{_ARCHIVED}").exists():
+                archived.move_to(self.root / f"archive/{table}/run={number}")
+
+    def _next_version(self, table: str) -> Folder:
+        versions = self.root / f"tables/{table}"
+        return versions / f"{max(map(int, versions.names()), default=0) + 1:06d}"
+
     def _current_version(self, table: str) -> Folder | None:
         versions = self.root / f"tables/{table}"
         names = versions.names()

@@ -16,6 +16,8 @@ from tarmac.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, UpsertTable, for_ea
 BURST_GAP_MINUTES = 15
 # A booking request follows a search if it comes at most this long after it.
 FOLLOW_UP_MINUTES = 30
+# The searches for one flight in one period are spread over this many keys. Saved progress depends on the number.
+SEARCH_SALTS = 4
 
 
 def hourly_table(output: Folder) -> UpsertTable:
@@ -88,17 +90,19 @@ def searched_flights(searches: DataFrame, directory: DataFrame) -> DataFrame:
     return lookup(searches, directory, FLIGHT_NAME, "inner").select("request_id", "flight_code", "requested_at")
 
 
-def match_searches_to_requests(searches: DataFrame, requests: DataFrame) -> DataFrame:
+def match_searches_to_requests(searches: DataFrame, requests: DataFrame, salts: int = SEARCH_SALTS) -> DataFrame:
     """Join searches to the booking requests for the same outbound flight that follow within the time allowed.
 
     Either side may be a stream and may come first. The join key includes the period, of which a request looks at
     its own and the one before, so a popular flight is spread over tasks and a row only meets its neighbours in time.
+    A rush within one period is spread further: each search gets one of the ``salts``, and each request all of them.
     """
     searched = searches.select(
         F.col("request_id").alias("search_id"),
         "flight_code",
         "requested_at",
         period_number(F.col("requested_at"), FOLLOW_UP_MINUTES).alias("period"),
+        F.pmod(F.hash("request_id"), F.lit(salts)).alias("salt"),
     )
     own_period = period_number(F.col("time_of_booking"), FOLLOW_UP_MINUTES)
     requested = requests.select(
@@ -106,10 +110,10 @@ def match_searches_to_requests(searches: DataFrame, requests: DataFrame) -> Data
         "flight_code",
         "time_of_booking",
         F.explode(F.sequence(own_period - 1, own_period)).alias("period"),
-    )
+    ).withColumn("salt", F.explode(F.lit(list(range(salts)))))
     wait = seconds_between(F.col("requested_at"), F.col("time_of_booking"))
     return (
-        searched.join(requested, ["flight_code", "period"])
+        searched.join(requested, ["flight_code", "period", "salt"])
         .where(f"time_of_booking BETWEEN requested_at AND requested_at + INTERVAL {FOLLOW_UP_MINUTES} MINUTES")
         .select("search_id", "booking_request_id", "flight_code", wait.alias("wait_seconds"))
     )

@@ -11,6 +11,8 @@ from tarmac.sources.schemas import TABLES
 from tarmac.sources.store import Store
 from tarmac.sources.tables import scan_table, table_path, without_redeliveries
 
+BATCH_BYTES = 64 << 30
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_TASK = 256 * 1024
 
@@ -24,9 +26,12 @@ class Inbox:
         self.spark, self.folder, self.table = apply_defaults(spark), Folder(spark, path), table
         self.state_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
-    def stream(self, keep_copies: bool = False) -> DataFrame:
-        """The rows under the table's fixed schema. Unless ``keep_copies``, redelivered rows come once."""
-        reader = self.spark.readStream.schema(TABLES[self.table].ddl)
+    def stream(self, keep_copies: bool = False, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The rows under the table's fixed schema. Unless ``keep_copies``, redelivered rows come once.
+
+        A backlog of files is worked off in batches of about ``batch_bytes``.
+        """
+        reader = self.spark.readStream.schema(TABLES[self.table].ddl).option("maxBytesPerTrigger", batch_bytes)
         rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
         return rows if keep_copies else without_redeliveries(rows, self.table)
 

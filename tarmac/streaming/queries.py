@@ -33,7 +33,7 @@ def admit_flights_stream(
     """Check flights as they arrive, storing the admitted ones and quarantining the rest exactly once."""
     store = Store(spark, data_dir, store_dir)
     inbox = open_inbox(store, "flight_inserts", inbox_dir)
-    catch_up([inbox], partial(load_continuously, ADMIT_FLIGHTS, inbox.stream(), store))
+    catch_up([inbox], partial(load_continuously, ADMIT_FLIGHTS, inbox.stream(keep_copies=True), store))
     stored = store.flights.select("flight_code").join(accepted(store.journal(ADMIT_FLIGHTS.name)), "flight_code")
     verdicts = stored.unionByName(store.quarantine(ADMIT_FLIGHTS.name))
     return verdicts.select("row_id", "reason", "message", "flight_code")
@@ -45,7 +45,7 @@ def book_round_trips_stream(
     """Book round trips continuously, with duplicate checks and booking numbers that carry over between batches."""
     store = Store(spark, data_dir, store_dir)
     inbox = open_inbox(store, "booking_requests", inbox_dir, in_key_order=True)
-    catch_up([inbox], partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream(), store))
+    catch_up([inbox], partial(load_continuously, BOOK_ROUND_TRIPS, inbox.stream(keep_copies=True), store))
     passenger_rows = F.size(records("manifest")).cast("bigint").alias("passenger_rows")
     legs = new_bookings(accepted(store.journal(BOOK_ROUND_TRIPS.name)))
     return legs.select("request_id", "leg", "flight_code", "booking_number", passenger_rows)
@@ -57,7 +57,7 @@ def assign_crews_stream(
     """Accept crew assignments as they arrive, keeping each flight and employee pair unique. Given ids are ignored."""
     store = Store(spark, data_dir, store_dir)
     inbox = open_inbox(store, "staff_inserts", inbox_dir, in_key_order=True)
-    offered = offered_for(inbox.stream(), "flight_crews")
+    offered = offered_for(inbox.stream(keep_copies=True), "flight_crews")
     catch_up([inbox], partial(load_continuously, ASSIGN_CREW_PAIRS, offered, store))
     return store.journal(ASSIGN_CREW_PAIRS.name).select("row_id", "reason", "flight_crew_id")
 
@@ -68,7 +68,7 @@ def find_seat_pairs_stream(
     """Answer seat searches as they arrive, once each, from answers that are prepared when the job starts."""
     store = Store(spark, data_dir, store_dir)
     output = store.root / "streams/seat_answers"
-    answers = prepare_answers(store.flights, store.aircraft_seats, store.bookings, store.passengers)
+    answers = prepare_answers(flight_directory(store.flights), store.aircraft_seats, store.bookings, store.passengers)
     inbox, answers = concurrently(
         spark, partial(open_inbox, store, "seat_requests", inbox_dir), partial(materialize, answers)
     )

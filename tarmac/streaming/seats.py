@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.operators.joins import narrow_to_batch
 from tarmac.plans.bookings.parties import booked_passengers
 from tarmac.plans.seats.search import answer_searches
 from tarmac.plans.seats.seat_maps import FLIGHT_SECTION, MASKS, count_in, first_in, held_masks, remove_held
 from tarmac.sources.folders import Folder
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize_counted
 from tarmac.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, UpsertTable, for_each_batch
 
 
@@ -41,13 +42,16 @@ def track_seat_inventory(
     """Start from ``seat_map``, and after each batch of ``passengers`` upsert the flights that it touches.
 
     The table is the only state. Taking a seat twice changes nothing, so repeated rows need no further memory.
+    Bookings and inventory are narrowed to the batch as they are scanned, so only the rows it touches are shuffled.
     """
     inventory = inventory_table(output)
     inventory.upsert(_summarise(seat_map), 0)
 
     def update(batch: DataFrame, number: int) -> None:
-        taken = materialize(held_masks(booked_passengers(batch, bookings)))
-        touched = inventory.read().join(taken, "flight_code", "left_semi").selectExpr("flight_code", "inline(sections)")
+        booked = narrow_to_batch(bookings, batch, batch.count(), ["booking_number"])
+        taken, sections = materialize_counted(held_masks(booked_passengers(batch, booked)))
+        touched = narrow_to_batch(inventory.read(), taken, sections, ["flight_code"])
+        touched = touched.join(taken, "flight_code", "left_semi").selectExpr("flight_code", "inline(sections)")
         inventory.upsert(_summarise(remove_held(touched.join(taken, FLIGHT_SECTION, "left"))), number + 1)
 
     return for_each_batch(passengers.select("booking_number", "seat_id"), output / "progress", update, trigger)

@@ -42,12 +42,16 @@ def for_each_batch(
 def load_continuously(
     job: LoadJob, offered: DataFrame, store: Store, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Run a load job on each batch of a stream. Each batch is checked against what the earlier ones stored."""
+    """Run a load job on each batch of a stream. Each batch is checked against what the earlier ones stored.
+
+    The job's journal recognises rows that are delivered again, so the stream needs no state of its own.
+    """
 
     def load(batch: DataFrame, number: int) -> None:
-        job.run(store, batch, f"batch-{number:09d}")
+        job.run(store, batch.dropDuplicates([job.key]), f"batch-{number:09d}")
 
-    return for_each_batch(offered, store.root / f"streams/{job.name}/progress", load, trigger)
+    writer = offered.writeStream.trigger(**trigger).foreachBatch(load)
+    return writer.option("checkpointLocation", f"{store.root.path}/streams/{job.name}/progress").start()
 
 
 def append_to_folder(stream: DataFrame, output: Folder, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
