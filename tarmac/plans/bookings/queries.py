@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import RECORD_FIELDS, records
 from tarmac.operators.verdicts import accepted, is_accepted
-from tarmac.plans.bookings import manifests, parties, repairs, round_trips
+from tarmac.plans.bookings import manifests, parties, rebooking, repairs, round_trips
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Source, Tables, open_tables
@@ -98,3 +98,9 @@ def backfill_return_passengers(spark: SparkSession, data_dir: str, store_dir: st
 def merge_duplicate_bookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge bookings that retried calls stored twice, so that flight, time and payer name one booking again."""
     return repairs.merge_duplicate_bookings(Store(spark, data_dir, store_dir))
+
+
+def rebook_withdrawn_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Withdraw the stored flights that are off their weekdays, and rebook each party on the next flight with room."""
+    plan = rebooking.rebook_withdrawn_flights(Store(spark, data_dir, store_dir))
+    return plan.withColumn("new_seats", F.array_join(F.col("new_seats").cast("array<string>"), ","))

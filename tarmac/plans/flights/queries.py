@@ -38,6 +38,15 @@ def admit_flights(
     return verdicts.selectExpr("row_id", "parsed_date AS flight_date", "reason", "sqlstate", "message", "flight_code")
 
 
+def finalize_flights(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, load: str = "inbox", strict: bool = False
+) -> DataFrame:
+    """Store only the offered flights that are ready to fly: with a known number and aircraft, on their day, in time."""
+    store = Store(spark, data_dir, store_dir)
+    verdicts = admission.FINALIZE_FLIGHTS.run(store, store.flight_inserts, load, strict)
+    return verdicts.select("row_id", "reason", "flight_code", "destination_airport", "departure_time", "arrival_time")
+
+
 def admit_flight_statements(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load: str = "inbox"
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Entry points for the whole store. Those that write take a ``store_dir`` and otherwise use a new scratch folder."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.upkeep import audits, inboxes
+from tarmac.plans.upkeep import archiving, audits, inboxes, retries
 from tarmac.session import concurrently
 from tarmac.sources.schemas import STORED
 from tarmac.sources.store import Store
@@ -36,6 +37,36 @@ def run_all_jobs(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return report
 
 
+def retry_quarantined_rows(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, load: str = "inbox"
+) -> DataFrame:
+    """Load the late flights and new employees, and store the quarantined crews and round trips that now pass.
+
+    Crews and round trips are loaded first, unless the store has them under the name ``load`` already.
+    """
+    return retries.load_and_recover(Store(spark, data_dir, store_dir), load)
+
+
+def archive_flown_flights(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: date = date(2024, 3, 18),
+    trial_cutoff: date = date(2024, 2, 15),
+) -> DataFrame:
+    """Move the flights before a cutoff, with their bookings, passengers and crews, into a monthly archive.
+
+    The flights before ``trial_cutoff`` go first, in a run that rehearses recovery: it stops between two tables and
+    is restarted from what is on disk. The result counts what the live tables and each month then hold.
+    """
+    stopped, trial_cutoff = Store(spark, data_dir, store_dir), min(trial_cutoff, cutoff)
+    archiving.archive_flights(stopped, trial_cutoff, tables=["passengers"])
+    restarted = Store(spark, data_dir, stopped.root.path)
+    for day in sorted({trial_cutoff, cutoff}):
+        archiving.archive_flights(restarted, day)
+    return archiving.rows_by_place(restarted)
+
+
 def column_width_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure stored text against its declared widths, before it is moved to a system that enforces them."""
     return audits.column_width_audit(open_tables(spark, source))

@@ -41,14 +41,20 @@ def spread_spark(spark):
     return session
 
 
+class Folders(dict):
+    """Input folders by name. Only asking for the realistic ``sample`` needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name):
+        return {"sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")}[name]
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Input folders by name: realistic tables, small ones full of ties and faults, and ones without rows."""
-    return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "messy": write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Realistic tables, small ones full of ties and faults, and ones without rows."""
+    return Folders(
+        messy=write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)

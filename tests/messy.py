@@ -141,4 +141,11 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "seat_requests": dice.redelivered(seat_requests),
         "flight_inserts": dice.redelivered(flight_inserts),
         "staff_inserts": dice.redelivered([staff_insert(row) for row in dice.ids(400)]),
+        "late_flights": dice.redelivered(
+            [(999, clocks[0], "2024-03-09", "N0", "small", "1:00")]
+            + [
+                (code, dice.choice(clocks), pick([str(dice.day())], BAD_DATES), *flight_details())
+                for code in [*codes[:6], *range(1000, 1012)]
+            ]
+        ),
     }

@@ -23,7 +23,7 @@ _ARROW_TYPES = {
 
 
 def write_tables(folder, **rows) -> str:
-    """Write all twelve tables from lists of tuples. Tables that are not given are empty."""
+    """Write all tables from lists of tuples. Tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
     for name, table in TABLES.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.columns.items()})
@@ -77,9 +77,11 @@ class Runner(ThreadPoolExecutor):
 
     def start(self, name: str, dataset: str) -> Future:
         if (name, dataset) not in self._runs:
-            query, folder = entry_points()[name], self._folders[dataset]
-            self._runs[name, dataset] = self.submit(lambda: rows_of(query(self._spark.newSession(), folder)))
+            self._runs[name, dataset] = self.submit(self._run, name, dataset)
         return self._runs[name, dataset]
 
+    def _run(self, name: str, dataset: str) -> list:
+        return rows_of(entry_points()[name](self._spark.newSession(), self._folders[dataset]))
+
     def __exit__(self, *_):
         self.shutdown(cancel_futures=True)

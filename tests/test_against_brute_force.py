@@ -7,7 +7,9 @@ from statistics import mean, pstdev
 
 import pytest
 
-from tests.support import assert_same_rows, select
+from tarmac.plans.bookings.round_trips import PURCHASE
+from tarmac.sources.schemas import TABLES
+from tests.support import assert_same_rows, select, write_tables
 
 OFFERED_CREWS = "SELECT DISTINCT * FROM staff_inserts WHERE target_table = 'flight_crews'"
 
@@ -172,45 +174,104 @@ def test_vacancies_stay_open_only_if_nobody_is_free(result, folder):
 @pytest.mark.runs("plan_crew_rosters")
 def test_planned_crews_take_off_where_they_landed(result, folder):
     flights = select(folder, "FROM timed_flights WHERE origin IS NOT NULL AND destination IS NOT NULL")
-    assert Counter(row.flight_code for row in result) == {flight.flight_code: 12 for flight in flights}
+    operated = Counter(row.flight_code for row in result if row.duty == "operating")
+    assert operated == {flight.flight_code: 12 for flight in flights}
+    timetable = {(flight.flight_code, flight.origin, flight.departure_time) for flight in flights}
+    assert {(row.flight_code, row.origin, row.departure_time) for row in result} == timetable
     roles = dict(select(folder, "SELECT employee_id, crew_role FROM employee_roles"))
     rosters = defaultdict(list)
     for row in sorted((row for row in result if row.employee_id is not None), key=lambda row: row.departure_time):
         assert roles[row.employee_id] == row.crew_role
         rosters[row.employee_id].append(row)
     for roster in rosters.values():
+        day_began = roster[0].departure_time
         for before, after in pairwise(roster):
             assert after.origin == before.destination
             assert after.departure_time - before.arrival_time >= timedelta(minutes=45)
+            if after.departure_time - before.arrival_time >= timedelta(hours=10):
+                day_began = after.departure_time
+            else:
+                assert after.arrival_time - day_began <= timedelta(hours=14)
 
 
 @pytest.mark.runs("plan_crew_rosters")
-def test_plan_uses_the_fewest_crews_and_the_cheapest_people(result, folder):
-    waiting, crews = defaultdict(list), 0
-    routed = "FROM timed_flights WHERE origin IS NOT NULL AND destination IS NOT NULL ORDER BY departure_time"
-    for flight in select(folder, routed):
-        here = waiting[flight.origin]
-        if here and min(here) <= flight.departure_time:
-            here.remove(min(here))
-        else:
-            crews += 1
-        waiting[flight.destination].append(flight.arrival_time + timedelta(minutes=45))
-    assert len({row.crew_number for row in result}) == crews
-
+def test_plan_takes_the_cheapest_people_and_leaves_places_open_only_without_any(result, folder):
+    crews = len({row.crew_number for row in result})
     for role, needed in (("captain", 1), ("first officer", 1), ("cabin crew", 10)):
         by_pay = select(folder, f"FROM employee_roles WHERE crew_role = '{role}' ORDER BY salary, employee_id")
-        planned = {row.employee_id for row in result if row.crew_role == role} - {None}
-        assert planned == {employee.employee_id for employee in by_pay[: crews * needed]}
+        planned = {row.employee_id for row in result if row.crew_role == role}
+        assert planned - {None} == {employee.employee_id for employee in by_pay[: crews * needed]}
+        assert (None in planned) == (len(by_pay) < crews * needed)
+    assert all((row.employee_id is None) == (row.open_reason is not None) for row in result)
 
 
 @pytest.mark.parametrize("dataset", ["sample"])
 @pytest.mark.runs("plan_crew_rosters")
-def test_full_crews_fly_similar_hours(result):
-    short_handed = {row.crew_number for row in result if row.employee_id is None}
-    minutes = {row.crew_number: row.season_minutes for row in result if row.crew_number not in short_handed}
+def test_the_season_is_covered_and_everyone_who_is_used_flies_similar_hours(result):
+    minutes = Counter()
+    for row in result:
+        minutes[row.employee_id] += (row.duty == "operating") * (row.arrival_time - row.departure_time).total_seconds()
+    assert None not in minutes
     assert pstdev(minutes.values()) < 0.15 * mean(minutes.values())
 
 
+@pytest.mark.runs("rebook_withdrawn_flights")
+def test_parties_take_the_first_flight_with_room_in_order_of_booking(result, folder):
+    flights = "flights LEFT JOIN flight_schedules USING (flight_number) JOIN flight_weekday_audit USING (flight_code)"
+    options = select(folder, f"FROM {flights} WHERE on_schedule IS NOT FALSE ORDER BY flight_date, flight_code")
+    size = "SELECT count(*) FROM (SELECT DISTINCT * FROM passengers) WHERE booking_number = bookings.booking_number"
+    parties = f"SELECT *, ({size}) AS size FROM {flights} JOIN bookings USING (flight_code) WHERE NOT on_schedule"
+    vacant = defaultdict(list)
+    for seat in select(folder, "FROM vacant_seats ORDER BY seat_id DESC"):
+        vacant[seat.flight_code].append(str(seat.seat_id))
+
+    def route(row):
+        return row.originating_airport, row.destination_airport
+
+    def move(party):
+        for option in options:
+            seats = vacant[option.flight_code]
+            if route(option) == route(party) and None not in (*route(party), option.flight_date):
+                if option.flight_date >= party.flight_date and len(seats) >= party.size:
+                    given = ",".join(seats.pop() for _ in range(party.size))
+                    return option.flight_code, (option.flight_date - party.flight_date).days, given
+        return None, None, None
+
+    queue = select(folder, f"{parties} ORDER BY time_of_booking NULLS LAST, booking_number")
+    assert_same_rows(result, [(party.booking_number, party.flight_code, party.size, *move(party)) for party in queue])
+
+
+@pytest.mark.runs("retry_quarantined_rows")
+def test_a_retry_equals_running_the_jobs_again_on_the_grown_tables(result, folder, tmp_path):
+    tables = {table: select(folder, f"FROM {table}") for table in TABLES}
+    staff = "FROM (SELECT DISTINCT * FROM staff_inserts) AS offered JOIN {} AS new USING (row_id) WHERE reason IS NULL"
+    requests = "book_round_trips_stream AS leg JOIN (SELECT DISTINCT * FROM booking_requests) USING (request_id)"
+    additions = {
+        "flight_crews": f"SELECT new.flight_crew_id, flight_code, employee_id {staff.format('assign_crews')}",
+        "employees": f"SELECT new.employee_id, first_name, last_name, salary, position {staff.format('load_employees')}",
+        "bookings": f"SELECT booking_number, leg.flight_code, {', '.join(PURCHASE)} FROM {requests}",
+    }
+    for table, added in additions.items():
+        tables[table] += select(folder, added)
+    late = [(flight[0], 0, *flight[1:]) for flight in tables["late_flights"]]
+    tables["flights"] += select(
+        write_tables(tmp_path / "late", **tables | {"flight_inserts": late}),
+        "SELECT row_id, day, flight_number, aircraft_id, flight_time FROM offered_flights"
+        " WHERE reason IS NULL AND row_id NOT IN (SELECT flight_code FROM flights)",
+    )
+
+    expected = []
+    for job, inbox, retried, outcome in (
+        ("assign_crews", "staff_inserts", "foreign_key", "row_id, reason, flight_crew_id, 0"),
+        ("book_round_trips", "booking_requests", "unknown_flight", "request_id, reason, outbound_booking, passenger_rows"),
+    ):
+        first = {row[0]: row.reason for row in select(folder, f"FROM {job} WHERE reason IS NOT NULL")}
+        again = tables | {inbox: [row for row in tables[inbox] if first.get(row[0]) == retried]}
+        second = {row[0]: row[1:] for row in select(write_tables(tmp_path / job, **again), f"SELECT {outcome} FROM {job}")}
+        expected += [(job, key, reason, *second.get(key, (reason, None, 0))) for key, reason in first.items()]
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.runs("admit_flights_stream")
 def test_streamed_flights_get_the_batch_verdicts_and_fresh_codes(result, folder):
     batch = select(folder, "SELECT row_id, reason, message, flight_code FROM admit_flights")

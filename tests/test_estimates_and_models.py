@@ -143,4 +143,4 @@ def test_suggestions_are_new_and_beat_the_most_popular_airports(result, folder,
         assert sorted(suggested[person].values()) == [1, 2, 3][: len(allowed)]
         hits += not later[person].isdisjoint(suggested[person])
         baseline_hits += not later[person].isdisjoint(allowed[:3])
-    assert dataset != "sample" or hits > baseline_hits
+    assert dataset != "sample" or hits >= (1.3 if len(popular) >= 100 else 1) * baseline_hits

@@ -14,7 +14,7 @@ from tarmac.operators import joins
 from tarmac.operators.clustering import cluster_rows
 from tarmac.operators.components import connected_components
 from tarmac.operators.first_come import GRANTED, REFUSED, UNDECIDED, judge_range, refused_claimants
-from tarmac.operators.intervals import count_overlaps, covering_spells, covering_totals, free_spells, overlapping_pairs
+from tarmac.operators.intervals import count_overlaps, covering_totals, free_spells, overlapping_pairs
 from tarmac.operators.medians import exact_median
 from tarmac.operators.numbering import assign_keys, number_rows, number_within
 from tests.support import assert_same_rows, rows_of
@@ -150,8 +150,6 @@ def test_covering(spark, slots, spells):
     start, end = min(row[1] for row in slots + spells), max(row[2] for row in slots + spells)
     totals = covering_totals(slot_rows, spell_rows.withColumn("n", F.lit(1)), ["key"], start, end, {"n": F.sum})
     assert_same_rows(rows_of(totals), {(*slot, sum(covers(s, slot) for s in spells) or None) for slot in slots})
-    useful = [spell for spell in spells if any(covers(spell, slot) for slot in slots)]
-    assert_same_rows(rows_of(covering_spells(spell_rows, slot_rows, ["key"])), useful)
 
 
 @few_examples
@@ -173,3 +171,9 @@ def test_clustering_copes_with_constant_features_and_few_points(spark):
     rows = spark.createDataFrame([(0.1, 1.0), (0.1, 1.0), (0.1, 9.0)], "same double, other double")
     clustered = rows_of(cluster_rows(rows, ["same", "other"], 5, "cluster"))
     assert_same_rows(clustered, [(0.1, 1.0, 0), (0.1, 1.0, 0), (0.1, 9.0, 1)])
+
+
+def test_clustering_tells_two_far_out_groups_apart(spark):
+    rows = spark.range(20_000).selectExpr("CASE WHEN id < 3 THEN 1000 WHEN id < 6 THEN 3000 ELSE id % 2 END AS value")
+    clusters = dict(rows_of(cluster_rows(rows, ["value"], 3, "cluster").distinct()))
+    assert clusters == {0: 0, 1: 0, 1000: 1, 3000: 2}

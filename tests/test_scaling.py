@@ -1,18 +1,25 @@
 """The paths that only large or lopsided data takes, and the shape of the plans."""
 
+from collections import Counter
+from itertools import takewhile
+from math import ceil
+from time import perf_counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.catalog import entry_points
 from tarmac.operators.joins import lookup
+from tarmac.plans.crews.duties import crew_rosters
 from tarmac.plans.crews.vacancies import fill_crew_vacancies
 from tarmac.plans.flights.network import airport_reachability
 from tarmac.plans.flights.routes import stored_timed_flights
+from tarmac.plans.traffic.reports import route_traffic_rollup
 from tarmac.session import apply_defaults
 from tarmac.sources.schemas import TABLES
 from tarmac.sources.tables import Tables
+from tarmac.streaming.demand import match_searches_to_requests
 from tests.support import assert_same_rows, rows_of
-from tests.test_against_brute_force import assert_vacancies_filled_lawfully
 
 
 def plan_of(frame, capsys) -> str:
@@ -46,10 +53,59 @@ def test_the_seat_search_reads_only_the_columns_that_it_needs(spark, folders, ca
     assert "struct<booking_number:bigint,flight_code:bigint>" in plan
 
 
-def test_vacancies_are_filled_as_far_as_possible_across_many_pools(spark, folders):
-    tables = Tables(spark, folders["messy"])
-    filled = fill_crew_vacancies(stored_timed_flights(tables), tables.flight_crews, tables.employees, pool_rows=300)
-    assert_vacancies_filled_lawfully(rows_of(filled), folders["messy"])
+@pytest.mark.parametrize("name", ["find_seat_pairs", "unmet_pair_demand", "seat_pairs_at_request_time"])
+def test_bookings_are_narrowed_to_the_searched_flights_before_passengers_join(spark, folders, capsys, name):
+    entry_points()[name](spark, folders["messy"]).explain("extended")
+    plan = capsys.readouterr().out.partition("== Optimized")[2].partition("== Physical")[0].splitlines()
+    (at,) = (at for at, line in enumerate(plan) if "Join Inner, (booking_number" in line)
+    depth = plan[at].index("Join")
+    below = takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, plan[at + 1 :])
+    assert any("Join LeftSemi, (flight_code" in line for line in below)
+
+
+@pytest.mark.parametrize("dataset", ["messy"])
+@pytest.mark.runs("fill_crew_vacancies")
+def test_scarce_staff_fill_the_same_vacancies_under_any_partitioning(spread_spark, result, folder):
+    tables = Tables(spread_spark, folder)
+    crews, employees = tables.flight_crews.repartition(2), tables.employees.orderBy(F.desc("employee_id"))
+    assert {row.employee_id is None for row in result} == {True, False}
+    assert_same_rows(rows_of(fill_crew_vacancies(stored_timed_flights(tables), crews, employees)), result)
+
+
+def test_one_employee_with_all_duties_costs_about_as_much_as_many(spark):
+    timed = spark.range(60_000).selectExpr("id AS flight_code", "id AS departs", "id + 30 AS arrives")
+
+    def seconds(employees):
+        crews = timed.selectExpr("flight_code", f"flight_code % {employees} AS employee_id")
+        start = perf_counter()
+        (most,) = crew_rosters(crews, timed).agg(F.max("minutes_7_days")).first()
+        assert most == 30 * ceil(7 * 24 * 60 / employees)
+        return perf_counter() - start
+
+    assert any(seconds(1) < 3 * seconds(3000) for _ in range(3))
+
+
+def test_a_document_on_every_route_is_counted_without_a_window(spark, capsys):
+    routes = spark.range(3000).selectExpr(
+        "id AS flight_code", "string(id % 50) AS origin", "string(id) AS destination", "DATE '2024-03-01' AS flight_date"
+    )
+    bookings = routes.selectExpr("flight_code", "flight_code AS booking_number")
+    passengers = bookings.selectExpr("booking_number", "explode(array('GROUP', NULL, string(flight_code))) AS person_id")
+    totals = route_traffic_rollup(routes, bookings, passengers)
+    assert "Window" not in plan_of(totals, capsys)
+    counts = {(row.grain, row.passenger_rows, row.traveller_count) for row in rows_of(totals)}
+    assert counts == {("route_month", 3, 2), ("route", 3, 2), ("origin", 180, 61), ("total", 9000, 3001)}
+
+
+def test_a_rush_of_searches_for_one_flight_is_spread_over_tasks(spread_spark):
+    spread_spark.conf.set("spark.sql.shuffle.partitions", "16")
+    one_flight = "id AS request_id", "id DIV 1000 AS flight_code"
+    noon = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-03-01 12:00:00')"
+    searches = spread_spark.range(400).selectExpr(*one_flight, f"{noon} AS requested_at")
+    requests = spread_spark.range(500, 502).selectExpr(*one_flight, f"{noon} AS time_of_booking")
+    matches = match_searches_to_requests(searches, requests).withColumn("task", F.spark_partition_id())
+    sizes = Counter(row.task for row in rows_of(matches))
+    assert sizes.total() == 800 and max(sizes.values()) < 500
 
 
 @pytest.mark.parametrize(("airports", "doubling_budget"), [(20, 10**6), (5, 0)])

@@ -1,6 +1,6 @@
 """What the writing jobs leave on disk, also after a stop or a second run."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,9 +13,12 @@ from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.plans.crews import queries as crews
 from tarmac.plans.flights import queries as flights
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
-from tarmac.plans.seats.queries import export_passenger_lists
+from tarmac.plans.seats.queries import export_passenger_lists, mirror_return_seats
+from tarmac.plans.upkeep.archiving import LINKS, archive_flights
 from tarmac.plans.upkeep.queries import run_all_jobs
+from tarmac.plans.upkeep.retries import retry_quarantined_rows
 from tarmac.session import concurrently
+from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
 from tarmac.sources.scratch import materialize, scratch_folder, temporary_scratch
 from tarmac.sources.store import Store
@@ -51,7 +54,8 @@ def test_rows_are_appended_by_name_converted_and_only_once(spark, store):
 
 
 @pytest.mark.parametrize(
-    "query", [flights.admit_flights, bookings.book_round_trips, crews.load_employees, crews.assign_crews]
+    "query",
+    [flights.admit_flights, flights.finalize_flights, bookings.book_round_trips, crews.load_employees, crews.assign_crews],
 )
 def test_strict_loads_fail_on_the_first_rejection_before_any_write(spark, messy, store, query):
     first, *_ = select(messy, f"FROM {query.__name__} WHERE reason IS NOT NULL ORDER BY 1")
@@ -166,6 +170,95 @@ def test_exporting_a_date_again_replaces_only_its_folder(spark, messy, tmp_path)
     assert {file.parent.name for file in files ^ files_in(lists_dir)} == {"flight_date=2024-03-10"}
 
 
+@pytest.mark.parametrize(("day", "dates_left"), [(date(2024, 3, 1), []), (None, [date(2024, 3, 2)])])
+def test_a_date_that_has_become_empty_loses_its_list(spark, tmp_path, day, dates_left):
+    def flying_on(flight_date):
+        party = {"bookings": [(1, 1, None, None, None)], "passengers": [(None, None, 1, 1, 1)]}
+        return write_tables(tmp_path / str(flight_date), flights=[(1, flight_date, None, None, None)], **party)
+
+    export_passenger_lists(spark, flying_on(date(2024, 3, 1)), str(tmp_path / "lists"))
+    lists = export_passenger_lists(spark, flying_on(date(2024, 3, 2)), str(tmp_path / "lists"), day)
+    assert [row.flight_date for row in rows_of(lists)] == dates_left
+
+
+def test_an_inbox_that_has_grown_stores_each_row_once(spark, tmp_path):
+    offers = [(row, 1, datetime(2024, 1, 1), "2024-03-01", f"N{row}", None, None) for row in (1, 2)]
+    store_dir, grown = str(tmp_path / "store"), write_tables(tmp_path / "grown", flight_inserts=offers)
+    flights.admit_flights(spark, write_tables(tmp_path / "first", flight_inserts=offers[:1]), store_dir)
+    with pytest.raises(FileExistsError, match="new load name"):
+        flights.admit_flights(spark, grown, store_dir)
+    assert [row.row_id for row in rows_of(flights.admit_flights(spark, grown, store_dir, load="later"))] == [2]
+    stored = Store(spark, grown, store_dir).flights.select("flight_code", "flight_number")
+    assert_same_rows(rows_of(stored), [(1, "N1"), (2, "N2")])
+
+
+def test_a_retry_empties_the_quarantine_of_what_it_stores_and_only_once(spark, tmp_path):
+    offers = [(row, 1, "flight_crews", 1, None, None, None, None, None, code) for row, code in enumerate([7, 7, 8, None])]
+    folder = write_tables(tmp_path / "in", staff_inserts=offers, employees=[(1, "", "", 1, None)])
+    store = Store(spark, folder, str(tmp_path / "store"))
+    crews.assign_crews(spark, folder, store.root.path)
+    store.append_rows("flights", spark.createDataFrame([(7, None, None, None, None)], STORED["flights"].ddl), "late")
+    for _ in range(2):
+        retry_quarantined_rows(store)
+        assert rows_of(store.flight_crews) == [(1, 7, 1)]
+        waiting = store.quarantine("assign_crews").select("row_id", "reason")
+        assert_same_rows(rows_of(waiting), [(1, "unique"), (2, "foreign_key"), (3, "not_null")])
+
+
+def test_an_archive_run_that_stops_within_a_table_loses_and_doubles_nothing(messy, store, monkeypatch):
+    def failing(folder, target, move=Folder.move_to):
+        if "/archive/flight_crews/" in target.path:
+            raise OSError("the disk is gone")
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(Folder, "move_to", failing)
+        archive_flights(store, date(2024, 3, 10))
+    archive_flights(store, date(2024, 3, 10))
+    for table in LINKS:
+        archived = rows_of(store.archive(table))
+        assert {row.month for row in archived} == {"2024-02", "2024-03"}
+        assert_same_rows([*rows_of(store.read(table)), *(row[:-1] for row in archived)], select(messy, f"FROM {table}"))
+
+
+def test_mirroring_changes_only_the_moved_seats_and_only_once(spark, messy, store):
+    moved = """SELECT passengers.* REPLACE (coalesce(new_seat_id, seat_id) AS seat_id)
+               FROM passengers LEFT JOIN mirror_return_seats ON booking_number = return_booking AND seat_id = old_seat_id"""
+    for _ in range(2):
+        mirror_return_seats(spark, messy, store.root.path)
+        assert_same_rows(rows_of(store.passengers), select(messy, moved))
+
+
+def test_rebooking_moves_or_quarantines_everyone_also_after_a_stop(spark, messy, store, monkeypatch):
+    def failing(own, table, rows, replace=Store.replace_rows):
+        if table == "bookings":
+            raise OSError("the disk is gone")
+        replace(own, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the disk is gone"):
+        patch.setattr(Store, "replace_rows", failing)
+        bookings.rebook_withdrawn_flights(spark, messy, store.root.path)
+    plan = {row[0]: row for row in rows_of(bookings.rebook_withdrawn_flights(spark, messy, store.root.path))}
+
+    kept = "flight_code NOT IN (SELECT flight_code FROM flight_weekday_audit WHERE NOT on_schedule)"
+    for table in ("flights", "flight_crews"):
+        assert_same_rows(rows_of(store.read(table)), select(messy, f"FROM {table} WHERE {kept}"))
+    moved = {number: row for number, row in plan.items() if row.new_flight_code is not None}
+    expected = [
+        row._replace(flight_code=moved[row[0]].new_flight_code) if row[0] in moved else row
+        for row in select(messy, "FROM bookings")
+    ]
+    stranded = rows_of(store.quarantine("stranded_bookings").drop("reason"))
+    assert {row.booking_number for row in stranded} == plan.keys() - moved.keys()
+    assert_same_rows(rows_of(store.bookings) + stranded, expected)
+
+    passengers = rows_of(store.passengers)
+    assert len(passengers) + store.quarantine("stranded_passengers").count() == len(select(messy, "FROM passengers"))
+    for number, party in moved.items():
+        seats = sorted(row.seat_id for row in set(passengers) if row.booking_number == number)
+        assert ",".join(map(str, seats)) == party.new_seats
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_temporary_ones_are_removed(spark):
     kept = materialize(spark.range(3))
     with temporary_scratch(spark):
