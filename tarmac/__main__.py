@@ -4,11 +4,11 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.catalog import entry_points
 from tarmac.operators.verdicts import RejectedRowError
@@ -27,21 +27,29 @@ _OPTION_HELP = {
 }
 
 
-def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
-    """One subcommand per entry point, with an option for each of its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="tarmac", description="Run an airline job or report on Spark.")
+def build_parser(
+    program: str, description: str, functions: Mapping[str, Callable], shared_options: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """One subcommand per entry point, with the shared options and one for each of its keyword parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, function in entry_points().items():
+    for name, function in functions.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="folder with one NAME.parquet per table")
         command.add_argument("--master", help="Spark master, if spark-submit does not name one")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, 20 rows are shown")
-        command.add_argument("--store-dir", help="store that a job writes to, or whose tables a report reads")
+        for option, purpose in shared_options.items():
+            command.add_argument(f"--{option.replace('_', '-')}", help=purpose)
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
-            if parameter.name != "store_dir":
+            if parameter.name not in shared_options:
                 _add_option(command, parameter)
-    return parser.parse_args(arguments)
+    return parser
+
+
+def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
+    store = {"store_dir": "store that a job writes to, or whose tables a report reads"}
+    return build_parser("tarmac", "Run an airline job or report on Spark.", entry_points(), store).parse_args(arguments)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -61,6 +69,10 @@ def run(spark: SparkSession, name: str, data_dir: str, store_dir: str | None, ou
         result = function(spark, data_dir, store_dir, **options)
     else:
         result = function(spark, Store(spark, data_dir, store_dir) if store_dir else data_dir, **options)
+    deliver(result, output)
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

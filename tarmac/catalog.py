@@ -1,13 +1,13 @@
 """Finding the entry points by name, and the plain SQL that states what each of them returns."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = (
+AIRLINE_PACKAGES = (
     "plans.upkeep",
     "plans.flights",
     "plans.bookings",
@@ -22,9 +22,9 @@ _PACKAGES = (
 _USES = "-- Uses:"
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that takes a session and an input folder, by name."""
-    modules = [import_module(f"tarmac.{package}.queries") for package in _PACKAGES]
+def entry_points(packages: Sequence[str] = AIRLINE_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every function in the packages' ``queries`` that takes a session and an input folder, by name."""
+    modules = [import_module(f"tarmac.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -117,7 +117,8 @@ def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _move_parties(store: Store, plan: DataFrame, name: str) -> None:
     stranded = plan.where("new_flight_code IS NULL").select("booking_number", F.lit("stranded").alias("reason"))
     for table in ("bookings", "passengers"):
-        (store.quarantine_folder(f"stranded_{table}") / name).publish(store.read(table).join(stranded, "booking_number"))
+        quarantine = store.quarantine_folder(f"stranded_{table}") / name
+        quarantine.publish(store.read(table).join(stranded, "booking_number"))
 
     bookings, passengers = store.bookings, store.passengers
     moves = plan.where("new_flight_code IS NOT NULL").select("booking_number", "new_flight_code", "new_seats")

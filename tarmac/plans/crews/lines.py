@@ -90,7 +90,8 @@ def positioning_rides(legs: DataFrame, flights: DataFrame, rest_minutes: int) ->
 
 def _in_both_senses(legs: DataFrame) -> DataFrame:
     forwards, backwards = "1, origin, destination, departs, arrives", "-1, destination, origin, -arrives, -departs"
-    return legs.selectExpr("leg", f"stack(2, {forwards}, {backwards}) AS (sense, origin, destination, departs, arrives)")
+    columns = "sense, origin, destination, departs, arrives"
+    return legs.selectExpr("leg", f"stack(2, {forwards}, {backwards}) AS ({columns})")
 
 
 def _trace_back(legs: DataFrame, flights: DataFrame, rest_minutes: int) -> DataFrame:

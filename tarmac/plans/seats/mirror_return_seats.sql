@@ -16,7 +16,8 @@ WITH placed AS (
                             AND twin.seat_placement = held.seat_placement AND twin.seat_rank = held.seat_rank
     WHERE there.aircraft_id IS DISTINCT FROM back.aircraft_id
 ), matched AS (
-    SELECT moves.* FROM moves JOIN vacant_seats AS seat ON seat.flight_code = moves.flight_code AND seat_id = matching_seat
+    SELECT moves.*
+    FROM moves JOIN vacant_seats AS seat ON seat.flight_code = moves.flight_code AND seat_id = matching_seat
     QUALIFY row_number() OVER (PARTITION BY moves.flight_code, matching_seat ORDER BY return_booking, old_seat_id) = 1
 ), waiting AS (
     SELECT *, row_number() OVER (PARTITION BY flight_code ORDER BY return_booking, old_seat_id) AS turn

@@ -47,7 +47,7 @@ def give_return_seats(moves: DataFrame, seat_map: DataFrame, seats: DataFrame) -
 
     queue = number_within(moves.join(matched, _MOVE, "left_anti"), ["flight_code"], _MOVE, "vacancy_rank")
     left = vacant_seats(take_seats(seat_map, matched), seats).select("flight_code", "vacancy_rank", "seat_id")
-    outcome = "CASE WHEN seat_id IS NULL THEN 'no_seat' WHEN seat_id = matching_seat THEN 'matched' ELSE 'other_seat' END"
+    outcome = "IF(seat_id = matching_seat, 'matched', nvl2(seat_id, 'other_seat', 'no_seat'))"
     given = stack([matched, queue.join(left, ["flight_code", "vacancy_rank"], "left")])
     return given.selectExpr(*moves.columns, f"{outcome} AS outcome", "seat_id AS new_seat_id")
 

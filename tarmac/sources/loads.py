@@ -42,7 +42,7 @@ class LoadJob:
     appends: Mapping[str, Callable[[DataFrame], DataFrame]]
 
     def run(self, store: Store, offered: DataFrame, load: str, strict: bool = False) -> DataFrame:
-        """Load the offered rows that this job has not decided before under the name ``load``, and return their verdicts.
+        """Load those offered rows that this job has not decided before as ``load``, and return their verdicts.
 
         An inbox that has grown can therefore be offered whole under a new name. A name that the store knows is
         completed if necessary, but never decided again, and offering it new rows raises ``FileExistsError``.

@@ -248,7 +248,8 @@ def test_a_retry_equals_running_the_jobs_again_on_the_grown_tables(result, folde
     requests = "book_round_trips_stream AS leg JOIN (SELECT DISTINCT * FROM booking_requests) USING (request_id)"
     additions = {
         "flight_crews": f"SELECT new.flight_crew_id, flight_code, employee_id {staff.format('assign_crews')}",
-        "employees": f"SELECT new.employee_id, first_name, last_name, salary, position {staff.format('load_employees')}",
+        "employees": "SELECT new.employee_id, first_name, last_name, salary, position "
+        + staff.format("load_employees"),
         "bookings": f"SELECT booking_number, leg.flight_code, {', '.join(PURCHASE)} FROM {requests}",
     }
     for table, added in additions.items():
@@ -263,11 +264,12 @@ def test_a_retry_equals_running_the_jobs_again_on_the_grown_tables(result, folde
     expected = []
     for job, inbox, retried, outcome in (
         ("assign_crews", "staff_inserts", "foreign_key", "row_id, reason, flight_crew_id, 0"),
-        ("book_round_trips", "booking_requests", "unknown_flight", "request_id, reason, outbound_booking, passenger_rows"),
+        ("book_round_trips", "booking_requests", "unknown_flight", "* EXCLUDE (return_booking)"),
     ):
         first = {row[0]: row.reason for row in select(folder, f"FROM {job} WHERE reason IS NOT NULL")}
         again = tables | {inbox: [row for row in tables[inbox] if first.get(row[0]) == retried]}
-        second = {row[0]: row[1:] for row in select(write_tables(tmp_path / job, **again), f"SELECT {outcome} FROM {job}")}
+        verdicts = select(write_tables(tmp_path / job, **again), f"SELECT {outcome} FROM {job}")
+        second = {row[0]: row[1:] for row in verdicts}
         expected += [(job, key, reason, *second.get(key, (reason, None, 0))) for key, reason in first.items()]
     assert_same_rows(result, expected)
 

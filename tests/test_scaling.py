@@ -87,10 +87,10 @@ def test_one_employee_with_all_duties_costs_about_as_much_as_many(spark):
 
 def test_a_document_on_every_route_is_counted_without_a_window(spark, capsys):
     routes = spark.range(3000).selectExpr(
-        "id AS flight_code", "string(id % 50) AS origin", "string(id) AS destination", "DATE '2024-03-01' AS flight_date"
+        "id AS flight_code", "string(id % 50) AS origin", "string(id) AS destination", "DATE '2024-03' AS flight_date"
     )
     bookings = routes.selectExpr("flight_code", "flight_code AS booking_number")
-    passengers = bookings.selectExpr("booking_number", "explode(array('GROUP', NULL, string(flight_code))) AS person_id")
+    passengers = bookings.selectExpr("booking_number", "explode(array('GRP', NULL, string(flight_code))) AS person_id")
     totals = route_traffic_rollup(routes, bookings, passengers)
     assert "Window" not in plan_of(totals, capsys)
     counts = {(row.grain, row.passenger_rows, row.traveller_count) for row in rows_of(totals)}

@@ -55,7 +55,13 @@ def test_rows_are_appended_by_name_converted_and_only_once(spark, store):
 
 @pytest.mark.parametrize(
     "query",
-    [flights.admit_flights, flights.finalize_flights, bookings.book_round_trips, crews.load_employees, crews.assign_crews],
+    [
+        flights.admit_flights,
+        flights.finalize_flights,
+        bookings.book_round_trips,
+        crews.load_employees,
+        crews.assign_crews,
+    ],
 )
 def test_strict_loads_fail_on_the_first_rejection_before_any_write(spark, messy, store, query):
     first, *_ = select(messy, f"FROM {query.__name__} WHERE reason IS NOT NULL ORDER BY 1")
@@ -193,7 +199,7 @@ def test_an_inbox_that_has_grown_stores_each_row_once(spark, tmp_path):
 
 
 def test_a_retry_empties_the_quarantine_of_what_it_stores_and_only_once(spark, tmp_path):
-    offers = [(row, 1, "flight_crews", 1, None, None, None, None, None, code) for row, code in enumerate([7, 7, 8, None])]
+    offers = [(row, 1, "flight_crews", 1, *[None] * 5, code) for row, code in enumerate([7, 7, 8, None])]
     folder = write_tables(tmp_path / "in", staff_inserts=offers, employees=[(1, "", "", 1, None)])
     store = Store(spark, folder, str(tmp_path / "store"))
     crews.assign_crews(spark, folder, store.root.path)
@@ -223,7 +229,8 @@ def test_an_archive_run_that_stops_within_a_table_loses_and_doubles_nothing(mess
 
 def test_mirroring_changes_only_the_moved_seats_and_only_once(spark, messy, store):
     moved = """SELECT passengers.* REPLACE (coalesce(new_seat_id, seat_id) AS seat_id)
-               FROM passengers LEFT JOIN mirror_return_seats ON booking_number = return_booking AND seat_id = old_seat_id"""
+               FROM passengers
+               LEFT JOIN mirror_return_seats ON booking_number = return_booking AND seat_id = old_seat_id"""
     for _ in range(2):
         mirror_return_seats(spark, messy, store.root.path)
         assert_same_rows(rows_of(store.passengers), select(messy, moved))

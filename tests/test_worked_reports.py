@@ -59,7 +59,7 @@ def test_return_seats_are_mirrored_first_and_then_filled_up(spark, tmp_path):
         flight_schedules=THERE_AND_BACK,
         flights=[(1, DAY, "OUT", "jet", None), (2, DAY, "BACK", "prop", None)],
         aircraft_seats=cabin("jet", 1, "ww", "mw") + cabin("prop", 11, "ww", "aw"),
-        bookings=[*((n, 2 - n % 2, NOON, "Card", f"Payer {(n + 1) // 2}") for n in range(1, 5)), (9, 2, None, None, None)],
+        bookings=[(n, 2 - n % 2, NOON, "Card", "AABB"[n - 1]) for n in range(1, 5)] + [(9, 2, None, None, None)],
         passengers=[(None, None, seat, None, booking) for booking, own in held.items() for seat in own],
     )
     assert sorted(rows_of(seats.mirror_return_seats(spark, folder))) == [
@@ -108,7 +108,7 @@ def test_a_week_of_flying_ends_just_short_of_168_hours(spark, tmp_path):
 
 def test_a_request_follows_a_search_for_exactly_30_minutes(spark):
     tick, half_hour = timedelta(microseconds=1), timedelta(minutes=30)
-    requests = [(number, 1, NOON + wait) for number, wait in enumerate([-tick, timedelta(), half_hour, half_hour + tick])]
+    requests = [(n, 1, NOON + wait) for n, wait in enumerate([-tick, timedelta(), half_hour, half_hour + tick])]
     matches = match_searches_to_requests(
         spark.createDataFrame([(9, 1, NOON)], "request_id bigint, flight_code bigint, requested_at timestamp_ntz"),
         spark.createDataFrame(requests, "request_id bigint, flight_code bigint, time_of_booking timestamp_ntz"),
