@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality
-from tarmac.llm.corpus import read_table, rows_where, text_of
-from tarmac.llm.queries import RANK_FILE, TRAINING_MIX, TRAINING_SHARE, tokenizer_file
+from tarmac.llm.corpus import read_table, rows_where, text_of, tokenizer_file
+from tarmac.llm.queries import RANK_FILE, TRAINING_MIX, TRAINING_SHARE
 from tarmac.session import build_session
 from tarmac.sources.scratch import materialize, temporary_scratch
 

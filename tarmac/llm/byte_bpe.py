@@ -46,7 +46,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids: Column | str = "token_ids") -> DataFrame:
-    """Add the bytes that the ``ids`` stand for as ``decoded``. They are null if an id or the list is null or unknown."""
+    """Add the bytes that the ``ids`` stand for as ``decoded``, or null if the list or an id is null or unknown."""
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.large_binary())
     unknown = len(tokens) - 1

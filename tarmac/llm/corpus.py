@@ -1,5 +1,6 @@
 """The corpus tables, and what the operators share on the Spark side."""
 
+import os
 from collections.abc import Callable
 from functools import wraps
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(table_path(data_dir, table))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def text_of(column: str = "text") -> Column:
     """A text column in which null is empty, and bytes that are not UTF-8 are the replacement character."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -73,9 +73,7 @@ class MaxEntModel:
         contexts = [sum(before[back] * (SYMBOLS + 1) ** at for at, back in enumerate(own)) for own in TEMPLATES]
         classes, members = np.divmod(before[0], WIDTH)
         for given, outcomes in ((np.full(len(places), WIDTH), classes), (classes, members)):
-            features = [
-                template << _HASH_BITS | _hash(context * (WIDTH + 1) + given) for template, context in enumerate(contexts)
-            ]
+            features = [at << _HASH_BITS | _hash(context * (WIDTH + 1) + given) for at, context in enumerate(contexts)]
             scores = self.bias.take(given, axis=0)
             for rows in features:
                 scores += self.weights.take(rows, axis=0)

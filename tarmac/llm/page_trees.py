@@ -23,7 +23,9 @@ _SHAPES = {
 }
 
 # Elements whose content is not running text, and elements without content.
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # The start tags that end an open element whose end tag may be left out.

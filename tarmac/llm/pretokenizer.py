@@ -22,7 +22,7 @@ State = IntEnum("State", "BETWEEN SYMBOLS LETTERS NUMBERS BLANKS SPACE ONE_TO_GO
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = np.r_[0x09:0x0E, 0x20, 0x85, 0xA0, 0x1680, 0x2000:0x200B, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 def _step(state: State, kind: Kind) -> tuple[State, bool]:

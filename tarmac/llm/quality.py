@@ -68,7 +68,7 @@ def _covered(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, at: Column) -> Column:
-            return (item["words"] == F.get(ordered, at - 1)["words"]) | (item["words"] == F.get(ordered, at + 1)["words"])
+            return item["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

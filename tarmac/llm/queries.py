@@ -1,7 +1,5 @@
 """Entry points that apply each corpus operator to the tables of an input folder, and report on every row."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tarmac.llm import (
     substring_dedup,
     token_counts,
 )
-from tarmac.llm.corpus import read_table
+from tarmac.llm.corpus import read_table, tokenizer_file
 from tarmac.sources.scratch import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -32,10 +30,6 @@ TRAINING_MIX = (
 TRAINING_SHARE = 0.6
 
 
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's article, with a model that is trained on pages whose markup shows where theirs is."""
     pages = read_table(spark, data_dir, "pages")

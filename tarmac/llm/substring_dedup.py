@@ -110,7 +110,8 @@ class _BucketSort:
         one, by their whole content, and the copies of one window are merged before they are shuffled.
         """
         sizes = texts.select("text").mapInArrow(self._measure, "bucket bigint, runs bigint")
-        full = sizes.groupBy("bucket").agg(F.sum("runs").alias("runs")).where(f"runs > {_CROWDED * self.usual_segments}")
+        sizes = sizes.groupBy("bucket").agg(F.sum("runs").alias("runs"))
+        full = sizes.where(F.col("runs") > _CROWDED * self.usual_segments)
         words = full.groupBy(F.expr("bucket DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bucket % 64)))")).toArrow()
         crowded = np.zeros(self.buckets // 64 + 1, np.int64)
         crowded[words[0].to_numpy()] = words[1].to_numpy()
@@ -131,6 +132,7 @@ class _BucketSort:
 
     def _segments(self, batch: pa.RecordBatch) -> Iterator[tuple[Segments, np.ndarray]]:
         data, offsets = flat_bytes(batch["text"])
+        docs, variants = batch["doc"].to_numpy(), batch["variant"].to_numpy()
         for runs in window_runs(data, offsets, self.depth):
             starts, lengths, hashes = runs
             buckets = self._bucket_of(hashes)
@@ -139,7 +141,7 @@ class _BucketSort:
                 singles = alone, np.ones_like(alone), window_hashes(data, alone, self.depth)
                 runs = [np.concatenate([run[~crowded], single]) for run, single in zip(runs, singles, strict=True)]
             if len(starts):
-                yield Segments.cut(data, offsets, batch["doc"].to_numpy(), batch["variant"].to_numpy(), runs, self.depth)
+                yield Segments.cut(data, offsets, docs, variants, runs, self.depth)
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -44,7 +44,7 @@ def exact_duplicates(docs: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in sorted(docs, key=lambda doc: nulls_last(doc[0])):
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
-    return [(own, ids[0], len(ids), at == 0, sha256(text)) for text, ids in groups.items() for at, own in enumerate(ids)]
+    return [(i, ids[0], len(ids), at == 0, sha256(text)) for text, ids in groups.items() for at, i in enumerate(ids)]
 
 
 def near_duplicates(docs: list[tuple], percent: int) -> list[tuple]:

@@ -2,7 +2,8 @@ import pytest
 import tiktoken
 
 from tarmac.llm.byte_bpe import read_ranks
-from tarmac.llm.queries import RANK_FILE, tokenizer_file
+from tarmac.llm.corpus import tokenizer_file
+from tarmac.llm.queries import RANK_FILE
 from tests.llm.brute_force import SPLIT_PATTERN
 from tests.llm.corpora import CLASHING, odd_documents, odd_pages, read_rows, write_corpus
 

@@ -35,12 +35,14 @@ def odd_documents() -> list[tuple]:
     story, passage, long = prose(1, 300), prose(2, 60), prose(3, 9000)
     texts = [
         *(None, "", " ", "\n\t \r", "one", "ONE", "one two three four", "Été ÉTÉ\N{NO-BREAK SPACE}été\x00 😀😀 中文"),
-        *(story, story, story.replace(" ", " \n\t"), f" {story}", story.upper(), edited(story, 1, 2), edited(story, 2, 9)),
+        *(story, story, story.replace(" ", " \n\t"), f" {story}", story.upper()),
+        *(edited(story, 1, 2), edited(story, 2, 9)),
         *(f"{prose(seed, 40)}\n{passage}\n{prose(-seed, 30)}" for seed in range(10, 14)),
         *(long, f"{long}.", edited(long, 3, 50), "a" * 40_000, "la " * 4000, f"{passage}\n \n \n{passage}\n#<b>|"),
         "It's we'LL 'tis they're  <s> <|endoftext|> x▁y 1½ ''s\n\n",
     ]
-    rows = [(7 * at - 20, text, ["en", "de", None][at % 3], [None, "a", "b", "b"][at % 4]) for at, text in enumerate(texts)]
+    languages, sources = ["en", "de", None], [None, "a", "b", "b"]
+    rows = [(7 * at - 20, text, languages[at % 3], sources[at % 4]) for at, text in enumerate(texts)]
     rows += [rows[8], rows[8], (rows[9][0], prose(4, 50), "en", "a"), (2**62, story, None, None)]
     rows += [(None, story, "en", "a"), (None, prose(5, 50), "en", "a"), (None, None, None, None)]
     return [(*row, row[1] and len(row[1]) or None) for row in rows]
@@ -64,7 +66,10 @@ def odd_pages() -> list[tuple]:
             f"</article></main><aside>{aside}</aside></div><footer>{aside}</footer>",
             f"Title\n{first}\n{second}",
         ),
-        (f"<div>{menu}</div><div><h1>Title</h1><p>{first}<p>Yes.<p>{second}</div><div>© x</div>", f"Title\n{first}\nYes.\n{second}"),
+        (
+            f"<div>{menu}</div><div><h1>Title</h1><p>{first}<p>Yes.<p>{second}</div><div>© x</div>",
+            f"Title\n{first}\nYes.\n{second}",
+        ),
         (f"<article>{'<div>' * 3000}{first}", first),
         (f"<nav>{menu}</nav><article><p>{'<p>'.join(many)}</article>", "\n".join(many)),
     ]
@@ -84,4 +89,5 @@ def write_corpus(folder: Path, extra_columns=(), **rows) -> str:
 
 
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]

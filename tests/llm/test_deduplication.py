@@ -81,5 +81,5 @@ def test_repeated_passages(spark, corpus, texts):
 def test_a_line_in_every_document_crowds_buckets_but_changes_nothing(spread_spark, depth):
     docs = [(seed * 37 % 400, f"{prose(seed, 6)} {prose(0, 12)} {prose(-seed - 1000, 3)}") for seed in range(400)]
     cleaned = rows_of(remove_repeated_passages(table(spread_spark, docs), depth, bucket_suffixes=500))
-    found = [(r.doc_id, r.n_bytes, r.n_removed, len(r.removed_spans), brute_force.sha256(r.kept_bytes)) for r in cleaned]
+    found = [(r.doc_id, *r[2:4], len(r.removed_spans), brute_force.sha256(r.kept_bytes)) for r in cleaned]
     assert_same_rows(found, brute_force.repeated_passages(docs, depth))

@@ -49,6 +49,7 @@ def test_labels_teach_a_layout_that_the_prior_gets_wrong(spark):
         listing = "".join(f"<li><a href=x>{link}</a>" for link in links)
         return f"<ul>{listing}</ul><div><p>{prose(-seed, 80)}</p></div>", "\n".join(links)
 
-    labelled, unseen = (spark.createDataFrame(map(page, own), "html string, main_text string") for own in (range(20), range(20, 40)))
+    pages = [page(seed) for seed in range(40)]
+    labelled, unseen = (spark.createDataFrame(own, "html string, main_text string") for own in (pages[:20], pages[20:]))
     assert extract_main_text(unseen, fit_page_model(labelled.limit(0))).where("text = main_text").isEmpty()
     assert extract_main_text(unseen, fit_page_model(labelled)).where("text != main_text").isEmpty()

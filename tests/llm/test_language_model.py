@@ -38,7 +38,8 @@ def test_many_shards_learn_a_skip_dependency_alike_under_any_partitioning(spread
     docs = [(doc_id, text()) for doc_id in range(200)]
     frame = spread_spark.createDataFrame(docs, "doc_id bigint, text string")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    one, other = (rows_of(score_documents(frame.coalesce(n), held_out, common_words=20, shard_tokens=10_000)) for n in (1, 3))
+    small = {"common_words": 20, "shard_tokens": 10_000}
+    one, other = (rows_of(score_documents(frame.coalesce(tasks), held_out, **small)) for tasks in (1, 3))
     assert_same_rows(one, other)
     assert_same_rows([row[:6] for row in one], brute_force.count_scores(docs))
     # Knowing only the word before leaves 8, 40 and 8 choices; knowing the key leaves one for the value.

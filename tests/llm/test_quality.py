@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, rows_of
 
 def test_statistics_and_fixed_checks(spark, corpus, texts):
     rows = rows_of(quality_verdicts(spark, corpus))
-    assert_same_rows([row[:7] for row in rows], [(doc_id, *brute_force.text_statistics(text)) for doc_id, text in texts])
+    assert_same_rows([row[:7] for row in rows], [(i, *brute_force.text_statistics(text)) for i, text in texts])
     assert all(row.kept == (row.rejected_by is None) and not (row.kept and row.base_failed) for row in rows)
 
 

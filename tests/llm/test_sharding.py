@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tarmac.llm.__main__ import main
 from tarmac.llm.queries import shard_documents
 from tarmac.llm.sharding import HASH_BITS, assign_shards, read_shards
 from tests.support import assert_same_rows, rows_of
@@ -25,7 +26,8 @@ def test_every_document_is_written_once_to_a_shard_that_fits(spark, corpus, text
 
 
 def test_only_oversized_buckets_split(spread_spark):
-    docs = spread_spark.range(400).selectExpr("id AS doc_id", "repeat('x', IF(id % 8 = 0, 600 + id * 2, id % 9)) AS text")
+    text = "repeat('x', IF(id % 8 = 0, 600 + id * 2, id % 9)) AS text"
+    docs = spread_spark.range(400).selectExpr("id AS doc_id", text)
     bits = f"left(lpad(bin(xxhash64(doc_id)), 64, '0'), {HASH_BITS}) AS bits"
     rows = rows_of(assign_shards(docs.selectExpr("*", bits), 1000))
 
@@ -42,3 +44,10 @@ def test_rows_that_share_an_id_overflow_into_shards_that_fit(spark):
     rows = rows_of(assign_shards(docs, 250))
     assert len(rows) == 300 and max(Counter(row.shard for row in rows).values()) == 25
     assert {row.shard.partition("-")[2] for row in rows if row.doc_id is None} == {"1", "2", "3", "4"}
+
+
+def test_the_command_line_passes_its_options_on(spark, odd_corpus, tmp_path):
+    folders = ["--shards-dir", str(tmp_path / "shards"), "--output", str(tmp_path / "report")]
+    main(["shard_documents", odd_corpus, "--shard-bytes", "150000", *folders])
+    named = {f"shard={row.shard}" for row in rows_of(spark.read.parquet(str(tmp_path / "report")))}
+    assert len(named) > 1 and named == {folder.name for folder in (tmp_path / "shards").glob("shard=*")}

@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tarmac.llm.arrays import SliceCache, cut_bytes, flat_bytes
 from tarmac.llm.byte_bpe import PairMerger, decode_tokens, encode_texts, tokens_within
+from tarmac.llm.corpus import tokenizer_file
 from tarmac.llm.pretokenizer import Pretokenizer
-from tarmac.llm.queries import PIECE_MODEL, count_document_tokens, encode_and_decode, tokenizer_file
+from tarmac.llm.queries import PIECE_MODEL, count_document_tokens, encode_and_decode
 from tarmac.llm.token_counts import PieceEncoder, count_tokens
 from tests.llm.brute_force import SPLIT_PATTERN, sha256
 from tests.llm.corpora import prose
@@ -66,7 +67,7 @@ def test_whole_texts_encode_like_the_library_and_decode_again(spark, corpus, tex
 def test_offsets_let_a_part_be_decoded_and_unknown_ids_decode_to_null(spark, ranks):
     encoded = encode_texts(spark.sql("SELECT 'Où is the café now' AS text"), ranks)
     assert decode_tokens(encoded, ranks, tokens_within(F.lit(6), F.lit(16))).first().decoded == " the café".encode()
-    lists = spark.sql("SELECT explode(array(array(64), array(), array(64, -1), array(99999), array(NULL), NULL)) AS ids")
+    lists = spark.createDataFrame([(ids,) for ids in ([64], [], [64, -1], [99_999], [None], None)], "ids array<int>")
     assert [row.decoded for row in rows_of(decode_tokens(lists, ranks, "ids"))] == [b"a", b"", None, None, None, None]
 
 
