@@ -3,7 +3,7 @@
 The join is complete: every two texts whose signatures lie within the index's radius share a bucket, and are either
 compared on their full shingle sets or connected through other confirmed links. It never lists a bucket's pairs:
 
-1. Each text is compared with a few pivots of its buckets, which gathers most copies into families in linear time.
+1. Each text is compared with two pivots of its buckets, which gathers most copies into families in linear time.
 2. Buckets that still hold several families are searched in tiles for all close signatures.
 3. The texts that those connect are compared in tiles as well, so a text is not shipped once per partner.
 """
@@ -145,16 +145,20 @@ def _with_family(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, nodes: DataFrame, measure: _Measure) -> DataFrame:
-    """Pair each node with two close pivots: the nearest, which is likeliest to hold, and the one most others take."""
-    draws = F.explode(F.sequence(F.lit(0), F.expr(f"least(count DIV {_MEMBERS_PER_PIVOT}, {_MOST_PIVOTS - 1})")))
-    pivots = members.withColumn("draw", draws).groupBy("group", "draw")
-    pivots = pivots.agg(F.min_by("node", F.xxhash64("node", "draw")).alias("other"))
-    pairs = lookup(members, pivots, "group", "inner").where("node != other").select("node", "other").distinct()
+    """Pair each node with two close pivots: the nearest, which is likeliest to hold, and the one most others take.
+
+    In each of its buckets a node joins one of a few teams, and meets the pivot that is drawn from that team.
+    """
+    teams = F.expr(f"least(ceil(count / {_MEMBERS_PER_PIVOT}), {_MOST_PIVOTS})")
+    members = members.withColumn("team", F.pmod(F.xxhash64("node", "group"), teams))
+    pivots = members.groupBy("group", "team").agg(F.min_by("node", F.xxhash64("node")).alias("other"))
+    pairs = lookup(members, pivots, ["group", "team"], "inner").where("node != other")
+    pairs = pairs.select("node", "other").distinct()
 
     distance = F.arrow_udf(lambda left, right: measure.distances(left, right), "smallint")
     measured = _with_both(pairs, nodes, "signature")
     measured = with_fields(measured, F.struct(distance("node_signature", "other_signature").alias("distance")))
-    choices = F.array(F.min_by("other", "distance"), F.min_by("other", F.expr("xxhash64(other, 0L)")))
+    choices = F.array(F.min_by("other", "distance"), F.min_by("other", F.xxhash64("other")))
     close = measured.where(F.col("distance") <= measure.index.radius)
     return materialize(close.groupBy("node").agg(F.explode(F.array_distinct(choices)).alias("other")))
 
