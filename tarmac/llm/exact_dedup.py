@@ -17,6 +17,8 @@ from tarmac.sources.scratch import materialize, materialize_counted
 
 BLOCK_CHARS = 1024
 
+_SORTED_CHARS = 16
+
 # Any run of ASCII white space other than a single space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -74,14 +76,16 @@ def _address(block: Column, seed: int) -> Column:
 
 
 def _name_blocks(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """Sort the different blocks by their content and give each its rank as a ``name``.
+    """Merge the blocks that are equal in full, sort the rest, and give each its rank as a ``name``.
 
-    Texts fetch the names of their blocks by a short ``address``, which saves shuffling the corpus again. The
-    addresses are checked to be unique among all blocks, and drawn with another seed if they are not.
+    Texts fetch the names of their blocks by a short ``address``, which saves shuffling the corpus again. It also
+    orders blocks that begin alike, so the sort moves and samples only short keys. The addresses are checked to be
+    unique among all blocks, and drawn with another seed if they are not.
     """
+    block = F.col("block")
     for seed in count():
-        addressed = blocks.distinct().withColumn("address", _address(F.col("block"), seed))
-        dictionary = number_rows(addressed, ["block"], "name", drop=["block"])
+        keys = blocks.distinct().select(F.left(block, F.lit(_SORTED_CHARS)), _address(block, seed))
+        dictionary = number_rows(keys.toDF("head", "address"), ["head", "address"], "name", drop=["head"])
         if dictionary.groupBy("address").count().where("count > 1").isEmpty():
             return dictionary, seed
 
