@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.joins import narrow_to_batch
 from tarmac.operators.verdicts import accepted, raise_on_rejection, rejected
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
-from tarmac.sources.scratch import materialize, temporary_scratch
+from tarmac.sources.scratch import materialize_counted, temporary_scratch
 from tarmac.sources.store import Store, load_label
 
 _log = logging.getLogger(__name__)
@@ -52,14 +53,14 @@ class LoadJob:
             raise ValueError(f"A load name that starts with {_RETRY!r} is reserved for retries: {load!r}")
         self.resume(store)
         journal = self._folder(store, "journal", load)
-        if journal.exists():
-            if self.key and not self._unseen(store, offered).isEmpty():
-                raise FileExistsError(f"Load {load} of {self.name} has finished; give the new rows a new load name")
-            return journal.read()
         with temporary_scratch(store.spark):
             if self.key and store.has_journal(self.name):
-                offered = materialize(self._unseen(store, offered), store.spark)
-            return self.finish(store, self.begin(store, offered, load, strict), load)
+                offered = self._unseen(store, offered)
+            if not journal.exists():
+                return self.finish(store, self.begin(store, offered, load, strict), load)
+            if self.key and not offered.isEmpty():
+                raise FileExistsError(f"Load {load} of {self.name} has finished; give the new rows a new load name")
+        return journal.read()
 
     def retry(self, store: Store, reason: str, columns: Sequence[str]) -> DataFrame:
         """Offer the ``columns`` of the rows that are quarantined for ``reason`` again, and return the new verdicts.
@@ -114,7 +115,8 @@ class LoadJob:
         return journal.read(verdicts.schema)
 
     def _unseen(self, store: Store, offered: DataFrame) -> DataFrame:
-        decided = store.journal(self.name, offered.select(self.key).schema)
+        offered, count = materialize_counted(offered)
+        decided = narrow_to_batch(store.journal(self.name, offered.select(self.key).schema), offered, count, [self.key])
         return offered.join(decided, self.key, "left_anti").select(*offered.columns)
 
     def _quarantine(self, store: Store, verdicts: DataFrame, load: str) -> None:
