@@ -20,9 +20,9 @@ from tarmac.sources.scratch import materialize, materialize_measured
 
 DAILY_REST_MINUTES = 10 * 60
 
-# The season is cut into quarters, and crews trade the rest of their lines at the start of these, in this order.
-_QUARTERS = 4
-_TRADING_QUARTERS = (2, 1, 3)
+# The season is cut into periods, and crews trade the rest of their lines at the start of these, in this order.
+_PERIODS = 8
+_TRADING_PERIODS = (4, 2, 6, 1, 3, 5, 7)
 
 
 def plan_crew_rosters(
@@ -57,30 +57,42 @@ def plan_crew_rosters(
     flown = materialize(stack([worked, rides]))
 
     start = season["first"] or 0
-    quarter_minutes = ((season["last"] or 0) - start) // _QUARTERS + 1
-    its_quarter = F.expr(f"(departs - ({start})) DIV {quarter_minutes}")
-    lines = lines_of_work(_as_legs(flown), daily_rest_minutes).withColumn("quarter", its_quarter)
+    period_minutes = ((season["last"] or 0) - start) // _PERIODS + 1
+    its_period = F.expr(f"(departs - ({start})) DIV {period_minutes}")
+    lines = lines_of_work(_as_legs(flown), daily_rest_minutes).withColumn("period", its_period)
     complete = (F.expr(f"count_if(crew_role = '{role}') DIV {needed}") for role, needed in FULL_CREW.items())
     crews_by_role = flying_staff(employees).agg(*complete).first()
     stints = _stints(lines, daily_rest_minutes)
-    for quarter in _TRADING_QUARTERS:
-        stints = trade_lines(stints, quarter, start + quarter * quarter_minutes, crews_by_role)
+    for period in _TRADING_PERIODS:
+        stints = trade_lines(stints, period, start + period * period_minutes, crews_by_role)
 
     season_minutes = F.sum("minutes").over(Window.partitionBy("crew_number")).alias("season_minutes")
-    crews = lines.join(stints.select("line", "quarter", "crew_number", season_minutes), ["line", "quarter"])
+    crews = lines.join(stints.select("line", "period", "crew_number", season_minutes), ["line", "period"])
     return _staffed(flown.join(crews.select("leg", "crew_number", "season_minutes"), "leg"), employees)
 
 
-def working_days(flights: DataFrame, rest_minutes: int, shift_minutes: int) -> DataFrame:
-    """Give the flights that one crew operates within one shift the same ``leg``.
+def working_days(flights: DataFrame, rest_minutes: int, longest_minutes: int) -> DataFrame:
+    """Give the flights that one crew operates between two daily rests the same ``leg``.
 
-    A flight that lands after the end of its shift needs a rested crew.
+    A crew that lands at a quieter airport flies on that day if it can, since the next chance may be a week away.
+    It rests where it lands at a busier one, or where the next flight would make its day too long.
     """
-    shifts = flights.withColumn("shift", F.expr(f"floor(departs / {shift_minutes})"))
-    queueing = shifts.withColumn("origin", F.expr(f"IF(arrives <= (shift + 1) * {shift_minutes}, origin, NULL)"))
-    chained = chain_legs(flights, hand_overs(queueing, rest_minutes, ["shift"]))
-    first = F.min("leg").over(Window.partitionBy("chain"))
-    return chained.withColumns({"leg": first, "duty": F.lit("operating")}).drop("chain")
+    traffic = materialize(flights.groupBy("origin").count())
+    stops = flights
+    for end in ROUTE:
+        stops = lookup(stops, traffic.toDF(end, f"{end}_flights"), end)
+    landing = f"concat(floor(arrives / {MINUTES_PER_DAY}), ' ', destination)"
+    stops = stops.selectExpr(
+        "leg",
+        f"concat(floor(departs / {MINUTES_PER_DAY}), ' ', origin) AS origin",
+        f"IF(destination_flights <= origin_flights, {landing}, NULL) AS destination",
+        *SLOT,
+    )
+    so_far = F.collect_list(F.struct("leg", *SLOT)).over(Window.partitionBy("chain").orderBy("departs"))
+    opens_day = f"(opener, flight) -> IF(flight.arrives - opener.departs > {longest_minutes}, flight, opener)"
+    chained = chain_legs(flights, hand_overs(stops, rest_minutes)).withColumn("so_far", so_far)
+    opener = f"aggregate(so_far, so_far[0], {opens_day}).leg AS leg"
+    return chained.selectExpr(opener, "flight_code", *ROUTE, *SLOT, "'operating' AS duty")
 
 
 def lines_of_work(legs: DataFrame, rest_minutes: int) -> DataFrame:
@@ -91,19 +103,19 @@ def lines_of_work(legs: DataFrame, rest_minutes: int) -> DataFrame:
     return lookup(chained, lines, "chain").select(*legs.columns, "line")
 
 
-def trade_lines(stints: DataFrame, quarter: int, minute: int, crews_by_role: Sequence[int]) -> DataFrame:
-    """Let crews trade what is left of their lines when a quarter starts at ``minute``.
+def trade_lines(stints: DataFrame, period: int, minute: int, crews_by_role: Sequence[int]) -> DataFrame:
+    """Let crews trade what is left of their lines when a period starts at ``minute``.
 
     Among the crews that are then rested at one airport and have the same roles filled, the one that has flown least
-    takes the most work. A stint is the part of a line in one quarter, and keeps its legs while its crew changes.
+    takes the most work. A stint is the part of a line in one period, and keeps its legs while its crew changes.
     """
-    done = f"quarter < {quarter}"
+    done = f"period < {period}"
     resting = (
         stints.groupBy("crew_number")
         .agg(
             F.expr(f"sum(IF({done}, minutes, 0)) AS flown"),
             F.expr(f"sum(IF({done}, 0, minutes)) AS to_fly"),
-            F.expr(f"coalesce(max_by(destination, IF({done}, quarter, NULL)), min_by(origin, quarter)) AS airport"),
+            F.expr(f"coalesce(max_by(destination, IF({done}, period, NULL)), min_by(origin, period)) AS airport"),
             F.expr(f"bool_or({done} AND rested > {minute}) AS is_busy"),
         )
         .where("NOT is_busy")
@@ -132,7 +144,7 @@ def _as_legs(flown: DataFrame) -> DataFrame:
 
 
 def _stints(lines: DataFrame, rest_minutes: int) -> DataFrame:
-    return lines.groupBy("line", "quarter").agg(
+    return lines.groupBy("line", "period").agg(
         F.col("line").alias("crew_number"),
         F.sum("minutes").alias("minutes"),
         F.min_by("origin", "departs").alias("origin"),

@@ -20,7 +20,7 @@ from tarmac.plans.crews.roles import FULL_CREW, flying_staff, with_crew_needs
 from tarmac.sources.loads import LoadJob, as_offered
 from tarmac.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# How many flights a spell draws per day and round, besides the one that lands soonest.
+# How many flights a spell draws per day and turn, besides the one that lands soonest.
 _DRAWS = 6
 
 _SPELL = ["employee_id", "crew_role", "since", "until"]
@@ -57,9 +57,9 @@ def free_crew_per_flight(timed: DataFrame, crews: DataFrame, employees: DataFram
 def fill_crew_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per vacancy, with an ``employee_id`` unless nobody of that role is left who could take it.
 
-    In each round every free spell bids for a few of the flights that it covers, each flight takes as many bidders
+    In each turn every free spell bids for a few of the flights that it covers, each flight takes as many bidders
     as it lacks, and the winners' spells are cut around their new flights. A spell that covers no open flight leaves
-    for good, and the rounds end when none is left. Every choice is a hash, so partitioning changes nothing.
+    for good, and the bidding ends when none is left. Every choice is a hash, so partitioning changes nothing.
     """
     shortages, _, start, end = _with_span(crew_shortages(timed, crews, employees))
     spells = free_spells(flying_staff(employees), duties(crews, timed), "employee_id", start, end).select(*_SPELL)
