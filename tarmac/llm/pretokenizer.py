@@ -56,11 +56,11 @@ class Pretokenizer:
         self._composed = np.array([[functions.index(_then(f, g)) for g in functions] for f in functions], np.uint8)
         self._begins = np.array([[_step(state, kind)[1] for kind in Kind] for state in State])
 
-        points = np.r_[0:0xD800, 0xE000:0x110000]
-        characters = pa.array(list(points.astype("<u4").tobytes().decode("utf-32-le")))
         self._kind = np.full(0x110000, Kind.SYMBOL, np.uint8)
-        self._kind[points[np.asarray(pc.utf8_is_alpha(characters))]] = Kind.LETTER
-        self._kind[points[np.asarray(pc.utf8_is_numeric(characters))]] = Kind.NUMBER
+        for points in np.array_split(np.r_[0:0xD800, 0xE000:0x110000], 32):
+            characters = pa.array(list(map(chr, points.tolist())))
+            self._kind[points[np.asarray(pc.utf8_is_alpha(characters))]] = Kind.LETTER
+            self._kind[points[np.asarray(pc.utf8_is_numeric(characters))]] = Kind.NUMBER
         self._kind[_WHITE_SPACE] = Kind.BLANK
 
     def piece_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
