@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from tarmac.llm.queries import quality_verdicts
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -23,7 +24,9 @@ def test_every_stage_takes_effect(spark, corpus, texts, library_encoding, monkey
     raw, clean, distinct, unlike, mixed = (rows_of(docs.select("doc_id", "text")) for docs in inputs)
     assert Counter(mixed) <= Counter(unlike) <= Counter(distinct) <= Counter(clean) <= Counter(raw) == Counter(texts)
 
-    assert not any(brute_force.text_statistics(text)[-1] for _, text in clean) and len(clean) >= 0.5 * len(raw)
+    assert not any(brute_force.text_statistics(text)[-1] for _, text in clean)
+    passed = quality_verdicts(spark, corpus).where("kept").select("doc_id")
+    assert_same_rows([row[:1] for row in clean], rows_of(passed))
     assert_same_rows([row[:1] for row in distinct], [row[:1] for row in brute_force.exact_duplicates(clean) if row[3]])
     kept = [row[:1] for row in brute_force.near_duplicates(distinct, 80) if row[3]]
     assert_same_rows([row[:1] for row in unlike], kept)
