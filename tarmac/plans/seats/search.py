@@ -28,8 +28,8 @@ ANSWER = ("flight_code", "first_seat", "first_seat_placement", "second_seat", "s
 
 def narrow_to_searches(searches: DataFrame, flights: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The directory of the flights that are searched for, and the bookings on those flights."""
-    directory = flight_directory(flights).join(searches.select(*FLIGHT_NAME).distinct(), list(FLIGHT_NAME), "left_semi")
-    return directory, bookings.join(directory, "flight_code", "left_semi")
+    searched = flights.join(searches.select(*FLIGHT_NAME).distinct(), list(FLIGHT_NAME), "left_semi")
+    return flight_directory(searched), bookings.join(searched, "flight_code", "left_semi")
 
 
 def prepare_answers(directory: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:

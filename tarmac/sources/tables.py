@@ -24,6 +24,9 @@ def without_redeliveries(rows: DataFrame, table: str) -> DataFrame:
     """Each row of an inbox once. A stored table keeps its repeated rows."""
     if table not in INBOXES:
         return rows
+    # Searches are so narrow that hashing whole rows beats sorting by key, and a later distinct can absorb it.
+    if table == "seat_requests" and not rows.isStreaming:
+        return rows.distinct()
     # Copies agree in every column. Naming the target as well lets a filter on it reach the scan.
     return rows.dropDuplicates([column for column in (INBOXES[table].key, "target_table") if column in rows.columns])
 
