@@ -113,29 +113,25 @@ def train(model: MaxEntModel, sequences: DataFrame, shards: int) -> MaxEntModel:
     drawn = sequences.select(F.xxhash64("doc_id", "symbols").alias("draw"), "symbols")
     dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(STEPS * shards)))
     for step in range(STEPS):
-        shared = sequences.sparkSession.sparkContext.broadcast(vars(model))
-        own = dealt.where(F.col("shard") % STEPS == step).distinct().repartition(4 * shards, "shard")
-        changes = own.groupBy("shard").applyInArrow(_descent(shared), "row bigint, seen bigint, change array<float>")
-        means = (F.sum(F.col("change")[at] * F.col("seen").cast("double")) / F.sum("seen") for at in range(WIDTH))
-        mixed = changes.groupBy("row").agg(F.sum("seen"), F.array(*means).cast("array<float>")).toArrow()
-        shared.destroy()
-
-        rows, seen, change = (column.combine_chunks() for column in mixed.columns)
-        model.seen[rows.to_numpy()] += seen.to_numpy()
-        model.weights[rows.to_numpy()] += change.flatten().to_numpy().reshape(-1, WIDTH)
+        _learn_together(model, dealt.where(F.col("shard") % STEPS == step).distinct(), shards)
     return model
 
 
-def _descent(shared: Broadcast):
-    def descend(shard: pa.Table) -> pa.Table:
-        before = MaxEntModel(**shared.value)
-        after = before.trained(*_unpack(shard.sort_by("draw")["symbols"].combine_chunks()))
-        rows = np.flatnonzero(after.seen != before.seen)
-        after.weights -= before.weights
-        change = cut_lists(after.weights[rows].ravel(), np.full(len(rows), WIDTH))
-        return pa.table({"row": rows, "seen": (after.seen - before.seen)[rows], "change": change})
+def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
+    shared = dealt.sparkSession.sparkContext.broadcast(vars(model))
 
-    return descend
+    def learn(shard: pa.Table) -> pa.Table:
+        symbols, sizes = _unpack(shard.sort_by("draw")["symbols"].combine_chunks())
+        rows, seen, change = MaxEntModel(**shared.value).learn(symbols, sizes)
+        return pa.table({"row": rows, "seen": seen, "change": cut_lists(change.ravel(), np.full(len(rows), WIDTH))})
+
+    tasks = dealt.repartition(4 * shards, "shard").groupBy("shard")
+    changes = tasks.applyInArrow(learn, "row bigint, seen bigint, change array<smallint>")
+    means = (F.rint(F.sum(F.col("change")[at] * F.col("seen")) / F.sum("seen")) for at in range(WIDTH))
+    mixed = changes.groupBy("row").agg(F.sum("seen"), F.array(*means).cast("array<smallint>"))
+    for rows, seen, change in (batch.columns for batch in mixed.toArrow().to_batches()):
+        model.update(rows.to_numpy(), seen.to_numpy(), change.flatten().to_numpy().reshape(-1, WIDTH))
+    shared.destroy()
 
 
 def _unpack(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:

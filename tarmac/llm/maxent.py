@@ -7,6 +7,7 @@ few short rows however large the corpus is.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -22,6 +23,10 @@ _HASH_BITS = 16
 _HISTORY = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 4096
 
+# Weights are kept and shipped as whole multiples of this, in a range in which those of a token add up within 16 bits.
+_UNIT = np.float32(2**-10)
+_LARGEST_WEIGHT = np.iinfo(np.int16).max // len(TEMPLATES)
+
 # A row's step shrinks with the square root of how often it was seen, and never exceeds its mean gradient by much.
 _LEARNING_RATE = 1.0
 _WARM_UP = 16
@@ -43,7 +48,7 @@ class MaxEntModel:
         counts = np.vstack([counts, counts.sum(axis=1)])
         rows = len(TEMPLATES) << _HASH_BITS
         bias = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(bias, np.zeros((rows, WIDTH), np.float32), np.zeros(rows, np.int64))
+        return cls(bias, np.zeros((rows, WIDTH), np.int16), np.zeros(rows, np.int64))
 
     def log_probabilities(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, for consecutive texts of the given sizes."""
@@ -55,9 +60,12 @@ class MaxEntModel:
                 result[batch] += np.log(chances.ravel()[answers])
         return result
 
-    def trained(self, symbols: np.ndarray, sizes: np.ndarray) -> "MaxEntModel":
-        """A copy after one pass of stochastic gradient descent over the symbols, in a fixed shuffled order."""
-        model = MaxEntModel(self.bias, self.weights.copy(), self.seen.copy())
+    def learn(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One pass of stochastic gradient descent over the symbols in a fixed shuffled order, made on a copy.
+
+        Returns the rows that it saw, how often, and the change to each.
+        """
+        model = MaxEntModel(self.bias, self.weights.astype(np.float32), self.seen.copy())
         sequence, places = _with_starts(symbols, sizes)
         np.random.default_rng(0).shuffle(places)
         for start in range(0, len(places), _BATCH_TOKENS):
@@ -65,7 +73,14 @@ class MaxEntModel:
                 gradient.ravel()[answers] -= 1
                 for rows in features:
                     model._descend(rows, gradient)
-        return model
+        rows = np.flatnonzero(model.seen != self.seen)
+        reached = np.rint(model.weights[rows]).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.int16)
+        return rows, (model.seen - self.seen)[rows], reached - self.weights[rows]
+
+    def update(self, rows: np.ndarray, seen: np.ndarray, change: np.ndarray) -> None:
+        """Apply what ``learn`` returned, or an average of that over several shards."""
+        self.seen[rows] += seen
+        self.weights[rows] += change
 
     def _predict(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         """For each factor: the rows of its features, its probabilities, and where in those the true outcomes are."""
@@ -74,10 +89,9 @@ class MaxEntModel:
         classes, members = np.divmod(before[0], WIDTH)
         for given, outcomes in ((np.full(len(places), WIDTH), classes), (classes, members)):
             features = [at << _HASH_BITS | _hash(context * (WIDTH + 1) + given) for at, context in enumerate(contexts)]
-            scores = self.bias.take(given, axis=0)
-            for rows in features:
-                scores += self.weights.take(rows, axis=0)
-            chances = np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+            scores = reduce(np.add, (self.weights.take(rows, axis=0) for rows in features)) * _UNIT
+            scores += self.bias.take(given, axis=0)
+            chances = np.exp(scores, out=scores)
             chances /= np.einsum("ij->i", chances)[:, None]
             yield features, chances, np.arange(len(places)) * WIDTH + outcomes
 
@@ -85,7 +99,7 @@ class MaxEntModel:
         earlier = self.seen[rows]
         np.add.at(self.seen, rows, 1)
         seen = self.seen[rows]
-        steps = (-_LEARNING_RATE / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
+        steps = (-_LEARNING_RATE / _UNIT / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
         # Read as complex numbers, two weights are added at a time, which halves the scattered writes.
         cells = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
         changes = (gradient * steps[:, None]).view(np.complex64)

@@ -23,7 +23,8 @@ def test_counts_are_exact_and_the_model_improves_on_them(spark, corpus, texts):
 
 def test_the_symbols_after_any_history_have_a_total_probability_of_one():
     symbols = np.random.default_rng(0).zipf(1.3, 20_000) % SYMBOLS
-    model = MaxEntModel.from_counts(np.bincount(symbols, minlength=SYMBOLS) + 0.5).trained(symbols, np.array([20_000]))
+    model = MaxEntModel.from_counts(np.bincount(symbols, minlength=SYMBOLS) + 0.5)
+    model.update(*model.learn(symbols, np.array([20_000])))
     continuations = np.column_stack([np.full((SYMBOLS, 3), [1, 2, 1]), np.arange(SYMBOLS)])
     chances = np.exp(model.log_probabilities(continuations.ravel(), np.full(SYMBOLS, 4))[3::4])
     assert chances.sum() == pytest.approx(1, abs=1e-4)
