@@ -111,9 +111,9 @@ def train(model: MaxEntModel, sequences: DataFrame, shards: int) -> MaxEntModel:
     neither on the input's partitions nor on retries.
     """
     drawn = sequences.select(F.xxhash64("doc_id", "symbols").alias("draw"), "symbols")
-    dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(STEPS * shards)))
+    dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw DIV {STEPS}, {shards}))"))
     for step in range(STEPS):
-        _learn_together(model, dealt.where(F.col("shard") % STEPS == step).distinct(), shards)
+        _learn_together(model, dealt.where(f"pmod(draw, {STEPS}) = {step}").distinct(), shards)
     return model
 
 
@@ -125,7 +125,7 @@ def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
         rows, seen, change = MaxEntModel(**shared.value).learn(symbols, sizes)
         return pa.table({"row": rows, "seen": seen, "change": cut_lists(change.ravel(), np.full(len(rows), WIDTH))})
 
-    tasks = dealt.repartition(4 * shards, "shard").groupBy("shard")
+    tasks = dealt.repartitionById(shards, "shard").groupBy("shard")
     changes = tasks.applyInArrow(learn, "row bigint, seen bigint, change array<smallint>")
     means = (F.rint(F.sum(F.col("change")[at] * F.col("seen")) / F.sum("seen")) for at in range(WIDTH))
     mixed = changes.groupBy("row").agg(F.sum("seen"), F.array(*means).cast("array<smallint>"))
