@@ -8,6 +8,7 @@ few short rows however large the corpus is.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -56,23 +57,30 @@ class MaxEntModel:
         result = np.zeros(len(places))
         for start in range(0, len(places), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for _, chances, answers in self._predict(sequence, places[batch]):
-                result[batch] += np.log(chances.ravel()[answers])
+            for _, scores, outcomes in self._factors(sequence, places[batch]):
+                result[batch] += scores.ravel()[np.arange(len(outcomes)) * WIDTH + outcomes]
+                result[batch] -= np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
         return result
 
     def learn(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One pass of stochastic gradient descent over the symbols in a fixed shuffled order, made on a copy.
 
         Returns the rows that it saw, how often, and the change to each.
+
+        A token's gradient is its true outcome less the model's distribution. One outcome that is drawn from that
+        distribution, by the Gumbel-max trick, estimates it without bias, so a step writes two weights per row.
         """
         model = MaxEntModel(self.bias, self.weights.astype(np.float32), self.seen.copy())
         sequence, places = _with_starts(symbols, sizes)
-        np.random.default_rng(0).shuffle(places)
+        dice = np.random.default_rng(len(places))
+        dice.shuffle(places)
+        noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
         for start in range(0, len(places), _BATCH_TOKENS):
-            for features, gradient, answers in model._predict(sequence, places[start : start + _BATCH_TOKENS]):
-                gradient.ravel()[answers] -= 1
+            for features, scores, outcomes in model._factors(sequence, places[start : start + _BATCH_TOKENS]):
+                scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
+                drawn = scores.argmax(axis=1)
                 for rows in features:
-                    model._descend(rows, gradient)
+                    model._descend(rows, outcomes, drawn)
         rows = np.flatnonzero(model.seen != self.seen)
         reached = np.rint(model.weights[rows]).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.int16)
         return rows, (model.seen - self.seen)[rows], reached - self.weights[rows]
@@ -82,28 +90,24 @@ class MaxEntModel:
         self.seen[rows] += seen
         self.weights[rows] += change
 
-    def _predict(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-        """For each factor: the rows of its features, its probabilities, and where in those the true outcomes are."""
+    def _factors(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+        """For the class and for the symbol within it: the rows of the features, all scores, and the true outcomes."""
         before = {distance: sequence[places - distance].astype(np.int64) for distance in range(_HISTORY + 1)}
         contexts = [sum(before[back] * (SYMBOLS + 1) ** at for at, back in enumerate(own)) for own in TEMPLATES]
-        classes, members = np.divmod(before[0], WIDTH)
-        for given, outcomes in ((np.full(len(places), WIDTH), classes), (classes, members)):
+        classes = before[0] // WIDTH
+        for given, outcomes in ((WIDTH, classes), (classes, before[0] - classes * WIDTH)):
             features = [at << _HASH_BITS | _hash(context * (WIDTH + 1) + given) for at, context in enumerate(contexts)]
-            scores = reduce(np.add, (self.weights.take(rows, axis=0) for rows in features)) * _UNIT
+            scores = reduce(iadd, (self.weights.take(rows, axis=0) for rows in features)) * _UNIT
             scores += self.bias.take(given, axis=0)
-            chances = np.exp(scores, out=scores)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield features, chances, np.arange(len(places)) * WIDTH + outcomes
+            yield features, scores, outcomes
 
-    def _descend(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+    def _descend(self, rows: np.ndarray, outcomes: np.ndarray, drawn: np.ndarray) -> None:
         earlier = self.seen[rows]
         np.add.at(self.seen, rows, 1)
         seen = self.seen[rows]
-        steps = (-_LEARNING_RATE / _UNIT / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
-        # Read as complex numbers, two weights are added at a time, which halves the scattered writes.
-        cells = rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-        changes = (gradient * steps[:, None]).view(np.complex64)
-        np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), changes.ravel())
+        steps = (_LEARNING_RATE / _UNIT / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
+        np.add.at(self.weights.ravel(), rows * WIDTH + outcomes, steps)
+        np.add.at(self.weights.ravel(), rows * WIDTH + drawn, -steps)
 
 
 def _hash(features: np.ndarray) -> np.ndarray:
