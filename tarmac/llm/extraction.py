@@ -36,9 +36,11 @@ _PRIOR = {
     "link_share": (0, -3, 0),
     "holds_headline": (0, 1, 1),
     "in_named_content": (0, 1, 0),
+    "prose_in_story": (0, 2, 0),
+    "beside_story": (0, -2, -1),
     "in_landmark": (0, 4, 1),
     "beside_landmark": (0, -4, -4),
-    "in_clutter": (0, -10, -10),
+    "in_clutter": (0, -12, -10),
 }
 
 # A parent that is all clutter or all content hardly ever has a child of another state.
@@ -118,40 +120,88 @@ class _Pages:
         for own, ignored in zip(np.split(marks, len(disguises)), disguises, strict=True):
             own[np.isin(own, ignored)] = Mark.NONE
 
-        self._roots = roots = np.repeat(offsets_of(sizes)[:-1], sizes)
-        self.forest = forest = Forest(parents + roots, depths)
+        self._roots = np.repeat(offsets_of(sizes)[:-1], sizes)
+        self.forest = forest = Forest(parents + self._roots, depths)
         self.is_text = self.shapes == Shape.TEXT
         self._chars, self._prose = forest.gathered(chars), forest.gathered(chars - linked)
-        self._share = self._prose / np.maximum(self._prose[roots], 1)
-        self._headline = forest.gathered(self.shapes == Shape.HEADLINE) > 0
         self._named = forest.inherited(marks == Mark.CONTENT)
+        self._headline = self._find_headline(marks)
+        self._holds_headline = forest.gathered(self._headline) > 0
+        self.in_clutter = forest.inherited(self._find_clutter(marks))
+        self._landmark = self._find_landmarks(marks)
+        self.in_landmark = forest.inherited(self._landmark)
+
+    def _page_best(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the largest of its page's values, none of which may be negative."""
+        best = np.zeros_like(values)
+        np.maximum.at(best, self._roots, values)
+        return best[self._roots]
+
+    def _find_headline(self, marks: np.ndarray) -> np.ndarray:
+        """Each page's first ``h1`` among those that are least likely to name the site or a box beside the article."""
+        rank = np.ones(len(marks), np.int64)
+        for mark, wanted in ((Mark.CLUTTER, False), (Mark.ARTICLE, True), (Mark.MAIN, True), (Mark.HEADER, False)):
+            rank = 2 * rank + (self.forest.inherited(marks == mark) == wanted)
+        rank[self.forest.inherited(marks == Mark.HEADER) & ~self._in_content(marks)] = 1
+        rank = (rank * len(marks) - np.arange(len(marks))) * (self.shapes == Shape.HEADLINE) * (self._chars > 0)
+        return (rank > 0) & (rank == self._page_best(rank))
+
+    def _in_content(self, marks: np.ndarray) -> np.ndarray:
+        return self.forest.inherited(np.isin(marks, (Mark.ARTICLE, Mark.MAIN, Mark.CONTENT)))
+
+    def _find_clutter(self, marks: np.ndarray) -> np.ndarray:
+        """The elements that are marked as clutter, the page's headers, and replies: articles within the article."""
+        forest, roots, is_article = self.forest, self._roots, marks == Mark.ARTICLE
+        own_header = forest.inherited(is_article) | (self._holds_headline & self._in_content(marks))
+        reply = is_article & ~self._holds_headline & forest.inherited(is_article & self._holds_headline)
+
+        # An element that wraps the article is no clutter, whatever it is called, as in class="sidebar-layout".
+        share = self._prose / np.maximum(self._prose[roots], 1)
+        articles, mains = forest.gathered(is_article), forest.gathered(marks == Mark.MAIN)
+        signs = articles + mains + forest.gathered(self._headline & ~forest.inherited(marks == Mark.HEADER))
+        wraps_all = (share > 0.9) & (signs == signs[roots])
+        wraps = (mains > 0) | wraps_all | (self._holds_headline & ((share > 0.5) | (articles > 0)))
+        return reply | (((marks == Mark.CLUTTER) | ((marks == Mark.HEADER) & ~own_header)) & ~wraps)
+
+    def _find_landmarks(self, marks: np.ndarray) -> np.ndarray:
+        """A page's article with the headline, or else all its articles, or else its main element."""
+        article = (marks == Mark.ARTICLE) & ~self.in_clutter
+        rank = np.select([article & self._holds_headline, article, marks == Mark.MAIN], [3, 2, 1], 0)
+        return (rank > 0) & (rank == self._page_best(rank))
 
-        # An element that wraps the article is no clutter, whatever it is called, as in class="with-sidebar".
-        articles, mains = forest.gathered(marks == Mark.ARTICLE), forest.gathered(marks == Mark.MAIN)
-        wraps_all = (self._share > 0.9) & (articles + mains == (articles + mains)[roots])
-        wraps = (mains > 0) | wraps_all | (self._headline & ((self._share > 0.5) | (articles > 0)))
-        page_header = (marks == Mark.HEADER) & ~forest.inherited(marks == Mark.ARTICLE)
-        self.in_clutter = forest.inherited(((marks == Mark.CLUTTER) | page_header) & ~wraps)
+    def _find_story(self, prose: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The smallest element around the headline with half as much more prose as the longest run of paragraphs."""
+        further = prose - self._page_best(prose * self._headline)
+        holds = (self.forest.gathered(self._headline & ~self.in_clutter) > 0) & (further > 0)
+        place = (1 + np.arange(len(prose))) * (holds & (2 * further >= self._page_best(runs)))
+        return (place > 0) & (place == self._page_best(place))
 
-        # The landmarks are a page's articles or, if it has none, its main element.
-        article = (marks == Mark.ARTICLE) & ~self.in_clutter
-        landmark = article | ((marks == Mark.MAIN) & (forest.gathered(article)[roots] == 0))
-        self.in_landmark, self._landmarks = forest.inherited(landmark), forest.gathered(landmark)
+    def _beside(self, chosen: np.ndarray) -> np.ndarray:
+        """The nodes that lie neither within nor around a chosen one, on the pages that have any."""
+        below = self.forest.gathered(chosen)
+        return (below[self._roots] > 0) & (below == 0) & ~self.forest.inherited(chosen)
 
     def features(self) -> np.ndarray:
-        running = self._share * (self.shapes <= Shape.PARAGRAPH)
-        paragraph_share = np.bincount(self.forest.parents, running, len(running))
+        """One row per node. Shares are of the prose outside clutter, so a long discussion cannot dwarf an article."""
+        forest = self.forest
+        prose = forest.gathered(self._prose * (self.is_text & ~self.in_clutter))
+        whole = np.maximum(prose[self._roots], 1)
+        runs = np.bincount(forest.parents, prose * (self.shapes <= Shape.PARAGRAPH), len(prose))
+        story = self._find_story(prose, runs)
+        link_share = (self._chars - self._prose) / np.maximum(self._chars, 1)
         columns = {
-            "constant": np.ones(len(running)),
+            "constant": np.ones(len(prose)),
             "is_text": self.is_text,
             "log_length": np.log1p(self._chars) / 5,
-            "page_share": self._share,
-            "paragraph_share": paragraph_share,
-            "link_share": (self._chars - self._prose) / np.maximum(self._chars, 1),
-            "holds_headline": self._headline,
+            "page_share": prose / whole,
+            "paragraph_share": runs / whole,
+            "link_share": link_share,
+            "holds_headline": self._holds_headline,
             "in_named_content": self._named,
+            "prose_in_story": forest.inherited(story) * (1 - link_share),
+            "beside_story": self._beside(story) & ~self.in_landmark,
             "in_landmark": self.in_landmark,
-            "beside_landmark": (self._landmarks[self._roots] > 0) & (self._landmarks == 0) & ~self.in_landmark,
+            "beside_landmark": self._beside(self._landmark) & ~forest.inherited(self._headline),
             "in_clutter": self.in_clutter,
         }
         return np.column_stack([columns[name] for name in _PRIOR])

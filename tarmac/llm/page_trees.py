@@ -52,6 +52,8 @@ _MARK_WORDS = {
 }
 _LANDMARKS = {"article": Mark.ARTICLE, "main": Mark.MAIN}
 
+# Class names that tell what an element is about or has beside it, and not what it is.
+_DESCRIPTIONS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -138,7 +140,7 @@ def _mark(tag: str, attributes: dict) -> Mark:
     words = {tag}
     for name in ("class", "id", "role"):
         if value := attributes.get(name):
-            words.update(map(str.lower, _NAME_PARTS.findall(value)))
+            words.update(map(str.lower, _NAME_PARTS.findall(_DESCRIPTIONS.sub("", value))))
     for mark, own in _MARK_WORDS.items():
         if not own.isdisjoint(words):
             landmark = _LANDMARKS.get(tag) or _LANDMARKS.get(attributes.get("role"))

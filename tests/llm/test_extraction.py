@@ -7,10 +7,11 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tarmac.llm.extraction import extract_main_text, fit_page_model
+from tarmac.llm.extraction import extract_main_text, fit_page_model, label_by_landmarks
 from tarmac.llm.queries import extract_page_texts
 from tarmac.llm.tree_model import Forest, TreeModel
 from tests.llm.corpora import odd_pages, prose, read_rows, write_corpus
+from tests.llm.layouts import ARTICLE_TEXT, layouts
 from tests.support import assert_same_rows, rows_of
 
 
@@ -28,17 +29,36 @@ def test_message_passing_gives_the_marginals_of_all_labellings():
     assert marginals == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
 
 
+def article_text(markup: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+@pytest.mark.parametrize("with_layouts", [False, True])
 @pytest.mark.parametrize("with_sample", [False, True])
-def test_every_page_gives_its_article(spark, folders, tmp_path, with_sample):
+def test_every_page_gives_its_article(spark, folders, tmp_path, with_sample, with_layouts):
     pages = odd_pages()
-    for *page, markup in read_rows(folders["sample"], "pages", "page_id", "url", "html") if with_sample else []:
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
-        pages.append((*page, markup, "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))))
+    if with_layouts:
+        pages += [(None, name, markup, ARTICLE_TEXT) for name, markup in layouts().items()]
+    if with_sample:
+        sample = read_rows(folders["sample"], "pages", "page_id", "url", "html")
+        pages += [(*page, markup, article_text(markup)) for *page, markup in sample]
     folder = write_corpus(tmp_path, ["text", "fields"], pages=[page[:3] for page in pages])
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in pages]
     assert_same_rows(rows_of(extract_page_texts(spark, folder)), expected)
 
 
+def test_unseen_pages_need_no_telling_tags_or_classes(spark, folders):
+    def unmarked(markup):
+        return re.sub(r"<(/?)(article|footer|nav)>", r"<\1div>", markup).replace(' class="ad"', "")
+
+    pages = read_rows(folders["sample"], "pages", "html")
+    model = fit_page_model(label_by_landmarks(spark.createDataFrame(pages[::2], "html string")))
+    unseen = [(unmarked(markup), article_text(markup)) for (markup,) in pages[1::2]]
+    extracted = extract_main_text(spark.createDataFrame(unseen, "html string, main_text string"), model)
+    assert extracted.where("text = main_text").count() >= 0.95 * len(unseen)
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert extract_page_texts(spark, write_corpus(tmp_path)).isEmpty()
 
