@@ -21,9 +21,11 @@ from tarmac.sources.scratch import materialize
 
 CLUTTER, CONTENT, MIXED = range(3)
 
-# The most labelled pages that a model is fitted to, and the most bytes of each. Extraction has no such bounds.
+# The most labelled pages that a model is fitted to, and the most bytes and levels of each: every step of the fit
+# sweeps all levels of the deepest. Extraction has no such bounds.
 MOST_EXAMPLES = 300
 LARGEST_EXAMPLE = 256 << 10
+DEEPEST_EXAMPLE = 100
 
 # What each feature says for clutter, content and a mix before any page is seen. Training starts here, and stays
 # near where the labelled pages are silent.
@@ -81,11 +83,13 @@ def label_by_landmarks(pages: DataFrame, most_examples: int = MOST_EXAMPLES) ->
 def fit_page_model(labelled: DataFrame, most_examples: int = MOST_EXAMPLES) -> TreeModel:
     """Fit the potentials to at most ``most_examples`` pages with ``html`` and their ``main_text``, a block per line.
 
-    Rows with a null are ignored and repeated rows count once. Without any, the result is the prior.
+    Rows with a null or beyond ``LARGEST_EXAMPLE`` or ``DEEPEST_EXAMPLE`` are ignored, and repeated rows count once.
+    Without any, the result is the prior.
     """
     usable = labelled.dropna(subset=["html", "main_text"]).select(*(text_of(n).alias(n) for n in ("html", "main_text")))
     small = F.greatest(F.octet_length("html"), F.octet_length("main_text")) <= LARGEST_EXAMPLE
     rows = bounded_sample(usable.where(small), most_examples).collect()
+    rows = [row for row in rows if PageTree(row["html"]).depth <= DEEPEST_EXAMPLE]
     prior = TreeModel(np.array([*_PRIOR.values()], float), np.array([_PRIOR_EDGE] * len(Shape), float))
     if not rows:
         return prior

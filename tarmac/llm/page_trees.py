@@ -78,6 +78,10 @@ class PageTree(HTMLParser):
         self.close()
         self._end_block()
 
+    @property
+    def depth(self) -> int:
+        return max(depth for _, depth, *_ in self.nodes)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _VOID:
             if tag == "br":

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tarmac.llm.extraction import extract_main_text, fit_page_model, label_by_landmarks
+from tarmac.llm.extraction import DEEPEST_EXAMPLE, extract_main_text, fit_page_model, label_by_landmarks
 from tarmac.llm.queries import extract_page_texts
 from tarmac.llm.tree_model import Forest, TreeModel
 from tests.llm.corpora import odd_pages, prose, read_rows, write_corpus
@@ -59,6 +59,11 @@ def test_unseen_pages_need_no_telling_tags_or_classes(spark, folders):
     assert extracted.where("text = main_text").count() >= 0.95 * len(unseen)
 
 
+def test_a_page_that_is_nested_too_deeply_is_not_learned_from(spark):
+    deep = spark.createDataFrame([("<div>" * DEEPEST_EXAMPLE + "text", "text")], "html string, main_text string")
+    assert (fit_page_model(deep).nodes == fit_page_model(deep.limit(0)).nodes).all()
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     assert extract_page_texts(spark, write_corpus(tmp_path)).isEmpty()
 
