@@ -66,8 +66,7 @@ def plan_crew_rosters(
     for period in _TRADING_PERIODS:
         stints = trade_lines(stints, period, start + period * period_minutes, crews_by_role)
 
-    season_minutes = F.sum("minutes").over(Window.partitionBy("crew_number")).alias("season_minutes")
-    crews = lines.join(stints.select("line", "period", "crew_number", season_minutes), ["line", "period"])
+    crews = lines.join(_busiest_first(stints), ["line", "period"])
     return _staffed(flown.join(crews.select("leg", "crew_number", "season_minutes"), "leg"), employees)
 
 
@@ -106,8 +105,9 @@ def lines_of_work(legs: DataFrame, rest_minutes: int) -> DataFrame:
 def trade_lines(stints: DataFrame, period: int, minute: int, crews_by_role: Sequence[int]) -> DataFrame:
     """Let crews trade what is left of their lines when a period starts at ``minute``.
 
-    Among the crews that are then rested at one airport and have the same roles filled, the one that has flown least
-    takes the most work. A stint is the part of a line in one period, and keeps its legs while its crew changes.
+    Among the crews that are then rested at one airport, those with fewer open roles take more work, and of those the
+    one that has flown least takes the most. A stint is the part of a line in one period, and keeps its legs while
+    its crew changes.
     """
     done = f"period < {period}"
     resting = (
@@ -121,11 +121,11 @@ def trade_lines(stints: DataFrame, period: int, minute: int, crews_by_role: Sequ
         .where("NOT is_busy")
     )
     gaps = " + ".join(f"int(crew_number > {crews})" for crews in crews_by_role)
-    loads = "stack(2, true, flown, false, -to_fly) AS (takes, load)"
-    sides = resting.selectExpr("airport", f"{gaps} AS gaps", "crew_number", loads)
+    loads = f"stack(2, true, {gaps}, flown, false, 0, -to_fly) AS (takes, gaps, load)"
+    sides = resting.selectExpr("airport", "crew_number", loads)
     trades = (
-        number_within(sides, ["airport", "gaps", "takes"], ["load", "crew_number"], "turn")
-        .groupBy("airport", "gaps", "turn")
+        number_within(sides, ["airport", "takes"], ["gaps", "load", "crew_number"], "turn")
+        .groupBy("airport", "turn")
         .agg(F.max_by("crew_number", "takes").alias("taker"), F.min_by("crew_number", "takes").alias("crew_number"))
     )
     new_crew = F.expr(f"IF({done}, crew_number, coalesce(taker, crew_number))")
@@ -153,6 +153,14 @@ def _stints(lines: DataFrame, rest_minutes: int) -> DataFrame:
     )
 
 
+def _busiest_first(stints: DataFrame) -> DataFrame:
+    """Number the crews anew by falling ``season_minutes``, so that the staff goes to those that fly most."""
+    stints = stints.withColumnRenamed("crew_number", "crew")
+    crews = stints.groupBy("crew").agg(F.sum("minutes").alias("season_minutes"))
+    crews = number_rows(crews, [F.desc("season_minutes"), "crew"], "crew_number")
+    return stints.join(crews, "crew").select("line", "period", "crew_number", "season_minutes")
+
+
 def _staffed(flown: DataFrame, employees: DataFrame) -> DataFrame:
     """Fill the crews in order of their numbers with each role's employees in order of their pay."""
     staff = number_within(flying_staff(employees), ["crew_role"], ["salary", "employee_id"], "pay_rank")

@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from tarmac.plans.crews import queries as crews
+from tarmac.plans.crews.planning import trade_lines
 from tarmac.plans.flights import queries as flights
 from tarmac.plans.seats import queries as seats
 from tarmac.streaming.demand import match_searches_to_requests
@@ -124,3 +125,12 @@ def test_two_crews_cover_a_season_only_if_one_rides_back_as_passengers(spark, tm
     plan = rows_of(crews.plan_crew_rosters(spark, write_tables(tmp_path, **timetable(*legs), employees=employees)))
     assert all(row.employee_id is not None for row in plan)
     assert [row.flight_code for row in plan if row.duty == "positioning"] == [3] * 12
+
+
+def test_a_full_crew_that_is_idle_takes_over_the_work_of_a_short_handed_one(spark):
+    stints = spark.createDataFrame(
+        [(1, 0, 1, 600, "BBB", "AAA", 900), (2, 1, 2, 60, "AAA", "BBB", 2000), (3, 1, 3, 60, "CCC", "AAA", 2000)],
+        "line int, period int, crew_number int, minutes int, origin string, destination string, rested int",
+    )
+    traded = trade_lines(stints, period=1, minute=1000, crews_by_role=[3, 3, 1])
+    assert_same_rows(rows_of(traded.select("line", "crew_number")), [(1, 1), (2, 1), (3, 3)])
