@@ -1,8 +1,9 @@
 """Removing passages that an earlier document holds too, by a depth-limited radix sort of all suffixes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import count, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -12,7 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import flat_bytes, ranges, run_offsets
+from tarmac.llm.arrays import flat_bytes, ranges, run_offsets, scramble
 from tarmac.llm.corpus import let, releasing_shuffles, text_of, unused_name, with_fields
 from tarmac.llm.suffixes import Segments, longest_run, window_hashes, window_runs
 from tarmac.sources.scratch import materialize, materialize_measured
@@ -25,17 +26,22 @@ BUCKET_SUFFIXES = 4 << 20
 # The most buckets, and thereby the size in bits of the map of crowded buckets that tasks receive.
 _MOST_BUCKETS = 1 << 26
 
+# The most blocks that a portion of segments is cut into. With more, they would hold too few segments to compress or
+# to repay their handling, so a larger number of buckets is reached digit by digit, in several passes.
+FAN_OUT = 1 << 13
+
 # A bucket is crowded if it has this many times the usual number of segments.
 _CROWDED = 2
 
 _LAST_ID = (1 << 63) - 1
 _REPEATS = "doc bigint, variant bigint, start int, end int"
+_DEALT = f"bucket bigint, places binary, text binary, {_REPEATS}"
 _BLOCKS = {"bucket": pa.int64(), "places": pa.binary(), "text": pa.binary()}
 
 
 @releasing_shuffles
 def remove_repeated_passages(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+    docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each byte within a string of ``window_bytes`` that a document with a smaller ``doc_id`` holds too.
 
@@ -46,6 +52,8 @@ def remove_repeated_passages(
     repeated rows get the same result. An empty table stays empty. Other columns pass through, unless an added
     column has their name. Long texts are dealt out in portions like any others.
     """
+    if min(window_bytes, bucket_suffixes) < 1 or fan_out < 2:
+        raise ValueError("Windows and buckets cannot be empty, and the fan-out must be at least 2")
     key, variant, spans = (unused_name(docs, name) for name in ("key", "variant", "spans"))
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)))
     fingerprint = F.xxhash64(text_of())
@@ -59,7 +67,7 @@ def remove_repeated_passages(
 
     texts = keyed.select(key, variant, text_of()).toDF("doc", "variant", "text")
     buckets = min(ceil((measured["size"] or 1) / bucket_suffixes), _MOST_BUCKETS)
-    repeats = _BucketSort(window_bytes, buckets, bucket_suffixes).find_repeats(texts)
+    repeats = _BucketSort(window_bytes, buckets, bucket_suffixes, fan_out).find_repeats(texts)
     found = materialize(_merge_overlaps(repeats)).toDF(key, variant, spans)
 
     removed = F.coalesce(F.col(spans), F.array())
@@ -97,17 +105,27 @@ class _BucketSort:
     depth: int
     buckets: int
     bucket_suffixes: int
+    fan_out: int
     crowded: np.ndarray = field(default=None, repr=False)
 
     @property
     def usual_segments(self) -> int:
         return ceil(2 * self.bucket_suffixes / (longest_run(self.depth) + 1))
 
+    @property
+    def strides(self) -> list[int]:
+        """How many neighbouring buckets travel together in each pass. In the last, each travels alone."""
+        passes = next(passes for passes in count(1) if self.fan_out**passes >= self.buckets)
+        return [ceil(self.buckets ** (1 / passes)) ** digit for digit in reversed(range(passes))]
+
     def find_repeats(self, texts: DataFrame) -> DataFrame:
         """The stretches of each text that are covered by windows of earlier documents. They may overlap.
 
         A first scan finds the buckets that a frequent minimizer would crowd. Their windows are dealt out one by
         one, by their whole content, and the copies of one window are merged before they are shuffled.
+
+        Which copies are merged depends on the order of the rows, so every pass sorts what it reads. A task that is
+        run again then sends each receiver exactly what the lost one did.
         """
         sizes = texts.select("text").mapInArrow(self._measure, "bucket bigint, runs bigint")
         sizes = sizes.groupBy("bucket").agg(F.sum("runs").alias("runs"))
@@ -116,9 +134,13 @@ class _BucketSort:
         crowded = np.zeros(self.buckets // 64 + 1, np.int64)
         crowded[words[0].to_numpy()] = words[1].to_numpy()
 
-        deal = replace(self, crowded=crowded)._deal
-        dealt = texts.mapInArrow(deal, f"bucket bigint, places binary, text binary, {_REPEATS}")
+        first, *later = self.strides
+        deal = partial(replace(self, crowded=crowded)._deal_texts, first)
+        dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, _DEALT)
         tasks = min(self.buckets, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        for stride in later:
+            gathered = dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket", "places")
+            dealt = gathered.mapInArrow(partial(self._deal_blocks, stride), _DEALT)
         return dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(self._sort, _REPEATS)
 
     def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -130,7 +152,7 @@ class _BucketSort:
                 buckets, runs = np.unique(self._bucket_of(np.concatenate(hashes)), return_counts=True)
                 yield pa.record_batch({"bucket": buckets, "runs": runs})
 
-    def _segments(self, batch: pa.RecordBatch) -> Iterator[tuple[Segments, np.ndarray]]:
+    def _segments(self, batch: pa.RecordBatch) -> Iterator[Segments]:
         data, offsets = flat_bytes(batch["text"])
         docs, variants = batch["doc"].to_numpy(), batch["variant"].to_numpy()
         for runs in window_runs(data, offsets, self.depth):
@@ -141,24 +163,44 @@ class _BucketSort:
                 singles = alone, np.ones_like(alone), window_hashes(data, alone, self.depth)
                 runs = [np.concatenate([run[~crowded], single]) for run, single in zip(runs, singles, strict=True)]
             if len(starts):
-                yield Segments.cut(data, offsets, docs, variants, runs, self.depth)
+                yield Segments.cut(data, offsets, docs, variants, runs, self.depth, self.buckets)
+
+    def _deal_texts(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._deal(stride, (segments for batch in batches for segments in self._segments(batch)))
+
+    def _deal_blocks(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompressor = zstandard.ZstdDecompressor()
+
+        def unpacked() -> Iterator[Segments | pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pc.is_null(batch["text"]))
+                for block in batch.select(list(_BLOCKS)).drop_null().to_pylist():
+                    yield Segments.unpack(block["places"], block["text"], self.depth, decompressor)
+
+        return self._deal(stride, unpacked())
 
-    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _deal(self, stride: int, parts: Iterable[Segments | pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Gather segments into portions and cut those into blocks. Repeats that an earlier pass found go through."""
         held, size = [], 0
-        for batch in batches:
-            for segments, hashes in self._segments(batch):
-                held.append((segments, hashes))
-                size += len(segments)
-                if size >= self.usual_segments:
-                    yield from self._blocks(held)
-                    held, size = [], 0
+        for part in parts:
+            if isinstance(part, pa.RecordBatch):
+                yield part
+                continue
+            held.append(part)
+            size += len(part)
+            if size >= self.usual_segments:
+                yield from self._blocks(Segments.join(held), stride)
+                held, size = [], 0
         if held:
-            yield from self._blocks(held)
+            yield from self._blocks(Segments.join(held), stride)
+
+    def _blocks(self, segments: Segments, stride: int) -> list[pa.RecordBatch]:
+        """One packed block per ``stride`` buckets. A segment that is a known copy travels as a repeat, without text.
 
-    def _blocks(self, parts: list[tuple[Segments, np.ndarray]]) -> list[pa.RecordBatch]:
-        """One packed block per bucket. A segment that is known to be a copy travels as a repeat, without its text."""
-        segments = Segments.join([segments for segments, _ in parts])
-        buckets = self._bucket_of(np.concatenate([hashes for _, hashes in parts]))
+        Each portion addresses another one of those buckets, so that many tasks share them in the next pass.
+        """
+        salt = int(scramble(segments.places["doc"] ^ segments.places["start"]).sum()) % stride
+        buckets = segments.places["bucket"] // stride * stride + salt
         copies = segments.copies()
         known = pa.table(self._stretches(segments.places[copies]))
         known = known.append_column("bucket", [segments.places["doc"][copies]])

@@ -19,9 +19,11 @@ _MINIMIZER_BYTES = 12
 # Windows are hashed in stretches of this many, which stay in the processor's cache.
 _STRETCH = 1 << 16
 
-# Where a segment comes from: its document, its first byte there, and its number of windows. ``lane`` is a further
-# hash that equal windows share, by which a bucket is sorted in small parts.
-_PLACE = np.dtype([("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("windows", "i4"), ("lane", "u1")])
+# Where a segment comes from: its document, its first byte there, and its number of windows. ``bucket`` is where it
+# goes, and ``lane`` is a further hash that equal windows share, by which a bucket is sorted in small parts.
+_PLACE = np.dtype(
+    [("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("windows", "i4"), ("bucket", "i4"), ("lane", "u1")]
+)
 _LANE_BITS = 7
 
 
@@ -105,8 +107,8 @@ class Segments:
     depth: int
 
     @classmethod
-    def cut(cls, data, offsets, docs, variants, runs, depth: int) -> tuple["Segments", np.ndarray]:
-        """The segments for some ``window_runs`` over the given documents, and the hash of each."""
+    def cut(cls, data, offsets, docs, variants, runs, depth: int, buckets: int) -> "Segments":
+        """The segments for some ``window_runs`` over the given documents, each bound for the bucket of its hash."""
         starts, lengths, hashes = runs
         most = longest_run(depth)
         parts = -(-lengths // most)
@@ -117,10 +119,11 @@ class Segments:
         places = np.empty(len(starts), _PLACE)
         places["doc"], places["variant"], places["start"] = docs[owners], variants[owners], starts - offsets[owners]
         places["windows"], places["lane"] = np.minimum(lengths[run] - skipped, most), hashes >> (64 - _LANE_BITS)
+        places["bucket"] = hashes % buckets
         filled = _filled(places, depth)
         low, width = starts.min(), filled.shape[1]
         padded = np.concatenate([data[low : starts.max() + width], np.zeros(width, np.uint8)])
-        return cls(places, sliding_window_view(padded, width)[starts - low] * filled, depth), hashes
+        return cls(places, sliding_window_view(padded, width)[starts - low] * filled, depth)
 
     @classmethod
     def join(cls, parts: Sequence["Segments"]) -> "Segments":

@@ -13,7 +13,7 @@ from tarmac.llm import exact_dedup
 from tarmac.llm.minhash import HammingIndex
 from tarmac.llm.near_dedup import find_near_duplicates
 from tarmac.llm.queries import exact_duplicates, near_duplicates, repeated_passages
-from tarmac.llm.substring_dedup import remove_repeated_passages
+from tarmac.llm.substring_dedup import FAN_OUT, remove_repeated_passages
 from tarmac.llm.suffixes import equal_suffixes
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
@@ -77,9 +77,9 @@ def test_repeated_passages(spark, corpus, texts):
     assert_same_rows(rows_of(repeated_passages(spark, corpus)), brute_force.repeated_passages(texts))
 
 
-@pytest.mark.parametrize("depth", [7, 50])
-def test_a_line_in_every_document_crowds_buckets_but_changes_nothing(spread_spark, depth):
+@pytest.mark.parametrize(("depth", "fan_out"), [(7, FAN_OUT), (50, FAN_OUT), (50, 16), (7, 5)])
+def test_crowded_buckets_and_further_passes_change_nothing(spread_spark, depth, fan_out):
     docs = [(seed * 37 % 400, f"{prose(seed, 6)} {prose(0, 12)} {prose(-seed - 1000, 3)}") for seed in range(400)]
-    cleaned = rows_of(remove_repeated_passages(table(spread_spark, docs), depth, bucket_suffixes=500))
+    cleaned = rows_of(remove_repeated_passages(table(spread_spark, docs), depth, bucket_suffixes=500, fan_out=fan_out))
     found = [(r.doc_id, *r[2:4], len(r.removed_spans), brute_force.sha256(r.kept_bytes)) for r in cleaned]
     assert_same_rows(found, brute_force.repeated_passages(docs, depth))
