@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup
 from tarmac.operators.verdicts import accepted, is_accepted, with_reason
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The most rows of one group that are numbered in a single task.
 LARGEST_WINDOW = 100_000
@@ -31,17 +31,20 @@ def number_rows(
     The columns in ``drop`` serve only for sorting and are not written.
     """
     counted = F.lit(True) if where is None else where
-    ranged = materialize(
+    ranged, measured = materialize_measured(
         rows.withColumn("_counted", counted)
         .repartitionByRange(*order_by)
         .sortWithinPartitions(F.desc("_counted"), *order_by)
         .selectExpr(
             "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_POSITION_MASK} AS _position"
         )
-        .drop(*drop)
+        .drop(*drop),
+        last=F.max("_range"),
     )
-    sizes = dict(ranged.where("_counted").groupBy("_range").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    # No number depends on the size of the last range.
+    last = measured["last"] or 0
+    sizes = dict(ranged.where(f"_counted AND _range < {last}").groupBy("_range").count().collect()) if last else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(last)), initial=1)
     number = F.expr(f"IF(_counted, get(array({', '.join(map(str, firsts))}), _range) + _position, NULL)")
     return ranged.withColumn(name, number).drop("_counted", "_range", "_position")
 
@@ -59,10 +62,10 @@ def number_within(
     way each partition of the result holds one range of groups, which keeps partitioned writes to few files.
     """
     group_by = list(group_by)
-    rows = materialize(rows)
+    rows, count = materialize_counted(rows)
     large = rows.groupBy(*group_by).count().where(F.col("count") > largest_window).select(*group_by)
     position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by)).cast("bigint")
-    if large.isEmpty():
+    if count <= largest_window or large.isEmpty():
         return rows.repartitionByRange(*group_by).withColumn(name, position)
 
     large = materialize(large)
