@@ -18,6 +18,9 @@ from tarmac.llm.pretokenizer import Pretokenizer
 # Pieces up to this size are merged side by side in arrays. A longer one would hold up the others, and takes a heap.
 _SHORT_BYTES = 32
 
+# A huge text is scanned and merged in stretches of this size, which bounds the temporary arrays.
+STRETCH_BYTES = 2 << 20
+
 _NO_MERGE = (1 << 31) - 1
 
 
@@ -27,18 +30,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and the byte at which each token starts as ``token_offsets``.
 
     There are no special tokens. A null or empty text has no tokens, every row is encoded on its own, and an empty
     table stays empty. Other columns pass through, unless an added column has their name.
     """
+    if stretch_bytes < 1:
+        raise ValueError("A stretch needs at least one byte")
     pretokenizer, merger = Pretokenizer(), PairMerger(ranks)
     cache = SliceCache(merger.merge)
 
     def encode(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        ids, counts = cache(data, pretokenizer.piece_starts(data, offsets), offsets)
+        parts = [cache(*stretch) for stretch in pretokenizer.stretches(data, offsets, stretch_bytes)]
+        ids, counts = np.concatenate([ids for ids, _ in parts]), sum(counts for _, counts in parts)
         starts = offsets_of(merger.token_bytes[ids])[:-1] - np.repeat(offsets[:-1], counts)
         return struct_of(token_ids=cut_lists(ids, counts), token_offsets=cut_lists(starts.astype(np.int32), counts))
 

@@ -8,6 +8,7 @@ Each code point gets a class, and each class is a function from the states of a
 Composing functions is associative, so a parallel prefix scan gives the state at every position at once.
 """
 
+from collections.abc import Iterator
 from enum import IntEnum
 
 import numpy as np
@@ -21,6 +22,9 @@ State = IntEnum("State", "BETWEEN SYMBOLS LETTERS NUMBERS BLANKS SPACE ONE_TO_GO
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# A class depends on no more code points than this, its own included.
+_SIGHT = 1 + max(map(len, _CONTRACTIONS))
+
 # The code points with Unicode's White_Space property.
 _WHITE_SPACE = np.r_[0x09:0x0E, 0x20, 0x85, 0xA0, 0x1680, 0x2000:0x200B, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -82,6 +86,26 @@ class Pretokenizer:
         before[firsts] = State.BETWEEN
         return first_bytes[_look_up(self._begins, before, kinds)]
 
+    def stretches(self, data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Scan the texts about ``size`` bytes at a time. Yields each stretch's bytes, piece starts and offsets.
+
+        A stretch ends between two pieces. Those that lie within sight of where the scan stopped are left to the next.
+        """
+        low, reach = 0, size
+        while low + reach < len(data):
+            high = low + reach
+            while data[high] & 0xC0 == 0x80:
+                high -= 1
+            starts = self.piece_starts(data[low:high], offsets.clip(low, high) - low)
+            if len(starts) <= _SIGHT:
+                reach *= 2
+                continue
+            high = low + starts[-_SIGHT]
+            yield data[low:high], starts[:-_SIGHT], offsets.clip(low, high) - low
+            low, reach = high, size
+        rest = offsets.clip(low) - low
+        yield data[low:], self.piece_starts(data[low:], rest), rest
+
     def _classify(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The class of each code point. Looking ahead stops at the end of its text."""
         kinds = self._kind.take(points)

@@ -58,6 +58,24 @@ def test_the_scan_cuts_like_the_pattern_and_merges_like_the_library(pretokenizer
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@many_examples
+@given(batch=awkward_texts, size=st.integers(1, 30))
+def test_stretches_hold_the_pieces_of_the_whole_texts(pretokenizer, batch, size):
+    found = [[] for _ in batch]
+    for data, starts, offsets in pretokenizer.stretches(*flat_bytes(pa.array(batch, pa.string())), size):
+        pieces = cut_bytes(data, np.append(starts, len(data))).to_pylist()
+        for owner, piece in zip(np.searchsorted(offsets, starts, "right") - 1, pieces, strict=True):
+            found[owner].append(piece.decode())
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in batch]
+
+
+def test_texts_of_many_stretches_encode_like_the_library(spark, ranks, library_encoding):
+    batch = [prose(1, 500), "", "a" * 900, "we'll 中文，  \n" * 80]
+    docs = spark.createDataFrame([(text,) for text in batch], "text string").coalesce(1)
+    encoded = rows_of(encode_texts(docs, ranks, stretch_bytes=64))
+    assert [row.token_ids for row in encoded] == list(map(library_encoding.encode_ordinary, batch))
+
+
 def test_whole_texts_encode_like_the_library_and_decode_again(spark, corpus, texts, library_encoding):
     encoded = [(doc_id, text or "", library_encoding.encode_ordinary(text or "")) for doc_id, text in texts]
     expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded]
