@@ -3,9 +3,12 @@
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tarmac.catalog import plain_sql
+
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
@@ -88,6 +91,13 @@ def write_corpus(folder: Path, extra_columns=(), **rows) -> str:
     return str(folder)
 
 
+def stated_rows(folder: str, name: str) -> list[tuple]:
+    """What the SQL file of that name returns in DuckDB for the folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
+        return connection.sql(plain_sql(name)).fetchall()
+
+
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in rows.to_pylist()]

@@ -16,7 +16,7 @@ from tarmac.llm.queries import exact_duplicates, near_duplicates, repeated_passa
 from tarmac.llm.substring_dedup import FAN_OUT, remove_repeated_passages
 from tarmac.llm.suffixes import equal_suffixes
 from tests.llm import brute_force
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import edited, prose, stated_rows
 from tests.support import assert_same_rows, rows_of
 
 
@@ -25,7 +25,9 @@ def table(spark, docs):
 
 
 def test_exact_duplicates(spark, corpus, texts):
-    assert_same_rows(rows_of(exact_duplicates(spark, corpus)), brute_force.exact_duplicates(texts))
+    rows = rows_of(exact_duplicates(spark, corpus))
+    assert_same_rows(rows, brute_force.exact_duplicates(texts))
+    assert_same_rows(rows, stated_rows(corpus, "exact_duplicates"))
 
 
 def test_names_are_ranks_and_survive_colliding_addresses(spark, monkeypatch):
@@ -38,7 +40,9 @@ def test_names_are_ranks_and_survive_colliding_addresses(spark, monkeypatch):
 
 
 def test_near_duplicates(spark, corpus, texts):
-    assert_same_rows(rows_of(near_duplicates(spark, corpus)), brute_force.near_duplicates(texts, 85))
+    rows = rows_of(near_duplicates(spark, corpus))
+    assert_same_rows(rows, brute_force.near_duplicates(texts, 85))
+    assert_same_rows(rows, stated_rows(corpus, "near_duplicates"))
 
 
 def test_no_link_is_lost_in_groups_of_many_tiles(spread_spark):
@@ -74,7 +78,9 @@ def test_the_radix_sort_orders_and_groups_the_repeated_windows(data, depth):
 
 
 def test_repeated_passages(spark, corpus, texts):
-    assert_same_rows(rows_of(repeated_passages(spark, corpus)), brute_force.repeated_passages(texts))
+    rows = rows_of(repeated_passages(spark, corpus))
+    assert_same_rows(rows, brute_force.repeated_passages(texts))
+    assert_same_rows(rows, stated_rows(corpus, "repeated_passages"))
 
 
 @pytest.mark.parametrize(("depth", "fan_out"), [(7, FAN_OUT), (50, FAN_OUT), (50, 16), (7, 5)])
