@@ -87,11 +87,12 @@ def result(runner, dataset, request):
 
 def pytest_configure(config):
     config.addinivalue_line("markers", "runs(name): the entry point whose rows the `result` fixture holds")
+    config.addinivalue_line("markers", "alone: disturbs every job in the session, so it waits for all other tests")
 
 
 def pytest_collection_modifyitems(items):
-    """Tests that wait for the runner come last, so that the others run in the meantime."""
-    items.sort(key=lambda item: _wanted_result(item) is not None)
+    """Tests that wait for the runner come late, so that the others run in the meantime."""
+    items.sort(key=lambda item: (item.get_closest_marker("alone") is not None, _wanted_result(item) is not None))
 
 
 def _wanted_result(item):

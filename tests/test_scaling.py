@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.catalog import entry_points
 from tarmac.operators.joins import lookup
+from tarmac.operators.numbering import number_rows
 from tarmac.plans.crews.duties import crew_rosters
 from tarmac.plans.crews.vacancies import fill_crew_vacancies
 from tarmac.plans.flights.network import airport_reachability
@@ -19,6 +20,7 @@ from tarmac.session import apply_defaults
 from tarmac.sources.schemas import TABLES
 from tarmac.sources.tables import Tables
 from tarmac.streaming.demand import match_searches_to_requests
+from tests.faults import losing_map_outputs
 from tests.support import assert_same_rows, rows_of
 
 
@@ -37,6 +39,16 @@ def test_a_hot_key_is_split_even_against_an_aggregated_table(spread_spark, capsy
     assert "skew=true" in plan_of(joined, capsys)
 
 
+@pytest.mark.alone
+def test_numbers_stay_dense_when_shuffle_outputs_are_lost(spread_spark):
+    values = spread_spark.range(0, 30_000, numPartitions=4).selectExpr("id * 7 % 10000 AS value").distinct()
+    with losing_map_outputs(spread_spark) as recomputed:
+        # A quick stage can read an output before it is lost.
+        for _ in takewhile(lambda _: not recomputed, range(20)):
+            assert_same_rows(rows_of(number_rows(values, ["value"], "number")), [(n, n + 1) for n in range(10_000)])
+    assert recomputed
+
+
 @pytest.mark.parametrize(
     "name",
     ["find_seat_pairs", "vacant_seat_blocks", "return_flight_options", "traveller_flight_clashes", "crew_rosters"],
