@@ -1,19 +1,18 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, followed by one end. The most frequent
-words are symbols of their own, and every other word belongs to a symbol that it shares with words of a similar
-spelling. The model predicts the symbol from the history, and a word takes its share of the symbol by its smoothed
-count, with room for one unseen word. So the vocabulary is open and grows with the corpus, but the weights do not.
+Tokens are the words between ASCII white space, with A to Z in lower case, followed by one end. Every token seen in
+training is a symbol of its own, its rank by count, both as the target and in the history. Training cannot tell where
+unseen words occur, so they keep their smoothed share after any history. The vocabulary stays a Spark table, and grows
+with the corpus.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log10
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +24,19 @@ from tarmac.llm.arrays import (
     offsets_of,
     per_text,
     run_sums,
-    scramble,
     struct_of,
     text_portions,
 )
+from tarmac.llm.class_tree import WIDTH
 from tarmac.llm.corpus import releasing_shuffles, text_of, with_fields
-from tarmac.llm.maxent import SYMBOLS, WIDTH, MaxEntModel
+from tarmac.llm.maxent import UNSEEN, MaxEntModel
+from tarmac.operators.numbering import number_rows
 from tarmac.sources.scratch import materialize, materialize_measured
 
 # Added to every count, and the count of an unseen word.
 SMOOTHING = 0.5
 
-# The most words whose counts are broadcast, and the most bytes of each. All other words are joined to their counts.
+# The most words whose symbols are broadcast, and the most bytes of each. All other words are joined to their symbols.
 COMMON_WORDS = 1 << 18
 _LONGEST_COMMON = 64
 
@@ -44,9 +44,10 @@ _LONGEST_COMMON = 64
 SHARD_TOKENS = 4_000_000
 STEPS = 4
 
-# Symbol 0 is the end of a text. Single words follow, and the groups of other words take the upper half.
-_END = 0
-_FIRST_GROUP = SYMBOLS // 2
+# A text is kept in two bytes per token. Two values are marks, which stand for the next entry of one of its two lists:
+# the symbols of common words that are too wide for two bytes, and the symbols of the words that were joined.
+_WIDE, _RARE = 0xFFFE, 0xFFFF
+_SEQUENCE = ("symbols", "wide_symbols", "rare_symbols")
 
 _PORTION_BYTES = 4 << 20
 
@@ -66,51 +67,55 @@ def score_documents(
     documents every word is unknown, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of().alias("text"))
-    counted = texts.where("NOT held_out").select("text").mapInArrow(_count, "word string, group int, count bigint")
+    counted = texts.where("NOT held_out").select("text").mapInArrow(_count, "word string, count bigint")
     counts, totals = materialize_measured(
-        counted.groupBy("word", "group").agg(F.sum("count").alias("count")), tokens=F.sum("count"), words=F.count("*")
+        counted.groupBy("word").agg(F.sum("count").alias("count")), tokens=F.sum("count"), words=F.count("*")
     )
-    train_tokens = totals["tokens"] or 0
+    train_tokens, unseen = totals["tokens"] or 0, totals["words"]
+    unseen_share = SMOOTHING / (train_tokens + SMOOTHING * (totals["words"] + 1))
+    ranked = number_rows(counts, [F.desc("count"), "word"], "rank").selectExpr("word", "count", "rank - 1 AS symbol")
+    runs = np.array(sorted(counts.groupBy("count").count().collect(), reverse=True) or [(0, 1)], np.int64)
 
-    context = docs.sparkSession.sparkContext
-    vocabulary = _Vocabulary.choose(counts, common_words)
-    encoded = _encode(texts, context.broadcast(vars(vocabulary)))
+    encoded = _encode(texts, ranked, _Vocabulary.choose(ranked, common_words, unseen))
     shards = max(ceil(train_tokens / STEPS / shard_tokens), 1)
-    model = train(MaxEntModel.from_counts(vocabulary.mass), encoded.where("NOT held_out"), shards)
-    shared, log_mass = context.broadcast(vars(model)), np.log(vocabulary.mass)
-
-    def score_symbols(sequences: pa.Array) -> pa.Array:
-        symbols, sizes = _unpack(sequences)
-        per_count = MaxEntModel(**shared.value).log_probabilities(symbols, sizes) - log_mass[symbols]
-        return pa.array(run_sums(per_count, sizes) / np.log(10))
-
-    # Both scores multiply the smoothed counts of all tokens, and differ in what they divide them by.
-    rare = encoded.selectExpr("row", "explode(rare_words) AS word").join(counts, "word").groupBy("row")
-    rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"))
-    scored = encoded.withColumn("symbol_score", per_text(score_symbols, "double", F.col("symbols")))
-    scored = scored.drop("symbols", "rare_words").join(rare, "row", "left").fillna(0, ["n_rare", "rare_gain"])
-    log_counts = F.col("n_tokens") * log10(SMOOTHING) + F.col("common_gain") + F.col("rare_gain")
-    score = log_counts + F.col("symbol_score")
-    return scored.select(
+    model = train(MaxEntModel.from_counts(runs[:, 0] + SMOOTHING, runs[:, 1]), encoded.where("NOT held_out"), shards)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double, score double")
+    def score(sequences: pa.Array) -> pa.Array:
+        trained = MaxEntModel(**shared.value)
+        symbols, sizes = _unpack(*sequences.flatten())
+        known = symbols != unseen
+        shares = run_sums(np.log10(np.where(known, 1 - unseen_share, unseen_share)), sizes)
+        by_count = known * trained.tree.log_priors[trained.tree.runs_of(symbols * known)]
+        by_model = trained.log_probabilities(np.where(known, symbols, UNSEEN), sizes)
+        return struct_of(
+            n_tokens=sizes,
+            n_known=run_sums(known, sizes),
+            base_score=shares + run_sums(by_count, sizes) / np.log(10),
+            score=shares + run_sums(by_model, sizes) / np.log(10),
+        )
+
+    return with_fields(encoded, score(F.struct(*_SEQUENCE))).select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_common") + F.col("n_rare")).alias("n_known"),
+        "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log10(train_tokens + SMOOTHING * (totals["words"] + 1))).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
 def train(model: MaxEntModel, sequences: DataFrame, shards: int) -> MaxEntModel:
-    """Learn from all ``symbols`` once, by iterative parameter mixing.
+    """Learn from all ``sequences`` once, by iterative parameter mixing.
 
     In each step, ``shards`` tasks descend from the same weights on documents of their own. Spark averages their
-    changes to each row by how often they saw it. A hash deals out and orders the documents, so the model depends
-    neither on the input's partitions nor on retries.
+    changes to each row by how often they saw it. The hash ``draw`` deals out and orders the documents, so the model
+    depends neither on the input's partitions nor on retries.
     """
-    drawn = sequences.select(F.xxhash64("doc_id", "symbols").alias("draw"), "symbols")
+    drawn = sequences.select("draw", *_SEQUENCE)
     dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw DIV {STEPS}, {shards}))"))
     for step in range(STEPS):
         _learn_together(model, dealt.where(f"pmod(draw, {STEPS}) = {step}").distinct(), shards)
@@ -121,7 +126,8 @@ def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
     shared = dealt.sparkSession.sparkContext.broadcast(vars(model))
 
     def learn(shard: pa.Table) -> pa.Table:
-        symbols, sizes = _unpack(shard.sort_by("draw")["symbols"].combine_chunks())
+        shard = shard.sort_by("draw")
+        symbols, sizes = _unpack(*(shard[part].combine_chunks() for part in _SEQUENCE))
         rows, seen, change = MaxEntModel(**shared.value).learn(symbols, sizes)
         return pa.table({"row": rows, "seen": seen, "change": cut_lists(change.ravel(), np.full(len(rows), WIDTH))})
 
@@ -134,76 +140,73 @@ def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
     shared.destroy()
 
 
-def _unpack(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(sequences)
-    return data.view(np.uint16), np.diff(offsets) // 2
-
-
-def _spelling_groups(words: pa.Array) -> np.ndarray:
-    """The symbol that each word shares with those that have the same first and last byte."""
-    data, offsets = flat_bytes(words)
-    ends = data[offsets[:-1]].astype(np.uint64) << 8 | data[offsets[1:] - 1]
-    return (_FIRST_GROUP + scramble(ends) % (SYMBOLS - _FIRST_GROUP)).astype(np.int32)
+def _unpack(narrow: pa.Array, wide: pa.Array, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(narrow)
+    marks = data.view(np.uint16)
+    symbols = marks.astype(np.int64)
+    symbols[marks == _WIDE] = flat_bytes(wide)[0].view(np.uint32)
+    symbols[marks == _RARE] = rare.flatten().to_numpy()
+    return symbols, np.diff(offsets) // 2
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the tokens in each portion of the texts. The end of a text is the empty word."""
     for texts in text_portions((batch["text"] for batch in batches), _PORTION_BYTES):
         words, counts = pc.value_counts(lower_words(texts)[0]).flatten()
-        counted = pa.record_batch({"word": words, "group": _spelling_groups(words), "count": counts})
+        counted = pa.record_batch({"word": words, "count": counts})
         yield counted
-        yield pa.record_batch([[""], [_END], [len(texts)]], schema=counted.schema)
+        yield pa.record_batch([[""], [len(texts)]], schema=counted.schema)
 
 
-def _encode(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _encode(texts: DataFrame, ranked: DataFrame, vocabulary: "_Vocabulary") -> DataFrame:
+    """Replace each text by a hash and its symbols: those of common words from a broadcast, all others from a join."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
     def encode(portion: pa.Array) -> pa.Array:
-        return _Vocabulary(**vocabulary.value).encode(portion)
+        return _Vocabulary(**shared.value).encode(portion)
+
+    fields = "symbols binary, wide_symbols binary, rare_words array<string>"
+    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    encoded = with_fields(drawn, per_text(encode, fields, F.col("text"), _PORTION_BYTES))
+    encoded = materialize(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    fields = "n_tokens bigint, n_common bigint, common_gain double, symbols binary, rare_words array<string>"
-    encoded = with_fields(texts, per_text(encode, fields, F.col("text"), _PORTION_BYTES))
-    return materialize(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    rare = encoded.selectExpr("row", "posexplode(rare_words) AS (place, word)").join(ranked, "word", "left")
+    found = F.struct("place", F.coalesce("symbol", F.lit(vocabulary.unseen)).alias("symbol"))
+    rare = rare.groupBy("row").agg(F.sort_array(F.collect_list(found))["symbol"].alias("rare_symbols"))
+    complete = encoded.drop("rare_words").join(rare, "row", "left").drop("row")
+    return materialize(complete.withColumn("rare_symbols", F.coalesce("rare_symbols", F.array())))
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The common words by falling count, the number of ends, and the smoothed count of each symbol."""
+    """The common words with their symbols, and the symbols of the end and of unseen words."""
 
     words: pa.Array
-    counts: np.ndarray
-    ends: int
-    mass: np.ndarray
+    symbols: np.ndarray
+    end: int
+    unseen: int
 
     @classmethod
-    def choose(cls, counts: DataFrame, most_words: int) -> "_Vocabulary":
-        short = counts.where(F.octet_length("word").between(1, _LONGEST_COMMON))
-        tier = F.floor(4 * F.log2("count"))
-        tiers, sizes = np.array(sorted(short.groupBy(tier).count().collect(), reverse=True), int).reshape(-1, 2).T
-        common = short.where(tier.isin(tiers[np.cumsum(sizes) <= most_words].tolist())).toArrow()
-        common = common.sort_by([("count", "descending"), ("word", "ascending")])
-
-        mass = np.full(SYMBOLS, SMOOTHING)
-        ends = 0
-        for group, tokens, words in counts.groupBy("group").agg(F.sum("count"), F.count("*")).collect():
-            ends = tokens if group == _END else ends
-            mass[group] += tokens + SMOOTHING * (words - (group == _END))
-        singles = common[: _FIRST_GROUP - 1]
-        mass[1 : 1 + len(singles)] += singles["count"].to_numpy()
-        np.subtract.at(mass, singles["group"].to_numpy(), singles["count"].to_numpy() + SMOOTHING)
-        return cls(common["word"].combine_chunks(), common["count"].to_numpy(), ends, mass)
+    def choose(cls, ranked: DataFrame, most_words: int, unseen: int) -> "_Vocabulary":
+        common = ranked.where(f"symbol < {most_words} AND octet_length(word) <= {_LONGEST_COMMON} OR word = ''")
+        words, symbols = (column.combine_chunks() for column in common.select("word", "symbol").toArrow().columns)
+        end = min(symbols.filter(pc.equal(words, "")).to_pylist(), default=unseen)
+        return cls(words, symbols.to_numpy(), end, unseen)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's symbols, what its common tokens gain over unseen ones in log10, and its other words."""
+        """Each text's symbols and marks, its wide symbols, and the words whose symbols are still to be found."""
         words, sizes = lower_words(texts)
-        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        rare = ranks == len(self.words)
-        n_rare = run_sums(rare, sizes)
-        gains = np.log10(np.append(self.counts, 0) / SMOOTHING + 1)
-        symbols = np.where(rare | (ranks + 1 >= _FIRST_GROUP), _spelling_groups(words), ranks + 1)
-        symbols = np.insert(symbols.astype(np.uint16), offsets_of(sizes)[1:], _END)
+        symbols = np.append(self.symbols, -1)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+        rare = symbols < 0
+        symbols = np.insert(symbols, offsets_of(sizes)[1:], self.end)
+        wide = symbols >= _WIDE
+        narrow = np.where(symbols < 0, _RARE, np.minimum(symbols, _WIDE))
         return struct_of(
-            n_tokens=sizes + 1,
-            n_common=sizes - n_rare + (self.ends > 0),
-            common_gain=run_sums(gains[ranks], sizes) + log10(self.ends / SMOOTHING + 1),
-            symbols=cut_bytes(symbols, offsets_of(sizes + 1)).cast(pa.binary()),
-            rare_words=cut_lists(words.filter(rare), n_rare),
+            symbols=_pack(narrow.astype(np.uint16), sizes + 1),
+            wide_symbols=_pack(symbols[wide].astype(np.uint32), run_sums(wide, sizes + 1)),
+            rare_words=cut_lists(words.filter(rare), run_sums(rare, sizes)),
         )
+
+
+def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return cut_bytes(values, offsets_of(sizes)).cast(pa.binary())

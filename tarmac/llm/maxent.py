@@ -1,8 +1,8 @@
 """A hashed maximum-entropy model of the next symbol, with a softmax that is factored by classes.
 
-There are ``WIDTH`` classes of ``WIDTH`` symbols, and P(symbol | history) = P(class | history) P(symbol | class,
-history). Each feature of the history is hashed to one row of a weight table for either factor, so a token touches a
-few short rows however large the corpus is.
+Every symbol is a leaf of a tree of classes, and P(symbol | history) is the product of P(branch | class, history) along
+its path. Each feature of the history is hashed with the class to one row of a weight table, so a token touches a few
+short rows however large the vocabulary is.
 """
 
 from collections.abc import Iterator
@@ -12,17 +12,19 @@ from operator import iadd
 
 import numpy as np
 
-from tarmac.llm.arrays import offsets_of, ranges
-
-WIDTH = 32
-SYMBOLS = WIDTH * WIDTH
+from tarmac.llm.arrays import offsets_of, ranges, scramble
+from tarmac.llm.class_tree import WIDTH, ClassTree
 
 # The distances back to the symbols that each feature combines: the bigram, the trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
+# Stands in a scored text for a word that training never saw, and that therefore has no leaf and no weights.
+UNSEEN = -2
+
 _HASH_BITS = 16
 _HISTORY = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 4096
+_START = -1
 
 # Weights are kept and shipped as whole multiples of this, in a range in which those of a token add up within 16 bits.
 _UNIT = np.float32(2**-10)
@@ -36,30 +38,32 @@ _DAMPING = 0.5
 
 @dataclass
 class MaxEntModel:
-    """``bias`` has the log prior of the symbols of each class, and in its last row that of the classes."""
+    """The weights shift the priors of the ``tree``, and ``seen`` counts how often each of their rows was trained."""
 
-    bias: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
     seen: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "MaxEntModel":
-        """The model that ignores the history and follows the symbols' positive counts."""
-        counts = counts.reshape(WIDTH, WIDTH)
-        counts = np.vstack([counts, counts.sum(axis=1)])
+    def from_counts(cls, counts: np.ndarray, repeats: np.ndarray | int = 1) -> "MaxEntModel":
+        """The model that ignores the history and follows the positive counts, each that of ``repeats`` symbols."""
+        tree = ClassTree.from_counts(counts, np.broadcast_to(repeats, counts.shape))
         rows = len(TEMPLATES) << _HASH_BITS
-        bias = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(bias, np.zeros((rows, WIDTH), np.int16), np.zeros(rows, np.int64))
+        return cls(tree, np.zeros((rows, WIDTH), np.int16), np.zeros(rows, np.int64))
 
     def log_probabilities(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, for consecutive texts of the given sizes."""
+        """The natural logarithm of each symbol's probability, for consecutive texts of the given sizes.
+
+        ``UNSEEN`` gets 0, and features that contain it are left out, since their rows hold only others' weights.
+        """
         sequence, places = _with_starts(symbols, sizes)
         result = np.zeros(len(places))
-        for start in range(0, len(places), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for _, scores, outcomes in self._factors(sequence, places[batch]):
-                result[batch] += scores.ravel()[np.arange(len(outcomes)) * WIDTH + outcomes]
-                result[batch] -= np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
+        known = np.flatnonzero(symbols != UNSEEN)
+        for start in range(0, len(known), _BATCH_TOKENS):
+            batch = known[start : start + _BATCH_TOKENS]
+            for tokens, _, scores, outcomes in self._factors(sequence, places[batch]):
+                chosen = scores.ravel()[np.arange(len(outcomes)) * WIDTH + outcomes]
+                result[batch[tokens]] += chosen - np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
         return result
 
     def learn(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,13 +74,13 @@ class MaxEntModel:
         A token's gradient is its true outcome less the model's distribution. One outcome that is drawn from that
         distribution, by the Gumbel-max trick, estimates it without bias, so a step writes two weights per row.
         """
-        model = MaxEntModel(self.bias, self.weights.astype(np.float32), self.seen.copy())
+        model = MaxEntModel(self.tree, self.weights.astype(np.float32), self.seen.copy())
         sequence, places = _with_starts(symbols, sizes)
         dice = np.random.default_rng(len(places))
         dice.shuffle(places)
         noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
         for start in range(0, len(places), _BATCH_TOKENS):
-            for features, scores, outcomes in model._factors(sequence, places[start : start + _BATCH_TOKENS]):
+            for _, features, scores, outcomes in model._factors(sequence, places[start : start + _BATCH_TOKENS]):
                 scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
                 drawn = scores.argmax(axis=1)
                 for rows in features:
@@ -90,16 +94,19 @@ class MaxEntModel:
         self.seen[rows] += seen
         self.weights[rows] += change
 
-    def _factors(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-        """For the class and for the symbol within it: the rows of the features, all scores, and the true outcomes."""
-        before = {distance: sequence[places - distance].astype(np.int64) for distance in range(_HISTORY + 1)}
-        contexts = [sum(before[back] * (SYMBOLS + 1) ** at for at, back in enumerate(own)) for own in TEMPLATES]
-        classes = before[0] // WIDTH
-        for given, outcomes in ((WIDTH, classes), (classes, before[0] - classes * WIDTH)):
-            features = [at << _HASH_BITS | _hash(context * (WIDTH + 1) + given) for at, context in enumerate(contexts)]
-            scores = reduce(iadd, (self.weights.take(rows, axis=0) for rows in features)) * _UNIT
-            scores += self.bias.take(given, axis=0)
-            yield features, scores, outcomes
+    def _factors(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        """For each level: the tokens that reach it, the rows of their features, all scores, and the true outcomes."""
+        before = {back: sequence[places - back] for back in range(1, _HISTORY + 1)}
+        contexts = [reduce(lambda key, back: scramble(key + before[back].view(np.uint64)), own, 1) for own in TEMPLATES]
+        untrained = [np.logical_or.reduce([before[back] == UNSEEN for back in own]) for own in TEMPLATES]
+        for tokens, classes, scores, outcomes in self.tree.descend(sequence[places]):
+            given = classes.view(np.uint64)
+            features = [at << _HASH_BITS | _hash(context[tokens] + given) for at, context in enumerate(contexts)]
+            weights = [self.weights.take(rows, axis=0) for rows in features]
+            for own, left_out in zip(weights, untrained, strict=True):
+                own[np.flatnonzero(left_out[tokens])] = 0
+            scores += reduce(iadd, weights) * _UNIT
+            yield tokens, features, scores, outcomes
 
     def _descend(self, rows: np.ndarray, outcomes: np.ndarray, drawn: np.ndarray) -> None:
         earlier = self.seen[rows]
@@ -111,13 +118,13 @@ class MaxEntModel:
 
 
 def _hash(features: np.ndarray) -> np.ndarray:
-    return (features.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> (64 - _HASH_BITS)).view(np.int64)
+    return (features * np.uint64(0x9E3779B97F4A7C15) >> (64 - _HASH_BITS)).view(np.int64)
 
 
 def _with_starts(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts with start marks before each, so that no history reaches into another, and where the symbols are."""
     offsets = offsets_of(sizes + _HISTORY)
     places = ranges(offsets[:-1] + _HISTORY, sizes)
-    sequence = np.full(offsets[-1], SYMBOLS, np.uint16)
+    sequence = np.full(offsets[-1], _START, np.int64)
     sequence[places] = symbols
     return sequence, places

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm.language_model import score_documents
-from tarmac.llm.maxent import SYMBOLS, MaxEntModel
+from tarmac.llm.maxent import MaxEntModel
 from tarmac.llm.queries import language_model_scores
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -21,15 +21,42 @@ def test_counts_are_exact_and_the_model_improves_on_them(spark, corpus, texts):
         assert sum(row.score > row.base_score for row in unseen) > 0.9 * len(unseen)
 
 
-def test_the_symbols_after_any_history_have_a_total_probability_of_one():
-    symbols = np.random.default_rng(0).zipf(1.3, 20_000) % SYMBOLS
-    model = MaxEntModel.from_counts(np.bincount(symbols, minlength=SYMBOLS) + 0.5)
+@pytest.mark.parametrize("size", [1024, 40_000])
+def test_the_symbols_after_any_history_have_a_total_probability_of_one(size):
+    symbols = np.random.default_rng(0).zipf(1.3, 20_000) % size
+    model = MaxEntModel.from_counts(np.bincount(symbols, minlength=size) + 0.5)
     model.update(*model.learn(symbols, np.array([20_000])))
-    continuations = np.column_stack([np.full((SYMBOLS, 3), [1, 2, 1]), np.arange(SYMBOLS)])
-    chances = np.exp(model.log_probabilities(continuations.ravel(), np.full(SYMBOLS, 4))[3::4])
+    continuations = np.column_stack([np.full((size, 3), [1, 2, 1]), np.arange(size)])
+    chances = np.exp(model.log_probabilities(continuations.ravel(), np.full(size, 4))[3::4])
     assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_an_untrained_model_follows_the_counts_of_billions_of_symbols():
+    counts, repeats = np.array([1e10, 5000.5, 1.5, 0.5]), np.array([3, 70_001, 5_000_000_000, 1])
+    lasts = np.cumsum(repeats) - 1
+    symbols = np.r_[lasts - repeats + 1, lasts]
+    scores = MaxEntModel.from_counts(counts, repeats).log_probabilities(symbols, np.array([8]))
+    assert scores == pytest.approx(np.tile(np.log(counts / (counts @ repeats)), 2), abs=1e-4)
+
+
+def test_words_far_down_the_vocabulary_are_told_apart_as_target_and_as_history(spark):
+    # Made-up texts, in which 600 words are more frequent than those of the two phrases.
+    dice, frequent = Random(0), [f"word{at}" for at in range(600)]
+    phrases = 2 * frequent + ["brick house stands", "black horse sprints"]
+    docs = [(doc_id, " ".join(dice.sample(phrases, len(phrases)))) for doc_id in range(100)]
+    docs += [(-1, "brick house"), (-2, "brick horse"), (-3, "house stands"), (-4, "horse stands")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    score = {row.doc_id: row.score for row in rows_of(score_documents(frame, F.col("doc_id") < 0))}
+    assert score[-1] > score[-2] + 0.5 and score[-3] > score[-4] + 0.5
+
+
+def test_joined_words_score_like_broadcast_ones_in_a_vocabulary_beyond_two_bytes(spark):
+    docs = [(doc_id, " ".join(f"w{(doc_id * 900 + at) % 70_000}" for at in range(1000))) for doc_id in range(100)]
+    frame = spark.createDataFrame([*docs, (-1, "w9999 unseen w1 w69999")], "doc_id bigint, text string")
+    joined = rows_of(score_documents(frame, F.col("doc_id") < 0, common_words=10))
+    assert_same_rows(joined, rows_of(score_documents(frame, F.col("doc_id") < 0)))
+
+
 def test_many_shards_learn_a_skip_dependency_alike_under_any_partitioning(spread_spark):
     dice = Random(0)
 
