@@ -1,19 +1,21 @@
 """Mixing a corpus to target shares of tokens, by iterative proportional fitting over several columns at once."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from math import prod
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import lower_words, owners_of, per_text, struct_of
 from tarmac.llm.corpus import text_of, uniform_draw, unused_name, with_fields
-from tarmac.sources.scratch import materialize
+from tarmac.operators.joins import lookup
+from tarmac.sources.scratch import materialize, materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,38 +28,46 @@ TOPIC_KEYWORDS = {
     "travel": ("airline", "airport", "flight", "hotel", "journey", "passenger"),
 }
 
-# The most combinations of categories. Their totals are collected and their probabilities are broadcast.
-MOST_CELLS = 2_000_000
+# Up to this many occupied cells are raked in memory and broadcast. More are raked alike as a table, and joined.
+COLLECTED_CELLS = 500_000
 
 _TOLERANCE = 1e-9
 _MOST_SWEEPS = 2_000
 
+# Weights of cells that are asked for more than they hold stop here, and raking ends when the others no longer move.
+_LARGEST_WEIGHT = 1 / _TOLERANCE
+_STANDSTILL = 1e-13
+
 
 @dataclass(frozen=True)
 class Margin:
     """The wanted distribution of tokens over the values of one column, which are compared as text.
 
-    ``weights`` names values with their relative weights. Without it, each of the ``most_named`` largest values
-    weighs its tokens to the power of ``exponent``: 1 keeps the corpus's shares and 0 makes them equal. All values
-    that are not named, null among them, form one further category, which keeps the share that it has.
+    ``weights`` names values with their relative weights. Without it, every value weighs its tokens to the power of
+    ``exponent``: 1 keeps the corpus's shares and 0 makes them equal. A value that is thus asked for more than it has
+    is taken whole, and the others make up for it. Null, and the values that ``weights`` leaves out, form one further
+    category, which keeps the share that it has.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
-    most_named: int = 100
 
-    def category(self, names: Sequence[str]) -> Column:
-        """A named value's position from 1, or 0 for any other."""
-        position = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(self.column).cast("string"))
-        return F.coalesce(position, F.lit(0))
+    def category(self) -> Column:
+        """The value behind an equals sign, or an empty text for the further category."""
+        value = F.col(self.column).cast("string")
+        named = value.isNotNull() if self.weights is None else value.isin(list(self.weights))
+        return F.when(named, F.concat(F.lit("="), value)).otherwise("").cast("binary")
 
-    def targets(self, tokens: np.ndarray) -> np.ndarray:
-        """The wanted share of each category, given the tokens that it has. One without tokens gets nothing."""
-        named = tokens[1:] ** self.exponent if self.weights is None else np.array([*self.weights.values()], float)
-        named = np.where(tokens[1:] > 0, named, 0)
-        shares = np.r_[tokens[0], _ratio(named, named.sum()) * tokens[1:].sum()]
-        return _ratio(shares, shares.sum())
+    def weight(self, category: Column, tokens: Column) -> Column:
+        """The relative weight of a category. The further one, and one without tokens, have none."""
+        if self.weights is None:
+            weight = F.pow(tokens, self.exponent)
+        else:
+            names = F.lit([f"={name}" for name in self.weights]).cast("array<string>")
+            weights = F.lit([float(own) for own in self.weights.values()]).cast("array<double>")
+            weight = F.try_element_at(F.map_from_arrays(names, weights), category.cast("string"))
+        return F.when((F.length(category) > 0) & (tokens > 0), weight)
 
 
 def with_topics(docs: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
@@ -80,97 +90,192 @@ def with_topics(docs: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_K
 
 
 def mix_documents(
-    docs: DataFrame, margins: Sequence[Margin], share: float = 1.0, tokens: str = "n_tokens", seed: int = 0
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    share: float = 1.0,
+    tokens: str = "n_tokens",
+    seed: int = 0,
+    collected_cells: int = COLLECTED_CELLS,
 ) -> DataFrame:
     """Add each document's ``probability`` of entering the mix, and whether it is ``selected``.
 
-    In expectation the selected tokens meet all margins and make up ``share`` of the corpus. No document is taken
-    twice, so the mix is smaller if the margins leave no other way. Margins that contradict each other are met as
-    nearly as raking gets, with a warning.
+    In expectation the selected tokens meet all margins and make up ``share`` of the corpus, however many values the
+    margins have. No document is taken twice, so a value that an exponent lifts beyond its tokens stops at probability
+    1. The mix is smaller if named weights leave no other way, or if no value stops and only a smaller mix meets all
+    margins at once. Margins that contradict each other are met as nearly as raking gets, with a warning.
 
     The draw is a hash of the seed, id and text, so retries select the same, and repeated rows share their fate.
     A null or negative number of tokens counts as none. An empty table stays empty. Other columns pass through,
-    unless an added column has their name. Documents are never shuffled, whatever their size or source.
+    unless an added column has their name. Documents are shuffled only if more than ``collected_cells`` combinations
+    of values occur.
     """
     if not 0 < share <= 1 or any(weight < 0 for margin in margins for weight in (margin.weights or {}).values()):
         raise ValueError("The share must be above 0 and at most 1, and no weight may be negative")
-    size = unused_name(docs, "size")
-    totals = docs.groupBy(*(margin.column for margin in margins)).agg(F.sum(F.greatest(tokens, F.lit(0))).alias(size))
-    totals = materialize(totals)
-
-    names = [_named_values(totals, margin, size) for margin in margins]
-    shape = [len(own) + 1 for own in names]
-    if prod(shape) > MOST_CELLS:
-        raise ValueError(f"The margins name more than {MOST_CELLS} combinations of values")
-    cell = F.lit(0).cast("bigint")
-    for margin, own in zip(margins, names, strict=True):
-        cell = cell * (len(own) + 1) + margin.category(own)
-
-    table = totals.groupBy(cell.alias("cell")).agg(F.sum(size).cast("double")).toArrow().sort_by("cell")
-    cells, available = (column.to_numpy() for column in table.columns)
-    categories = np.unravel_index(cells, shape)
-    targets = [
-        margin.targets(np.bincount(own, available, width))
-        for margin, own, width in zip(margins, categories, shape, strict=True)
-    ]
-    key, chance = unused_name(docs, "cell"), unused_name(docs, "chance")
-    chances = pa.table({key: cells, chance: calibrate(available, categories, targets, share)})
-
-    mixed = docs.withColumn(key, cell).join(F.broadcast(docs.sparkSession.createDataFrame(chances)), key, "left")
+    keys = [unused_name(docs, f"category_{at}") for at in range(len(margins))]
+    keyed = docs.select("*", *(margin.category().alias(key) for margin, key in zip(margins, keys, strict=True)))
+    cells = keyed.groupBy(*keys).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens"))
+    cells, corpus = materialize_measured(cells, cells=F.count("*"), tokens=F.sum("tokens"))
+    few = corpus["cells"] <= collected_cells
+
+    chances = cells.select(*keys, F.lit(float(share)).alias("chance"))
+    if corpus["tokens"] and margins:
+        cells, budget, stopped = _with_targets(cells, dict(zip(keys, margins, strict=True)), corpus["tokens"], share)
+        if few:
+            chances = _calibrate_collected(cells, keys, budget / corpus["tokens"], not stopped)
+        else:
+            chances = _largest_mix(partial(_rake_table, materialize(cells), keys), budget, not stopped)
+
+    chance = unused_name(docs, "chance")
+    chances = chances.withColumnRenamed("chance", chance)
+    mixed = keyed.join(F.broadcast(chances) if few else chances, keys or None, "left")
     selected = uniform_draw(F.lit(f"mix {seed}"), "doc_id", "text") < F.col(chance)
-    return mixed.withColumns({"probability": F.col(chance), "selected": selected}).drop(key, chance)
-
-
-def _named_values(totals: DataFrame, margin: Margin, size: str) -> list[str]:
-    if margin.weights is not None:
-        return list(margin.weights)
-    values = totals.groupBy(F.col(margin.column).cast("string")).agg(F.sum(size)).toDF("value", "size").dropna()
-    return [row["value"] for row in values.orderBy(F.desc("size"), "value").limit(margin.most_named).collect()]
+    return mixed.withColumns({"probability": F.col(chance), "selected": selected}).drop(*keys, chance)
+
+
+def _with_targets(
+    cells: DataFrame, margins: Mapping[str, Margin], tokens: float, share: float
+) -> tuple[DataFrame, float, bool]:
+    """The cells with the wanted share of each of their categories, the size of the mix, and whether a value stops."""
+    budget, stopped, tables = share * tokens, False, {}
+    for key, margin in margins.items():
+        values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
+        _, named = tables[key] = materialize_measured(
+            values.withColumn("weight", margin.weight(F.col(key), F.col("tokens"))),
+            tokens=F.expr("sum(IF(weight IS NULL, 0, tokens))"),
+            weight=F.sum("weight"),
+            scarcest=F.min(F.try_divide("tokens", "weight")),
+        )
+        if margin.weights is not None and named["weight"]:
+            budget = min(budget, named["scarcest"] * named["weight"] * tokens / named["tokens"])
+
+    for key, (values, named) in tables.items():
+        if named["weight"]:
+            wanted = budget * named["tokens"] / tokens
+            level = wanted / named["weight"]
+            if level > named["scarcest"] * (1 + _TOLERANCE):
+                level, stopped = _fill_level(values, wanted, level), True
+            lifted = F.least(F.col("weight") * level, "tokens") / budget
+            target = F.when(F.isnull("weight"), F.col("tokens") / tokens).otherwise(lifted)
+        else:
+            target = F.expr("double(weight IS NULL AND tokens > 0)")
+        cells = cells.join(values.select(key, target.alias(f"{key}_target")), key)
+    return cells, budget, stopped
+
+
+def _fill_level(values: DataFrame, wanted: float, level: float) -> float:
+    """The tokens per unit of weight, from ``level`` up, at which values that give at most their own make ``wanted``."""
+    while True:
+        stops = F.col("weight") * level >= F.col("tokens")
+        given, weight = values.agg(F.sum(F.when(stops, F.col("tokens"))), F.sum(F.when(~stops, F.col("weight")))).head()
+        raised = (wanted - (given or 0)) / weight if weight else level
+        if raised <= level * (1 + _STANDSTILL):
+            return level
+        level = raised
+
+
+def _calibrate_collected(cells: DataFrame, keys: Sequence[str], share: float, may_shrink: bool) -> DataFrame:
+    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
+    categories = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
+    firsts = (np.unique(own, return_index=True)[1] for own in categories)
+    targets = [table[f"{key}_target"].to_numpy()[rows] for key, rows in zip(keys, firsts, strict=True)]
+    chances = calibrate(table["tokens"].to_numpy(), categories, targets, share, may_shrink)
+    return cells.sparkSession.createDataFrame(table.select(keys).append_column("chance", pa.array(chances)))
 
 
 def calibrate(
-    available: np.ndarray, categories: Sequence[np.ndarray], targets: Sequence[np.ndarray], share: float
+    available: np.ndarray,
+    categories: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    share: float,
+    may_shrink: bool = True,
 ) -> np.ndarray:
     """A probability for each cell, given its tokens, its category in each margin and the margins' target shares."""
     budget = share * available.sum()
     if not budget:
         return np.full(len(available), share)
-    chances, met = rake(available, categories, [budget * target for target in targets])
-    if met:
-        return chances
+    return _largest_mix(partial(_rake_arrays, available, categories, targets), budget, may_shrink)
+
 
-    weights, met = rake(available, categories, targets, ceiling=np.inf)
-    chances = np.minimum(_ratio(weights, weights[available > 0].max()), 1)
+def _largest_mix(rake: Callable, budget: float, may_shrink: bool) -> np.ndarray | DataFrame:
+    """The chances that ``rake`` finds for a mix of ``budget`` tokens, or of fewer if only that meets the margins."""
+    nearest, _, met = rake(budget)
+    if met:
+        return nearest
+    if may_shrink:
+        chances, reachable, met = rake(budget, ceiling=np.inf)
     if not met:
         log.warning("The target shares contradict each other on this corpus, and are only approached")
-        return chances
+        return nearest
     # These chances meet the margins with a smaller mix. Search between the two sizes for the largest that does.
-    reachable = available @ chances
     while budget > 1.01 * reachable:
         middle = (reachable + budget) / 2
-        attempt, met = rake(available, categories, [middle * target for target in targets])
+        attempt, _, met = rake(middle)
         chances, reachable, budget = (attempt, middle, budget) if met else (chances, reachable, middle)
     return chances
 
 
-def rake(
-    available: np.ndarray, categories: Sequence[np.ndarray], totals: Sequence[np.ndarray], ceiling: float = 1.0
-) -> tuple[np.ndarray, bool]:
-    """Scale the cells' weights to each margin's totals in turn. Returns them, and whether all totals are met.
+def _rake_arrays(
+    available: np.ndarray,
+    categories: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    size: float,
+    ceiling: float = 1.0,
+) -> tuple[np.ndarray, float, bool]:
+    """Scale the cells' weights to each margin in turn. Returns chances, their tokens, and whether all margins are met.
 
     A cell counts with at most ``ceiling``, so what it cannot supply falls to the other cells of its categories.
+    Weights above 1 become chances by scaling all of them down.
     """
     weights = np.ones(len(available))
+    supplies = [np.bincount(own, available, len(target)) for own, target in zip(categories, targets, strict=True)]
     for _ in range(_MOST_SWEEPS):
-        worst = 0.0
-        for own, wanted in zip(categories, totals, strict=True):
-            reached = np.bincount(own, available * np.minimum(weights, ceiling), len(wanted))
+        worst, before = 0.0, weights
+        for own, target, supply in zip(categories, targets, supplies, strict=True):
+            wanted, reached = size * target, np.bincount(own, available * np.minimum(weights, ceiling), len(target))
             worst = max(worst, _ratio(np.abs(reached - wanted), np.maximum(reached, wanted)).max())
-            weights *= np.where(reached > 0, _ratio(wanted, reached), 1)[own]
-        # Weights that run away belong to cells that are asked for more than they hold.
-        if worst < _TOLERANCE or weights.max() > 1 / _TOLERANCE:
+            whole = wanted / ceiling >= supply * (1 - _STANDSTILL)
+            factors = np.select([reached == 0, whole], [1, _LARGEST_WEIGHT], _ratio(wanted, reached))
+            weights = np.minimum(weights * factors[own], _LARGEST_WEIGHT)
+        moves = np.abs(weights - before) / np.maximum(before, 1) * ((before < ceiling) | (weights < before))
+        if worst < _TOLERANCE or moves.max() < _STANDSTILL:
             break
-    return np.minimum(weights, ceiling), worst < _TOLERANCE
+    weights = np.minimum(weights, ceiling)
+    chances = np.minimum(weights / max(weights[available > 0].max(), 1), 1)
+    return chances, available @ chances, worst < _TOLERANCE
+
+
+def _rake_table(
+    cells: DataFrame, keys: Sequence[str], size: float, ceiling: float = 1.0
+) -> tuple[DataFrame, float, bool]:
+    """``_rake_arrays`` for any number of cells, with one aggregate and one join per margin and sweep."""
+    spark = cells.sparkSession
+    tokens, weight, before, reached = map(F.col, ("tokens", "weight", "before", "reached"))
+    counted = F.least(weight, F.lit(ceiling))
+    move = F.when((before < ceiling) | (weight < before), F.abs(weight - before) / F.greatest(before, F.lit(1)))
+    cells, steps = cells.withColumn("weight", F.lit(1.0)), scratch_folder(spark, "raking")
+    with ExitStack() as last_step:
+        for _ in range(_MOST_SWEEPS):
+            worst, cells = 0.0, cells.withColumn("before", weight)
+            for key in keys:
+                sums = cells.groupBy(key).agg(F.sum(tokens * counted).alias("reached"), F.sum(tokens).alias("supply"))
+                wanted = size * F.col(f"{key}_target")
+                miss = F.try_divide(F.abs(reached - wanted), F.greatest(reached, wanted))
+                whole = wanted / ceiling >= F.col("supply") * (1 - _STANDSTILL)
+                factor = F.when(reached == 0, 1).when(whole, _LARGEST_WEIGHT).otherwise(wanted / reached)
+                scaled = lookup(cells, sums, key).withColumn("weight", F.least(weight * factor, F.lit(_LARGEST_WEIGHT)))
+                measured = Observation()
+                scaled = scaled.observe(measured, F.max(miss).alias("miss"), F.max(move).alias("move"))
+                # Each step's table is removed once the next is written, so the disk does not grow with the sweeps.
+                with last_step.pop_all():
+                    path = (last_step.enter_context(steps.temporary_child()) / "cells").path
+                    scaled.select(*cells.columns).write.parquet(path)
+                cells = spark.read.schema(cells.schema).parquet(path)
+                worst = max(worst, measured.get["miss"] or 0)
+            if worst < _TOLERANCE or (measured.get["move"] or 0) < _STANDSTILL:
+                break
+        cells, mix = materialize_measured(cells, top=F.max(F.when(tokens > 0, counted)), size=F.sum(tokens * counted))
+    top = max(mix["top"], 1)
+    return cells.select(*keys, F.least(counted / top, F.lit(1)).alias("chance")), mix["size"] / top, worst < _TOLERANCE
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray | float) -> np.ndarray:

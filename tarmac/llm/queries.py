@@ -23,7 +23,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 # Large sources, languages and topics give way to small ones, to a falling degree.
 TRAINING_MIX = (
-    mixing.Margin("source", exponent=0.5, most_named=1000),
+    mixing.Margin("source", exponent=0.5),
     mixing.Margin("lang", exponent=0.7),
     mixing.Margin("topic", exponent=0.95),
 )

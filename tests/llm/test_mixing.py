@@ -46,6 +46,33 @@ def test_a_dominant_source_is_sampled_down_alike_under_any_partitioning(spark):
     assert_same_rows(rows_of(mix_documents(docs.repartition(3), margins, 0.3)), rows)
 
 
+def test_every_one_of_many_sources_and_languages_gets_its_own_target(spark):
+    docs = spark.range(1201 * 12).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "concat('site', id % 1201) AS source",
+        "concat('lang', pmod(hash(id), 120)) AS lang",
+        "'general' AS topic",
+        "200 + id % 1201 AS n_tokens",
+    )
+    rows = rows_of(mix_documents(docs, TRAINING_MIX, 0.2))
+    for margin in TRAINING_MIX:
+        lifted = {value: own**margin.exponent for value, own in shares(rows, margin.column, lambda row: 1).items()}
+        wanted = {value: own / sum(lifted.values()) for value, own in lifted.items()}
+        assert shares(rows, margin.column, lambda row: row.probability) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("options", [{}, {"collected_cells": 0}], ids=["in memory", "as a table"])
+def test_a_source_that_cannot_supply_its_target_is_taken_whole_and_the_mix_keeps_its_size(spark, options):
+    sizes = {"large": 900, "middle": 400, "tiny": 1, None: 99}
+    cells = [(0, "", source, lang, size) for source, size in sizes.items() for lang in ("en", "de")]
+    docs = spark.createDataFrame(cells, "doc_id bigint, text string, source string, lang string, n_tokens bigint")
+    rows = rows_of(mix_documents(docs, TRAINING_MIX[:2], 0.5, **options))
+    rest = 0.5 * 1301 - 1
+    wanted = {"large": rest * 0.6 / 900, "middle": rest * 0.4 / 400, "tiny": 1, None: 0.5}
+    assert len(rows) == 8 and [row.probability for row in rows] == pytest.approx([wanted[row.source] for row in rows])
+
+
 def test_a_mix_that_is_too_large_shrinks_to_the_largest_that_meets_the_margins():
     chances = calibrate(np.array([90.0, 10.0]), [np.array([0, 1])], [np.array([0.5, 0.5])], 0.8)
     assert chances == pytest.approx([1 / 9, 1])
