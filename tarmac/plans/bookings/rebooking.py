@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup, stack
+from tarmac.operators.numbering import number_within
 from tarmac.plans.flights.routes import ROUTE, stored_routes
 from tarmac.plans.flights.schedule import flight_weekday_audit
 from tarmac.plans.seats.seat_maps import build_seat_map, count_in
@@ -78,17 +79,39 @@ def plan_rebooking(withdrawn: DataFrame, tables: Tables) -> DataFrame:
 def first_fit(parties: DataFrame, rooms: DataFrame) -> DataFrame:
     """The flight of each party that finds one, and how many of its vacant seats earlier parties have ``taken``.
 
-    Every choice depends on all earlier ones of its route, so routes run in parallel and each is one sorted pass.
-    The parties stream through, and only a counter for each of the route's flights is held.
+    A party without travellers takes the next flight, and nothing counts as taken for it. Every other choice depends
+    on all earlier ones of its route, so routes run in parallel and each is one sorted pass that holds a counter per
+    flight. Only parties that may find room enter it, so its length depends on the seats and not on the bookings.
     """
     flights = rooms.toDF("flight_code", *ROUTE, "day", "seats")
     queue = parties.dropna(subset=list(ROUTE)).selectExpr(
         *ROUTE, "day", "party_size AS seats", "booking_number", "time_of_booking"
     )
-    flights_first = F.isnull("flight_code"), F.asc_nulls_last("time_of_booking"), "booking_number", "day", "flight_code"
-    rows = stack([flights, queue]).repartition(*ROUTE).sortWithinPartitions(*ROUTE, *flights_first)
+    queue = lookup(queue, materialize(_outlook(queue, flights)), [*ROUTE, "day"], "inner")
+    empty = queue.where("seats = 0").selectExpr("booking_number", "next_flight AS flight_code", "0L AS taken")
+
+    # Flights only fill up, so a party is seated only if all earlier ones of its day and size were.
+    by_booking = F.asc_nulls_last("time_of_booking"), "booking_number"
+    ranked = number_within(queue.where("seats BETWEEN 1 AND most_seats"), [*ROUTE, "day", "seats"], by_booking, "place")
+    rows = stack([flights, ranked.where("place * seats <= all_seats")]).repartition(*ROUTE)
+    rows = rows.sortWithinPartitions(*ROUTE, F.isnull("flight_code"), *by_booking, "day", "flight_code")
     rows = rows.select("booking_number", "flight_code", "day", "seats", *ROUTE)
-    return rows.mapInArrow(_serve, ", ".join(map(" ".join, _OFFER.items())))
+    return stack([rows.mapInArrow(_serve, ", ".join(map(" ".join, _OFFER.items()))), empty])
+
+
+def _outlook(queue: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per route and day with flights to come: the next one, and the vacant seats of all and of the emptiest."""
+    flight = F.when(F.isnotnull("flight_code"), F.struct("day", "flight_code"))
+    days = stack([flights, queue.select(*ROUTE, "day")]).groupBy(*ROUTE, "day")
+    days = days.agg(F.min(flight).alias("flight"), F.sum("seats").alias("seats"), F.max("seats").alias("most"))
+    onward = Window.partitionBy(*ROUTE).orderBy(F.desc("day"))
+    return days.select(
+        *ROUTE,
+        "day",
+        F.min("flight").over(onward)["flight_code"].alias("next_flight"),
+        F.sum("seats").over(onward).alias("all_seats"),
+        F.max("most").over(onward).alias("most_seats"),
+    ).where("next_flight IS NOT NULL")
 
 
 def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tarmac.catalog import entry_points
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_rows
+from tarmac.plans.bookings import rebooking
 from tarmac.plans.crews.duties import crew_rosters
 from tarmac.plans.crews.vacancies import fill_crew_vacancies
 from tarmac.plans.flights.network import airport_reachability
-from tarmac.plans.flights.routes import stored_timed_flights
+from tarmac.plans.flights.routes import ROUTE, stored_timed_flights
 from tarmac.plans.traffic.reports import route_traffic_rollup
 from tarmac.session import apply_defaults
 from tarmac.sources.schemas import TABLES
@@ -125,3 +126,24 @@ def test_a_one_way_chain_of_airports(spark, airports, doubling_budget):
     chain = [(f"N{stop}", str(stop), str(stop + 1), 0) for stop in range(airports - 1)]
     legs = airport_reachability(spark.createDataFrame(chain, TABLES["flight_schedules"].ddl), doubling_budget)
     assert_same_rows(rows_of(legs), [(str(a), str(b), b - a, None) for b in range(airports) for a in range(b)])
+
+
+def test_only_parties_that_may_find_room_enter_the_pass_of_a_crowded_route(spark, monkeypatch):
+    route = [f"'{airport}' AS {column}" for airport, column in zip("AB", ROUTE, strict=True)]
+    parties = spark.range(3000).selectExpr(
+        *route, "IF(id < 2990, 1, 9) AS day", "id % 3 AS party_size", "id AS booking_number", "id AS time_of_booking"
+    )
+    rooms = spark.sql("VALUES (6L, 0, 50L), (7L, 1, 0L), (8L, 2, 4L), (9L, 3, 3L)")
+    rooms = rooms.selectExpr("col1", *route, "col2", "col3")
+    entered, serve = spark.sparkContext.accumulator(0), rebooking._serve
+
+    def counting(batches):
+        batches = list(batches)
+        entered.add(sum(batch["flight_code"].null_count for batch in batches))
+        return serve(batches)
+
+    monkeypatch.setattr(rebooking, "_serve", counting)
+    offers = rows_of(rebooking.first_fit(parties, rooms))
+    assert entered.value == 7 // 1 + 7 // 2
+    seated = [(1, 8, 0), (2, 8, 1), (4, 8, 3), (5, 9, 0), (7, 9, 2)]
+    assert_same_rows(offers, seated + [(booking, 7, 0) for booking in range(0, 2990, 3)])
