@@ -44,6 +44,11 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def run_places(*keys: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, in its run of rows that agree in all keys."""
+    return ranges(0, np.diff(run_offsets(*keys)))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices, each no larger than ``limit`` plus its last item."""
     return (slice(*ends) for ends in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
@@ -87,14 +92,19 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space, with A to Z in lower case, and how many each text has."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, and how many each text has."""
+    parts = pc.ascii_split_whitespace(texts)
     words = parts.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), run_sums(filled, pc.list_value_length(parts).to_numpy())
 
 
+def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, with A to Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
+
+
 def text_portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     for texts in batches:
         for portion in portions(pc.binary_length(texts).to_numpy(), limit):

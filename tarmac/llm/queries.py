@@ -8,8 +8,11 @@ from tarmac.llm import (
     exact_dedup,
     extraction,
     language_model,
+    manifest,
     mixing,
     near_dedup,
+    neighbours,
+    periodic_runs,
     quality,
     sharding,
     substring_dedup,
@@ -114,3 +117,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Record the documents in a Merkle manifest, by default in scratch space, and list each one's proof."""
+    folder = manifest_dir or scratch_folder(spark, "manifest").path
+    manifest.build_manifest(read_table(spark, data_dir, "documents")).write(folder)
+    written = manifest.Manifest.read(spark, folder)
+    return manifest.with_proofs(written.leaves, written.nodes)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Check every document against a written manifest, by default the one in the input folder's ``manifest``."""
+    recorded = manifest.Manifest.read(spark, manifest_dir or f"{data_dir}/manifest")
+    return manifest.verify_documents(read_table(spark, data_dir, "documents"), recorded).drop("proof")
+
+
+def collapse_repeats(spark: SparkSession, data_dir: str, min_repeats: float = periodic_runs.MIN_REPEATS) -> DataFrame:
+    """Find the stretches in which a text repeats the same words over and over, and keep one period of each."""
+    collapsed = periodic_runs.collapse_periodic_runs(read_table(spark, data_dir, "documents"), min_repeats=min_repeats)
+    return collapsed.select("doc_id", "runs", "collapsed")
+
+
+def similar_embeddings(
+    spark: SparkSession, data_dir: str, count: int = 10, query_every: int = 100, recall: float = neighbours.RECALL
+) -> DataFrame:
+    """Search all embeddings for the nearest to each one whose id is a multiple of ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, count, recall)

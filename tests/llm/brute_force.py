@@ -8,6 +8,8 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -89,3 +91,63 @@ def count_scores(docs: list[tuple]) -> list[tuple]:
         return sum(math.log10((counts[token] + 0.5) / mass) for token in own)
 
     return [(i, held_out(i), len(own), sum(token in counts for token in own), total, score(own)) for i, own in tokens]
+
+
+def leaf_digest(*values) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(digests: list[str], arity: int) -> tuple[str, list[list[dict]]]:
+    """The top of a tree over the digests, and each one's proof."""
+    proofs, width = [[] for _ in digests], 1
+    while len(digests) > 1:
+        runs = [digests[at : at + arity] for at in range(0, len(digests), arity)]
+        for leaf, proof in enumerate(proofs):
+            run, place = divmod(leaf // width, arity)
+            proof.append({"before": runs[run][:place], "after": runs[run][place + 1 :]})
+        digests, width = [sha256("".join(run)) for run in runs], width * arity
+    return digests[0], proofs
+
+
+def merkle_manifest(docs: list[tuple], arity: int = 8) -> list[tuple]:
+    """``doc_id``, leaf, subroot, root and proof in order of rank, for rows of id, source, language, size and text."""
+    languages = defaultdict(list)
+    for row in sorted(docs, key=lambda row: (-math.inf if row[0] is None else row[0], leaf_digest(*row))):
+        languages[row[2]].append((row[0], leaf_digest(*row)))
+    ordered = [languages[name] for name in sorted(languages, key=lambda name: (name is not None, name))]
+    trees = [merkle_tree([leaf for _, leaf in leaves], arity) for leaves in ordered]
+    root, upper = merkle_tree([subroot for subroot, _ in trees] or [""], arity)
+    return [
+        (*leaf, subroot, root, proof + onward)
+        for leaves, (subroot, proofs), onward in zip(ordered, trees, upper)
+        for leaf, proof in zip(leaves, proofs, strict=True)
+    ]
+
+
+def periodic_runs(letters: list, min_length: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """Start, length and period of every run, by trying each period. A stretch keeps the first that fits it."""
+    periods, places = {}, defaultdict(list)
+    for at, letter in enumerate(letters):
+        places[letter].append(at)
+    numbers = np.array([places[letter][0] for letter in letters])
+    for period in range(1, len(letters) // min_repeats + 1):
+        starts, ends = np.flatnonzero(np.diff(np.r_[0, numbers[period:] == numbers[:-period], 0])).reshape(-1, 2).T
+        for at in np.flatnonzero(ends + period - starts >= max(min_length, min_repeats * period)):
+            periods.setdefault((int(starts[at]), int(ends[at] + period - starts[at])), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(letters: list[str], runs: list[tuple]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(letters) if at not in dropped)
+
+
+def nearest_neighbours(queries: list[tuple], vectors: list[tuple], count: int = 10) -> list[tuple]:
+    """Query, rank, neighbour and distance, for usable rows of id and vector."""
+    ids, matrix = np.array([row[0] for row in vectors]), np.array([row[1] for row in vectors], float)
+    found = []
+    for query, vector in queries:
+        distances = np.sqrt(sum((matrix[:, at] - value) ** 2 for at, value in enumerate(vector)))
+        nearest = sorted(zip(distances[ids != query].tolist(), ids[ids != query].tolist(), strict=True))[:count]
+        found += [(query, rank, other, distance) for rank, (distance, other) in enumerate(nearest, 1)]
+    return found
