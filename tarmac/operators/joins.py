@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows whose 8-byte fingerprints are broadcast.
+from tarmac.operators.bloom import FILTER_BYTES, BloomFilter
+
+# The most rows whose 8-byte fingerprints are broadcast as they are. Those of more rows go into a Bloom filter.
 MOST_FINGERPRINTS = 2_000_000
 
+# A filter that would let a larger share of the other rows through is not worth building.
+_WORST_ERROR_RATE = 0.5
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
@@ -24,16 +29,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def narrow_to_batch(table: DataFrame, batch: DataFrame, batch_rows: int, columns: Sequence[str]) -> DataFrame:
     """Drop rows of a large table that cannot equal any of a batch's ``batch_rows`` rows in ``columns``.
 
-    A small batch then costs a scan of the table but no shuffle of it. For a large one the table stays as it is.
+    The batch then costs a scan of the table but no shuffle of it. Some other rows may stay, so compare them exactly.
     """
     if batch_rows > MOST_FINGERPRINTS:
-        return table
-    types = dict(table.dtypes)
-    fingerprint = F.expr(f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})")
+        return screen_by_batch(table, batch, batch_rows, columns)
+    fingerprint = _fingerprint(table, columns)
     wanted = F.broadcast(batch.select(fingerprint.alias("_fingerprint")))
     return table.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
 
 
+def screen_by_batch(
+    table: DataFrame, batch: DataFrame, batch_rows: int, columns: Sequence[str], filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """``narrow_to_batch`` by a Bloom filter of at most ``filter_bytes``. A batch that would fill it narrows nothing."""
+    bloom = BloomFilter.sized_for(batch_rows, filter_bytes)
+    if bloom.error_rate(batch_rows) > _WORST_ERROR_RATE:
+        return table
+    fingerprint = _fingerprint(table, columns)
+    return bloom.screen(table, fingerprint, bloom.build(batch, fingerprint))
+
+
+def _fingerprint(table: DataFrame, columns: Sequence[str]) -> Column:
+    types = dict(table.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

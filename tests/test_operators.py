@@ -161,8 +161,8 @@ def test_medians(spark, groups):
     assert dict(rows_of(medians)) == dict(enumerate(map(median, groups)))
 
 
-@pytest.mark.parametrize(("batch_rows", "left"), [(2, [1, 5]), (joins.MOST_FINGERPRINTS + 1, list(range(8)))])
-def test_only_a_small_batch_narrows_a_table(spark, batch_rows, left):
+@pytest.mark.parametrize(("batch_rows", "left"), [(2, [1, 5]), (10**7, [1, 5]), (10**10, list(range(8)))])
+def test_all_but_the_largest_batches_narrow_a_table(spark, batch_rows, left):
     batch = spark.createDataFrame([(1,), (5,)], "id int")
     assert sorted(row.id for row in rows_of(joins.narrow_to_batch(spark.range(8), batch, batch_rows, ["id"]))) == left
 
