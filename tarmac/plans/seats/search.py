@@ -34,16 +34,21 @@ def narrow_to_searches(searches: DataFrame, flights: DataFrame, bookings: DataFr
 
 def prepare_answers(directory: DataFrame, seats: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """The answer for every flight number and date of a ``flight_directory``, for either aisle choice (``strict``)."""
-    answers = first_seat_pair(build_seat_map(directory, seats, bookings, passengers), *FLIGHT_NAME)
+    return answers_from_map(build_seat_map(directory, seats, bookings, passengers), seats)
+
+
+def answers_from_map(seat_map: DataFrame, seats: DataFrame) -> DataFrame:
+    """``prepare_answers`` for a directory whose seat map is at hand."""
+    answers = first_seat_pair(seat_map, *FLIGHT_NAME)
     for seat in ("first_seat", "second_seat"):
         answers = lookup(answers, seats.selectExpr(f"seat_id AS {seat}", f"seat_placement AS {seat}_placement"), seat)
     return answers.selectExpr(*FLIGHT_NAME, "query_mode = 1 AS strict", *ANSWER)
 
 
-def answer_searches(searches: DataFrame, answers: DataFrame) -> DataFrame:
+def answer_searches(searches: DataFrame, answers: DataFrame, *kept_columns: str) -> DataFrame:
     """Give each search of a batch or a stream its prepared answer. Searches reserve nothing."""
     keyed = searches.withColumn("strict", refuses_aisle())
-    return lookup(keyed, answers, [*FLIGHT_NAME, "strict"]).select("request_id", *ANSWER)
+    return lookup(keyed, answers, [*FLIGHT_NAME, "strict"]).select("request_id", *kept_columns, *ANSWER)
 
 
 def find_seat_pairs(
