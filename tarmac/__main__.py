@@ -23,7 +23,8 @@ _OPTION_HELP = {
     "strict": "fail on the first rejected row, before anything is written",
     "inbox_dir": "folder with one subfolder of arriving files per table; without it, the input is replayed",
     "lists_dir": "folder to file the lists in",
-    "day": "export only this flight date",
+    "day": "work on this flight date only",
+    "complete_until": "time before which all requests have arrived, so that holds can end although the inboxes are idle",
 }
 
 

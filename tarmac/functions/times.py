@@ -43,6 +43,11 @@ def epoch_minute(date: Column | str, minute_of_day: Column) -> Column:
     return F.unix_date(date).cast("bigint") * MINUTES_PER_DAY + minute_of_day
 
 
+def epoch_microsecond(time: Column) -> Column:
+    """A timestamp as microseconds since 1970-01-01."""
+    return ((time - _epoch()).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
 def clock_time(minute: Column | str) -> Column:
     """The timestamp of a minute since 1970-01-01."""
     return F.timestamp_add("MINUTE", minute, _epoch())

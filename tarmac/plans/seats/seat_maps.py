@@ -15,7 +15,7 @@ are cut into sections of 32, and the map has one row per flight and section of i
 A flight with an unknown aircraft has one row of empty masks. Seat ids must run across each row of a cabin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,6 +145,13 @@ def seat_bit(section: str, seat: str) -> str:
     return f"IF({_section_of(seat)} = {section}, {_bit_of(seat)}, 0)"
 
 
+def seat_ids_in(section: int, mask: int) -> Iterator[int]:
+    """The seat ids in one mask of a section, lowest first, for code that runs inside a task."""
+    while mask:
+        yield section * _SECTION_SEATS + (mask & -mask).bit_length() - 1
+        mask &= mask - 1
+
+
 def _section_of(seat: str) -> str:
     return f"shiftright({seat}, {_SECTION_BITS})"
 

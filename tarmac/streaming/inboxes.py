@@ -1,11 +1,16 @@
 """Where streams read: a folder in which files arrive, or a stored table that is fed in as if it were arriving."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.session import apply_defaults, overridden
+from tarmac.functions.times import epoch_microsecond
+from tarmac.operators.joins import stack
+from tarmac.session import apply_defaults, concurrently, overridden
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import TABLES
 from tarmac.sources.store import Store
@@ -47,9 +52,10 @@ class Replay(Inbox):
     """
 
     deliveries = 3
+    _area = "replay"
 
     def __init__(self, store: Store, table: str, in_key_order: bool = False):
-        self._work = store.root / f"replay/{table}"
+        self._work, self._in_key_order = store.root / f"{self._area}/{table}", in_key_order
         super().__init__(store.spark, f"{self._work.path}/inbox", table)
 
         # Every batch pays for every state partition, so a small table gets fewer than the session would give it.
@@ -58,14 +64,14 @@ class Replay(Inbox):
         self._files_per_delivery = min(self.state_partitions, 1 + size // _BYTES_PER_TASK // self.deliveries)
 
         rows = scan_table(self.spark, store.data_dir, table).selectExpr("*", "_metadata.row_index")
-        files = self.deliveries * self._files_per_delivery
-        if in_key_order:
-            rows = rows.repartitionByRange(files, TABLES[table].key, "row_index")
-        else:
-            rows = rows.repartition(files, "row_index")
-        (self._work / "backlog").publish(rows.drop("row_index"))
+        (self._work / "backlog").publish(self._deal(rows, self.deliveries * self._files_per_delivery).drop("row_index"))
         self.folder.make()
 
+    def _deal(self, rows: DataFrame, files: int) -> DataFrame:
+        if self._in_key_order:
+            return rows.repartitionByRange(files, TABLES[self.table].key, "row_index")
+        return rows.repartition(files, "row_index")
+
     def deliver(self, number: int) -> None:
         """Make a delivery's files appear in the inbox, all at the same moment, unless they are there."""
         backlog, parcel, delivered = self._work / "backlog", self._work / "parcel", self.folder / str(number)
@@ -79,6 +85,35 @@ class Replay(Inbox):
         parcel.move_to(delivered)
 
 
+class TimedReplay(Replay):
+    """A replay in which each delivery ends before one of the ``cuts`` of the column ``time``, in microseconds."""
+
+    _area = "timed_replay"
+
+    def __init__(self, store: Store, table: str, time: str, cuts: Sequence[int]):
+        self.deliveries, self._time, self._cuts = len(cuts) + 1, time, list(cuts)
+        super().__init__(store, table)
+
+    def _deal(self, rows: DataFrame, files: int) -> DataFrame:
+        delivery = F.size(F.filter(F.lit(self._cuts), lambda cut: cut <= F.col("at")))
+        file = delivery * self._files_per_delivery + F.col("row_index") % self._files_per_delivery
+        timed = rows.withColumn("at", epoch_microsecond(F.col(self._time))).withColumn("file", file.cast("int"))
+        return timed.repartitionById(files, "file").drop("at", "file")
+
+
+def replay_together(store: Store, times: Mapping[str, str], batch_bytes: int) -> list[Inbox]:
+    """Replays of several tables in one order of time, about ``batch_bytes`` at once. ``times`` names their columns."""
+    size = sum(Folder(store.spark, table_path(store.data_dir, table)).size() for table in times)
+    deliveries = max(Replay.deliveries, ceil(size / batch_bytes))
+    moments = stack(
+        scan_table(store.spark, store.data_dir, table).select(epoch_microsecond(F.col(time)).alias("at"))
+        for table, time in times.items()
+    )
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = moments.agg(F.percentile_approx("at", shares, 100 * deliveries)).first()[0] or [0]
+    return concurrently(store.spark, *(partial(TimedReplay, store, *timed, cuts) for timed in times.items()))
+
+
 def open_inbox(store: Store, table: str, inbox_dir: str | None, in_key_order: bool = False) -> Inbox:
     """The table's folder in ``inbox_dir``, or without one a replay of the table in the store's input folder."""
     return Inbox(store.spark, f"{inbox_dir}/{table}", table) if inbox_dir else Replay(store, table, in_key_order)
@@ -86,14 +121,18 @@ def open_inbox(store: Store, table: str, inbox_dir: str | None, in_key_order: bo
 
 def catch_up(inboxes: Sequence[Inbox], *starters: Callable[[], StreamingQuery]) -> None:
     """After each delivery, start a job's streams from their saved progress, upstream first, and wait for them."""
-    settings = {_SHUFFLE_PARTITIONS: str(max(inbox.state_partitions for inbox in inboxes))}
     for number in range(max(inbox.deliveries for inbox in inboxes)):
         for inbox in inboxes:
             inbox.deliver(number)
         for start in starters:
-            with overridden(inboxes[0].spark, settings):
-                query = start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+            run_stream(inboxes, start)
+
+
+def run_stream(inboxes: Sequence[Inbox], start: Callable[[], StreamingQuery]) -> None:
+    """Start a stream with as many state partitions as its inboxes need, and wait for it to end."""
+    with overridden(inboxes[0].spark, {_SHUFFLE_PARTITIONS: str(max(inbox.state_partitions for inbox in inboxes))}):
+        query = start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -6,24 +6,26 @@ progress are kept in ``store_dir``, or else in a new scratch folder. Until a fir
 no output to return and raise ``FileNotFoundError``.
 """
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import records
+from tarmac.functions.times import epoch_microsecond
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS, new_bookings
 from tarmac.plans.crews.loading import ASSIGN_CREW_PAIRS, offered_for
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.flights.routes import flight_directory
 from tarmac.plans.seats.search import prepare_answers
-from tarmac.plans.seats.seat_maps import empty_seat_map, stored_seat_map
+from tarmac.plans.seats.seat_maps import build_seat_map, empty_seat_map, stored_seat_map
 from tarmac.session import concurrently
 from tarmac.sources.scratch import materialize
 from tarmac.sources.store import Store
-from tarmac.streaming import demand, seats
-from tarmac.streaming.inboxes import catch_up, open_inbox
+from tarmac.streaming import demand, holds, seats
+from tarmac.streaming.inboxes import catch_up, open_inbox, replay_together, run_stream
 from tarmac.streaming.sinks import append_to_folder, load_continuously, read_appended, stream_appended
 
 
@@ -76,6 +78,41 @@ def find_seat_pairs_stream(
     return seats.read_answers(output)
 
 
+def hold_seat_pairs_stream(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    hold_minutes: int = holds.HOLD_MINUTES,
+    lateness_minutes: int = 0,
+    complete_until: datetime | None = None,
+) -> DataFrame:
+    """Hold the pair offered to each arriving search until a booking request confirms it or it expires.
+
+    A search is listed once its outcome is final. A replay ends by letting all holds run out.
+    """
+    store = Store(spark, data_dir, store_dir)
+    output = store.root / "streams/seat_holds"
+    times = {"seat_requests": "requested_at", "booking_requests": "time_of_booking"}
+    if inbox_dir:
+        inboxes = [open_inbox(store, table, inbox_dir) for table in times]
+        streams = [inbox.stream(keep_copies=True, batch_bytes=holds.BATCH_BYTES) for inbox in inboxes]
+        end = complete_until and epoch_microsecond(F.lit(complete_until.isoformat()).cast("timestamp_ntz"))
+    else:
+        inboxes = replay_together(store, times, holds.BATCH_BYTES)
+        streams, end = [inbox.stream(keep_copies=True) for inbox in inboxes], F.lit(holds.END_OF_TIME)
+
+    seat_map = build_seat_map(flight_directory(store.flights), store.aircraft_seats, store.bookings, store.passengers)
+    spans = timedelta(minutes=hold_minutes), timedelta(minutes=lateness_minutes)
+    outcomes = holds.hold_seat_pairs(*streams, materialize(holds.open_cabins(seat_map)), output / "ticks", *spans)
+    start = partial(append_to_folder, outcomes, output)
+    catch_up(inboxes, start)
+    if end is not None:
+        holds.declare_complete(output / "ticks", end)
+        run_stream(inboxes, start)
+    return read_appended(output, outcomes.schema)
+
+
 def seat_inventory_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
