@@ -23,6 +23,12 @@ def with_party_size(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     return bookings.join(sizes, "booking_number", "left").fillna(0, "passenger_rows")
 
 
+def travellers_per_flight(bookings: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The ``passenger_count`` of each flight that has any. A repeated passenger row counts once."""
+    parties = passengers.distinct().groupBy("booking_number").count()
+    return booked_passengers(parties, bookings).groupBy("flight_code").agg(F.sum("count").alias("passenger_count"))
+
+
 def growth_by_flight(before: Tables, after: Tables) -> DataFrame:
     """Each flight's bookings and passenger rows in ``after``, and how many more that is than in ``before``."""
     counts = ("booking_count", "passenger_rows", "new_bookings", "new_passenger_rows")

@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.flights import admission, connections, network, routes, schedule
+from tarmac.plans.bookings.parties import travellers_per_flight
+from tarmac.plans.flights import admission, connections, fleet, network, routes, schedule
 from tarmac.plans.seats.seat_maps import stored_seat_map
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Source, open_tables
@@ -105,3 +106,15 @@ def airport_reachability(spark: SparkSession, source: Source) -> DataFrame:
 def earliest_arrivals(spark: SparkSession, source: Source, start: datetime = JOURNEY_START) -> DataFrame:
     """Find how early the dated flights get a traveller from each airport to every other, with time to change."""
     return network.earliest_arrivals(routes.stored_timed_flights(open_tables(spark, source)), start)
+
+
+def assign_aircraft(
+    spark: SparkSession,
+    source: Source,
+    turn_minutes: int = routes.CHANGE_MINUTES,
+    ferry_minutes: int = fleet.FERRY_MINUTES,
+) -> DataFrame:
+    """Fly the season with as few aircraft as possible, and fit their cabins to the passengers."""
+    tables = open_tables(spark, source)
+    timed, loads = routes.stored_timed_flights(tables), travellers_per_flight(tables.bookings, tables.passengers)
+    return fleet.assign_aircraft(timed, loads, tables.aircraft_seats, turn_minutes, ferry_minutes)
