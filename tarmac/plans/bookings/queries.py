@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import RECORD_FIELDS, records
-from tarmac.operators.verdicts import accepted, is_accepted
-from tarmac.plans.bookings import manifests, parties, rebooking, repairs, round_trips
+from tarmac.operators.verdicts import accepted, is_accepted, rejected
+from tarmac.plans.bookings import documents, manifests, parties, rebooking, repairs, round_trips, salvage
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Source, Tables, open_tables
@@ -104,3 +104,17 @@ def rebook_withdrawn_flights(spark: SparkSession, data_dir: str, store_dir: str
     """Withdraw the stored flights that are off their weekdays, and rebook each party on the next flight with room."""
     plan = rebooking.rebook_withdrawn_flights(Store(spark, data_dir, store_dir))
     return plan.withColumn("new_seats", F.array_join(F.col("new_seats").cast("array<string>"), ","))
+
+
+def repair_manifests(spark: SparkSession, source: Source) -> DataFrame:
+    """Recover name, document, seat and fare of the malformed manifest records, as the stored passengers suggest."""
+    tables = open_tables(spark, source)
+    typed = manifests.type_passenger_records(manifests.explode_manifests(tables.booking_requests))
+    malformed = rejected(typed).select("request_id", "record_index", "record_text")
+    return salvage.repair_records(malformed, salvage.learn_record_fields(tables.passengers))
+
+
+def check_travel_documents(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell, before booking, whether each traveller's document is new, known, or known only under other names."""
+    tables = open_tables(spark, source)
+    return documents.check_travel_documents(tables.booking_requests, tables.passengers)
