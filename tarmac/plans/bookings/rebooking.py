@@ -37,6 +37,7 @@ def rebook_withdrawn_flights(store: Store) -> DataFrame:
             pending.publish(plan_rebooking(withdrawn, store))
         _move_parties(store, pending.read(), name)
         for table in ("flight_crews", "flights"):
+            store.retire_keys(table, store.read(table).join(withdrawn, "flight_code", "left_semi"))
             store.replace_rows(table, store.read(table).join(withdrawn, "flight_code", "left_anti"))
     pending.move_to(journal)
     return journal.read()
@@ -142,6 +143,7 @@ def _move_parties(store: Store, plan: DataFrame, name: str) -> None:
     for table in ("bookings", "passengers"):
         quarantine = store.quarantine_folder(f"stranded_{table}") / name
         quarantine.publish(store.read(table).join(stranded, "booking_number"))
+    store.retire_keys("bookings", stranded)
 
     bookings, passengers = store.bookings, store.passengers
     moves = plan.where("new_flight_code IS NOT NULL").select("booking_number", "new_flight_code", "new_seats")

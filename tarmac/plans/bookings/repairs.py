@@ -105,6 +105,7 @@ def merge_duplicate_bookings(store: Store) -> DataFrame:
     merged = materialize(moved.groupBy(*passengers.columns).agg(F.count("*").alias("rows_before")))
     if count:
         store.replace_rows("passengers", stack([passengers.join(duplicates, "booking_number", "left_anti"), merged]))
+        store.retire_keys("bookings", removed)
         store.replace_rows("bookings", bookings.join(removed, "booking_number", "left_anti"))
     return (
         stack([removed, merged.selectExpr("booking_number AS kept_booking", "rows_before")])

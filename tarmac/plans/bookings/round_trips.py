@@ -107,7 +107,7 @@ def attach_passengers(booked: DataFrame) -> DataFrame:
 
 def _book_into(requests: DataFrame, store: Store) -> DataFrame:
     """Valid legs that earlier loads refused still count as used, so how an inbox is cut into loads does not matter."""
-    used = [store.bookings]
+    used = [store.with_retired("bookings")]
     if store.has_quarantine(BOOK_ROUND_TRIPS.name):
         refused = store.quarantine(BOOK_ROUND_TRIPS.name).where("reason = 'duplicate_booking'")
         used.append(expand_booking_legs(refused).select(*NATURAL_KEY))

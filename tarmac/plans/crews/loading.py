@@ -88,7 +88,7 @@ def crew_job(name: str, assign: Callable[..., DataFrame]) -> LoadJob:
     return LoadJob(
         name,
         "row_id",
-        lambda offered, store: assign(offered, store.flight_crews, store.flights, store.employees),
+        lambda offered, store: assign(offered, store.with_retired("flight_crews"), store.flights, store.employees),
         {"flight_crews": as_offered},
     )
 
@@ -108,7 +108,7 @@ ASSIGN_CREWS_WITHOUT_OVERLAP = LoadJob(
     "assign_crews_without_overlap",
     "row_id",
     lambda offered, store: assign_crews_without_overlap(
-        offered, store.flight_crews, store.flights, store.employees, stored_timed_flights(store)
+        offered, store.with_retired("flight_crews"), store.flights, store.employees, stored_timed_flights(store)
     ),
     {"flight_crews": as_offered},
 )
@@ -133,7 +133,7 @@ def constraint_violations(staff_inserts: DataFrame, tables: Tables) -> DataFrame
     staff_inserts = materialize(staff_inserts)
     findings = []
     for name in ("employees", "flight_crews"):
-        table, offered, stored = STORED[name], offered_for(staff_inserts, name), tables.read(name)
+        table, offered, stored = STORED[name], offered_for(staff_inserts, name), tables.with_retired(name)
         findings += [(column, check_not_null(offered, [column])) for column in table.required]
         findings += [(column, check_lengths(offered, {column: width})) for column, width in table.widths.items()]
         for column, parent in table.parents.items():

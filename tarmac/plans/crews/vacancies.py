@@ -82,14 +82,14 @@ def fill_crew_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame
 
 def staff_vacancies(timed: DataFrame, crews: DataFrame, employees: DataFrame) -> DataFrame:
     """Fill the vacancies and give each new assignment an id. Unfilled ones are rejected as ``nobody_free``."""
-    filled = reject(fill_crew_vacancies(timed, crews, employees), "nobody_free", F.isnull("employee_id"))
+    filled = reject(fill_crew_vacancies(timed, crews.dropna(), employees), "nobody_free", F.isnull("employee_id"))
     return assign_keys(filled, crews, "flight_crew_id", ["flight_code", "crew_role", "vacancy_number"])
 
 
 FILL_CREW_VACANCIES = LoadJob(
     "fill_crew_vacancies",
     None,
-    lambda timed, store: staff_vacancies(timed, store.flight_crews, store.employees),
+    lambda timed, store: staff_vacancies(timed, store.with_retired("flight_crews"), store.employees),
     {"flight_crews": as_offered},
 )
 

@@ -88,14 +88,14 @@ def new_flights(admitted: DataFrame) -> DataFrame:
 ADMIT_FLIGHTS = LoadJob(
     "admit_flights",
     "row_id",
-    lambda offered, store: admit_flights(offered, store.schedule_weekdays, store.flights),
+    lambda offered, store: admit_flights(offered, store.schedule_weekdays, store.with_retired("flights")),
     {"flights": new_flights},
 )
 
 ADMIT_FLIGHT_STATEMENTS = LoadJob(
     "admit_flight_statements",
     "row_id",
-    lambda offered, store: admit_flight_statements(offered, store.schedule_weekdays, store.flights),
+    lambda offered, store: admit_flight_statements(offered, store.schedule_weekdays, store.with_retired("flights")),
     {"flights": new_flights},
 )
 
@@ -139,7 +139,7 @@ FINALIZE_FLIGHTS = LoadJob(
     "finalize_flights",
     "row_id",
     lambda offered, store: finalize_flights(
-        offered, store.flight_schedules, store.schedule_weekdays, store.aircraft_seats, store.flights
+        offered, store.flight_schedules, store.schedule_weekdays, store.aircraft_seats, store.with_retired("flights")
     ),
     {"flights": new_flights},
 )
@@ -147,7 +147,7 @@ FINALIZE_FLIGHTS = LoadJob(
 
 def admit_late_flights(offered: DataFrame, weekdays: DataFrame, flights: DataFrame) -> DataFrame:
     """Check flights that bring their own codes. A code that is stored already is rejected as ``primary_key``."""
-    stored = flights.selectExpr("flight_code", "true AS is_stored")
+    stored = flights.selectExpr("flight_code", "true AS is_stored").distinct()
     checked = check_flights(offered, weekdays).join(stored, "flight_code", "left")
     return reject(checked, "primary_key", F.col("is_stored")).drop("is_stored")
 
@@ -155,7 +155,7 @@ def admit_late_flights(offered: DataFrame, weekdays: DataFrame, flights: DataFra
 ADMIT_LATE_FLIGHTS = LoadJob(
     "admit_late_flights",
     "flight_code",
-    lambda offered, store: admit_late_flights(offered, store.schedule_weekdays, store.flights),
+    lambda offered, store: admit_late_flights(offered, store.schedule_weekdays, store.with_retired("flights")),
     {"flights": new_flights},
 )
 
@@ -179,7 +179,8 @@ def upsert_refiled_flights(store: Store, offered: DataFrame) -> DataFrame:
     before = store.flights
     filings = latest_filings(offered, store.schedule_weekdays, before)
     filings = filings.withColumn("merge_action", F.expr("IF(flight_code IS NULL, 'inserted', 'updated')"))
-    filings = assign_keys(filings, before, "flight_code", ["row_id"]).select(*before.columns, "merge_action")
+    filings = assign_keys(filings, store.with_retired("flights"), "flight_code", ["row_id"])
+    filings = filings.select(*before.columns, "merge_action")
     kept = before.join(filings, "flight_code", "left_anti")
     store.replace_rows("flights", kept.unionByName(filings.drop("merge_action")))
     actions = filings.select("flight_code", "merge_action")

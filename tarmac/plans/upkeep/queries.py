@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.upkeep import archiving, audits, inboxes, retries
+from tarmac.operators import inclusions, unique_sets
+from tarmac.plans.upkeep import archiving, audits, discovery, filing, inboxes, retries, seasons
 from tarmac.session import concurrently
 from tarmac.sources.schemas import STORED
 from tarmac.sources.store import Store
@@ -67,6 +68,46 @@ def archive_flown_flights(
     return archiving.rows_by_place(restarted)
 
 
+def close_season(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    flown_before: date = date(2024, 3, 18),
+    next_season: date = date(2024, 4, 8),
+    load: str = "inbox",
+) -> DataFrame:
+    """Close one season and open the next: withdraw, archive and keep loading, without giving out any key twice."""
+    return seasons.close_season(Store(spark, data_dir, store_dir), flown_before, next_season, load)
+
+
+def file_store_by_date(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """File flights, bookings and passengers by flight date, answer all searches from the files, and count per day."""
+    store = Store(spark, data_dir, store_dir)
+    files = filing.file_by_date(store)
+    answers = filing.answer_from_files(files, store.seat_requests, store.aircraft_seats)
+    folder = files.folder / "answers"
+    folder.publish(answers)
+    return filing.daily_counts(files, folder.read(answers.schema))
+
+
+def find_filed_seat_pairs(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Answer seat searches from the last filing by date without shuffling passengers, or one day's from its files."""
+    store = Store(spark, data_dir, store_dir)
+    return filing.answer_from_files(filing.latest_filing(store), store.seat_requests, store.aircraft_seats, day)
+
+
+def discover_keys(spark: SparkSession, source: Source, tolerance: float = unique_sets.TOLERANCE) -> DataFrame:
+    """Find from the rows alone the smallest column sets of each stored table that are unique, or nearly so."""
+    return discovery.discover_keys(open_tables(spark, source), tolerance)
+
+
+def discover_references(spark: SparkSession, source: Source, tolerance: float = inclusions.TOLERANCE) -> DataFrame:
+    """Find from the rows alone which stored columns refer, fully or nearly, to which others."""
+    return discovery.discover_references(open_tables(spark, source), tolerance)
+
+
 def column_width_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure stored text against its declared widths, before it is moved to a system that enforces them."""
     return audits.column_width_audit(open_tables(spark, source))

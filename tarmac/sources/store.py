@@ -7,18 +7,22 @@ All rows in it are plain Parquet::
     pending/JOB/LOAD/              the verdict on every row that it was offered, while the above is being written
     journal/JOB/LOAD/              the same verdicts, once the load has finished
     archive/TABLE/run=N/month=M/   the rows that left a table when it got version N
+    retired/TABLE/                 the keys of the rows that left it in other ways
+    by_date/VERSION-BUCKETS/       flights, bookings and passengers, filed by flight date
     answers/LOAD/                  the answers to seat searches
     streams/JOB/                   a streaming job's progress and the tables that it keeps
 
 Nothing is overwritten or removed. A store expects one writer at a time and atomic renaming of folders.
 """
 
+import uuid
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarmac.operators.joins import stack
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
@@ -49,6 +53,24 @@ class Store(Tables):
             paths = [f"{version.path}/{label}" for label in version.names() if label not in hidden]
         return self.spark.read.schema(STORED[table].ddl).parquet(*paths, recursiveFileLookup=True)
 
+    def with_retired(self, table: str) -> DataFrame:
+        """The table, and for each key that has left it a row that holds nothing else.
+
+        Keys are checked and generated against these rows, so that none ever names two. All other rules ignore nulls,
+        and thus see only the live rows.
+        """
+        self._file_archived(table)
+        rows, key = [self.read(table)], STORED[table].key
+        if (self.root / f"archive/{table}").names():
+            rows.append(self.archive(table).select(key))
+        if (retired := self.root / f"retired/{table}").names():
+            rows.append(retired.read(rows[0].select(key).schema))
+        return stack(rows)
+
+    def retire_keys(self, table: str, leaving: DataFrame) -> None:
+        """Keep the keys of rows taken for good. Call this before removing the rows; doing so twice is harmless."""
+        (self.root / f"retired/{table}/{uuid.uuid4().hex}").publish(leaving.select(STORED[table].key))
+
     def create_table(self, table: str) -> None:
         """Create a table empty and typed. Raises ``FileExistsError`` if the store has it."""
         if self._current_version(table) is not None:

@@ -44,6 +44,10 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return without_redeliveries(scan_table(self.spark, self.data_dir, table), table)
 
+    def with_retired(self, table: str) -> DataFrame:
+        """The table together with the keys that have left it. None ever leave an input folder."""
+        return self.read(table)
+
     def __getattr__(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise AttributeError(table)
