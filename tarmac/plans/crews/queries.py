@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.crews import duties, loading, planning, statements, vacancies
+from tarmac.functions.times import MINUTES_PER_DAY
+from tarmac.plans.crews import duties, loading, pairings, planning, releases, statements, vacancies
 from tarmac.plans.crews.loading import offered_for
 from tarmac.plans.flights.routes import CHANGE_MINUTES, stored_timed_flights
 from tarmac.sources.store import Store
@@ -118,3 +119,16 @@ def plan_crew_rosters(
     """Plan the season's crews from scratch, cheaply and fairly, so that everyone takes off where they landed."""
     tables = open_tables(spark, source)
     return planning.plan_crew_rosters(stored_timed_flights(tables), tables.employees, rest_minutes, daily_rest_minutes)
+
+
+def plan_crew_pairings(
+    spark: SparkSession, source: Source, change_minutes: int = CHANGE_MINUTES, longest_minutes: int = MINUTES_PER_DAY
+) -> DataFrame:
+    """Cover the flights with short crew trips that end where they start, and prove how near the best the plan is."""
+    timed = stored_timed_flights(open_tables(spark, source))
+    return pairings.plan_crew_pairings(timed, change_minutes, longest_minutes)
+
+
+def release_crew_overlaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Take employees off flights until nobody is on two at once, giving up as little flying time as possible."""
+    return releases.release_crew_overlaps(Store(spark, data_dir, store_dir))

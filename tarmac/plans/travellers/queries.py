@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators.numbering import number_rows
 from tarmac.plans.flights.routes import flight_routes, stored_routes, stored_timed_flights
 from tarmac.plans.forecasts.features import FIRST_FORECAST_DAY
-from tarmac.plans.travellers import histories, identities, payers, recommendations
+from tarmac.plans.travellers import histories, homecoming, identities, payers, recommendations
 from tarmac.sources.tables import Source, open_tables
 
 
@@ -69,3 +69,9 @@ def segment_payers(spark: SparkSession, source: Source, segments: int = 5) -> Da
     """Group payers into five segments by how often, how early and for how many people they book."""
     tables = open_tables(spark, source)
     return payers.segment_payers(tables.bookings, tables.passengers, tables.flights, segments)
+
+
+def bring_travellers_home(spark: SparkSession, source: Source, home: str = homecoming.HOME) -> DataFrame:
+    """Find how many who left the hub without a return can get back on vacant seats, and which flights hold them up."""
+    flights = homecoming.flights_with_travellers_away(open_tables(spark, source), home)
+    return homecoming.bring_travellers_home(flights, home)
