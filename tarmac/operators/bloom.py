@@ -42,12 +42,15 @@ class BloomFilter:
         words = (F.bit_or(mask).alias(f"_word{at}") for at, mask in enumerate(self._masks()))
         return self._hashed(rows, fingerprint).groupBy("_block").agg(*words)
 
-    def screen(self, rows: DataFrame, fingerprint: Column, blocks: DataFrame) -> DataFrame:
-        """The rows whose fingerprint may be in the filter: all that are, and a few others. They are not shuffled."""
+    def screen(self, rows: DataFrame, fingerprint: Column, blocks: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows whose fingerprint may be in the filter: all that are, and a few others. They are not shuffled.
+
+        With ``how="left_anti"`` it is the other rows, which are certainly not in it.
+        """
         tests = (mask.bitwiseAND(F.bitwise_not(f"_word{at}")) == 0 for at, mask in enumerate(self._masks()))
         known = F.broadcast(blocks.withColumnRenamed("_block", "_filled"))
         passed = reduce(and_, tests, F.col("_block") == F.col("_filled"))
-        return self._hashed(rows, fingerprint).join(known, passed, "left_semi").drop("_block", "_bits")
+        return self._hashed(rows, fingerprint).join(known, passed, how).drop("_block", "_bits")
 
     def _hashed(self, rows: DataFrame, fingerprint: Column) -> DataFrame:
         return rows.withColumns({"_block": F.pmod(fingerprint, F.lit(self.blocks)), "_bits": F.xxhash64(fingerprint)})

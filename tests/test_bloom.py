@@ -8,17 +8,7 @@ from tarmac.operators.bloom import FILTER_BYTES, BloomFilter
 from tarmac.operators.constraints import first_claims
 from tarmac.plans.bookings.queries import book_round_trips, resolve_booking_numbers
 from tarmac.plans.crews.queries import assign_crews
-from tests.support import assert_same_rows, rows_of, select
-
-
-def shuffled_rows(frame) -> int:
-    """The rows that went into the shuffles of a query that has run without adaptive execution."""
-    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
-    for node in nodes:
-        nodes += [node.children().apply(at) for at in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-    return total
+from tests.support import assert_same_rows, rows_of, select, shuffled_rows
 
 
 @pytest.mark.parametrize("most_bytes", [FILTER_BYTES, 16_000, 6_000])

@@ -162,17 +162,21 @@ def test_as_many_travellers_as_possible_get_home(result, folder):
         assert np.cumsum([change for *_, change in sorted(changes, reverse=True)]).min() >= 0
 
 
-def test_a_cover_in_many_ranges_is_within_its_proven_gap(spread_spark):
+def test_a_cover_in_many_ranges_is_as_good_as_one_in_a_single_task(spread_spark):
     dice = Random(0)
     sets = [sorted(dice.sample(range(first, first + 10), dice.randint(2, 4))) for first in range(1, 900) for _ in "abc"]
     rows = [(number, dice.randint(40, 100) * len(own), own) for number, own in enumerate(sets)]
     frame = spread_spark.createDataFrame(rows, "set_id bigint, cost bigint, elements array<bigint>").coalesce(2)
-    members = rows_of(cheapest_cover(frame, gap=0.025, members_per_task=600))
-    prices, chosen = {row.element: row.price for row in members}, {row.set_id: row.cost for row in members if row.chosen}
-    assert all(row.price == prices[row.element] >= 0 and row.chosen == (row.set_id in chosen) for row in members)
-    assert {element for number in chosen for element in sets[number]} == {element for own in sets for element in own}
-    assert all(sum(map(prices.get, own)) <= cost + 1e-6 for _, cost, own in rows)
-    assert sum(chosen.values()) <= 1.025 * sum(prices.values())
+    costs, bounds = [], []
+    for members_per_task in (600, 10_000):
+        members = rows_of(cheapest_cover(frame, members_per_task=members_per_task))
+        prices, chosen = {row.element: row.price for row in members}, {row.set_id for row in members if row.chosen}
+        assert all(row.price == prices[row.element] >= 0 and row.chosen == (row.set_id in chosen) for row in members)
+        assert {element for number in chosen for element in sets[number]} == set().union(*sets)
+        assert all(sum(map(prices.get, own)) <= cost + 1e-6 for _, cost, own in rows)
+        costs.append(sum(rows[number][1] for number in chosen))
+        bounds.append(sum(prices.values()))
+    assert costs[0] <= 1.005 * costs[1] and bounds[0] >= 0.999 * bounds[1]
 
 
 @pytest.mark.runs("plan_crew_pairings")
