@@ -23,13 +23,14 @@ from tarmac.llm.arrays import (
     lower_words,
     offsets_of,
     per_text,
+    portions,
     run_sums,
     struct_of,
     text_portions,
 )
 from tarmac.llm.class_tree import WIDTH
 from tarmac.llm.corpus import releasing_shuffles, text_of, with_fields
-from tarmac.llm.maxent import UNSEEN, MaxEntModel
+from tarmac.llm.maxent import HASH_BITS, UNSEEN, MaxEntModel
 from tarmac.operators.numbering import number_rows
 from tarmac.sources.scratch import materialize, materialize_measured
 
@@ -40,7 +41,13 @@ SMOOTHING = 0.5
 COMMON_WORDS = 1 << 18
 _LONGEST_COMMON = 64
 
-# The tokens that one task learns from before the tasks' changes are averaged, and how often that happens.
+# Unless it is told otherwise, the model gets a row of weights per template for so many training tokens, between
+# ``HASH_BITS`` and this many bits. The largest table has 128 MiB, and a training task needs about four times that.
+TOKENS_PER_ROW = 1024
+MOST_HASH_BITS = 19
+
+# The tokens that one task learns from before the tasks' changes are averaged, and how often that happens. A larger
+# table gets larger shards, so that shipping it stays a small part of the work.
 SHARD_TOKENS = 4_000_000
 STEPS = 4
 
@@ -54,13 +61,19 @@ _PORTION_BYTES = 4 << 20
 
 @releasing_shuffles
 def score_documents(
-    docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    held_out: Column,
+    common_words: int = COMMON_WORDS,
+    shard_tokens: int | None = None,
+    hash_bits: int | None = None,
+    steps: int = STEPS,
 ) -> DataFrame:
     """Train on every token of the documents that are not ``held_out``, and score all documents.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability by smoothed counts alone), ``score`` (that by the model)
-    and the model's ``perplexity``. Other columns are ignored.
+    and the model's ``perplexity``. Other columns are ignored. ``hash_bits`` and ``shard_tokens`` grow with the corpus
+    unless they are given. More bits give a better model at any size, for more memory and time.
 
     A null or empty text is a lone end. A document for which ``held_out`` is null is trained on. Repeated rows all
     add to the counts, but only one of them moves the weights. Texts count in full, however long. Without training
@@ -77,13 +90,15 @@ def score_documents(
     runs = np.array(sorted(counts.groupBy("count").count().collect(), reverse=True) or [(0, 1)], np.int64)
 
     encoded = _encode(texts, ranked, _Vocabulary.choose(ranked, common_words, unseen))
-    shards = max(ceil(train_tokens / STEPS / shard_tokens), 1)
-    model = train(MaxEntModel.from_counts(runs[:, 0] + SMOOTHING, runs[:, 1]), encoded.where("NOT held_out"), shards)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    hash_bits = hash_bits or hash_bits_for(train_tokens)
+    shards = max(ceil(train_tokens / steps / (shard_tokens or SHARD_TOKENS << max(hash_bits - HASH_BITS, 0))), 1)
+    untrained = MaxEntModel.from_counts(runs[:, 0] + SMOOTHING, runs[:, 1], hash_bits)
+    model = train(untrained, encoded.where("NOT held_out"), shards, steps)
+    shared = docs.sparkSession.sparkContext.broadcast(model.arrays())
 
     @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double, score double")
     def score(sequences: pa.Array) -> pa.Array:
-        trained = MaxEntModel(**shared.value)
+        trained = MaxEntModel.from_arrays(shared.value)
         symbols, sizes = _unpack(*sequences.flatten())
         known = symbols != unseen
         shares = run_sums(np.log10(np.where(known, 1 - unseen_share, unseen_share)), sizes)
@@ -108,7 +123,12 @@ def score_documents(
     )
 
 
-def train(model: MaxEntModel, sequences: DataFrame, shards: int) -> MaxEntModel:
+def hash_bits_for(tokens: int) -> int:
+    """The size of the weight table for a number of training tokens."""
+    return min(max((tokens // TOKENS_PER_ROW).bit_length() - 1, HASH_BITS), MOST_HASH_BITS)
+
+
+def train(model: MaxEntModel, sequences: DataFrame, shards: int, steps: int = STEPS) -> MaxEntModel:
     """Learn from all ``sequences`` once, by iterative parameter mixing.
 
     In each step, ``shards`` tasks descend from the same weights on documents of their own. Spark averages their
@@ -116,19 +136,20 @@ def train(model: MaxEntModel, sequences: DataFrame, shards: int) -> MaxEntModel:
     depends neither on the input's partitions nor on retries.
     """
     drawn = sequences.select("draw", *_SEQUENCE)
-    dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw DIV {STEPS}, {shards}))"))
-    for step in range(STEPS):
-        _learn_together(model, dealt.where(f"pmod(draw, {STEPS}) = {step}").distinct(), shards)
+    dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw DIV {steps}, {shards}))"))
+    for step in range(steps):
+        _learn_together(model, dealt.where(f"pmod(draw, {steps}) = {step}").distinct(), shards)
     return model
 
 
 def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
-    shared = dealt.sparkSession.sparkContext.broadcast(vars(model))
+    shared = dealt.sparkSession.sparkContext.broadcast(model.arrays())
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        symbols, sizes = _unpack(*(shard[part].combine_chunks() for part in _SEQUENCE))
-        rows, seen, change = MaxEntModel(**shared.value).learn(symbols, sizes)
+        parts = (shard[own] for own in portions(pc.binary_length(shard["symbols"]).to_numpy() // 2, SHARD_TOKENS))
+        unpacked = (_unpack(*(part[name].combine_chunks() for name in _SEQUENCE)) for part in parts)
+        rows, seen, change = MaxEntModel.from_arrays(shared.value).learn_portions(unpacked)
         return pa.table({"row": rows, "seen": seen, "change": cut_lists(change.ravel(), np.full(len(rows), WIDTH))})
 
     tasks = dealt.repartitionById(shards, "shard").groupBy("shard")

@@ -5,10 +5,11 @@ its path. Each feature of the history is hashed with the class to one row of a w
 short rows however large the vocabulary is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import iadd
+from typing import Self
 
 import numpy as np
 
@@ -21,7 +22,9 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 # Stands in a scored text for a word that training never saw, and that therefore has no leaf and no weights.
 UNSEEN = -2
 
-_HASH_BITS = 16
+# Each template has two to this power rows of weights, unless the model is given more or fewer.
+HASH_BITS = 16
+
 _HISTORY = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 4096
 _START = -1
@@ -45,12 +48,24 @@ class MaxEntModel:
     seen: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, repeats: np.ndarray | int = 1) -> "MaxEntModel":
+    def from_counts(cls, counts: np.ndarray, repeats: np.ndarray | int = 1, hash_bits: int = HASH_BITS) -> Self:
         """The model that ignores the history and follows the positive counts, each that of ``repeats`` symbols."""
         tree = ClassTree.from_counts(counts, np.broadcast_to(repeats, counts.shape))
-        rows = len(TEMPLATES) << _HASH_BITS
+        rows = len(TEMPLATES) << hash_bits
         return cls(tree, np.zeros((rows, WIDTH), np.int16), np.zeros(rows, np.int64))
 
+    @classmethod
+    def from_arrays(cls, arrays: dict) -> Self:
+        return cls(**arrays | {"tree": ClassTree(**arrays["tree"])})
+
+    def arrays(self) -> dict:
+        """The model as plain arrays and lists, which a task can unpickle without a copy of this package."""
+        return vars(self) | {"tree": vars(self.tree)}
+
+    @property
+    def hash_bits(self) -> int:
+        return (len(self.seen) // len(TEMPLATES)).bit_length() - 1
+
     def log_probabilities(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, for consecutive texts of the given sizes.
 
@@ -67,7 +82,11 @@ class MaxEntModel:
         return result
 
     def learn(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One pass of stochastic gradient descent over the symbols in a fixed shuffled order, made on a copy.
+        """``learn_portions`` for texts that fit in memory together."""
+        return self.learn_portions([(symbols, sizes)])
+
+    def learn_portions(self, portions: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+        """One pass of stochastic gradient descent, made on a copy, over each portion in a fixed shuffled order.
 
         Returns the rows that it saw, how often, and the change to each.
 
@@ -75,16 +94,8 @@ class MaxEntModel:
         distribution, by the Gumbel-max trick, estimates it without bias, so a step writes two weights per row.
         """
         model = MaxEntModel(self.tree, self.weights.astype(np.float32), self.seen.copy())
-        sequence, places = _with_starts(symbols, sizes)
-        dice = np.random.default_rng(len(places))
-        dice.shuffle(places)
-        noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
-        for start in range(0, len(places), _BATCH_TOKENS):
-            for _, features, scores, outcomes in model._factors(sequence, places[start : start + _BATCH_TOKENS]):
-                scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
-                drawn = scores.argmax(axis=1)
-                for rows in features:
-                    model._descend(rows, outcomes, drawn)
+        for symbols, sizes in portions:
+            model._pass_over(symbols, sizes)
         rows = np.flatnonzero(model.seen != self.seen)
         reached = np.rint(model.weights[rows]).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.int16)
         return rows, (model.seen - self.seen)[rows], reached - self.weights[rows]
@@ -94,14 +105,26 @@ class MaxEntModel:
         self.seen[rows] += seen
         self.weights[rows] += change
 
+    def _pass_over(self, symbols: np.ndarray, sizes: np.ndarray) -> None:
+        sequence, places = _with_starts(symbols, sizes)
+        dice = np.random.default_rng(len(places))
+        dice.shuffle(places)
+        noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
+        for start in range(0, len(places), _BATCH_TOKENS):
+            for _, features, scores, outcomes in self._factors(sequence, places[start : start + _BATCH_TOKENS]):
+                scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
+                drawn = scores.argmax(axis=1)
+                for rows in features:
+                    self._descend(rows, outcomes, drawn)
+
     def _factors(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
         """For each level: the tokens that reach it, the rows of their features, all scores, and the true outcomes."""
         before = {back: sequence[places - back] for back in range(1, _HISTORY + 1)}
         contexts = [reduce(lambda key, back: scramble(key + before[back].view(np.uint64)), own, 1) for own in TEMPLATES]
         untrained = [np.logical_or.reduce([before[back] == UNSEEN for back in own]) for own in TEMPLATES]
         for tokens, classes, scores, outcomes in self.tree.descend(sequence[places]):
-            given = classes.view(np.uint64)
-            features = [at << _HASH_BITS | _hash(context[tokens] + given) for at, context in enumerate(contexts)]
+            given, bits = classes.view(np.uint64), self.hash_bits
+            features = [at << bits | _hash(context[tokens] + given, bits) for at, context in enumerate(contexts)]
             weights = [self.weights.take(rows, axis=0) for rows in features]
             for own, left_out in zip(weights, untrained, strict=True):
                 own[np.flatnonzero(left_out[tokens])] = 0
@@ -117,8 +140,8 @@ class MaxEntModel:
         np.add.at(self.weights.ravel(), rows * WIDTH + drawn, -steps)
 
 
-def _hash(features: np.ndarray) -> np.ndarray:
-    return (features * np.uint64(0x9E3779B97F4A7C15) >> (64 - _HASH_BITS)).view(np.int64)
+def _hash(features: np.ndarray, bits: int) -> np.ndarray:
+    return (features * np.uint64(0x9E3779B97F4A7C15) >> (64 - bits)).view(np.int64)
 
 
 def _with_starts(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

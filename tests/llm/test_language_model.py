@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.language_model import score_documents
-from tarmac.llm.maxent import MaxEntModel
+from tarmac.llm.arrays import scramble
+from tarmac.llm.class_tree import WIDTH
+from tarmac.llm.language_model import MOST_HASH_BITS, hash_bits_for, score_documents
+from tarmac.llm.maxent import HASH_BITS, TEMPLATES, MaxEntModel
 from tarmac.llm.queries import language_model_scores
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -31,6 +33,36 @@ def test_the_symbols_after_any_history_have_a_total_probability_of_one(size):
     assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_plain_scorer_reproduces_the_scores_from_the_weights():
+    symbols, bits = np.random.default_rng(0).zipf(1.2, 20_000) % 3000, 9
+    counts = np.sort(np.bincount(symbols, minlength=3000))[::-1] + 0.5
+    model = MaxEntModel.from_counts(counts, hash_bits=bits)
+    model.update(*model.learn_portions((part, np.array([len(part)])) for part in np.split(symbols, 2)))
+    paths, deepest = model.tree.paths[:-1], int(model.tree.depths[-1])
+
+    def log_probability(history: list[int], symbol: int) -> float:
+        total = 0.0
+        for level in range(model.tree.depths[symbol]):
+            classes, branches = np.divmod(paths // WIDTH ** (deepest - level - 1), WIDTH)
+            odds = np.bincount(branches, counts * (classes == classes[symbol]), WIDTH)
+            for number, template in enumerate(TEMPLATES):
+                key = 1
+                for back in template:
+                    key = int(scramble(np.array([(key + history[-back]) % 2**64], np.uint64))[0])
+                row = (key + int(classes[symbol]) + WIDTH**level) * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits
+                odds *= np.exp(model.weights[(number << bits) + row] / 1024)
+            total += np.log(odds[branches[symbol]] / odds.sum())
+        return total
+
+    text = symbols[500:700].tolist()
+    expected = [log_probability([-1, -1, -1, *text[:at]], symbol) for at, symbol in enumerate(text)]
+    assert model.log_probabilities(np.array(text), np.array([200])) == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_weight_table_grows_with_the_corpus():
+    assert [hash_bits_for(tokens) for tokens in (0, 2**27, 2**28, 10**13)] == [HASH_BITS, 17, 18, MOST_HASH_BITS]
+
+
 def test_an_untrained_model_follows_the_counts_of_billions_of_symbols():
     counts, repeats = np.array([1e10, 5000.5, 1.5, 0.5]), np.array([3, 70_001, 5_000_000_000, 1])
     lasts = np.cumsum(repeats) - 1
