@@ -52,7 +52,11 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], stretch_bytes: int
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids: Column | str = "token_ids") -> DataFrame:
-    """Add the bytes that the ``ids`` stand for as ``decoded``, or null if the list or an id is null or unknown."""
+    """Add the bytes that the ``ids`` stand for as ``decoded``, or null if the list or an id is null or unknown.
+
+    An empty list gives no bytes, a long one is decoded in full, and an empty table stays empty. Other columns pass
+    through, except ``decoded``.
+    """
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.large_binary())
     unknown = len(tokens) - 1

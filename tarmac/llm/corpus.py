@@ -7,7 +7,9 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.bloom import BloomFilter
 from tarmac.session import apply_defaults, overridden
+from tarmac.sources.scratch import materialize_counted
 from tarmac.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,13 +64,26 @@ def row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("variant"))
 
 
-def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in the one-column table ``keys``. Of rows that share a key, one stays."""
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that stay, given the ``row_key`` of each and whether it is ``kept``. Of rows with one key, one does.
+
+    Most rows are neither dropped nor repeated. A Bloom filter of the other rows' ids lets them pass unshuffled.
+    """
+    fates = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    affected, size = materialize_counted(fates.where("NOT kept OR copies > 1"))
+    bloom = BloomFilter.sized_for(size)
+    blocks = bloom.build(affected, F.xxhash64("row_key.doc_id"))
+    clear, doubtful = (
+        bloom.screen(docs.select(F.struct("*").alias("row")), F.xxhash64("row.doc_id"), blocks, how).select("row.*")
+        for how in ("left_anti", "left_semi")
+    )
+
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    others = F.to_json(F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != "text")))
-    chosen = docs.withColumn(key, row_key()).join(keys.toDF(key), key, "left_semi")
+    others = F.to_json(F.struct(*(doubtful[place] for place, name in enumerate(docs.columns) if name != "text")))
+    dropped = affected.where("NOT kept").select(F.col("row_key").alias(key))
+    chosen = doubtful.withColumn(key, row_key()).join(dropped, key, "left_anti")
     numbered = chosen.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    return clear.union(numbered.where(F.col(copy) == 1).drop(key, copy))
 
 
 def uniform_draw(*values: Column | str) -> Column:

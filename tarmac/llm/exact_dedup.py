@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.corpus import releasing_shuffles, row_key, rows_with_keys, text_of
+from tarmac.llm.corpus import kept_rows, releasing_shuffles, row_key, text_of
 from tarmac.operators.joins import lookup, stack
 from tarmac.operators.numbering import number_rows
 from tarmac.sources.scratch import materialize, materialize_counted
@@ -68,7 +68,7 @@ def find_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
 
 def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged."""
-    return rows_with_keys(docs, find_exact_duplicates(docs, block_chars).where("kept").select("row_key"))
+    return kept_rows(docs, find_exact_duplicates(docs, block_chars))
 
 
 def _address(block: Column, seed: int) -> Column:

@@ -54,15 +54,18 @@ class ShingleSets:
         self.sizes = np.bincount(self._members >> 32, minlength=len(texts))
         self._offsets = offsets_of(self.sizes)
 
-    def minhashes(self, count: int) -> np.ndarray:
-        """For each text, a hash of its first shingle under each of ``count`` fixed permutations."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every member of every set, one set after the other."""
         spellings = self._vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         words = np.fromiter(map(xxh3_64_intdigest, [b"", *spellings]), np.uint64)
         weights = scramble(np.arange(1, self._windows.shape[1] + 1)) | 1
-        shingles = np.empty(len(self._numbers), np.uint32)
-        shingles[self._numbers] = scramble(words[self._windows] @ weights) >> 32
-        hashes = shingles[self._members & 0xFFFFFFFF]
+        shingles = np.empty(len(self._numbers), np.uint64)
+        shingles[self._numbers] = scramble(words[self._windows] @ weights)
+        return shingles[self._members & 0xFFFFFFFF]
 
+    def minhashes(self, count: int) -> np.ndarray:
+        """For each text, a hash of its first shingle under each of ``count`` fixed permutations."""
+        hashes = (self.hashes() >> 32).astype(np.uint32)
         factors, shifts = (scramble(np.arange(1, 2 * count + 1)) >> 32).astype(np.uint32).reshape(-1, 2).T
         lowest = np.zeros((count, len(self.sizes)), np.uint32)
         filled = np.flatnonzero(self.sizes)

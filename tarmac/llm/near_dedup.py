@@ -4,8 +4,10 @@ The join is complete: every two texts whose signatures lie within the index's ra
 compared on their full shingle sets or connected through other confirmed links. It never lists a bucket's pairs:
 
 1. Each text is compared with two pivots of its buckets, which gathers most copies into families in linear time.
-2. Buckets that still hold several families are searched in tiles for all close signatures.
-3. The texts that those connect are compared in tiles as well, so a text is not shipped once per partner.
+2. Where many texts stay alone in one bucket, as the pages of one template do, those with too much text of their own to
+   be linked with each other are set aside as a single family, whose members are not compared.
+3. Buckets that still hold several families are searched in tiles for all close signatures.
+4. The texts that those connect are compared in tiles as well, so a text is not shipped once per partner.
 """
 
 from collections.abc import Callable
@@ -17,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import per_text, struct_of
-from tarmac.llm.corpus import releasing_shuffles, row_key, rows_with_keys, text_of, with_fields
+from tarmac.llm.arrays import cut_lists, per_text, struct_of
+from tarmac.llm.corpus import kept_rows, releasing_shuffles, row_key, text_of, with_fields
 from tarmac.llm.minhash import HammingIndex, ShingleSets, hamming_distances
 from tarmac.llm.tiles import link_within_groups
 from tarmac.operators.components import connected_components
@@ -39,6 +41,10 @@ BLOCK_BYTES = 1 << 20
 _MEMBERS_PER_PIVOT = 64
 _MOST_PIVOTS = 8
 
+# A bucket with more lone texts than this is worth counting their shingles, and the family of those that are set aside.
+_CROWD = 64
+_ALOOF = -1
+
 # What a row weighs in a tile besides its text. This bounds the pairs of a tile.
 _ROW_BYTES = 1024
 
@@ -90,7 +96,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, **options) -> DataFrame:
     """One row of each group that ``find_near_duplicates`` finds, with all its columns unchanged."""
     groups = find_near_duplicates(docs, similarity, **options)
-    return rows_with_keys(docs, groups.where("row_key = first_key").select("row_key"))
+    return kept_rows(docs, groups.selectExpr("row_key", "row_key = first_key AS kept"))
 
 
 @dataclass(frozen=True)
@@ -129,17 +135,42 @@ def _connect(nodes: DataFrame, texts: DataFrame, measure: _Measure, block_bytes:
     members = materialize(lookup(filed, filed.groupBy("group").count().where("count > 1"), "group", "inner"))
     families = connected_components(_confirmed(_pivot_pairs(members, nodes, measure), nodes, texts, measure))
 
-    members = _with_family(members.select("group", "node", F.lit(_ROW_BYTES).alias("weight")), families)
+    alone = members.where(f"count > {_CROWD}").join(families, "node", "left_anti")
+    sides = families.union(_aloof(alone, nodes, texts, measure).withColumn("component", F.lit(_ALOOF)))
+    members = _with_family(members.select("group", "node", F.lit(_ROW_BYTES).alias("weight")), sides)
     close = link_within_groups(members, nodes.select("node", "signature"), measure.close_signatures, block_bytes)
 
     neighbours = connected_components(close).withColumnRenamed("component", "group")
     loaded = _fetch_texts(neighbours, nodes, texts)
     weights = loaded.select("node", (F.octet_length("text") + _ROW_BYTES).alias("weight"))
-    neighbours = _with_family(neighbours.join(weights, "node"), families)
+    neighbours = _with_family(neighbours.join(weights, "node"), sides)
     links = link_within_groups(neighbours, loaded, measure.similar_texts, block_bytes)
     return connected_components(families.union(links))
 
 
+def _aloof(alone: DataFrame, nodes: DataFrame, texts: DataFrame, measure: _Measure) -> DataFrame:
+    """Lone nodes of crowded buckets, no two of which can be linked.
+
+    If u of a text's n shingles are in no other of these texts, its similarity to one with at least as many private
+    shingles is at most (n - u) / (n + u). So two texts for which this bound is too low are not linked.
+    """
+    crowds = alone.groupBy("group").agg((F.count("*") > _CROWD).alias("crowded")).where("crowded")
+    crowded, size = materialize_counted(lookup(alone, crowds, "group", "left_semi").select("node").distinct())
+    if not size:
+        return crowded
+
+    def shingles(portion: pa.Array) -> pa.Array:
+        sets = ShingleSets(portion, measure.shingle_words)
+        return cut_lists(sets.hashes().view(np.int64), sets.sizes)
+
+    sets = _fetch_texts(crowded, nodes, texts).withColumn("set", per_text(shingles, "array<bigint>", F.col("text")))
+    holders = sets.selectExpr("node", "size(set) AS size", "set").selectExpr("node", "size", "explode(set) AS shingle")
+    sole = F.min("node").alias("node"), F.min("size").alias("size"), (F.count("*") == 1).alias("is_private")
+    private = holders.groupBy("shingle").agg(*sole).where("is_private").groupBy("node", "size").count()
+    share, whole = measure.similarity.as_integer_ratio()
+    return materialize(private.where(f"{whole} * (size - count) < {share} * (size + count)").select("node"))
+
+
 def _with_family(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, "node").withColumn("family", F.coalesce("component", "node")).drop("component")
 

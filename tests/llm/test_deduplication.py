@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup
+from tarmac.llm import exact_dedup, near_dedup
+from tarmac.llm.corpus import kept_rows, row_key
 from tarmac.llm.minhash import HammingIndex
 from tarmac.llm.near_dedup import find_near_duplicates
 from tarmac.llm.queries import exact_duplicates, near_duplicates, repeated_passages
@@ -17,7 +18,7 @@ from tarmac.llm.substring_dedup import FAN_OUT, remove_repeated_passages
 from tarmac.llm.suffixes import equal_suffixes
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, stated_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 
 def table(spark, docs):
@@ -89,3 +90,26 @@ def test_crowded_buckets_and_further_passes_change_nothing(spread_spark, depth,
     cleaned = rows_of(remove_repeated_passages(table(spread_spark, docs), depth, bucket_suffixes=500, fan_out=fan_out))
     found = [(r.doc_id, *r[2:4], len(r.removed_spans), brute_force.sha256(r.kept_bytes)) for r in cleaned]
     assert_same_rows(found, brute_force.repeated_passages(docs, depth))
+
+
+def test_pages_of_one_template_are_not_compared_and_lose_no_link(spark, monkeypatch):
+    def page(number: int, own_words: int) -> tuple:
+        return number, " ".join([prose(0, 204), *(f"own{number}-{at}" for at in range(own_words))])
+
+    def recorded(members, *arguments, link=near_dedup.link_within_groups):
+        families.append(members.select("family").distinct().count())
+        return link(members, *arguments)
+
+    texts, families = [page(number, 32) for number in range(300)] + [page(300, 25), page(301, 25), page(302, 26)], []
+    monkeypatch.setattr(near_dedup, "link_within_groups", recorded)
+    groups = rows_of(find_near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(2)))
+    assert_same_rows([row[:4] for row in groups], brute_force.near_duplicates(texts, 80))
+    assert [row.doc_id for row in groups if not row.kept] == [301] and max(families) < 10
+
+
+def test_dropping_a_few_rows_shuffles_only_those(spread_spark):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = spread_spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "-id AS row", "1 AS _block")
+    kept = kept_rows(docs, docs.select(row_key().alias("row_key"), (F.col("doc_id") >= 100).alias("kept")))
+    assert sorted(kept.collect()) == [(doc_id, "text", -doc_id, 1) for doc_id in range(100, 20_000)]
+    assert shuffled_rows(kept) < 400
