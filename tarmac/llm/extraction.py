@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import offsets_of, per_text, struct_of
 from tarmac.llm.corpus import bounded_sample, text_of, with_fields
+from tarmac.llm.page_examples import ExamplePage
 from tarmac.llm.page_trees import Mark, PageTree, Shape
 from tarmac.llm.tree_model import Forest, TreeModel
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, materialize_counted
 
 CLUTTER, CONTENT, MIXED = range(3)
 
@@ -43,8 +44,21 @@ _PRIOR = {
     "in_landmark": (0, 4, 1),
     "beside_landmark": (0, -4, -4),
     "in_clutter": (0, -12, -10),
+    "in_hint": (0, -0.6, -0.5),
+    "hint_is_anchor": (0, 0, 0),
+    "hint_opens_story": (0, 0, 0),
+    "hint_is_chapter": (0, 0, 0),
+    "hint_is_nested": (0, 0, 0),
+    "hint_link_share": (0, 0, 0),
 }
 
+# How firmly training holds on to the prior. Little is known of hints beforehand, and scaling them up frees them.
+_STIFFNESS = 20
+_HINT_SCALE = 20
+
+# The characters of a usual paragraph.
+_PARAGRAPH = 200
+
 # A parent that is all clutter or all content hardly ever has a child of another state.
 _PRIOR_EDGE = ((0, -5, -5), (-5, 0, -5), (0, 0, 0))
 
@@ -67,41 +81,70 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     return with_fields(pages, per_text(extract, "text string", text_of("html")))
 
 
-def label_by_landmarks(pages: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
-    """Labels for a crawl that has none: a sample of the pages whose authors mark their article, with its text."""
+def compose_examples(pages: DataFrame, count: int = MOST_EXAMPLES, largest: int = LARGEST_EXAMPLE) -> DataFrame:
+    """Up to ``count`` labelled pages in random layouts, made of the text of sampled pages of up to ``largest`` bytes."""
+
+    @F.arrow_udf("array<struct<html string, main_text string>>")
+    def compose(htmls: pa.Array, seeds: pa.Array) -> pa.Array:
+        made = []
+        for html, seed in zip(htmls.to_pylist(), seeds.to_pylist(), strict=True):
+            blocks = PageTree(html).blocks
+            examples = (ExamplePage(blocks, seed + copy) for copy in range(copies) if blocks)
+            made.append([(example.html, example.main_text) for example in examples])
+        return pa.array(made, pa.list_(pa.struct({"html": pa.string(), "main_text": pa.string()})))
+
+    htmls = pages.select(text_of("html").alias("html")).where(F.octet_length("html").between(1, largest))
+    sample, size = materialize_counted(bounded_sample(htmls, count))
+    copies = count // max(size, 1)
+    return materialize(sample.select(F.inline(compose("html", F.xxhash64("html")))))
+
+
+def label_by_landmarks(
+    pages: DataFrame, most_examples: int = MOST_EXAMPLES, largest: int = LARGEST_EXAMPLE
+) -> DataFrame:
+    """Labels in a crawl's own layouts: a sample of the pages whose authors mark their article, with its text."""
 
     def label(htmls: pa.Array) -> pa.Array:
         batch = _Pages(htmls.to_pylist())
-        return struct_of(main_text=batch.texts(batch.in_landmark & ~batch.in_clutter))
+        return struct_of(main_text=batch.texts(batch.in_landmark & ~batch.in_clutter & (batch.hints == 0)))
 
     htmls = pages.select(text_of("html").alias("html"))
-    marked = htmls.where((F.octet_length("html") <= LARGEST_EXAMPLE) & F.col("html").rlike(r"<(?i:article|main)\b"))
+    marked = htmls.where((F.octet_length("html") <= largest) & F.col("html").rlike(r"<(?i:article|main)\b"))
     labelled = with_fields(bounded_sample(marked, most_examples), per_text(label, "main_text string", F.col("html")))
     return materialize(labelled.where("main_text != ''"))
 
 
-def fit_page_model(labelled: DataFrame, most_examples: int = MOST_EXAMPLES) -> TreeModel:
+def fit_page_model(
+    labelled: DataFrame,
+    most_examples: int = MOST_EXAMPLES,
+    largest: int = LARGEST_EXAMPLE,
+    deepest: int = DEEPEST_EXAMPLE,
+    disguise: bool = True,
+) -> TreeModel:
     """Fit the potentials to at most ``most_examples`` pages with ``html`` and their ``main_text``, a block per line.
 
-    Rows with a null or beyond ``LARGEST_EXAMPLE`` or ``DEEPEST_EXAMPLE`` are ignored, and repeated rows count once.
-    Without any, the result is the prior.
+    Rows with a null, of more than ``largest`` bytes or more than ``deepest`` levels are ignored, and repeated rows
+    count once. Without any, the result is the prior. Pages that vary in their markup anyway need no ``disguise``.
     """
     usable = labelled.dropna(subset=["html", "main_text"]).select(*(text_of(n).alias(n) for n in ("html", "main_text")))
-    small = F.greatest(F.octet_length("html"), F.octet_length("main_text")) <= LARGEST_EXAMPLE
+    small = F.greatest(F.octet_length("html"), F.octet_length("main_text")) <= largest
     rows = bounded_sample(usable.where(small), most_examples).collect()
-    rows = [row for row in rows if PageTree(row["html"]).depth <= DEEPEST_EXAMPLE]
+    return _fit([row for row in rows if PageTree(row["html"]).depth <= deepest], _DISGUISES if disguise else [()])
+
+
+def _fit(rows: Sequence, disguises: Sequence[Sequence[Mark]]) -> TreeModel:
     prior = TreeModel(np.array([*_PRIOR.values()], float), np.array([_PRIOR_EDGE] * len(Shape), float))
     if not rows:
         return prior
 
-    batch = _Pages([row["html"] for row in rows], _DISGUISES)
+    batch = _Pages([row["html"] for row in rows], disguises)
     wanted = [_matching(tree.blocks, row["main_text"]) for tree, row in zip(batch.trees, rows, strict=False)]
     is_content = np.zeros(len(batch.shapes), bool)
-    is_content[batch.is_text] = np.concatenate(wanted * len(_DISGUISES))
+    is_content[batch.is_text] = np.concatenate(wanted * len(disguises))
     content, blocks = batch.forest.gathered(is_content), batch.forest.gathered(batch.is_text)
     states = np.select([content == 0, content == blocks], [CLUTTER, CONTENT], MIXED)
     states[batch.forest.inherited(states == CONTENT)] = CONTENT
-    return prior.fitted(batch.forest, batch.features(), batch.shapes, states)
+    return prior.fitted(batch.forest, batch.features(), batch.shapes, states, _STIFFNESS)
 
 
 def _matching(blocks: Sequence[str], main_text: str) -> np.ndarray:
@@ -131,7 +174,11 @@ class _Pages:
         self._named = forest.inherited(marks == Mark.CONTENT)
         self._headline = self._find_headline(marks)
         self._holds_headline = forest.gathered(self._headline) > 0
-        self.in_clutter = forest.inherited(self._find_clutter(marks))
+        wraps = self._find_wrappers(marks)
+        self.in_clutter = forest.inherited(self._find_clutter(marks, wraps))
+        # For each node the innermost hinted element around it, or 0.
+        self.hints = forest.inherited(np.arange(len(marks)) * (np.isin(marks, (Mark.ANCHOR, Mark.HINT)) & ~wraps))
+        self._marks = marks
         self._landmark = self._find_landmarks(marks)
         self.in_landmark = forest.inherited(self._landmark)
 
@@ -153,19 +200,21 @@ class _Pages:
     def _in_content(self, marks: np.ndarray) -> np.ndarray:
         return self.forest.inherited(np.isin(marks, (Mark.ARTICLE, Mark.MAIN, Mark.CONTENT)))
 
-    def _find_clutter(self, marks: np.ndarray) -> np.ndarray:
+    def _find_clutter(self, marks: np.ndarray, wraps: np.ndarray) -> np.ndarray:
         """The elements that are marked as clutter, the page's headers, and replies: articles within the article."""
-        forest, roots, is_article = self.forest, self._roots, marks == Mark.ARTICLE
+        forest, is_article = self.forest, marks == Mark.ARTICLE
         own_header = forest.inherited(is_article) | (self._holds_headline & self._in_content(marks))
         reply = is_article & ~self._holds_headline & forest.inherited(is_article & self._holds_headline)
+        return reply | (((marks == Mark.CLUTTER) | ((marks == Mark.HEADER) & ~own_header)) & ~wraps)
 
-        # An element that wraps the article is no clutter, whatever it is called, as in class="sidebar-layout".
+    def _find_wrappers(self, marks: np.ndarray) -> np.ndarray:
+        """The elements around the whole article. They are no clutter, even with a name such as "sidebar-layout"."""
+        forest, roots, is_article = self.forest, self._roots, marks == Mark.ARTICLE
         share = self._prose / np.maximum(self._prose[roots], 1)
         articles, mains = forest.gathered(is_article), forest.gathered(marks == Mark.MAIN)
         signs = articles + mains + forest.gathered(self._headline & ~forest.inherited(marks == Mark.HEADER))
         wraps_all = (share > 0.9) & (signs == signs[roots])
-        wraps = (mains > 0) | wraps_all | (self._holds_headline & ((share > 0.5) | (articles > 0)))
-        return reply | (((marks == Mark.CLUTTER) | ((marks == Mark.HEADER) & ~own_header)) & ~wraps)
+        return (mains > 0) | wraps_all | (self._holds_headline & ((share > 0.5) | (articles > 0)))
 
     def _find_landmarks(self, marks: np.ndarray) -> np.ndarray:
         """A page's article with the headline, or else all its articles, or else its main element."""
@@ -185,6 +234,23 @@ class _Pages:
         below = self.forest.gathered(chosen)
         return (below[self._roots] > 0) & (below == 0) & ~self.forest.inherited(chosen)
 
+    def _describe_hints(self, prose: np.ndarray, runs: np.ndarray, link_share: np.ndarray) -> dict[str, np.ndarray]:
+        """For each node, what speaks for and against the hinted element around it being part of the article."""
+        headline = self._page_best(np.arange(len(prose)) * self._headline)
+        passed = np.cumsum(prose * self.is_text)
+        since_headline = passed - passed[np.maximum(headline, self._roots)] - self._page_best(prose * self._headline)
+        outweighs = prose / (prose + 10 * np.abs(since_headline) + _PARAGRAPH)
+        titled = np.r_[self._marks[1:] == Mark.SUBHEADING, False]
+        traits = {
+            "in_hint": np.ones(len(prose)),
+            "hint_is_anchor": self._marks == Mark.ANCHOR,
+            "hint_opens_story": (since_headline >= 0) * (2 * prose > _PARAGRAPH) * outweighs,
+            "hint_is_chapter": titled * runs / (runs + _PARAGRAPH),
+            "hint_is_nested": 1 - runs / np.maximum(prose, 1),
+            "hint_link_share": link_share,
+        }
+        return {name: _HINT_SCALE * own[self.hints] * (self.hints > 0) for name, own in traits.items()}
+
     def features(self) -> np.ndarray:
         """One row per node. Shares are of the prose outside clutter, so a long discussion cannot dwarf an article."""
         forest = self.forest
@@ -207,6 +273,7 @@ class _Pages:
             "in_landmark": self.in_landmark,
             "beside_landmark": self._beside(self._landmark) & ~forest.inherited(self._headline),
             "in_clutter": self.in_clutter,
+            **self._describe_hints(prose, runs, link_share),
         }
         return np.column_stack([columns[name] for name in _PRIOR])
 

@@ -7,8 +7,9 @@ from html.parser import HTMLParser
 
 Shape = IntEnum("Shape", "TEXT HEADLINE PARAGRAPH ITEM CONTAINER", start=0)
 
-# What an element's tag, class, id or role says about it.
-Mark = IntEnum("Mark", "NONE ARTICLE MAIN CONTENT HEADER CLUTTER", start=0)
+# What an element's tag, class, id or role says about it. A hint is a name that may or may not mean clutter, and an
+# anchor is such a name as the id of a heading or section, where it often just repeats the subject.
+Mark = IntEnum("Mark", "NONE ARTICLE MAIN CONTENT HEADER SUBHEADING ANCHOR HINT CLUTTER", start=0)
 
 # The elements that begin and end a block of text.
 _SHAPES = {
@@ -39,22 +40,30 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in tags, classes, ids and roles that mark an element. The first mark that applies counts.
-_MARK_WORDS = {
-    Mark.CLUTTER: set(
-        """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
-        consent contentinfo cookie cookies dialog discussion footer form menu modal nav navbar navigation newsletter
-        notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-        widget""".split()
-    ),
-    Mark.HEADER: {"header", "masthead"},
-    Mark.CONTENT: {"article", "content", "entry", "main", "post", "story"},
-}
+# The tags and roles that HTML and ARIA set aside for what is not the main text.
+_CLUTTER_TAGS = set("aside dialog footer form menu nav".split())
+_CLUTTER_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+
+# Words in classes and ids that mean clutter, and those that may mean something else, as in "market-share".
+CLUTTER_NAMES = set(
+    """advert advertisement adverts breadcrumb breadcrumbs comments disqus footer nav navbar newsletter pagination popup
+    sidebar sponsored subscribe""".split()
+)
+TWO_FACED_NAMES = set(
+    """ad ads alert aside banner comment consent cookie cookies dialog discussion form menu modal navigation notice
+    promo related replies reply share social sponsor widget""".split()
+)
+_ADVERT_NAMES = set("ad ads advert advertisement adverts promo sponsored".split())
+_HEADER_NAMES = {"header", "masthead"}
+_CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
+
+_SUBHEADINGS = {"h2", "h3"}
+_ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 _LANDMARKS = {"article": Mark.ARTICLE, "main": Mark.MAIN}
 
 # Class names that tell what an element is about or has beside it, and not what it is.
 _DESCRIPTIONS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+?(?=(?:bar|box|list)?(?![a-z]))|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -99,7 +108,10 @@ class PageTree(HTMLParser):
         hidden = tag in _UNREAD or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         mark = _mark(tag, attributes)
         # An inline element is a node of its own only where it stands between blocks and says that it is clutter.
-        apart = mark is Mark.CLUTTER and not self._parts and self.nodes[node][2] is Shape.CONTAINER
+        apart = mark >= Mark.HINT and not self._parts and self.nodes[node][2] is Shape.CONTAINER
+        # An advert within a block cannot be a node without cutting that block in two, so it is passed over.
+        if mark is Mark.CLUTTER and not (apart or tag in _SHAPES):
+            hidden = hidden or any(not _ADVERT_NAMES.isdisjoint(name) for name in _names(attributes.get("class")))
         if read and not hidden and (tag in _SHAPES or apart):
             self._end_block()
             node = self._add(_SHAPES.get(tag, Shape.CONTAINER), mark)
@@ -140,13 +152,24 @@ class PageTree(HTMLParser):
             self._parts, self._linked = [], 0
 
 
+def _names(attribute: str | None) -> list[set[str]]:
+    """The words of each name in a class or id."""
+    names = _DESCRIPTIONS.sub("", attribute).split() if attribute else ()
+    return [set(map(str.lower, _NAME_PARTS.findall(name))) for name in names]
+
+
 def _mark(tag: str, attributes: dict) -> Mark:
-    words = {tag}
-    for name in ("class", "id", "role"):
-        if value := attributes.get(name):
-            words.update(map(str.lower, _NAME_PARTS.findall(_DESCRIPTIONS.sub("", value))))
-    for mark, own in _MARK_WORDS.items():
-        if not own.isdisjoint(words):
-            landmark = _LANDMARKS.get(tag) or _LANDMARKS.get(attributes.get("role"))
-            return landmark if landmark and mark is Mark.CONTENT else mark
-    return Mark.NONE
+    role, classes, ids = attributes.get("role"), _names(attributes.get("class")), _names(attributes.get("id"))
+    words = {tag}.union(*classes, *ids)
+    if tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or not CLUTTER_NAMES.isdisjoint(words):
+        return Mark.CLUTTER
+    landmark = _LANDMARKS.get(tag) or _LANDMARKS.get(role)
+    if not TWO_FACED_NAMES.isdisjoint(words):
+        if tag in _ANCHORED and all(map(TWO_FACED_NAMES.isdisjoint, classes)):
+            return Mark.ANCHOR
+        return Mark.CLUTTER if any(name and name <= TWO_FACED_NAMES for name in classes + ids) else Mark.HINT
+    if not _HEADER_NAMES.isdisjoint(words):
+        return Mark.HEADER
+    if tag in _SUBHEADINGS:
+        return Mark.SUBHEADING
+    return landmark or (Mark.NONE if _CONTENT_NAMES.isdisjoint(words) else Mark.CONTENT)

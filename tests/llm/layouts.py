@@ -41,3 +41,58 @@ def layouts() -> dict[str, str]:
         "open menu link": f"<nav><a href=/>Home</nav><div>{story}</div><footer>{note}",
         "no wrapper": f"<nav>{menu}</nav>{story}<footer>{note}</footer>",
     }
+
+
+def misleading_names() -> dict[str, tuple[str, str]]:
+    """Pages on which a name sounds like clutter and is none, or the other way round, each with its main text."""
+    title, body = f"<h1>{_TITLE}</h1>", _wrapped("p", _PARAGRAPHS)
+    more, note, replies = prose(4, 50), prose(5, 12), [prose(seed, 25) for seed in range(6, 9)]
+    links = _wrapped("li", [f"<a href=/{seed}>{prose(seed, 6)}</a>" for seed in range(3)])
+    chapters = {
+        "Discussion": f"<section id=discussion><h2>Discussion</h2><p>{more}</section>",
+        "Related work": f"<section id=related-work><h2>Related work</h2><p>{more}</section>",
+        "Social history": f"<div id=social-history><h2>Social history</h2><p>{more}</div>",
+        "Market share": f"<h2 id=market-share>Market share</h2><p>{more}",
+        "Cookies": f"<h3 id=cookies>Cookies</h3><p>{more}",
+    }
+    stories = {
+        "long form": f"<div class=long-form>{body}</div>",
+        "free of adverts": f"<div class='article-body ad-free'>{body}</div>",
+        "list of comments": f"{body}<ol class=commentlist>{_wrapped('li', replies)}</ol>",
+        "hosted comments": f"{body}<div id=disqus_thread>{_wrapped('p', replies)}</div>",
+        "advert in a paragraph": body.replace("Yes.", f"Yes. <span class=ad>{note}</span>"),
+        "advert slot": body.replace("<p>Yes.", f"<div class=ad-slot-mid><p>{note}</div><p>Yes."),
+        "share buttons": f"<div class=share-buttons>{prose(9, 3)}</div>{body}",
+        "related links": f"{body}<section id=related-stories><h2>More</h2><ul>{links}</ul></section>",
+        "consent layer": f"{body}<div class=cookie-law-info><p>{prose(10, 30)}</div>",
+    }
+
+    def page(story: str) -> str:
+        return f"<nav><ul>{links}</ul></nav><article>{title}{story}</article><footer>{note}</footer>"
+
+    longer = {name: (page(body + chapter), f"{ARTICLE_TEXT}\n{name}\n{more}") for name, chapter in chapters.items()}
+    return longer | {name: (page(story), ARTICLE_TEXT) for name, story in stories.items()}
+
+
+def site_templates(seed: int) -> list[tuple[str, str]]:
+    """Pages in the manner of common publishing systems, with their main texts. No feature was shaped on these."""
+    title, heading, *paragraphs = (prose(100 * seed + at, size) for at, size in enumerate((6, 3, 70, 35, 55)))
+    one, two, three = (f"<p>{text}</p>" for text in paragraphs)
+    h1, h2, blurb = f"<h1>{title}</h1>", f"<h2>{heading}</h2>", prose(-seed, 16)
+    links = f"<ul>{_wrapped('li', [f'<a href=/{at}>{prose(seed + at, 3)}</a>' for at in range(5)])}</ul>"
+    reply = f"<li><div class=comment-author>{prose(seed, 2)}</div><div class=comment-text><p>{blurb}</div></li>"
+    templates = [
+        f"<div id=masthead>{links}</div><main><article><header>{h1}</header><div class=entry-content>{one}{two}{h2}"
+        f"{three}<div class=sd-social-icons>{links}</div></div></article><ol class=comment-thread>{reply * 4}</ol></main>",
+        f"<div class=wy-menu-vertical>{links}</div><div role=main><section id=forms-and-dialog>{h1}{one}{two}"
+        f"<section id=modal-windows>{h2}{three}</section></section></div><footer>{blurb}</footer>",
+        f"<header>{links}</header><article>{h1}<div class=share-tools>{links}</div><div class='paywall ads-enabled'>{one}"
+        f"<div class=dfp-ad-unit>{blurb}</div>{two}{h2}{three}</div></article>",
+        f"<div id=content>{h1}<div id=bodyContent>{one}{two}<h2 id=Social_life>{heading}</h2>{three}</div></div>"
+        f"<div id=mw-navigation>{links}</div>",
+        f"<div class=topMenuBar>{links}</div><div class=story>{h1}{one}<div class=inlinePromoCard><p>{blurb}</div>{two}"
+        f"{h2}{three}</div><div class=legal-notice-text>{blurb}</div>",
+        f"<nav>{links}</nav><article>{h1}<section class=abstract>{one}</section><section class=results>{two}</section>"
+        f"<section class='sec general-discussion'>{h2}{three}</section></article>",
+    ]
+    return [(markup, "\n".join([title, *paragraphs[:2], heading, paragraphs[2]])) for markup in templates]

@@ -11,7 +11,7 @@ from tarmac.llm.extraction import DEEPEST_EXAMPLE, extract_main_text, fit_page_m
 from tarmac.llm.queries import extract_page_texts
 from tarmac.llm.tree_model import Forest, TreeModel
 from tests.llm.corpora import odd_pages, prose, read_rows, write_corpus
-from tests.llm.layouts import ARTICLE_TEXT, layouts
+from tests.llm.layouts import ARTICLE_TEXT, layouts, misleading_names, site_templates
 from tests.support import assert_same_rows, rows_of
 
 
@@ -40,6 +40,7 @@ def test_every_page_gives_its_article(spark, folders, tmp_path, with_sample, wit
     pages = odd_pages()
     if with_layouts:
         pages += [(None, name, markup, ARTICLE_TEXT) for name, markup in layouts().items()]
+        pages += [(None, name, *page) for name, page in misleading_names().items()]
     if with_sample:
         sample = read_rows(folders["sample"], "pages", "page_id", "url", "html")
         pages += [(*page, markup, article_text(markup)) for *page, markup in sample]
@@ -48,6 +49,16 @@ def test_every_page_gives_its_article(spark, folders, tmp_path, with_sample, wit
     assert_same_rows(rows_of(extract_page_texts(spark, folder)), expected)
 
 
+def test_training_beats_the_prior_and_the_bare_markup_on_other_templates(spark, tmp_path):
+    pages = [page for seed in range(8) for page in site_templates(seed)]
+    folder = write_corpus(tmp_path, pages=[(at, None, markup) for at, (markup, _) in enumerate(pages)])
+    frame = spark.createDataFrame(pages, "html string, main_text string").coalesce(2)
+    trained = sum(row.text == pages[row.page_id][1] for row in rows_of(extract_page_texts(spark, folder)))
+    untrained = extract_main_text(frame, fit_page_model(frame.limit(0))).where("text = main_text").count()
+    by_markup = len(set(rows_of(label_by_landmarks(frame))) & set(pages))
+    assert trained >= 0.75 * len(pages) and trained > max(untrained, by_markup), (trained, untrained, by_markup)
+
+
 def test_unseen_pages_need_no_telling_tags_or_classes(spark, folders):
     def unmarked(markup):
         return re.sub(r"<(/?)(article|footer|nav)>", r"<\1div>", markup).replace(' class="ad"', "")
