@@ -1,41 +1,25 @@
 """Mixing a corpus to target shares of tokens, by iterative proportional fitting over several columns at once."""
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrays import lower_words, owners_of, per_text, struct_of
-from tarmac.llm.corpus import text_of, uniform_draw, unused_name, with_fields
+from tarmac.llm.corpus import uniform_draw, unused_name
+from tarmac.llm.raking import TOLERANCE, Cells, best_fit, ratio, table_totals
 from tarmac.operators.joins import lookup
-from tarmac.sources.scratch import materialize, materialize_measured, scratch_folder
-
-log = logging.getLogger(__name__)
-
-# Words that point to a topic, for a corpus that has no topic column.
-TOPIC_KEYWORDS = {
-    "business": ("company", "customer", "invoice", "market", "price", "revenue"),
-    "computing": ("api", "database", "password", "server", "software", "token"),
-    "law": ("contract", "copyright", "court", "license", "licensed", "rights"),
-    "science": ("experiment", "hypothesis", "molecule", "research", "species", "theorem"),
-    "travel": ("airline", "airport", "flight", "hotel", "journey", "passenger"),
-}
+from tarmac.sources.scratch import materialize, materialize_measured
 
 # Up to this many occupied cells are raked in memory and broadcast. More are raked alike as a table, and joined.
 COLLECTED_CELLS = 500_000
 
-_TOLERANCE = 1e-9
-_MOST_SWEEPS = 2_000
+# The most values of any margin but the first, since their factors travel with every step.
+MOST_LATER_VALUES = 1_000_000
 
-# Weights of cells that are asked for more than they hold stop here, and raking ends when the others no longer move.
-_LARGEST_WEIGHT = 1 / _TOLERANCE
 _STANDSTILL = 1e-13
 
 
@@ -70,25 +54,6 @@ class Margin:
         return F.when((F.length(category) > 0) & (tokens > 0), weight)
 
 
-def with_topics(docs: DataFrame, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add each text's words as ``n_tokens``, and the ``topic`` with the most keywords in it.
-
-    A tie goes to the topic that is listed first. A text without keywords, null included, is "general".
-    """
-    topics = pa.array(["general", *keywords])
-    lexicon = pa.array([word for words in keywords.values() for word in words], pa.string())
-    topic_of = owners_of(np.array([0, *map(len, keywords.values())]))
-
-    def tag(texts: pa.Array) -> pa.Array:
-        words, sizes = lower_words(texts)
-        found = pc.index_in(words, lexicon)
-        votes = np.zeros((len(texts), len(topics)), np.int64)
-        np.add.at(votes, (owners_of(sizes)[np.asarray(found.is_valid())], topic_of[found.drop_null().to_numpy()]), 1)
-        return struct_of(n_tokens=sizes, topic=topics.take(votes.argmax(axis=1)))
-
-    return with_fields(docs, per_text(tag, "n_tokens bigint, topic string", text_of()))
-
-
 def mix_documents(
     docs: DataFrame,
     margins: Sequence[Margin],
@@ -97,17 +62,20 @@ def mix_documents(
     seed: int = 0,
     collected_cells: int = COLLECTED_CELLS,
 ) -> DataFrame:
-    """Add each document's ``probability`` of entering the mix, and whether it is ``selected``.
+    """Add each document's ``probability`` of entering the mix, whether it is ``selected``, and each margin's miss.
+
+    In expectation the selected tokens meet all margins and make up ``share`` of the corpus. No document is taken twice,
+    so a value that an exponent lifts beyond its tokens stops at probability 1. The mix is smaller if named weights
+    leave no other way, or if no value stops and only a smaller mix meets all margins at once. Where margins contradict
+    each other, the first is met and the others are approached, as ``raking.best_fit`` describes. A column such as
+    ``lang_miss`` gives the share by which the row's language ends above or below its target.
 
-    In expectation the selected tokens meet all margins and make up ``share`` of the corpus, however many values the
-    margins have. No document is taken twice, so a value that an exponent lifts beyond its tokens stops at probability
-    1. The mix is smaller if named weights leave no other way, or if no value stops and only a smaller mix meets all
-    margins at once. Margins that contradict each other are met as nearly as raking gets, with a warning.
+    The first margin may have any number of values, and the others up to ``MOST_LATER_VALUES``. Documents are shuffled
+    only if more than ``collected_cells`` combinations of values occur.
 
-    The draw is a hash of the seed, id and text, so retries select the same, and repeated rows share their fate.
-    A null or negative number of tokens counts as none. An empty table stays empty. Other columns pass through,
-    unless an added column has their name. Documents are shuffled only if more than ``collected_cells`` combinations
-    of values occur.
+    The draw is a hash of the seed, id and whole text, however long, so retries select the same, and repeated rows
+    share their fate. A null or negative number of tokens counts as none. An empty table stays empty. Other columns
+    pass through, unless an added column has their name.
     """
     if not 0 < share <= 1 or any(weight < 0 for margin in margins for weight in (margin.weights or {}).values()):
         raise ValueError("The share must be above 0 and at most 1, and no weight may be negative")
@@ -115,28 +83,26 @@ def mix_documents(
     keyed = docs.select("*", *(margin.category().alias(key) for margin, key in zip(margins, keys, strict=True)))
     cells = keyed.groupBy(*keys).agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens"))
     cells, corpus = materialize_measured(cells, cells=F.count("*"), tokens=F.sum("tokens"))
-    few = corpus["cells"] <= collected_cells
+    few, outcome = corpus["cells"] <= collected_cells, unused_name(docs, "outcome")
 
-    chances = cells.select(*keys, F.lit(float(share)).alias("chance"))
     if corpus["tokens"] and margins:
-        cells, budget, stopped = _with_targets(cells, dict(zip(keys, margins, strict=True)), corpus["tokens"], share)
-        if few:
-            chances = _calibrate_collected(cells, keys, budget / corpus["tokens"], not stopped)
-        else:
-            chances = _largest_mix(partial(_rake_table, materialize(cells), keys), budget, not stopped)
+        targets, budget, stopped = _targets(cells, dict(zip(keys, margins, strict=True)), corpus["tokens"], share)
+        outcomes = _calibrate_cells(cells, targets, budget, not stopped, few).toDF(*keys, outcome)
+        mixed = keyed.join(F.broadcast(outcomes) if few else outcomes, keys, "left")
+    else:
+        mixed = keyed.withColumn(outcome, F.lit([float(share)] + [0.0] * len(margins)))
 
-    chance = unused_name(docs, "chance")
-    chances = chances.withColumnRenamed("chance", chance)
-    mixed = keyed.join(F.broadcast(chances) if few else chances, keys or None, "left")
-    selected = uniform_draw(F.lit(f"mix {seed}"), "doc_id", "text") < F.col(chance)
-    return mixed.withColumns({"probability": F.col(chance), "selected": selected}).drop(*keys, chance)
+    chance = F.col(outcome)[0]
+    drawn = {"probability": chance, "selected": uniform_draw(F.lit(f"mix {seed}"), "doc_id", "text") < chance}
+    misses = {f"{margin.column}_miss": F.col(outcome)[at] for at, margin in enumerate(margins, 1)}
+    return mixed.withColumns(drawn | misses).drop(*keys, outcome)
 
 
-def _with_targets(
+def _targets(
     cells: DataFrame, margins: Mapping[str, Margin], tokens: float, share: float
-) -> tuple[DataFrame, float, bool]:
-    """The cells with the wanted share of each of their categories, the size of the mix, and whether a value stops."""
-    budget, stopped, tables = share * tokens, False, {}
+) -> tuple[dict[str, DataFrame], float, bool]:
+    """For each margin its values' ``tokens`` and wanted ``share``, the size of the mix, and whether a value stops."""
+    budget, stopped, tables, targets = share * tokens, False, {}, {}
     for key, margin in margins.items():
         values = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
         _, named = tables[key] = materialize_measured(
@@ -152,14 +118,14 @@ def _with_targets(
         if named["weight"]:
             wanted = budget * named["tokens"] / tokens
             level = wanted / named["weight"]
-            if level > named["scarcest"] * (1 + _TOLERANCE):
+            if level > named["scarcest"] * (1 + TOLERANCE):
                 level, stopped = _fill_level(values, wanted, level), True
             lifted = F.least(F.col("weight") * level, "tokens") / budget
             target = F.when(F.isnull("weight"), F.col("tokens") / tokens).otherwise(lifted)
         else:
             target = F.expr("double(weight IS NULL AND tokens > 0)")
-        cells = cells.join(values.select(key, target.alias(f"{key}_target")), key)
-    return cells, budget, stopped
+        targets[key] = values.select(key, "tokens", target.alias("share"))
+    return targets, budget, stopped
 
 
 def _fill_level(values: DataFrame, wanted: float, level: float) -> float:
@@ -173,13 +139,48 @@ def _fill_level(values: DataFrame, wanted: float, level: float) -> float:
         level = raised
 
 
-def _calibrate_collected(cells: DataFrame, keys: Sequence[str], share: float, may_shrink: bool) -> DataFrame:
-    table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
-    categories = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
-    firsts = (np.unique(own, return_index=True)[1] for own in categories)
-    targets = [table[f"{key}_target"].to_numpy()[rows] for key, rows in zip(keys, firsts, strict=True)]
-    chances = calibrate(table["tokens"].to_numpy(), categories, targets, share, may_shrink)
-    return cells.sparkSession.createDataFrame(table.select(keys).append_column("chance", pa.array(chances)))
+def _calibrate_cells(
+    cells: DataFrame, targets: Mapping[str, DataFrame], budget: float, may_shrink: bool, in_memory: bool
+) -> DataFrame:
+    """Each cell's categories with an array of its chance and each margin's miss."""
+    spark, (first, *later), shares, supplies = cells.sparkSession, targets, [], []
+    cells = lookup(cells, targets[first].drop("tokens"), first)
+    for key in later:
+        values = targets[key].limit(MOST_LATER_VALUES + 1).toArrow().sort_by(key)
+        if len(values) > MOST_LATER_VALUES:
+            raise ValueError(f"Only the first margin may have more than {MOST_LATER_VALUES} values")
+        shares.append(values["share"].to_numpy())
+        supplies.append(values["tokens"].to_numpy())
+        numbered = pa.table({key: values[key], f"{key}_place": np.arange(len(values))})
+        cells = cells.join(spark.createDataFrame(numbered), key)
+    places = F.array(*(f"{key}_place" for key in later)).cast("array<bigint>").alias("places")
+    listed = F.sort_array(F.collect_list(F.struct(*targets, "tokens", "share", places))).alias("cells")
+    groups = cells.groupBy(first).agg(listed).select("cells")
+
+    if in_memory:
+        collected = groups.toArrow().combine_chunks()
+        measure = Cells.from_groups(collected["cells"].chunk(0)).totals
+    else:
+        groups = materialize(groups)
+        measure = partial(table_totals, groups)
+    fit = best_fit(measure, shares, supplies, budget, may_shrink)
+    attained = [ratio(reached, fit.size * own) for reached, own in zip(measure(fit).reached, shares, strict=True)]
+    keys, results = [first, *later], [f"result_{at}" for at in range(len(targets) + 1)]
+
+    def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own = Cells.from_groups(batch["cells"])
+            chances = own.weights(fit)
+            ratios = ratio(own.per_value(chances), fit.size * own.share), *map(np.take, attained, own.places)
+            misses = (np.round(attainment, 8) - 1 for attainment in ratios)
+            yield pa.record_batch([*map(batch["cells"].flatten().field, keys), chances, *misses], keys + results)
+
+    if in_memory:
+        concluded = spark.createDataFrame(pa.Table.from_batches(list(conclude(collected.to_batches()))))
+    else:
+        schema = ", ".join([*(f"{key} binary" for key in keys), *(f"{name} double" for name in results)])
+        concluded = groups.mapInArrow(conclude, schema)
+    return concluded.select(*keys, F.array(*results))
 
 
 def calibrate(
@@ -193,90 +194,6 @@ def calibrate(
     budget = share * available.sum()
     if not budget:
         return np.full(len(available), share)
-    return _largest_mix(partial(_rake_arrays, available, categories, targets), budget, may_shrink)
-
-
-def _largest_mix(rake: Callable, budget: float, may_shrink: bool) -> np.ndarray | DataFrame:
-    """The chances that ``rake`` finds for a mix of ``budget`` tokens, or of fewer if only that meets the margins."""
-    nearest, _, met = rake(budget)
-    if met:
-        return nearest
-    if may_shrink:
-        chances, reachable, met = rake(budget, ceiling=np.inf)
-    if not met:
-        log.warning("The target shares contradict each other on this corpus, and are only approached")
-        return nearest
-    # These chances meet the margins with a smaller mix. Search between the two sizes for the largest that does.
-    while budget > 1.01 * reachable:
-        middle = (reachable + budget) / 2
-        attempt, _, met = rake(middle)
-        chances, reachable, budget = (attempt, middle, budget) if met else (chances, reachable, middle)
-    return chances
-
-
-def _rake_arrays(
-    available: np.ndarray,
-    categories: Sequence[np.ndarray],
-    targets: Sequence[np.ndarray],
-    size: float,
-    ceiling: float = 1.0,
-) -> tuple[np.ndarray, float, bool]:
-    """Scale the cells' weights to each margin in turn. Returns chances, their tokens, and whether all margins are met.
-
-    A cell counts with at most ``ceiling``, so what it cannot supply falls to the other cells of its categories.
-    Weights above 1 become chances by scaling all of them down.
-    """
-    weights = np.ones(len(available))
+    cells = Cells(available, categories[0], targets[0][categories[0]], categories[1:])
     supplies = [np.bincount(own, available, len(target)) for own, target in zip(categories, targets, strict=True)]
-    for _ in range(_MOST_SWEEPS):
-        worst, before = 0.0, weights
-        for own, target, supply in zip(categories, targets, supplies, strict=True):
-            wanted, reached = size * target, np.bincount(own, available * np.minimum(weights, ceiling), len(target))
-            worst = max(worst, _ratio(np.abs(reached - wanted), np.maximum(reached, wanted)).max())
-            whole = wanted / ceiling >= supply * (1 - _STANDSTILL)
-            factors = np.select([reached == 0, whole], [1, _LARGEST_WEIGHT], _ratio(wanted, reached))
-            weights = np.minimum(weights * factors[own], _LARGEST_WEIGHT)
-        moves = np.abs(weights - before) / np.maximum(before, 1) * ((before < ceiling) | (weights < before))
-        if worst < _TOLERANCE or moves.max() < _STANDSTILL:
-            break
-    weights = np.minimum(weights, ceiling)
-    chances = np.minimum(weights / max(weights[available > 0].max(), 1), 1)
-    return chances, available @ chances, worst < _TOLERANCE
-
-
-def _rake_table(
-    cells: DataFrame, keys: Sequence[str], size: float, ceiling: float = 1.0
-) -> tuple[DataFrame, float, bool]:
-    """``_rake_arrays`` for any number of cells, with one aggregate and one join per margin and sweep."""
-    spark = cells.sparkSession
-    tokens, weight, before, reached = map(F.col, ("tokens", "weight", "before", "reached"))
-    counted = F.least(weight, F.lit(ceiling))
-    move = F.when((before < ceiling) | (weight < before), F.abs(weight - before) / F.greatest(before, F.lit(1)))
-    cells, steps = cells.withColumn("weight", F.lit(1.0)), scratch_folder(spark, "raking")
-    with ExitStack() as last_step:
-        for _ in range(_MOST_SWEEPS):
-            worst, cells = 0.0, cells.withColumn("before", weight)
-            for key in keys:
-                sums = cells.groupBy(key).agg(F.sum(tokens * counted).alias("reached"), F.sum(tokens).alias("supply"))
-                wanted = size * F.col(f"{key}_target")
-                miss = F.try_divide(F.abs(reached - wanted), F.greatest(reached, wanted))
-                whole = wanted / ceiling >= F.col("supply") * (1 - _STANDSTILL)
-                factor = F.when(reached == 0, 1).when(whole, _LARGEST_WEIGHT).otherwise(wanted / reached)
-                scaled = lookup(cells, sums, key).withColumn("weight", F.least(weight * factor, F.lit(_LARGEST_WEIGHT)))
-                measured = Observation()
-                scaled = scaled.observe(measured, F.max(miss).alias("miss"), F.max(move).alias("move"))
-                # Each step's table is removed once the next is written, so the disk does not grow with the sweeps.
-                with last_step.pop_all():
-                    path = (last_step.enter_context(steps.temporary_child()) / "cells").path
-                    scaled.select(*cells.columns).write.parquet(path)
-                cells = spark.read.schema(cells.schema).parquet(path)
-                worst = max(worst, measured.get["miss"] or 0)
-            if worst < _TOLERANCE or (measured.get["move"] or 0) < _STANDSTILL:
-                break
-        cells, mix = materialize_measured(cells, top=F.max(F.when(tokens > 0, counted)), size=F.sum(tokens * counted))
-    top = max(mix["top"], 1)
-    return cells.select(*keys, F.least(counted / top, F.lit(1)).alias("chance")), mix["size"] / top, worst < _TOLERANCE
-
-
-def _ratio(part: np.ndarray, whole: np.ndarray | float) -> np.ndarray:
-    return np.divide(part, whole, out=np.zeros(len(part)), where=whole > 0)
+    return cells.weights(best_fit(cells.totals, targets[1:], supplies[1:], budget, may_shrink))

@@ -17,6 +17,7 @@ from tarmac.llm import (
     sharding,
     substring_dedup,
     token_counts,
+    topics,
 )
 from tarmac.llm.corpus import read_table, tokenizer_file
 from tarmac.sources.scratch import scratch_folder
@@ -34,18 +35,19 @@ TRAINING_SHARE = 0.6
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every page's article, with a model that is trained on pages whose markup shows where theirs is."""
+    """Extract every page's article, with a model that is trained on the crawl's own text in layouts of all kinds."""
     pages = read_table(spark, data_dir, "pages")
-    model = extraction.fit_page_model(extraction.label_by_landmarks(pages))
+    model = extraction.fit_page_model(extraction.compose_examples(pages), disguise=False)
     extracted = extraction.extract_main_text(pages, model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str, share: float = TRAINING_SHARE, seed: int = 0) -> DataFrame:
     """Give every document its chance of entering a mix with flatter shares of sources, languages and topics."""
-    docs = mixing.with_topics(read_table(spark, data_dir, "documents"))
+    docs = topics.with_topics(read_table(spark, data_dir, "documents"))
     mixed = mixing.mix_documents(docs, TRAINING_MIX, share, seed=seed)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+    misses = (f"{margin.column}_miss" for margin in TRAINING_MIX)
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected", *misses)
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -93,10 +95,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, hash_bits: int | None = None, steps: int = language_model.STEPS
+) -> DataFrame:
     """Score every document with a language model that is trained on four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, held_out, hash_bits=hash_bits, steps=steps)
 
 
 def shard_documents(

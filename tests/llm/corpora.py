@@ -16,8 +16,9 @@ SCHEMAS = {
 }
 
 # Extra columns whose names the operators use for their own work or results.
-CLASHING = """bucket cell chance copy count digest entry fields group kept key n_tokens n_words node original row
-    row_key selected shard size slot spans total variant""".split()
+CLASHING = """bucket cell chance collapsed copy count decoded digest entry fields group kept key leaf n_bytes
+    n_tokens n_words node original others outcome probability rank row row_key run runs selected shard size slot spans
+    token_ids token_offsets topic total variant""".split()
 
 
 def prose(seed: int, words: int) -> str:

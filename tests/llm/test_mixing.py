@@ -1,15 +1,20 @@
 """Raking to target shares, and sampling by the resulting probabilities."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
 
-from tarmac.llm.mixing import Margin, calibrate, mix_documents, with_topics
+from tarmac.llm.mixing import Margin, calibrate, mix_documents
 from tarmac.llm.queries import TRAINING_MIX, TRAINING_SHARE, mix_sources
+from tarmac.llm.raking import FIRMNESS
+from tarmac.llm.topics import with_topics
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
 
+CELLS = "doc_id bigint, text string, source string, lang string, n_tokens bigint"
+
 
 def shares(rows, column, weight) -> dict:
     tokens = Counter()
@@ -66,7 +71,7 @@ def test_every_one_of_many_sources_and_languages_gets_its_own_target(spark):
 def test_a_source_that_cannot_supply_its_target_is_taken_whole_and_the_mix_keeps_its_size(spark, options):
     sizes = {"large": 900, "middle": 400, "tiny": 1, None: 99}
     cells = [(0, "", source, lang, size) for source, size in sizes.items() for lang in ("en", "de")]
-    docs = spark.createDataFrame(cells, "doc_id bigint, text string, source string, lang string, n_tokens bigint")
+    docs = spark.createDataFrame(cells, CELLS)
     rows = rows_of(mix_documents(docs, TRAINING_MIX[:2], 0.5, **options))
     rest = 0.5 * 1301 - 1
     wanted = {"large": rest * 0.6 / 900, "middle": rest * 0.4 / 400, "tiny": 1, None: 0.5}
@@ -84,6 +89,83 @@ def test_margins_that_contradict_each_other_give_a_warning(caplog):
     assert "contradict" in caplog.text and ((0 <= chances) & (chances <= 1)).all()
 
 
-def test_the_topic_with_the_most_keywords_wins(spark):
-    docs = spark.createDataFrame([(None,), ("A Flight to the hotel court",), ("court price",)], "text string")
-    assert [row.topic for row in rows_of(with_topics(docs))] == ["general", "travel", "business"]
+def plainly_raked(tokens: dict, exponents: tuple, size: float, power: float) -> dict:
+    """Chances for cells of source and language, from factors in dictionaries. None may come near 1."""
+
+    def totals(margin: int, chance) -> Counter:
+        return sum((Counter({cell[margin]: own * chance(cell)}) for cell, own in tokens.items()), Counter())
+
+    factors = defaultdict(lambda: 1.0)
+    for margin in [0, 1] * 1000 + [0]:
+        lifted = {value: own ** exponents[margin] for value, own in totals(margin, lambda cell: 1).items()}
+        for value, reached in totals(margin, lambda cell: factors[cell[0]] * factors[cell[1]]).items():
+            factors[value] *= size * lifted[value] / sum(lifted.values()) / reached
+            factors[value] **= power if margin else 1
+    return {cell: factors[cell[0]] * factors[cell[1]] for cell in tokens}
+
+
+def mostly_one_language(stray_tokens: int) -> dict:
+    """Sources that have nearly all their tokens in one of two languages."""
+    return {
+        (f"site{site}", lang): (site + 1) ** 2 * (1000 if (lang == "en") == (site % 4 > 0) else stray_tokens)
+        for site in range(12)
+        for lang in ("en", "de")
+    }
+
+
+@pytest.mark.parametrize(
+    ("stray_tokens", "exponents", "options"),
+    [(20, (0.5, 0.7), {}), (150, (0.5, 0.7), {"collected_cells": 0}), (0, (0.5, 0.1), {})],
+    ids=["slow to converge", "as a table", "in conflict"],
+)
+def test_raking_equals_a_plain_version_where_the_source_nearly_decides_the_language(
+    spark, stray_tokens, exponents, options
+):
+    tokens = {cell: own for cell, own in mostly_one_language(stray_tokens).items() if own}
+    docs = spark.createDataFrame([(0, "", *cell, own) for cell, own in tokens.items()], CELLS).coalesce(2)
+    margins = [Margin("source", exponent=exponents[0]), Margin("lang", exponent=exponents[1])]
+    rows = rows_of(mix_documents(docs, margins, 0.02, **options))
+
+    power = 1 if stray_tokens else FIRMNESS / (FIRMNESS + 1)
+    expected = plainly_raked(tokens, exponents, 0.02 * sum(tokens.values()), power)
+    assert {(row.source, row.lang): row.probability for row in rows} == pytest.approx(expected, rel=1e-5)
+    lifted = {lang: own ** exponents[1] for lang, own in shares(rows, "lang", lambda row: 1).items()}
+    reached = shares(rows, "lang", lambda row: row.probability)
+    for row in rows:
+        assert row.source_miss == 0 and bool(row.lang_miss) == (not stray_tokens)
+        assert 1 + row.lang_miss == pytest.approx(reached[row.lang] * sum(lifted.values()) / lifted[row.lang])
+
+
+def test_a_compromise_starves_no_cell():
+    sources, languages = np.array([0, 0, 1]), np.array([0, 1, 1])
+    chances = calibrate(np.full(3, 100.0), [sources, languages], [np.array([0.5, 0.5]), np.array([0.6, 0.4])], 0.2)
+    attained = np.bincount(languages, chances) / chances.sum() / [0.6, 0.4]
+    assert chances[:2].sum() == pytest.approx(chances[2]) and chances.min() > 0.003
+    assert chances[0] / chances[1] == pytest.approx((attained[1] / attained[0]) ** FIRMNESS, rel=1e-4)
+
+
+def test_learned_topics_follow_the_subject_and_not_the_language(spark):
+    dice = Random(0)
+
+    def text(lang: str, subject: int) -> str:
+        return " ".join(f"{lang}{dice.randrange(40)}word {dice.randrange(30)}-{subject}term" for _ in range(40))
+
+    rows = [(lang, subject, text(lang, subject)) for lang in ("en", "de") for subject in range(3) for _ in range(60)]
+    rows += [("en", None, None), (None, None, "a b")]
+    docs = spark.createDataFrame(rows, "lang string, subject int, text string")
+    tagged = rows_of(with_topics(docs.coalesce(3)))
+
+    def told_by_topic(column: str) -> float:
+        by_topic = defaultdict(Counter)
+        for row in tagged:
+            by_topic[row.topic][getattr(row, column)] += 1
+        return sum(max(counts.values()) for counts in by_topic.values()) / len(tagged)
+
+    assert told_by_topic("subject") > 0.9 and told_by_topic("lang") < 0.65
+    assert [row.text for row in tagged if row.topic is None] == [None, "a b"]
+    assert_same_rows(rows_of(with_topics(docs.coalesce(1))), tagged)
+
+
+def test_a_given_topic_is_kept(spark):
+    docs = spark.createDataFrame([("two words", "law"), (None, None)], "text string, topic string").coalesce(1)
+    assert rows_of(with_topics(docs)) == [("two words", "law", 2), (None, None, 0)]

@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tarmac.llm.queries import quality_verdicts
 from tests.llm import brute_force
+from tests.llm.corpora import CLASHING
 from tests.support import assert_same_rows, rows_of
 
 
@@ -19,7 +20,10 @@ def test_every_stage_takes_effect(spark, corpus, texts, library_encoding, monkey
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES])
-    encoded = rows_of(corpus_pipeline.run(spark, corpus))
+    final = corpus_pipeline.run(spark, corpus)
+    encoded = rows_of(final.select("doc_id", "round_trips", "token_ids"))
+    extras = {*CLASHING} & {*inputs[0].columns} - {"token_ids", "n_tokens"}
+    assert all(row.asDict()[name] == "extra" for row in final.collect() for name in extras)
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     raw, clean, distinct, unlike, mixed = (rows_of(docs.select("doc_id", "text")) for docs in inputs)
     assert Counter(mixed) <= Counter(unlike) <= Counter(distinct) <= Counter(clean) <= Counter(raw) == Counter(texts)
