@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality
+from tarmac.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality, topics
 from tarmac.llm.corpus import read_table, rows_where, text_of, tokenizer_file
 from tarmac.llm.queries import RANK_FILE, TRAINING_MIX, TRAINING_SHARE
 from tarmac.session import build_session
@@ -17,39 +17,63 @@ from tarmac.sources.scratch import materialize, temporary_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the fixed checks or the rules learned from the folder's labels."""
+    """Drop the documents that fail the fixed checks or the rules learned from the folder's labels.
+
+    Null and empty texts fail, long ones are judged in full, and repeated rows share their verdict. An empty table stays
+    empty, and the rows that stay keep all their columns unchanged.
+    """
     rules = quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return rows_where(docs, lambda rows: quality.judge_quality(rows, rules), "kept")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ at most in their white space."""
+    """Keep the first of the documents that differ at most in their white space.
+
+    A null text equals an empty one, long texts are compared in full, a null id comes last, and of repeated rows one
+    stays. An empty table stays empty, and the rows that stay keep all their columns unchanged.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that a five-word shingle similarity of 0.8 or more links."""
+    """Keep the first of each group that a five-word shingle similarity of 0.8 or more links.
+
+    Null and empty texts are linked with nothing, long ones are compared in full, a null id comes last, and of repeated
+    rows one stays. An empty table stays empty, and the rows that stay keep all their columns unchanged.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics get their target shares of the tokens."""
+    """Sample documents so that sources, languages and topics get their target shares of the tokens.
+
+    A ``topic`` column is used if there is one, and otherwise topics are learned from these documents. Null values keep
+    their share, null and empty texts weigh nothing, long ones weigh all their words, and repeated rows share their
+    fate. An empty table stays empty, and the rows that stay keep all their columns unchanged.
+    """
 
     def mix(rows: DataFrame) -> DataFrame:
-        return mixing.mix_documents(mixing.with_topics(rows), TRAINING_MIX, TRAINING_SHARE)
+        return mixing.mix_documents(topics.with_topics(rows), TRAINING_MIX, TRAINING_SHARE)
 
     return rows_where(docs, mix, "selected")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and record whether they decode to it again."""
+    """Replace each text by its token ids, and record whether they decode to it again.
+
+    Null and empty texts have no tokens, long ones are encoded in full, and repeated rows repeat. An empty table stays
+    empty. Other columns pass through, unless they are called ``token_ids``, ``n_tokens`` or ``round_trips``.
+    """
     ranks = byte_bpe.read_ranks(tokenizer_file(RANK_FILE))
-    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
-    measures = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": F.col("decoded") == text_of().cast("binary"),
-    }
-    return decoded.withColumns(measures).drop("text", "token_offsets", "decoded")
+    replaced = ("text", "token_ids", "n_tokens", "round_trips")
+    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name.lower() not in replaced))
+    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs.select(others.alias("others"), "text"), ranks), ranks)
+    return decoded.select(
+        "others.*",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == text_of().cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [
