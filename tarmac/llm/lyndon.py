@@ -15,6 +15,8 @@ from tarmac.llm.arrays import offsets_of, ranges, run_offsets
 
 BORDER = -1
 
+_COMPARED_AT_ONCE = 1 << 20
+
 
 def lyndon_groups(letters: np.ndarray, reverse: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The length of the longest Lyndon word at each place, and a group that equal ones of a text share.
@@ -87,26 +89,32 @@ def common_extensions(letters: np.ndarray, one: np.ndarray, other: np.ndarray, s
         own, others = (letters.take(places[open_pairs, None] + ahead, mode="clip") for places in (one, other))
         alike = np.logical_and.accumulate((own == others) & (own != BORDER), axis=1).sum(axis=1)
         agreed[open_pairs] += alike
-        open_pairs, width = open_pairs[alike == width], 2 * width
+        open_pairs = open_pairs[alike == width]
+        width = min(2 * width, 1 + _COMPARED_AT_ONCE // (1 + len(open_pairs)))
     return agreed
 
 
-def find_runs(letters: np.ndarray) -> np.ndarray:
-    """Every maximal stretch of at least twice its smallest period, as sorted rows of start, period and length."""
+def find_runs(letters: np.ndarray, min_repeats: float = 2) -> np.ndarray:
+    """Every maximal stretch of ``min_repeats`` times its smallest period, as sorted rows of start, period and length.
+
+    Such a run holds a chain of all but one of that many equal roots, and only the first root of each long enough chain
+    is extended. From four repeats on, those chains are cubes, whose lengths add up to at most about n log n.
+    """
     found = []
     for reverse in (False, True):
         periods, groups = lyndon_groups(letters, reverse)
         roots = np.flatnonzero(letters != BORDER)
-        nexts = roots + periods[roots]
-        # Of a chain of equal roots only the first is extended, so that a run is not measured once per period.
-        is_repeat = np.zeros(len(letters), bool)
-        is_repeat[nexts[groups[roots] == groups[nexts]]] = True
-        roots, nexts = roots[~is_repeat[roots]], nexts[~is_repeat[roots]]
-        back = common_extensions(letters, roots - 1, nexts - 1, -1)
-        beyond = back + common_extensions(letters, roots, nexts, 1)
-        runs = np.flatnonzero(beyond >= nexts - roots)
-        period = periods[roots[runs]]
-        found.append(np.column_stack([roots[runs] - back[runs], period, period + beyond[runs]]))
+        is_followed, is_repeat = np.zeros((2, len(letters)), bool)
+        is_followed[roots] = groups[roots] == groups[roots + periods[roots]]
+        is_repeat[np.flatnonzero(is_followed) + periods[is_followed]] = True
+        roots = roots[~is_repeat[roots]]
+        for link in range(int(min_repeats) - 2):
+            roots = roots[is_followed[roots + link * periods[roots]]]
+
+        period = periods[roots]
+        back = common_extensions(letters, roots - 1, roots + period - 1, -1)
+        length = back + period + common_extensions(letters, roots, roots + period, 1)
+        found.append(np.column_stack([roots - back, period, length])[length >= min_repeats * period])
     return np.unique(np.concatenate(found), axis=0)
 
 

@@ -60,8 +60,8 @@ def summarise_runs(collapsed: DataFrame) -> DataFrame:
 def _collapse(min_words: int, min_repeats: float, texts: pa.Array) -> pa.Array:
     words, sizes = split_words(texts)
     letters, firsts = with_borders(words.dictionary_encode().indices.to_numpy(), sizes)
-    runs = find_runs(letters)
-    places, periods, lengths = runs[runs[:, 2] >= np.maximum(min_words, min_repeats * runs[:, 1])].T
+    runs = find_runs(letters, min_repeats)
+    places, periods, lengths = runs[runs[:, 2] >= min_words].T
     owners = np.searchsorted(firsts, places, "right") - 1
     starts = places - firsts[owners]
 

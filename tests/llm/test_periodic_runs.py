@@ -12,6 +12,8 @@ from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
 
 batches = st.lists(st.lists(st.integers(0, 2), max_size=40), min_size=1, max_size=4)
+loops = st.builds(lambda root, size: (root * size)[:size], st.lists(st.integers(0, 2), max_size=5), st.integers(0, 30))
+stuttering = st.lists(st.lists(loops, max_size=4).map(lambda parts: sum(parts, [])), min_size=1, max_size=3)
 thorough = settings(max_examples=200, deadline=None, derandomize=True)
 
 
@@ -38,13 +40,13 @@ def test_closed_groups_are_the_longest_lyndon_words_in_their_order(texts, revers
 
 
 @thorough
-@given(batches)
-def test_every_run_is_found_once_and_none_crosses_a_border(texts):
+@given(st.one_of(batches, stuttering), st.integers(2, 5))
+def test_every_run_is_found_once_and_none_crosses_a_border(texts, repeats):
     letters, firsts = bordered(texts)
-    assert find_runs(letters).tolist() == [
+    assert find_runs(letters, repeats).tolist() == [
         [first + start, period, length]
         for text, first in zip(texts, firsts, strict=True)
-        for start, length, period in brute_force.periodic_runs(text, 2, 2)
+        for start, length, period in brute_force.periodic_runs(text, 2, repeats)
     ]
 
 
@@ -56,13 +58,19 @@ def test_the_nested_runs_of_a_fibonacci_word():
     assert len(found) > 1000 and found == brute_force.periodic_runs(word, 2, 2)
 
 
+def test_two_long_loops_take_no_quadratic_time():
+    text = ([0] * 100_000 + [1]) * 2
+    assert find_runs(bordered([text])[0], 4).tolist() == [[1, 1, 100_000], [100_002, 1, 100_000]]
+
+
 def test_runs_and_collapsed_texts_equal_brute_force(spark, corpus, texts):
     expected = []
     for doc_id, text in texts:
         runs = brute_force.periodic_runs(words := brute_force.words(text))
         expected.append((doc_id, brute_force.collapsed(words, runs), *runs))
     rows = rows_of(collapse_repeats(spark, corpus))
-    assert_same_rows([(row.doc_id, row.collapsed, *(tuple(run.values()) for run in row.runs)) for row in rows], expected)
+    found = [(row.doc_id, row.collapsed, *(tuple(run.values()) for run in row.runs)) for row in rows]
+    assert_same_rows(found, expected)
 
 
 def test_the_strongest_run_is_chosen_before_rounding_and_ties_go_to_the_first(spark):
