@@ -21,8 +21,10 @@ DIRECTIONS = 4
 _WIDTH = 128
 _VECTOR_LENGTH = 100
 
-# Languages are hashed into this many groups, and the tasks' sums are added up by this many further tasks.
-_LANGUAGE_GROUPS = 61
+# Each of the commonest languages is a group with its own mean vector, and the rare ones share one.
+_LANGUAGE_GROUPS = 64
+
+# The tasks that add up the other tasks' sums.
 _ADDERS = 8
 
 # Shorter words are mostly grammar. A word is hashed by its length and by this many bytes from either end.
@@ -67,8 +69,11 @@ def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _learn_axes(docs: DataFrame, directions: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean vector, and as whole numbers the directions with much spread within languages and little between."""
-    language = F.xxhash64("lang") if "lang" in docs.columns else F.lit(0)
-    texts = docs.select(text_of().alias("text"), F.pmod(language, F.lit(_LANGUAGE_GROUPS)).alias("language"))
+    language = F.xxhash64("lang" if "lang" in docs.columns else F.lit(0))
+    texts = docs.select(text_of().alias("text"), language.alias("language"))
+    commonest = texts.groupBy("language").count().orderBy(F.desc("count"), "language").take(_LANGUAGE_GROUPS - 1)
+    listed = F.lit([row.language for row in commonest]).cast("array<bigint>")
+    texts = texts.withColumn("language", F.array_position(listed, F.col("language")))
     partial_sums = texts.mapInArrow(_sum_products, "sums binary").withColumn("task", F.spark_partition_id())
     added = partial_sums.repartitionById(_ADDERS, "task").mapInArrow(_add_up, "sums binary").toArrow()
     products, languages = np.split(_unpacked_sum(added.to_batches()).astype(float), [_WIDTH])
