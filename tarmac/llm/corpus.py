@@ -65,7 +65,7 @@ def row_key() -> Column:
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that stay, given the ``row_key`` of each and whether it is ``kept``. Of rows with one key, one does.
+    """The documents that stay, given each one's ``row_key`` and whether it is ``kept``. No key stays twice.
 
     Most rows are neither dropped nor repeated. A Bloom filter of the other rows' ids lets them pass unshuffled.
     """

@@ -82,7 +82,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def compose_examples(pages: DataFrame, count: int = MOST_EXAMPLES, largest: int = LARGEST_EXAMPLE) -> DataFrame:
-    """Up to ``count`` labelled pages in random layouts, made of the text of sampled pages of up to ``largest`` bytes."""
+    """Up to ``count`` labelled pages in random layouts, from the text of sampled pages of up to ``largest`` bytes."""
 
     @F.arrow_udf("array<struct<html string, main_text string>>")
     def compose(htmls: pa.Array, seeds: pa.Array) -> pa.Array:

@@ -42,7 +42,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class Totals:
-    """What a fit gives: its ``size``, the tokens that each later margin's values have ``reached``, its ``top`` weight."""
+    """A fit's true ``size``, the tokens that each later margin's values have ``reached``, and its ``top`` weight."""
 
     size: float
     reached: list[np.ndarray]

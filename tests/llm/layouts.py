@@ -83,11 +83,12 @@ def site_templates(seed: int) -> list[tuple[str, str]]:
     reply = f"<li><div class=comment-author>{prose(seed, 2)}</div><div class=comment-text><p>{blurb}</div></li>"
     templates = [
         f"<div id=masthead>{links}</div><main><article><header>{h1}</header><div class=entry-content>{one}{two}{h2}"
-        f"{three}<div class=sd-social-icons>{links}</div></div></article><ol class=comment-thread>{reply * 4}</ol></main>",
+        f"{three}<div class=sd-social-icons>{links}</div></div></article>"
+        f"<ol class=comment-thread>{reply * 4}</ol></main>",
         f"<div class=wy-menu-vertical>{links}</div><div role=main><section id=forms-and-dialog>{h1}{one}{two}"
         f"<section id=modal-windows>{h2}{three}</section></section></div><footer>{blurb}</footer>",
-        f"<header>{links}</header><article>{h1}<div class=share-tools>{links}</div><div class='paywall ads-enabled'>{one}"
-        f"<div class=dfp-ad-unit>{blurb}</div>{two}{h2}{three}</div></article>",
+        f"<header>{links}</header><article>{h1}<div class=share-tools>{links}</div>"
+        f"<div class='paywall ads-enabled'>{one}<div class=dfp-ad-unit>{blurb}</div>{two}{h2}{three}</div></article>",
         f"<div id=content>{h1}<div id=bodyContent>{one}{two}<h2 id=Social_life>{heading}</h2>{three}</div></div>"
         f"<div id=mw-navigation>{links}</div>",
         f"<div class=topMenuBar>{links}</div><div class=story>{h1}{one}<div class=inlinePromoCard><p>{blurb}</div>{two}"

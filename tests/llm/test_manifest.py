@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id bigint, source string, lang string, n_chars bigint, text str
 
 def proofs_by_rank(proven) -> list[tuple]:
     assert all(row.folded == row.root for row in proven)
-    return [(row.doc_id, row.leaf, row.subroot, row.root, row.proof) for row in sorted(proven, key=lambda row: row.rank)]
+    ranked = sorted(proven, key=lambda row: row.rank)
+    return [(row.doc_id, row.leaf, row.subroot, row.root, row.proof) for row in ranked]
 
 
 def folded(proven) -> list:

@@ -16,7 +16,8 @@ from tests.support import rows_of
 def frame_of(spark, rows):
     columns = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
     table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns))
-    return spark.createDataFrame(table).selectExpr("*", *(f"'extra' AS {name}" for name in ("partition", "score", "shelf")))
+    clashing = (f"'extra' AS {name}" for name in ("partition", "score", "shelf"))
+    return spark.createDataFrame(table).selectExpr("*", *clashing)
 
 
 def clustered(count: int, clusters: int) -> list[tuple]:
