@@ -24,7 +24,7 @@ _OPTION_HELP = {
     "inbox_dir": "folder with one subfolder of arriving files per table; without it, the input is replayed",
     "lists_dir": "folder to file the lists in",
     "day": "work on this flight date only",
-    "complete_until": "time before which all requests have arrived, so that holds can end although the inboxes are idle",
+    "complete_until": "time before which all requests have arrived, which ends holds although the inboxes are idle",
 }
 
 

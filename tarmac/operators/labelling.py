@@ -107,8 +107,8 @@ def _count_steps(rows: DataFrame, fields: Sequence[str], separator: str) -> np.n
     """How often each state follows each other one, added to the prior counts."""
     present = [F.lit(True), *map(F.isnotnull, fields), F.lit(True)]
     counts = {
-        (one, other): F.count_if(reduce(and_, (~own for own in present[one + 1 : other]), present[one] & present[other]))
-        for one, other in combinations(range(len(present)), 2)
+        (one, then): F.count_if(reduce(and_, (~own for own in present[one + 1 : then]), present[one] & present[then]))
+        for one, then in combinations(range(len(present)), 2)
     }
     for state, field in enumerate(fields, 1):
         counts[state, state] = F.sum(F.regexp_count(F.col(field).cast("string"), F.lit(separator)))

@@ -118,8 +118,8 @@ def _projections(rows: DataFrame, own: Iterable[Columns], sets: list[Columns]) -
     """Each row once per set, with the other columns blanked, and the set's number unless the row has a null in it."""
 
     def project(chosen: Columns) -> Column:
-        values = (F.expr(f"`{name}`" if name in chosen else f"CAST(NULL AS {kind})").alias(name) for name, kind in types)
+        values = (name if name in chosen else blank for name, blank in blanks.items())
         return F.struct(F.when(~any_null(chosen), sets.index(chosen)).alias("_set"), *values)
 
-    types = rows.dtypes
+    blanks = {name: F.lit(None).cast(kind).alias(name) for name, kind in rows.dtypes}
     return F.inline(F.array(*map(project, own)))

@@ -22,9 +22,9 @@ def close_season(store: Store, flown_before: date, next_season: date, load: str)
     """
 
     def run(job: LoadJob, offered: DataFrame, new_key: str) -> DataFrame:
-        return job.run(store, offered, load).selectExpr(
-            f"'{job.name}' AS job", f"{job.key} AS inbox_id", "reason", f"IF(reason IS NULL, {new_key}, NULL) AS new_key"
-        )
+        given = f"IF(reason IS NULL, {new_key}, NULL) AS new_key"
+        verdicts = job.run(store, offered, load)
+        return verdicts.selectExpr(f"'{job.name}' AS job", f"{job.key} AS inbox_id", "reason", given)
 
     for interrupted in (ASSIGN_CREWS, BOOK_ROUND_TRIPS, ADMIT_FLIGHTS):
         interrupted.resume(store)

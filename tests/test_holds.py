@@ -62,7 +62,7 @@ def test_a_live_inbox_waits_for_the_slower_stream_and_loses_no_late_search(spark
         for table in ("seat_requests", "booking_requests"):
             (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
             copy(f"{parcel}/{table}.parquet", tmp_path / "inbox" / table / f"{number}.parquet")
-        rows = rows_of(hold_seat_pairs_stream(session, data, str(tmp_path / "store"), str(tmp_path / "inbox"), **options))
+        rows = rows_of(hold_seat_pairs_stream(session, data, f"{tmp_path}/store", f"{tmp_path}/inbox", **options))
         assert len({row.request_id for row in rows}) == len(rows) and all(row.flight_code == code for row in rows)
         return {row.request_id: (row.first_seat, row.outcome, row.confirmed_by) for row in rows}
 

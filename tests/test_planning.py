@@ -13,6 +13,7 @@ from tarmac.operators.covering import cheapest_cover
 from tarmac.operators.flows import SINK, SOURCE, maximum_flow
 from tarmac.operators.stacks import serve_from_stacks
 from tarmac.plans.crews.releases import longest_schedule
+from tarmac.plans.travellers.queries import bring_travellers_home
 from tests.solvers import cheapest_assignment, greatest_flow, largest_matching, reachable
 from tests.support import assert_same_rows, rows_of, select
 
@@ -23,7 +24,8 @@ PLENTY = 10**9
 def listed_flights(folder) -> dict:
     """The timed flights with both airports by code, in order of departure."""
     listed = "FROM timed_flights WHERE origin IS NOT NULL AND destination IS NOT NULL ORDER BY departs"
-    return {row.flight_code: row for row in select(folder, f"SELECT flight_code, origin, destination, {TIMES} {listed}")}
+    flights = select(folder, f"SELECT flight_code, origin, destination, {TIMES} {listed}")
+    return {row.flight_code: row for row in flights}
 
 
 def grouped(rows, key: str) -> dict:
@@ -125,21 +127,35 @@ def test_flow_equals_its_cut_and_a_plain_solver(spark, arcs_per_task):
 
 @pytest.mark.runs("bring_travellers_home")
 def test_as_many_travellers_as_possible_get_home(result, folder):
+    assert_best_homecoming(result, folder, "QQV")
+
+
+def test_any_airport_can_be_home(spark, folders):
+    result = rows_of(bring_travellers_home(spark, folders["messy"], "AAA"))
+    assert any(row.carried_count for row in result)
+    assert_best_homecoming(result, folders["messy"], "AAA")
+
+
+def assert_best_homecoming(result, folder, home: str) -> None:
     flights = listed_flights(folder)
     vacant = Counter(row.flight_code for row in select(folder, "SELECT flight_code FROM vacant_seats"))
-    one_way = """SELECT flight_code FROM (SELECT DISTINCT * FROM passengers) JOIN bookings USING (booking_number)
-        JOIN routed_flights USING (flight_code) WHERE origin = 'QQV' AND destination <> 'QQV' AND booking_number NOT IN (
+    one_way = f"""SELECT flight_code FROM (SELECT DISTINCT * FROM passengers)
+        JOIN bookings USING (booking_number) JOIN routed_flights USING (flight_code)
+        WHERE origin = '{home}' AND destination <> '{home}' AND booking_number NOT IN (
             SELECT unnest([outbound_booking, return_booking]) FROM stored_round_trips WHERE return_rows > 0)"""
     away = Counter(row.flight_code for row in select(folder, one_way))
     assert_same_rows([row[:3] for row in result], [(code, vacant[code], away[code]) for code in flights])
 
     def node(airport: str, minute: int):
-        return "home" if airport == "QQV" else (airport, minute)
+        return "home" if airport == home else (airport, minute)
 
-    ends = {code: (node(own.origin, own.departs), node(own.destination, own.arrives + 45)) for code, own in flights.items()}
+    ends = {
+        code: (node(own.origin, own.departs), node(own.destination, own.arrives + 45)) for code, own in flights.items()
+    }
     moments = sorted({end for both in ends.values() for end in both} - {"home"})
     arcs = [(one, other, PLENTY) for one, other in pairwise(moments) if one[0] == other[0]]
-    arcs += [(*ends[code], vacant[code]) for code in flights] + [("away", ends[code][1], away[code]) for code in flights]
+    arcs += [(*ends[code], vacant[code]) for code in flights]
+    arcs += [("away", ends[code][1], away[code]) for code in flights]
     most, room = greatest_flow(arcs, "away", "home")
     fed = reachable(room, "away")
 
