@@ -144,7 +144,7 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     by_id = manifest.leaves.groupBy(_framed("doc_id").alias("id")).agg(entry.alias("namesake"))
     rows = docs.select("doc_id", _framed("doc_id").alias("id"), leaf_digest().alias("present"))
     rows = lookup(lookup(rows, by_digest, "present"), by_id, "id").withColumn("entry", F.coalesce("equal", "namesake"))
-    proven = with_proofs(rows.select("doc_id", "present", "entry.*"), manifest.nodes)
+    proven = with_proofs(materialize(rows.select("doc_id", "present", "entry.*")), manifest.nodes)
     folded = proven.withColumn("folded_root", fold_proof(F.col("present"), F.col("proof")))
     return folded.selectExpr(
         "doc_id", "leaf", "subroot", "root", "proof", "folded_root", "(folded_root = root) IS TRUE AS verified"
