@@ -6,6 +6,7 @@ from itertools import takewhile
 import pytest
 
 from tarmac.llm.exact_dedup import find_exact_duplicates
+from tarmac.llm.manifest import build_manifest, verify_documents
 from tarmac.llm.near_dedup import find_near_duplicates
 from tarmac.llm.substring_dedup import remove_repeated_passages
 from tests.faults import losing_map_outputs
@@ -28,6 +29,16 @@ def passages(docs):
     return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
 
 
+def folded_roots(docs):
+    docs = docs.selectExpr("*", "'web' AS source", "string(doc_id % 3) AS lang", "0 AS n_chars")
+    return verify_documents(docs, build_manifest(docs)).select("doc_id", "leaf", "subroot", "folded_root")
+
+
+def plain_roots(texts):
+    docs = [(doc_id, "web", str(doc_id % 3), 0, text) for doc_id, text in texts]
+    return [row[:4] for row in brute_force.merkle_manifest(docs)]
+
+
 @pytest.mark.alone
 @pytest.mark.parametrize(
     ("operator", "definition"),
@@ -35,6 +46,7 @@ def passages(docs):
         (exact_groups, brute_force.exact_duplicates),
         (near_groups, partial(brute_force.near_duplicates, percent=80)),
         (passages, brute_force.repeated_passages),
+        (folded_roots, plain_roots),
     ],
 )
 def test_lost_shuffle_outputs_change_nothing(spread_spark, operator, definition):
