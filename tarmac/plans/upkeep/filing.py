@@ -9,18 +9,45 @@ from tarmac.operators.joins import stack
 from tarmac.plans.flights.routes import FLIGHT_NAME, flight_directory
 from tarmac.plans.seats.search import answer_searches, answers_from_map
 from tarmac.plans.seats.seat_maps import empty_seat_map, take_seats
-from tarmac.sources.day_files import DayFiles, on_day
+from tarmac.sources.day_files import PARTITIONS, DayFiles, buckets_for, day_name, on_day
 from tarmac.sources.scratch import materialize
 from tarmac.sources.store import Store
 
 _FOLDER = "by_date"
 _COUNTS = {"flights": "flight_count", "bookings": "booking_count", "passengers": "passenger_rows"}
 
+# Everything is filed anew once the passengers call for this many times the buckets that they have.
+_OUTGROWN = 2
+
 
 def file_by_date(store: Store) -> DayFiles:
     """File the store's present flights, bookings and passengers."""
     store.require_no_pending_loads()
-    return DayFiles.write(store.root / _FOLDER, store)
+    return DayFiles.write(store.root / _FOLDER, store, parts=_parts(store))
+
+
+def refile(store: Store) -> DayFiles:
+    """Bring the last filing up to date, rewriting only the days that the loads since then have touched.
+
+    Without such loads nothing is written. All days are filed if there is no filing yet, if a job has replaced or
+    removed rows, or if the buckets have become too few.
+    """
+    store.require_no_pending_loads()
+    files, parts = DayFiles.latest(store.root / _FOLDER), _parts(store)
+    filed = files.contents.parts if files else {}
+    if filed == parts:
+        return files
+    if not filed or any(filed[table] - parts[table] for table in parts):
+        return file_by_date(store)
+    added = {table: store.read_parts(table, sorted(parts[table] - filed[table])) for table in parts}
+    passenger_rows = files.contents.passenger_rows + added["passengers"].count()
+    if buckets_for(store.spark, passenger_rows) >= _OUTGROWN * files.buckets:
+        return file_by_date(store)
+    return files.add(added, parts=parts)
+
+
+def _parts(store: Store) -> dict[str, set[str]]:
+    return {table: set(store.parts(table)) for table in PARTITIONS}
 
 
 def latest_filing(store: Store) -> DayFiles:
@@ -41,6 +68,15 @@ def answer_from_files(files: DayFiles, searches: DataFrame, seats: DataFrame, da
 
 def daily_counts(files: DayFiles, answers: DataFrame) -> DataFrame:
     """Per flight date, null included: the filed rows of each table, the searches, and those that found a pair."""
+    return _count_per_day(files, answers.selectExpr("flight_date", "1 AS search_count", "first_seat AS found_count"))
+
+
+def rewritten_days(files: DayFiles) -> DataFrame:
+    """Per flight date, null included: the filed rows of each table, and whether this filing wrote them anew."""
+    return _count_per_day(files).withColumn("rewritten", day_name().isin(files.own_days()))
+
+
+def _count_per_day(files: DayFiles, *others: DataFrame) -> DataFrame:
     filed = (files.read(table).selectExpr("flight_date", f"1 AS {count}") for table, count in _COUNTS.items())
-    rows = stack([*filed, answers.selectExpr("flight_date", "1 AS search_count", "first_seat AS found_count")])
+    rows = stack([*filed, *others])
     return rows.groupBy("flight_date").agg(*(F.count(count).alias(count) for count in rows.columns[1:]))

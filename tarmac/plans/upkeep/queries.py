@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import inclusions, unique_sets
+from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
+from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.upkeep import archiving, audits, discovery, filing, inboxes, retries, seasons
 from tarmac.session import concurrently
 from tarmac.sources.schemas import STORED
@@ -90,6 +92,22 @@ def file_store_by_date(spark: SparkSession, data_dir: str, store_dir: str | None
     return filing.daily_counts(files, folder.read(answers.schema))
 
 
+def refile_changed_days(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, load: str = "inbox"
+) -> DataFrame:
+    """Load the waiting round trips and flights, and rewrite only the dates that have changed in the files by date.
+
+    Whatever other jobs have stored since the last filing is filed too. A store without a filing gets one first.
+    """
+    store = Store(spark, data_dir, store_dir)
+    for job in (BOOK_ROUND_TRIPS, ADMIT_FLIGHTS):
+        job.resume(store)
+    filing.latest_filing(store)
+    BOOK_ROUND_TRIPS.run(store, store.booking_requests, load)
+    ADMIT_FLIGHTS.run(store, store.flight_inserts, load)
+    return filing.rewritten_days(filing.refile(store))
+
+
 def find_filed_seat_pairs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, day: date | None = None
 ) -> DataFrame:

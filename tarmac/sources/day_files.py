@@ -3,6 +3,7 @@
     VERSION-BUCKETS/flights/flight_date=D/
     VERSION-BUCKETS/bookings/flight_date=D/               one sorted file per bucket
     VERSION-BUCKETS/passengers/flight_date=D/crowded=C/   the same
+    VERSION-BUCKETS/contents/                             one row that says what the version holds and borrows
 
 One day is read without opening the others, and passengers meet their bookings without a shuffle. A bucket cannot be
 split, so the passengers of ``crowded`` bookings are kept apart and joined in the usual way. Spark knows buckets only
@@ -10,19 +11,22 @@ through its catalog, so the folders are registered there as external tables for
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import lookup, narrow_to_batch, stack
 from tarmac.session import concurrently
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
+from tarmac.sources.scratch import materialize, temporary_scratch
 from tarmac.sources.tables import Tables
 
 PARTITIONS = {
@@ -37,47 +41,115 @@ CROWD_ROWS = 100_000
 
 _BUCKET_KEY = "booking_number"
 
+# What Spark calls null in the name of a partition's folder.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+Names = dict[str, set[str]]
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a version holds.
+
+    ``parts`` names the filed parts of each of a store's tables. ``borrowed`` names the earlier versions that are still
+    needed, each with the folders of the days that it supplies.
+    """
+
+    passenger_rows: int = 0
+    parts: Names = field(default_factory=dict)
+    borrowed: Names = field(default_factory=dict)
+
+    def write(self, folder: Folder) -> None:
+        kind = pa.map_(pa.string(), pa.list_(pa.string()))
+        lists = ([{owner: sorted(own) for owner, own in names.items()}] for names in (self.parts, self.borrowed))
+        row = pa.table([[self.passenger_rows], *(pa.array(own, kind) for own in lists)], list(vars(self)))
+        folder.spark.createDataFrame(row).write.parquet(folder.path)
+
+    @classmethod
+    def read(cls, folder: Folder) -> "Contents":
+        if not folder.exists():
+            return cls()
+        passenger_rows, *lists = folder.read().first()
+        return cls(passenger_rows, *({owner: set(own) for owner, own in names.items()} for names in lists))
+
 
 class DayFiles:
     """One filing of the three tables: a snapshot that later loads do not change."""
 
-    def __init__(self, folder: Folder):
-        self.spark, self.folder, self.buckets = folder.spark, folder, int(folder.path.rpartition("-")[2])
+    def __init__(self, root: Folder, version: str):
+        self.spark, self.root, self.folder = root.spark, root, root / version
+        self.buckets = int(version.partition("-")[2])
 
     @classmethod
     def latest(cls, root: Folder) -> "DayFiles | None":
         names = root.names()
-        return cls(root / names[-1]) if names else None
+        return cls(root, names[-1]) if names else None
 
-    @classmethod
+    @staticmethod
     def write(
-        cls, root: Folder, tables: Tables, bucket_rows: int = BUCKET_ROWS, crowd_rows: int = CROWD_ROWS
+        root: Folder,
+        tables: Tables,
+        bucket_rows: int = BUCKET_ROWS,
+        crowd_rows: int = CROWD_ROWS,
+        parts: Names | None = None,
     ) -> "DayFiles":
         """File the tables as the next version, which appears all at once. Rows without a known date go under null."""
-        flights, passengers = tables.flights, tables.passengers
-        bookings = lookup(tables.bookings, flights.select("flight_code", "flight_date"), "flight_code")
-        crowds = passengers.groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
-        dated = lookup(passengers, bookings.select(_BUCKET_KEY, "flight_date"), _BUCKET_KEY)
-        marked = lookup(dated, crowds, _BUCKET_KEY).fillna(False, "crowded")
-
-        most_buckets = int(root.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(ceil(passengers.count() / bucket_rows), 2), most_buckets)
-        number = max((int(name.partition("-")[0]) for name in root.names()), default=0) + 1
-        version = root / f"{number:06d}-{buckets}"
-        draft = version.draft()
-        by_day = flights.hint("rebalance", "flight_date").write.partitionBy("flight_date")
-        concurrently(
-            root.spark,
-            partial(by_day.parquet, (draft / "flights").path),
-            partial(_write_buckets, bookings, draft, "bookings", buckets),
-            partial(_write_buckets, marked, draft, "passengers", buckets),
-        )
-        draft.move_to(version)
-        return cls(version)
+        bookings = _dated(tables.bookings, tables.flights, "flight_code")
+        passengers = _dated(tables.passengers, bookings, _BUCKET_KEY)
+        rows = {"flights": tables.flights, "bookings": bookings, "passengers": passengers}
+        contents = Contents(tables.passengers.count(), parts or {})
+        return _publish(root, rows, contents, buckets_for(root.spark, contents.passenger_rows, bucket_rows), crowd_rows)
+
+    def add(
+        self, added: Mapping[str, DataFrame], crowd_rows: int = CROWD_ROWS, parts: Names | None = None
+    ) -> "DayFiles":
+        """The next version, with rows ``added`` to each table. It borrows the files of all days that stay the same.
+
+        A new flight or booking also gives their date to the rows that were waiting for it under null. Of the unchanged
+        days, only the keys of flights and bookings are scanned, and no passenger is read.
+        """
+        with temporary_scratch(self.spark):
+            loose = self._date_loose_rows(added)
+            moves = stack(rows.select("flight_date", "is_new") for rows in loose.values())
+            touched = moves.where("is_new OR flight_date IS NOT NULL").select(day_name(), "is_new").distinct().collect()
+            changed = {day for day, _ in touched} | {f"flight_date={_NO_DATE}" for _, is_new in touched if not is_new}
+
+            rows = {
+                table: stack([self.read(table).where(on_day(None)), own.drop("is_new")]).where(day_name().isin(changed))
+                for table, own in loose.items()
+            }
+            homes = self.contents.borrowed | {self.folder.name: self.own_days()}
+            borrowed = {version: days - changed for version, days in homes.items() if days - changed}
+            contents = Contents(self.contents.passenger_rows + added["passengers"].count(), parts or {}, borrowed)
+            return _publish(self.root, rows, contents, self.buckets, crowd_rows)
+
+    def _date_loose_rows(self, added: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The rows of each table that are new or had no date, with the date that they have now."""
+        loose = {}
+        for table in PARTITIONS:
+            undated = self.read(table).where("flight_date IS NULL").withColumn("is_new", F.lit(False))
+            loose[table] = stack([undated, added[table].withColumn("is_new", F.lit(True))])
+        for table, parent in (("bookings", "flights"), ("passengers", "bookings")):
+            key, rows = STORED[parent].key, loose[table]
+            parents = stack([self.read(parent), loose[parent]]).where(on_day(None))
+            loose[table] = materialize(_dated(rows, narrow_to_batch(parents, rows, rows.count(), [key]), key))
+        return loose
+
+    @cached_property
+    def contents(self) -> Contents:
+        return Contents.read(self.folder / "contents")
+
+    def own_days(self) -> set[str]:
+        """The folder names of the days that this version wrote itself."""
+        return {day for table in PARTITIONS for day in (self.folder / table).names()}
 
     def read(self, table: str) -> DataFrame:
         """A table's filed rows with their ``flight_date``. A filter on that opens only the day's files."""
-        return self.spark.read.schema(_ddl(table)).parquet((self.folder / table).path)
+        rows = [self.spark.read.schema(_ddl(table)).parquet((self.folder / table).path)]
+        for home, days in self._borrowed_days(table):
+            reader = self.spark.read.schema(_ddl(table)).option("basePath", home.path)
+            rows.append(reader.parquet(*(f"{home.path}/{day}" for day in days)))
+        return stack(rows)
 
     @contextmanager
     def seats_held(self, day: date | None = None) -> Iterator[DataFrame]:
@@ -93,22 +165,78 @@ class DayFiles:
 
     @contextmanager
     def _in_buckets(self, table: str) -> Iterator[DataFrame]:
-        location = (self.folder / table).absolute_path().replace("\\", "\\\\").replace("'", "\\'")
         with _external_table(self.spark) as name:
             self.spark.sql(
                 f"""CREATE TABLE {name} ({_ddl(table)}) USING parquet PARTITIONED BY ({", ".join(PARTITIONS[table])})
                 CLUSTERED BY ({_BUCKET_KEY}) SORTED BY ({_BUCKET_KEY}) INTO {self.buckets} BUCKETS
-                LOCATION '{location}'"""
+                LOCATION {_quoted(self.folder / table)}"""
             )
             self.spark.catalog.recoverPartitions(name)
+            if elsewhere := " ".join(self._borrowed_partitions(table)):
+                self.spark.sql(f"ALTER TABLE {name} ADD {elsewhere}")
             yield self.spark.table(name)
 
+    def _borrowed_partitions(self, table: str) -> Iterator[str]:
+        """Where the catalog finds the dated, uncrowded rows that lie in earlier versions."""
+        for home, days in self._borrowed_days(table):
+            for day in days:
+                if (value := day.partition("=")[2]) != _NO_DATE:
+                    below = ["crowded=false"] if "crowded" in PARTITIONS[table] else []
+                    values = ", ".join([f"flight_date='{value}'", *below])
+                    if (folder := home / "/".join([day, *below])).exists():
+                        yield f"PARTITION ({values}) LOCATION {_quoted(folder)}"
+
+    def _borrowed_days(self, table: str) -> Iterator[tuple[Folder, list[str]]]:
+        """The table's folder in each earlier version, with the days in it that still count."""
+        for version, days in self.contents.borrowed.items():
+            home = self.root / f"{version}/{table}"
+            if present := [day for day in home.names() if day in days]:
+                yield home, present
+
 
 def on_day(day: date | None) -> Column:
     """Whether a row's ``flight_date`` is the given day, or any day if none is given."""
     return F.isnotnull("flight_date") if day is None else F.col("flight_date") == day
 
 
+def day_name() -> Column:
+    """The name of the folder for a row's ``flight_date``."""
+    return F.concat(F.lit("flight_date="), F.coalesce(F.col("flight_date").cast("string"), F.lit(_NO_DATE)))
+
+
+def buckets_for(spark: SparkSession, passenger_rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(ceil(passenger_rows / bucket_rows), 2), most_buckets)
+
+
+def _dated(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    return lookup(rows.drop("flight_date"), parents.select(key, "flight_date"), key)
+
+
+def _publish(root: Folder, rows: dict[str, DataFrame], contents: Contents, buckets: int, crowd_rows: int) -> DayFiles:
+    """Write each table's dated ``rows`` as the next version, and make all of it appear at once."""
+    crowds = rows["passengers"].groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
+    marked = lookup(rows["passengers"].drop("crowded"), crowds, _BUCKET_KEY).fillna(False, "crowded")
+
+    number = max((int(name.partition("-")[0]) for name in root.names()), default=0) + 1
+    version = root / f"{number:06d}-{buckets}"
+    draft = version.draft()
+    by_day = rows["flights"].hint("rebalance", "flight_date").write.partitionBy("flight_date")
+    concurrently(
+        root.spark,
+        partial(by_day.parquet, (draft / "flights").path),
+        partial(_write_buckets, rows["bookings"], draft, "bookings", buckets),
+        partial(_write_buckets, marked, draft, "passengers", buckets),
+        partial(contents.write, draft / "contents"),
+    )
+    draft.move_to(version)
+    return DayFiles(root, version.name)
+
+
+def _quoted(folder: Folder) -> str:
+    return "'" + folder.absolute_path().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _ddl(table: str) -> str:
     return ", ".join(map(" ".join, {**STORED[table].columns, **PARTITIONS[table]}.items()))
 

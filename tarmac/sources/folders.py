@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute_path(self) -> str:
         """The path with its file system, which means the same to the catalog as to a reader."""
         return self._system.makeQualified(self._location).toString()

@@ -16,6 +16,7 @@ Nothing is overwritten or removed. A store expects one writer at a time and atom
 """
 
 import uuid
+from collections.abc import Iterable
 from functools import partial
 from threading import Lock
 
@@ -31,6 +32,10 @@ from tarmac.sources.tables import Tables, conform
 
 _ARCHIVED = "_archived"
 
+# The part of a table that equals the input folder's rows, whether they have been copied yet or not.
+_COPY = "copy"
+_INPUT_PART = f"{1:06d}/{_COPY}"
+
 
 class Store(Tables):
     """A writable copy of the tables in ``data_dir``, kept in ``store_dir`` or else in a new scratch folder.
@@ -48,9 +53,19 @@ class Store(Tables):
         version = self._current_version(table)
         if version is None:
             return super().read(table)
-        paths = [version.path]
-        if hidden := {load_label(job, load) for job, load in self.pending_loads()}:
-            paths = [f"{version.path}/{label}" for label in version.names() if label not in hidden]
+        return self.read_parts(table, self.parts(table) if self.pending_loads() else [version.name])
+
+    def parts(self, table: str) -> list[str]:
+        """What the table now consists of, as ``VERSION/LOAD``. The rows of a part never change."""
+        version = self._current_version(table)
+        if version is None:
+            return [_INPUT_PART]
+        hidden = {load_label(job, load) for job, load in self.pending_loads()}
+        return [f"{version.name}/{label}" for label in version.names() if label not in hidden]
+
+    def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        """The rows of some parts that have been written to the store."""
+        paths = (f"{self.root.path}/tables/{table}/{part}" for part in parts)
         return self.spark.read.schema(STORED[table].ddl).parquet(*paths, recursiveFileLookup=True)
 
     def with_retired(self, table: str) -> DataFrame:
@@ -149,7 +164,7 @@ class Store(Tables):
     def _copy_table(self, table: str) -> None:
         with self._copying[table]:
             if self._current_version(table) is None:
-                self.replace_rows(table, super().read(table))
+                self._next_version(table).publish(conform(super().read(table), table), within=_COPY)
 
     def _file_archived(self, table: str) -> None:
         versions = self.root / f"tables/{table}"

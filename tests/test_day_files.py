@@ -1,19 +1,22 @@
 """The layout by flight date: what is in it, what a search reads of it, and what it need not shuffle."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tarmac.plans.upkeep.filing import answer_from_files
-from tarmac.sources.day_files import PARTITIONS, DayFiles
+from tarmac.plans.upkeep.filing import answer_from_files, refile
+from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
+from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, select
+from tests.support import assert_same_rows, rows_of, select, write_tables
 
 DAY = date(2024, 3, 10)
+UNDATED = "flight_date=__HIVE_DEFAULT_PARTITION__"
 
 
 @pytest.fixture
@@ -48,3 +51,85 @@ def test_a_day_is_answered_although_all_other_days_are_unreadable_and_bookings_a
     answers = rows_of(answer_from_files(files, tables.seat_requests, tables.aircraft_seats, DAY))
     assert any(row.first_seat for row in answers)
     assert_same_rows(answers, select(tables.data_dir, f"FROM find_filed_seat_pairs WHERE flight_date = '{DAY}'"))
+
+
+def small_tables(folder, flights=(), bookings=(), passengers=()) -> str:
+    """Flights as code and day of March, bookings as number and flight, and passengers as seat and booking."""
+    return write_tables(
+        folder,
+        flights=[(code, day and date(2024, 3, day), "N1", "A", "1:00") for code, day in flights],
+        bookings=[(number, code, None, None, None) for number, code in bookings],
+        passengers=[(None, None, seat, None, number) for seat, number in passengers],
+    )
+
+
+@pytest.fixture
+def store(spread_spark, tmp_path):
+    """Three days, a booking that waits for flight 9, and a passenger who waits for booking 77."""
+    flights, bookings = [(1, 1), (2, 2), (3, 3), (4, None)], [(10, 1), (20, 2), (30, 3), (90, 9)]
+    passengers = [(1, 10), (2, 20), (2, 20), (3, 30), (4, 90), (5, 77), (6, None)]
+    data = small_tables(tmp_path / "data", flights, bookings, passengers)
+    return Store(spread_spark, data, f"{tmp_path}/it's stored")
+
+
+def load(store: Store, folder: Path, **rows) -> None:
+    offered = Tables(store.spark, small_tables(folder, **rows))
+    for table in rows:
+        store.append_rows(table, offered.read(table), folder.name)
+
+
+def days_of_seats(files: DayFiles) -> list[tuple]:
+    return sorted(map(tuple, rows_of(files.read("passengers").selectExpr("seat_id", "day(flight_date) AS day"))))
+
+
+def test_refiling_rewrites_only_the_touched_days_and_equals_filing_everything(store, tmp_path):
+    first = refile(store)
+    load(store, tmp_path / "one", bookings=[(21, 2)], passengers=[(7, 21), (8, 10)])
+    second = refile(store)
+    assert second.own_days() == {"flight_date=2024-03-01", "flight_date=2024-03-02"}
+
+    load(store, tmp_path / "two", flights=[(9, 5)])
+    load(store, tmp_path / "three", bookings=[(77, 2)])
+    third = refile(store)
+    assert third.own_days() == {"flight_date=2024-03-02", "flight_date=2024-03-05", UNDATED}
+    assert third.contents.borrowed == {"000001-2": {"flight_date=2024-03-03"}, "000002-2": {"flight_date=2024-03-01"}}
+    assert third.contents.passenger_rows == 9
+    assert refile(store).folder.name == third.folder.name
+    assert days_of_seats(first) == [(1, 1), (2, 2), (2, 2), (3, 3), (4, None), (5, None), (6, None)]
+
+    whole = DayFiles.write(Folder(store.spark, tmp_path / "whole"), store)
+    for table in PARTITIONS:
+        assert_same_rows(rows_of(third.read(table)), rows_of(whole.read(table)))
+    with third.seats_held() as holdings:
+        assert sorted(holdings.collect()) == [(1, 1), (1, 8), (2, 2), (2, 2), (2, 5), (2, 7), (3, 3), (9, 4)]
+        assert "Exchange" not in holdings._jdf.queryExecution().executedPlan().toString()
+    assert days_of_seats(third) == days_of_seats(whole)
+
+
+def test_refiling_reads_neither_the_filed_loads_nor_the_passengers_of_other_days(store, tmp_path):
+    first = refile(store)
+    load(store, tmp_path / "one", passengers=[(8, 10)])
+    unneeded = [f"{first.folder.path}/passengers/flight_date=2024-03-0{day}" for day in (2, 3)]
+    for folder in (*unneeded, f"{store.root.path}/tables/passengers/000001/copy"):
+        assert (files := list(Path(folder).rglob("*.parquet")))
+        for file in files:
+            file.write_bytes(b"corrupted for the test")
+    with refile(store).seats_held(date(2024, 3, 1)) as holdings:
+        assert sorted(holdings.collect()) == [(1, 1), (1, 8)]
+
+
+def test_a_booking_that_grows_becomes_crowded_and_removed_rows_leave_the_files(store, tmp_path):
+    added = Tables(store.spark, small_tables(tmp_path / "added", passengers=[(9, 20)]))
+    grown = refile(store).add({table: added.read(table) for table in PARTITIONS}, crowd_rows=2)
+    assert (grown.folder / "passengers/flight_date=2024-03-02").names() == ["crowded=true"]
+
+    refile(store)
+    store.replace_rows("passengers", store.passengers.where("seat_id < 2"))
+    shrunk = refile(store)
+    assert not shrunk.contents.borrowed and days_of_seats(shrunk) == [(1, 1)]
+
+
+def test_a_filing_whose_buckets_are_outgrown_is_made_anew(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(DayFiles, "contents", replace(refile(store).contents, passenger_rows=3 * BUCKET_ROWS))
+    load(store, tmp_path / "one", passengers=[(8, 10)])
+    assert len(refile(store).own_days()) == 4
