@@ -105,15 +105,15 @@ def attach_passengers(booked: DataFrame) -> DataFrame:
     return new_bookings(explode_manifests(booked).withColumns(fields_of(F.col("record_text"))))
 
 
-def _book_into(requests: DataFrame, store: Store) -> DataFrame:
+def book_into(requests: DataFrame, store: Store, job: str = "book_round_trips") -> DataFrame:
     """Valid legs that earlier loads refused still count as used, so how an inbox is cut into loads does not matter."""
     used = [store.with_retired("bookings")]
-    if store.has_quarantine(BOOK_ROUND_TRIPS.name):
-        refused = store.quarantine(BOOK_ROUND_TRIPS.name).where("reason = 'duplicate_booking'")
+    if store.has_quarantine(job):
+        refused = store.quarantine(job).where("reason = 'duplicate_booking'")
         used.append(expand_booking_legs(refused).select(*NATURAL_KEY))
     return book_round_trips(requests, store.flights, store.flight_schedules, stack(used))
 
 
 BOOK_ROUND_TRIPS = LoadJob(
-    "book_round_trips", "request_id", _book_into, {"bookings": new_bookings, "passengers": attach_passengers}
+    "book_round_trips", "request_id", book_into, {"bookings": new_bookings, "passengers": attach_passengers}
 )

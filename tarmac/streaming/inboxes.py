@@ -40,6 +40,11 @@ class Inbox:
         rows = reader.parquet(self.folder.path, recursiveFileLookup=True)
         return rows if keep_copies else without_redeliveries(rows, self.table)
 
+    def arrived(self) -> DataFrame:
+        """All rows that have come so far, each once, as a table."""
+        rows = self.spark.read.schema(TABLES[self.table].ddl).parquet(self.folder.path, recursiveFileLookup=True)
+        return without_redeliveries(rows, self.table)
+
     def deliver(self, number: int) -> None:
         """Senders fill a live inbox themselves."""
 

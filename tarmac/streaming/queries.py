@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.manifests import records
 from tarmac.functions.times import epoch_microsecond
 from tarmac.operators.verdicts import accepted
+from tarmac.plans.bookings.held_pairs import book_held_pairs
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS, new_bookings
 from tarmac.plans.crews.loading import ASSIGN_CREW_PAIRS, offered_for
 from tarmac.plans.flights.admission import ADMIT_FLIGHTS
@@ -113,6 +114,24 @@ def hold_seat_pairs_stream(
     return read_appended(output, outcomes.schema)
 
 
+def book_confirmed_holds(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox_dir: str | None = None,
+    hold_minutes: int = holds.HOLD_MINUTES,
+    lateness_minutes: int = 0,
+    complete_until: datetime | None = None,
+) -> DataFrame:
+    """Bring the seat holds up to date, and book each confirming request once, with its party in the held pair."""
+    store = Store(spark, data_dir, store_dir)
+    outcomes = hold_seat_pairs_stream(
+        spark, data_dir, store.root.path, inbox_dir, hold_minutes, lateness_minutes, complete_until
+    )
+    requests = open_inbox(store, "booking_requests", inbox_dir).arrived() if inbox_dir else store.booking_requests
+    return book_held_pairs(store, outcomes, requests)
+
+
 def seat_inventory_stream(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
