@@ -151,6 +151,15 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def lost_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``doc_id`` that has fewer rows than leaves, and how many fewer (``n_lost``). No proof can show these.
+
+    Only ids are read, and null is one like any other. An empty table has lost every document.
+    """
+    votes = manifest.leaves.selectExpr("doc_id", "1 AS lost").union(docs.selectExpr("doc_id", "-1 AS lost"))
+    return votes.groupBy("doc_id").agg(F.sum("lost").alias("n_lost")).where("n_lost > 0")
+
+
 def _framed(column: str) -> Column:
     value = F.col(column).cast("string")
     return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))

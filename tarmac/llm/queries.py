@@ -20,6 +20,7 @@ from tarmac.llm import (
     topics,
 )
 from tarmac.llm.corpus import read_table, tokenizer_file
+from tarmac.operators.joins import stack
 from tarmac.sources.scratch import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -133,9 +134,14 @@ def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None
 
 
 def verify_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
-    """Check every document against a written manifest, by default the one in the input folder's ``manifest``."""
+    """Check every document against a written manifest, by default the one in the input folder's ``manifest``.
+
+    An id that has lost rows gets one more row, which is not ``verified`` and has ``n_lost`` in place of digests.
+    """
     recorded = manifest.Manifest.read(spark, manifest_dir or f"{data_dir}/manifest")
-    return manifest.verify_documents(read_table(spark, data_dir, "documents"), recorded).drop("proof")
+    docs = read_table(spark, data_dir, "documents")
+    verdicts = manifest.verify_documents(docs, recorded).drop("proof")
+    return stack([verdicts, manifest.lost_documents(docs, recorded)]).fillna({"verified": False, "n_lost": 0})
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str, min_repeats: float = periodic_runs.MIN_REPEATS) -> DataFrame:

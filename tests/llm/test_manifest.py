@@ -9,7 +9,7 @@ from tarmac.llm.manifest import build_manifest, fold_proof, verify_documents, wi
 from tarmac.llm.queries import verify_manifest, write_manifest
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -50,3 +50,11 @@ def test_any_change_to_any_field_fails_and_leaves_the_other_rows_verified(spark)
     assert sorted(row.doc_id for row in rows if row.verified) == [3, 4, 5, 6, 7, 8]
     assert sorted(row.doc_id for row in rows if not row.verified) == [0, 1, 2, 8, 99]
     assert [row[1:] for row in rows if row.doc_id == 99] == [(None, None, None, None, None, False)]
+
+
+def test_a_copy_that_has_lost_documents_does_not_pass(spark, tmp_path):
+    docs = [(doc_id, "web", "en", 1, "x") for doc_id in (1, 2, 2, 3, None, None)]
+    build_manifest(spark.createDataFrame(docs, DOCUMENTS).coalesce(1)).write(f"{tmp_path}/manifest")
+    spark.createDataFrame(docs[:2], DOCUMENTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = rows_of(verify_manifest(spark, str(tmp_path)).select("doc_id", "verified", "n_lost"))
+    assert_same_rows(verdicts, [(1, True, 0), (2, True, 0), (2, False, 1), (3, False, 1), (None, False, 2)])
