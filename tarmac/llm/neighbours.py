@@ -13,7 +13,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import cut_lists, offsets_of, owners_of, portions, ranges, run_offsets
@@ -22,6 +22,7 @@ from tarmac.llm.distances import closest, nearest_rows
 from tarmac.llm.router import Router
 from tarmac.operators.joins import lookup
 from tarmac.session import apply_defaults
+from tarmac.sources.folders import Folder
 from tarmac.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,25 @@ class PartitionIndex:
         """The fewest partitions per query that reach a recall. For 1 it is all of them, which is an exact search."""
         return len(self.sizes) if recall >= 1 else int(np.searchsorted(self.recalls, recall)) + 1
 
+    def write(self, path: str) -> None:
+        """Publish the vectors and the model at once in a new folder. Raises ``FileExistsError`` if it exists."""
+        folder = Folder(self.rows.sparkSession, path)
+        if folder.exists():
+            raise FileExistsError(f"{path} exists already")
+        draft, arrays = folder.draft(), vars(self.router) | {"sizes": self.sizes, "recalls": self.recalls}
+        model = pa.table({name: [np.asarray(values).tolist()] for name, values in arrays.items()})
+        folder.spark.createDataFrame(model).write.parquet((draft / "model").path)
+        self.rows.write.parquet((draft / "rows").path)
+        draft.move_to(folder)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "PartitionIndex":
+        """A written index, which answers every query exactly as the original does."""
+        model = apply_defaults(spark).read.parquet(f"{path}/model").first()
+        layers = (np.array(layer, np.float32) for layer in (model.hidden, model.output))
+        router = Router(np.array(model.centre), model.scale, *layers)
+        return cls(spark.read.parquet(f"{path}/rows"), router, np.array(model.sizes), np.array(model.recalls))
+
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, count: int = 10, recall: float = RECALL, most_examples: int = MOST_EXAMPLES

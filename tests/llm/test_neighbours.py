@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.llm.distances import nearest_rows
 from tarmac.llm.graph_partitions import IMBALANCE, balanced_partition
-from tarmac.llm.neighbours import build_index, nearest_neighbours, search_index
+from tarmac.llm.neighbours import PartitionIndex, build_index, nearest_neighbours, search_index
 from tarmac.llm.queries import similar_embeddings
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows
@@ -66,6 +66,21 @@ def test_few_probes_reach_the_recall_on_clusters_and_all_probes_are_exact(spread
     assert sorted(rows_of(search_index(index, queries, 10, index.probes_for(1)))) == truth
 
 
+def test_a_written_index_gives_the_same_answers_in_another_session(spark, spread_spark, tmp_path):
+    vectors, folder = clustered(2000, 16), str(tmp_path / "index")
+    built = build_index(frame_of(spark, vectors))
+    built.write(folder)
+    written = PartitionIndex.read(spread_spark, folder)
+    assert np.array_equal(written.recalls, built.recalls) and np.array_equal(written.router.hidden, built.router.hidden)
+    before, after = (
+        sorted(rows_of(search_index(index, frame_of(index.rows.sparkSession, vectors[::20]), 10, 1)))
+        for index in (built, written)
+    )
+    assert len(before) == 1000 and after == before
+    with pytest.raises(FileExistsError):
+        built.write(folder)
+
+
 @pytest.mark.parametrize("count", [0, 1, 5])
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark, count):
     usable = [(-3, [1.0, 0.0]), (2**40, [0.0, -1.0]), (4, [0.0, 1.0]), (5, [1.0, 0.0]), (6, [2.0**127, 1.0])][:count]
