@@ -1,9 +1,28 @@
 """One made-up text of more than ten megabytes beside a short one, with a column that has to come through."""
 
+import re
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from tarmac.llm import byte_bpe, exact_dedup, manifest, periodic_runs, sharding, topics
+from tarmac.llm import (
+    byte_bpe,
+    exact_dedup,
+    extraction,
+    language_model,
+    manifest,
+    near_dedup,
+    periodic_runs,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    topics,
+)
+from tarmac.llm.corpus import tokenizer_file
+from tarmac.llm.queries import PIECE_MODEL
 from tarmac.session import concurrently
 from tests.llm import brute_force
 from tests.llm.corpora import prose
@@ -16,8 +35,18 @@ def long_text():
     return " ".join([" ".join(f"{word:-<40}" for word in prose(1, PERIOD).split())] * REPEATS)
 
 
+def extracted(docs):
+    html = "concat('<body><nav><a href=/>Home</a></nav><article><p>', text, '</p></article></body>') AS html"
+    pages = docs.selectExpr("doc_id", "doc_id AS page_id", "source AS url", html, "fields")
+    model = extraction.fit_page_model(extraction.compose_examples(pages), disguise=False)
+    return extraction.extract_main_text(pages, model)
+
+
 def test_a_huge_text_counts_in_full(spark, long_text, ranks, library_encoding):
-    columns = {"doc_id": [1, 2], "source": ["a"] * 2, "lang": ["en"] * 2, "n_chars": [0, 0], "text": [long_text, "x"]}
+    words, end, piece_model = long_text.split(), long_text[-60:], tokenizer_file(PIECE_MODEL)
+    windows = b"|".join(re.escape(end.encode()[at : at + 50]) for at in range(len(end.encode()) - 49))
+    repeated = {hit.start() + at for hit in re.finditer(b"(?=%b)" % windows, long_text.encode()) for at in range(50)}
+    columns = {"doc_id": [1, 0], "source": ["a"] * 2, "lang": ["en"] * 2, "n_chars": [0, 0], "text": [long_text, end]}
     table = pa.table(columns | {"fields": ["mine"] * 2})
     assert len(long_text) > 10**7
 
@@ -34,6 +63,16 @@ def test_a_huge_text_counts_in_full(spark, long_text, ranks, library_encoding):
         first_row(lambda docs: manifest.build_manifest(docs).leaves, "leaf"): (
             brute_force.leaf_digest(1, "a", "en", 0, long_text),
         ),
+        first_row(extracted, "sha2(text, 256)", "fields"): (brute_force.sha256(long_text), "mine"),
+        first_row(lambda docs: token_counts.count_tokens(docs, piece_model), "n_tokens"): (
+            len(SentencePieceProcessor(piece_model).encode(long_text)),
+        ),
+        first_row(near_dedup.find_near_duplicates, "n_shingles"): (
+            len({tuple(words[at : at + 5]) for at in range(len(words) - 4)}),
+        ),
+        first_row(quality.text_statistics, "n_words", "n_repeat_words", "fields"): (len(words), len(words), "mine"),
+        first_row(lambda docs: language_model.score_documents(docs, F.lit(False)), "n_known"): (len(words) + 1,),
+        first_row(substring_dedup.remove_repeated_passages, "n_removed", "fields"): (len(repeated), "mine"),
         first_row(exact_dedup.find_exact_duplicates, "text_sha256"): (brute_force.sha256(long_text),),
         first_row(topics.with_topics, "n_tokens", "fields"): (PERIOD * REPEATS, "mine"),
         first_row(sharding.assign_shards, "n_bytes", "fields"): (len(long_text.encode()), "mine"),

@@ -1,10 +1,14 @@
 """Text statistics against brute force, and learned rules against labels that they have not seen."""
 
+from math import log2
+from statistics import mean, pstdev
+
 import numpy as np
+import pytest
 
 from tarmac.llm.corpus import read_table
-from tarmac.llm.decision_lists import learn_rules
-from tarmac.llm.quality import judge_quality, learn_quality_rules
+from tarmac.llm.decision_lists import Rule, Threshold, learn_rules
+from tarmac.llm.quality import judge_quality, learn_quality_rules, rule_features
 from tarmac.llm.queries import quality_verdicts
 from tests.llm import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -40,3 +44,52 @@ def test_covering_recovers_two_conjunctions_from_noisy_labels():
     features, truth = examples()
     assert (np.any([rule.holds(features) for rule in rules], axis=0) == truth).mean() > 0.99
     assert not learn_rules(features, dice.random(4000) < 0.1)
+
+
+def plain_rules(rows: list[dict], names: str) -> list[Rule]:
+    """Sequential covering that tries every threshold on one row at a time."""
+
+    def bits_saved(test: Rule | Threshold, among: list[dict]) -> float:
+        covered = [row["poor"] for row in among if test.holds(row)]
+        return sum(covered) and sum(covered) * (log2(mean(covered)) - log2(mean(row["poor"] for row in among)))
+
+    def cuts(among: list[dict]):
+        for name in names:
+            levels, spread = sorted({row[name] for row in among}), pstdev(row[name] for row in among)
+            for above in (False, True):
+                gaps = {Threshold(name, above, (low + high) / 2): high - low for low, high in zip(levels, levels[1:])}
+                if best := max(gaps, key=lambda cut: bits_saved(cut, among), default=None):
+                    yield bits_saved(best, among), gaps[best] / spread, best
+
+    rules = []
+    while any(row["poor"] for row in rows):
+        kinds = [[row for row in rows if row["poor"] == poor] for poor in (0, 1)]
+        pruning = [row for kind in kinds for row in kind[2::3]]
+        growing, prefixes = [row for kind in kinds for row in kind[0::3] + kind[1::3]], [Rule(())]
+        while (best := max(cuts(growing), key=lambda cut: cut[:2], default=(0,)))[0] > 0:
+            prefixes.append(Rule((*prefixes[-1].thresholds, best[2])))
+            growing = list(filter(best[2].holds, growing))
+        worth = {rule: sum(2 * row["poor"] - 1 for row in pruning if rule.holds(row)) for rule in prefixes[1:]}
+        rule = max(worth, key=worth.get, default=None)
+        if not rule or worth[rule] < 0 or bits_saved(rule, rows) <= len(rule.thresholds) * log2(len(names) * len(rows)):
+            break
+        rules.append(rule)
+        rows = [row for row in rows if not rule.holds(row)]
+    return rules
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_covering_equals_a_plain_learner_on_tied_values(seed):
+    dice = np.random.default_rng(seed)
+    features = dict(zip("abc", dice.integers(12, size=(3, 600)).astype(float), strict=True))
+    poor = ((features["a"] > 6) & (features["b"] < 5) | (features["c"] > 9)) ^ (dice.random(600) < 0.05)
+    rows = [{name: float(features[name][at]) for name in features} | {"poor": int(poor[at])} for at in range(600)]
+    assert len(rules := learn_rules(features, poor)) >= 2 and rules == plain_rules(rows, "abc")
+
+
+def test_each_verdict_names_the_first_rule_that_holds(spark, folders):
+    docs, labels = (read_table(spark, folders["sample"], name) for name in ("documents", "labels"))
+    rules = learn_quality_rules(docs, labels)
+    rows = rows_of(judge_quality(docs, rules).where("NOT base_failed").withColumns(rule_features()).drop("text"))
+    expected = [next((str(rule) for rule in rules if rule.holds(row._asdict())), None) for row in rows]
+    assert any(expected) and [(row.rejected_by, row.kept) for row in rows] == [(rule, not rule) for rule in expected]
