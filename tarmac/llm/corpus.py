@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from functools import wraps
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from tarmac.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The bytes that one task reads from a shuffle on average, however few partitions the session asks for.
+TASK_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(table_path(data_dir, table))
@@ -97,6 +101,11 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(draw < 4 * size / max(rows.count(), 1)).distinct().orderBy(draw).limit(size)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """The tasks that share a shuffle of ``size`` bytes: as many as the session asks for, and more for large data."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(size / TASK_BYTES))
+
+
 def releasing_shuffles(operator: Callable) -> Callable:
     """Free the shuffle files behind each table that ``operator`` writes as soon as that table is complete.
 

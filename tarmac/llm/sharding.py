@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.llm.corpus import releasing_shuffles, text_of, unused_name
+from tarmac.llm.corpus import releasing_shuffles, tasks_for, text_of, unused_name
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_within
 from tarmac.sources.folders import Folder
@@ -28,7 +28,6 @@ def _size() -> Column:
     return F.octet_length(text_of()).cast("bigint")
 
 
-@releasing_shuffles
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add each text's ``n_bytes``, its ``shard``, and the number of hash bits that name the shard as ``local_depth``.
 
@@ -40,10 +39,18 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     such as "h01-1". Only a single text that is itself too large makes a shard exceed the limit. A null text has no
     bytes, and an empty table stays empty. Other columns pass through, unless an added column has their name.
     """
+    return _assign_measured(docs, shard_bytes)[0]
+
+
+@releasing_shuffles
+def _assign_measured(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with their shards, and the bytes of all texts."""
     if shard_bytes < 1:
         raise ValueError("A shard must hold at least one byte")
     slot, entry, bucket, copy = (unused_name(docs, name) for name in ("slot", "entry", "bucket", "copy"))
-    pages, overflows = _directory(docs.select(_hash().alias("hash"), _size().alias("size")), shard_bytes)
+    keys, measured = materialize_measured(docs.select(_hash().alias("hash"), _size().alias("size")), size=F.sum("size"))
+    size = measured["size"] or 0
+    pages, overflows = _directory(keys, size, shard_bytes)
 
     placed = docs.withColumn(bucket, F.lit(None))
     for depth, page in pages.items():
@@ -57,17 +64,16 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         crowded = number_within(placed.where(per_shard.isNotNull()), [bucket], [F.xxhash64("text")], copy)
         placed = placed.where(per_shard.isNull()).withColumn(copy, F.lit(None)).union(crowded)
         name = F.concat_ws("-", name, F.ceil(F.col(copy) / per_shard))
-    return placed.withColumns({"n_bytes": _size(), "shard": name, "local_depth": depth}).drop(bucket, copy)
+    return placed.withColumns({"n_bytes": _size(), "shard": name, "local_depth": depth}).drop(bucket, copy), size
 
 
-def _directory(keys: DataFrame, shard_bytes: int) -> tuple[dict[int, DataFrame], bool]:
+def _directory(keys: DataFrame, size: int, shard_bytes: int) -> tuple[dict[int, DataFrame], bool]:
     """The directory's pages by their depth, and whether any bucket overflows.
 
     A page maps each occupied prefix of its depth to a bucket. The first page nearly always settles everything;
     deeper ones hold only what lies below its oversized slots, so a few large texts do not double the directory.
     """
-    keys, measured = materialize_measured(keys, size=F.sum("size"))
-    shallowest, depth = 0, ceil((measured["size"] or 0) / shard_bytes).bit_length()
+    shallowest, depth = 0, ceil(size / shard_bytes).bit_length()
     pages, overflows = {}, False
     while True:
         depth = min(depth + _PAGE_BITS, HASH_BITS)
@@ -107,8 +113,9 @@ def write_shards(docs: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -
     target = Folder(docs.sparkSession, folder)
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
-    sharded, draft = assign_shards(docs, shard_bytes), target.draft()
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", _hash())
+    sharded, size = _assign_measured(docs, shard_bytes)
+    draft = target.draft()
+    in_order = sharded.repartition(tasks_for(docs.sparkSession, size), "shard").sortWithinPartitions("shard", _hash())
     in_order.write.partitionBy("shard").parquet(draft.path)
     draft.move_to(target)
     return read_shards(docs.sparkSession, folder, sharded.schema)

@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 import tiktoken
 
@@ -29,6 +31,21 @@ def texts(corpus):
     return read_rows(corpus, "documents", "doc_id", "text")
 
 
+@pytest.fixture
+def task_counts(spark, monkeypatch):
+    """The numbers of tasks that rows are dealt to, when a task is meant to read 10,000 bytes."""
+    frames, counts = type(spark.range(0)), []
+
+    def recorded(rows, tasks, *keys, repartition=frames.repartition):
+        if threading.current_thread() is threading.main_thread():
+            counts.append(tasks)
+        return repartition(rows, tasks, *keys)
+
+    monkeypatch.setattr("tarmac.llm.corpus.TASK_BYTES", 10_000)
+    monkeypatch.setattr(frames, "repartition", recorded)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def ranks():
     return read_ranks(tokenizer_file(RANK_FILE))

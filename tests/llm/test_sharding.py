@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.llm.__main__ import main
 from tarmac.llm.queries import shard_documents
-from tarmac.llm.sharding import HASH_BITS, assign_shards, read_shards
+from tarmac.llm.sharding import HASH_BITS, assign_shards, read_shards, write_shards
 from tests.support import assert_same_rows, rows_of
 
 
@@ -46,6 +46,13 @@ def test_rows_that_share_an_id_overflow_into_shards_that_fit(spark):
     assert {row.shard.partition("-")[2] for row in rows if row.doc_id is None} == {"1", "2", "3", "4"}
 
 
+def test_writing_tasks_grow_with_the_bytes(spark, task_counts, tmp_path):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('x', 400) AS text")
+    rows = rows_of(write_shards(docs, str(tmp_path / "shards"), 10_000))
+    assert task_counts == [12] and sorted(row.doc_id for row in rows) == list(range(300))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len({row.shard for row in rows})
+
+
 def test_the_command_line_passes_its_options_on(spark, odd_corpus, tmp_path):
     folders = ["--shards-dir", str(tmp_path / "shards"), "--output", str(tmp_path / "report")]
     main(["shard_documents", odd_corpus, "--shard-bytes", "150000", *folders])
