@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrays import flat_bytes, ranges, run_offsets, scramble
-from tarmac.llm.corpus import let, releasing_shuffles, text_of, unused_name, with_fields
+from tarmac.llm.corpus import let, releasing_shuffles, tasks_for, text_of, unused_name, with_fields
 from tarmac.llm.suffixes import Segments, longest_run, window_hashes, window_runs
 from tarmac.sources.scratch import materialize, materialize_measured
 
@@ -33,6 +33,9 @@ FAN_OUT = 1 << 13
 # A bucket is crowded if it has this many times the usual number of segments.
 _CROWDED = 2
 
+# Segments overlap and carry their places, so about this many bytes are shuffled for each byte of text.
+_SHUFFLED_PER_BYTE = 3
+
 _LAST_ID = (1 << 63) - 1
 _REPEATS = "doc bigint, variant bigint, start int, end int"
 _DEALT = f"bucket bigint, places binary, text binary, {_REPEATS}"
@@ -66,8 +69,10 @@ def remove_repeated_passages(
     keyed = keyed.join(shared, key, "left").withColumn(variant, F.when(F.col(variant), fingerprint).otherwise(0))
 
     texts = keyed.select(key, variant, text_of()).toDF("doc", "variant", "text")
-    buckets = min(ceil((measured["size"] or 1) / bucket_suffixes), _MOST_BUCKETS)
-    repeats = _BucketSort(window_bytes, buckets, bucket_suffixes, fan_out).find_repeats(texts)
+    size = measured["size"] or 0
+    tasks = tasks_for(docs.sparkSession, _SHUFFLED_PER_BYTE * size)
+    buckets = min(max(ceil(size / bucket_suffixes), tasks), _MOST_BUCKETS)
+    repeats = _BucketSort(window_bytes, buckets, bucket_suffixes, fan_out).find_repeats(texts, tasks)
     found = materialize(_merge_overlaps(repeats)).toDF(key, variant, spans)
 
     removed = F.coalesce(F.col(spans), F.array())
@@ -118,7 +123,7 @@ class _BucketSort:
         passes = next(passes for passes in count(1) if self.fan_out**passes >= self.buckets)
         return [ceil(self.buckets ** (1 / passes)) ** digit for digit in reversed(range(passes))]
 
-    def find_repeats(self, texts: DataFrame) -> DataFrame:
+    def find_repeats(self, texts: DataFrame, tasks: int) -> DataFrame:
         """The stretches of each text that are covered by windows of earlier documents. They may overlap.
 
         A first scan finds the buckets that a frequent minimizer would crowd. Their windows are dealt out one by
@@ -137,7 +142,6 @@ class _BucketSort:
         first, *later = self.strides
         deal = partial(replace(self, crowded=crowded)._deal_texts, first)
         dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, _DEALT)
-        tasks = min(self.buckets, 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         for stride in later:
             gathered = dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket", "places")
             dealt = gathered.mapInArrow(partial(self._deal_blocks, stride), _DEALT)
