@@ -73,11 +73,9 @@ class MaxEntModel:
         """
         sequence, places = _with_starts(symbols, sizes)
         result = np.zeros(len(places))
-        known = np.flatnonzero(symbols != UNSEEN)
-        for start in range(0, len(known), _BATCH_TOKENS):
-            batch = known[start : start + _BATCH_TOKENS]
+        for batch in _batches(np.flatnonzero(symbols != UNSEEN), symbols):
             for tokens, _, scores, outcomes in self._factors(sequence, places[batch]):
-                chosen = scores.ravel()[np.arange(len(outcomes)) * WIDTH + outcomes]
+                chosen = scores.take(np.arange(0, scores.size, WIDTH) + outcomes)
                 result[batch[tokens]] += chosen - np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
         return result
 
@@ -93,7 +91,7 @@ class MaxEntModel:
         A token's gradient is its true outcome less the model's distribution. One outcome that is drawn from that
         distribution, by the Gumbel-max trick, estimates it without bias, so a step writes two weights per row.
         """
-        model = MaxEntModel(self.tree, self.weights.astype(np.float32), self.seen.copy())
+        model = MaxEntModel(self.tree, _aligned_floats(self.weights), self.seen.copy())
         for symbols, sizes in portions:
             model._pass_over(symbols, sizes)
         rows = np.flatnonzero(model.seen != self.seen)
@@ -110,8 +108,8 @@ class MaxEntModel:
         dice = np.random.default_rng(len(places))
         dice.shuffle(places)
         noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
-        for start in range(0, len(places), _BATCH_TOKENS):
-            for _, features, scores, outcomes in self._factors(sequence, places[start : start + _BATCH_TOKENS]):
+        for batch in _batches(places, sequence):
+            for _, features, scores, outcomes in self._factors(sequence, batch):
                 scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
                 drawn = scores.argmax(axis=1)
                 for rows in features:
@@ -125,19 +123,38 @@ class MaxEntModel:
         for tokens, classes, scores, outcomes in self.tree.descend(sequence[places]):
             given, bits = classes.view(np.uint64), self.hash_bits
             features = [at << bits | _hash(context[tokens] + given, bits) for at, context in enumerate(contexts)]
-            weights = [self.weights.take(rows, axis=0) for rows in features]
-            for own, left_out in zip(weights, untrained, strict=True):
-                own[np.flatnonzero(left_out[tokens])] = 0
-            scores += reduce(iadd, weights) * _UNIT
+            shifts = reduce(iadd, map(self._weights_of, features, (left_out[tokens] for left_out in untrained)))
+            scores += shifts * _UNIT
             yield tokens, features, scores, outcomes
 
+    def _weights_of(self, rows: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        weights = self.weights.take(rows, axis=0)
+        if left_out.any():
+            weights[np.flatnonzero(left_out)] = 0
+        return weights
+
     def _descend(self, rows: np.ndarray, outcomes: np.ndarray, drawn: np.ndarray) -> None:
-        earlier = self.seen[rows]
+        earlier = self.seen.take(rows)
         np.add.at(self.seen, rows, 1)
-        seen = self.seen[rows]
+        seen, firsts = self.seen.take(rows), rows * WIDTH
         steps = (_LEARNING_RATE / _UNIT / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
-        np.add.at(self.weights.ravel(), rows * WIDTH + outcomes, steps)
-        np.add.at(self.weights.ravel(), rows * WIDTH + drawn, -steps)
+        np.add.at(self.weights.ravel(), firsts + outcomes, steps)
+        np.add.at(self.weights.ravel(), firsts + drawn, -steps)
+
+
+def _batches(places: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Consecutive batches of the places, each ordered by symbol, so that neighbours take like paths down the tree."""
+    for start in range(0, len(places), _BATCH_TOKENS):
+        batch = places[start : start + _BATCH_TOKENS]
+        yield batch[np.sort(symbols[batch] * _BATCH_TOKENS + np.arange(len(batch))) % _BATCH_TOKENS]
+
+
+def _aligned_floats(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows start at multiples of their size, so that reading one fetches no further cache line."""
+    spare = np.empty(weights.size + WIDTH, np.float32)
+    copy = spare[-spare.ctypes.data // spare.itemsize % WIDTH :][: weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
 
 
 def _hash(features: np.ndarray, bits: int) -> np.ndarray:
