@@ -33,8 +33,8 @@ FAN_OUT = 1 << 13
 # A bucket is crowded if it has this many times the usual number of segments.
 _CROWDED = 2
 
-# Segments overlap and carry their places, so about this many bytes are shuffled for each byte of text.
-_SHUFFLED_PER_BYTE = 3
+# Segments overlap and carry their places, so they get this many times the tasks that their texts would.
+_TASK_FACTOR = 2
 
 _LAST_ID = (1 << 63) - 1
 _REPEATS = "doc bigint, variant bigint, start int, end int"
@@ -70,7 +70,7 @@ def remove_repeated_passages(
 
     texts = keyed.select(key, variant, text_of()).toDF("doc", "variant", "text")
     size = measured["size"] or 0
-    tasks = tasks_for(docs.sparkSession, _SHUFFLED_PER_BYTE * size)
+    tasks = _TASK_FACTOR * tasks_for(docs.sparkSession, size)
     buckets = min(max(ceil(size / bucket_suffixes), tasks), _MOST_BUCKETS)
     repeats = _BucketSort(window_bytes, buckets, bucket_suffixes, fan_out).find_repeats(texts, tasks)
     found = materialize(_merge_overlaps(repeats)).toDF(key, variant, spans)

@@ -93,11 +93,11 @@ def test_crowded_buckets_and_further_passes_change_nothing(spread_spark, depth,
 
 
 def test_sorting_tasks_grow_with_the_bytes(spread_spark, task_counts):
-    docs = [(seed, f"{prose(seed % 7, 20)} {prose(seed, 200)}".encode()[:400].hex()[:400]) for seed in range(50)]
+    docs = [(seed, f"{prose(seed % 7, 10)} {prose(seed, 200)}".encode().hex()[:800]) for seed in range(50)]
     cleaned = rows_of(remove_repeated_passages(table(spread_spark, docs)))
     found = [(r.doc_id, *r[2:4], len(r.removed_spans), brute_force.sha256(r.kept_bytes)) for r in cleaned]
     assert_same_rows(found, brute_force.repeated_passages(docs))
-    assert task_counts == [6]
+    assert task_counts == [8]
 
 
 def test_pages_of_one_template_are_not_compared_and_lose_no_link(spark, monkeypatch):
