@@ -24,7 +24,7 @@ from tarmac.llm.corpus import kept_rows, releasing_shuffles, row_key, text_of, w
 from tarmac.llm.minhash import HammingIndex, ShingleSets, hamming_distances
 from tarmac.llm.tiles import link_within_groups
 from tarmac.operators.components import connected_components
-from tarmac.operators.joins import lookup, narrow_to_batch
+from tarmac.operators.joins import lookup, measured_broadcasts, narrow_to_batch
 from tarmac.sources.scratch import materialize, materialize_counted
 
 SIMILARITY = 0.8
@@ -79,10 +79,10 @@ def find_near_duplicates(
     distinct = signed.where("n_shingles > 0").groupBy("digest", "signature").agg(F.min("row_key").alias("row_key"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     measure = _Measure(index, Fraction(similarity).limit_denominator(), shingle_words)
-    grouped = _with_family(nodes.select("node", "digest", "row_key"), _connect(nodes, texts, measure, block_bytes))
-
-    firsts = lookup(grouped, grouped.groupBy("family").agg(F.min("row_key").alias("first_key")), "family")
-    rows = lookup(signed, firsts.select("digest", "first_key"), "digest")
+    with measured_broadcasts(docs.sparkSession):
+        grouped = _with_family(nodes.select("node", "digest", "row_key"), _connect(nodes, texts, measure, block_bytes))
+        firsts = lookup(grouped, grouped.groupBy("family").agg(F.min("row_key").alias("first_key")), "family")
+        rows = materialize(lookup(signed.drop("signature"), firsts.select("digest", "first_key"), "digest"))
     return rows.withColumn("first_key", F.coalesce("first_key", "row_key")).selectExpr(
         "doc_id",
         "n_shingles",

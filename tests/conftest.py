@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tarmac.session import build_session
 from tests.messy import messy_tables
-from tests.support import Runner, write_tables
+from tests.support import Runner, broadcast_sides, write_tables
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -43,6 +44,24 @@ def spread_spark(spark):
     return session
 
 
+@pytest.fixture
+def planned_broadcasts(monkeypatch):
+    """Start it with a session to list the plans of all that its writes would broadcast before anything is measured."""
+
+    def start(session) -> list[str]:
+        sides, write = [], DataFrameWriter.parquet
+
+        def record(writer, *arguments, **options):
+            if writer._df.sparkSession is session:
+                sides.extend(broadcast_sides(writer._df))
+            return write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        return sides
+
+    return start
+
+
 class Folders(dict):
     """Input folders by name. Only asking for the realistic ``sample`` needs ``TEST_DATA_DIR``."""
 

@@ -49,6 +49,15 @@ def shuffled_rows(frame) -> int:
     return total
 
 
+def broadcast_sides(frame) -> list[str]:
+    """The plans of the join sides that a query is going to broadcast without having measured them."""
+    nodes = [frame._jdf.queryExecution().sparkPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    joins = [node for node in nodes if node.nodeName() == "BroadcastHashJoin"]
+    return [(join.left() if join.buildSide().toString() == "BuildLeft" else join.right()).toString() for join in joins]
+
+
 def select(folder: str, sql: str) -> list:
     """Run DuckDB SQL over a folder's tables and over the library's SQL files, and return named tuples."""
     with duckdb.connect() as connection:
