@@ -24,7 +24,7 @@ from tarmac.llm.corpus import kept_rows, releasing_shuffles, row_key, text_of, w
 from tarmac.llm.minhash import HammingIndex, ShingleSets, hamming_distances
 from tarmac.llm.tiles import link_within_groups
 from tarmac.operators.components import connected_components
-from tarmac.operators.joins import lookup, measured_broadcasts, narrow_to_batch
+from tarmac.operators.joins import lookup, measured_broadcasts, screen_by_batch
 from tarmac.sources.scratch import materialize, materialize_counted
 
 SIMILARITY = 0.8
@@ -211,5 +211,5 @@ def _fetch_texts(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataF
     """The ``signature`` and ``text`` of each wanted ``node``."""
     wanted = nodes.join(wanted, "node", "left_semi").select("node", "signature", "row_key", "row_key.doc_id")
     wanted, size = materialize_counted(wanted)
-    found = narrow_to_batch(texts, wanted, size, ["doc_id"]).select("row_key", "text").dropDuplicates(["row_key"])
+    found = screen_by_batch(texts, wanted, size, ["doc_id"]).select("row_key", "text").dropDuplicates(["row_key"])
     return materialize(wanted.join(found, "row_key").select("node", "signature", "text"))

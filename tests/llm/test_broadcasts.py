@@ -2,8 +2,8 @@
 
 import pytest
 
-from tarmac.llm.near_dedup import drop_near_duplicates
-from tests.support import rows_of
+from tarmac.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from tests.support import broadcast_sides, rows_of
 
 
 @pytest.fixture
@@ -19,3 +19,10 @@ def test_the_buckets_of_a_small_file_of_signatures_are_not_broadcast(docs, plann
     assert sorted(row.doc_id for row in rows_of(drop_near_duplicates(docs))) == [1, 3]
     assert not [side for side in sides if "signature#" in side]
     assert docs.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None
+
+
+def test_only_bloom_filters_are_broadcast_unmeasured(docs, planned_broadcasts):
+    sides = planned_broadcasts(docs.sparkSession)
+    groups = find_near_duplicates(docs).select("doc_id", "component_id")
+    assert dict(rows_of(groups)) == {1: 1, 2: 1, 3: 3}
+    assert sides and all("bit_or" in side for side in sides + broadcast_sides(groups))
