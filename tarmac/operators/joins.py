@@ -13,6 +13,9 @@ from tarmac.session import overridden
 # The most rows whose 8-byte fingerprints are broadcast as they are. Those of more rows go into a Bloom filter.
 MOST_FINGERPRINTS = 2_000_000
 
+# The most rows of a counted table that are broadcast, which is some ten megabytes.
+MOST_BROADCAST_ROWS = 50_000
+
 # A filter that would let a larger share of the other rows through is not worth building.
 _WORST_ERROR_RATE = 0.5
 
@@ -31,6 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
 
 
+def broadcast_if_few(table: DataFrame, table_rows: int) -> DataFrame:
+    """Have a table broadcast or shuffled by the number of its rows, and not by how well its files are compressed."""
+    return table.hint("broadcast" if table_rows <= MOST_BROADCAST_ROWS else "merge")
+
+
 def measured_broadcasts(spark: SparkSession) -> AbstractContextManager:
     """Within a ``with`` block, Spark broadcasts a side of a join only after it has measured it, or if it is told to.
 

@@ -1,16 +1,19 @@
 """Holding the seat pair that a search is offered, until a booking request confirms it or its time runs out.
 
-Each flight has keyed state: its running holds and confirmed seats, which its cabin bounds, and the requests that the
+Each flight has state: its running holds and confirmed seats, which its cabin bounds, and the requests that the
 watermark has not passed yet. Requests are served in order of their own times once both inboxes have moved beyond them.
 So neither batch borders, nor restarts, nor one inbox running ahead of the other change any outcome. Event-time
 timeouts wake a flight on which nothing more arrives.
+
+Reading and writing one key of state costs far more than serving a flight's few requests, so many flights share a key.
 """
 
 import uuid
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -27,16 +30,20 @@ from tarmac.sources.folders import Folder
 
 HOLD_MINUTES = 30
 
-# A flight's share of one batch waits in its state, at 24 bytes a request, so batches are kept small.
+# A flight's share of one batch waits in its state, at 32 bytes a request, so batches are kept small.
 BATCH_BYTES = 256 << 20
 
+# The flights that share one key of state on average, and the fewest keys, which leave a young stream room to grow.
+FLIGHTS_PER_GROUP = 512
+_FEWEST_GROUPS = 64
+
 # In microseconds since 1970: later than the end of any hold that starts before the year 10000.
 END_OF_TIME = 260_000_000_000_000_000
 
 # The kinds of event. A search's kind is also the place of its mask among a section's two.
 ANY_PAIR, TRUE_PAIR, BOOKING, TICK = range(4)
 
-_STATE = "cabin binary, waiting binary, holds binary, confirmed binary"
+_STATE = "cabins binary, waiting binary, holds binary, confirmed binary"
 _OUTCOME = {"request_id": "bigint", "flight": "bigint", "seat": "bigint", "outcome": "string", "booking": "bigint"}
 
 
@@ -46,6 +53,13 @@ def open_cabins(seat_map: DataFrame) -> DataFrame:
     return seat_map.groupBy(*FLIGHT_NAME, "flight_code").agg(F.flatten(F.sort_array(sections)).alias("cabin"))
 
 
+def flight_groups(record: Folder, flights: int) -> int:
+    """Among how many keys a stream's flights are shared. Its state depends on that, so the first answer is kept."""
+    if not record.names():
+        (record / str(max(ceil(flights / FLIGHTS_PER_GROUP), _FEWEST_GROUPS))).make()
+    return int(record.names()[0])
+
+
 def declare_complete(ticks: Folder, microsecond: Column) -> None:
     """Tell the stream that all requests before a time have arrived, so that holds end although the inboxes are idle."""
     (ticks / uuid.uuid4().hex).publish(ticks.spark.range(0, 1, 1, 1).select(microsecond.alias("at")))
@@ -58,12 +72,14 @@ def hold_seat_pairs(
     ticks: Folder,
     hold: timedelta = timedelta(minutes=HOLD_MINUTES),
     lateness: timedelta = timedelta(0),
+    groups: int = _FEWEST_GROUPS,
 ) -> DataFrame:
     """The stream of each search's final ``outcome``, with its seats and the request that it was ``confirmed_by``.
 
     A search holds the lowest allowed pair that is neither held nor confirmed, up to and including the instant ``hold``
     later. A booking request confirms its flight's oldest running hold. Redelivered rows count once. Rows may come up
     to ``lateness`` out of order; a later one is not dropped, but served as if it had been made when it arrived.
+    The number of ``groups`` of flights must stay the same across restarts.
     """
     hold_time, delay = (span // timedelta(microseconds=1) for span in (hold, lateness))
     ticks.make()
@@ -87,7 +103,8 @@ def hold_seat_pairs(
     spread = f"1 + pmod(xxhash64(request_id), {ticks.spark.conf.get('spark.sql.shuffle.partitions')})"
     lane = F.expr(f"CASE WHEN cabin IS NULL THEN -({spread}) WHEN size(cabin) = 0 THEN {spread} ELSE 0 END")
     keyed = asked.union(booked).dropDuplicates(["kind", "request_id"]).withColumn("lane", lane).fillna(0, "flight_code")
-    outcomes = keyed.withColumn("flight", F.expr("IF(lane = 0, flight_code, 0)")).groupBy("flight", "lane")
+    group = F.expr(f"int(IF(lane = 0, pmod(xxhash64(flight_code), {groups}), 0))")
+    outcomes = keyed.withColumn("group", group).groupBy("group", "lane")
     schema, timeout = ", ".join(map(" ".join, _OUTCOME.items())), GroupStateTimeout.EventTimeTimeout
     return outcomes.applyInPandasWithState(partial(_serve, hold_time), schema, _STATE, "append", timeout).selectExpr(
         "request_id",
@@ -100,7 +117,7 @@ def hold_seat_pairs(
 
 
 def _serve(hold_time: int, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    code, lane = key
+    _, lane = key
     if lane:
         refusal = {"seat": 0, "outcome": "no_pair" if lane > 0 else "unknown_flight", "booking": 0}
         for frame in frames:
@@ -109,74 +126,95 @@ def _serve(hold_time: int, key: tuple, frames: Iterable[pd.DataFrame], state: Gr
 
     watermark = state.getCurrentWatermarkMs()
     now = 1000 * watermark if watermark else -END_OF_TIME
-    flight = _Flight(int(code), hold_time, *(state.getOption or (b"",) * 4))
+    flights = _Flights(hold_time, *(state.getOption or (b"",) * 4))
     for frame in filter(len, frames):
-        flight.receive(frame, now)
-    outcomes = list(flight.advance(now))
+        flights.receive(frame, now)
+    outcomes = list(flights.advance(now))
 
-    if (due := flight.next_due()) is None and not flight.confirmed:
+    if (due := flights.next_due()) is None and not any(flights.confirmed.values()):
         state.remove()
     else:
-        state.update(flight.packed())
+        state.update(flights.packed())
     if due is not None:
         state.setTimeoutTimestamp(max(due // 1000, watermark, 1))
     if outcomes:
         yield pd.DataFrame(outcomes, columns=list(_OUTCOME))
 
 
-class _Flight:
-    """One flight's state. ``waiting`` has rows of time, kind and request, and ``holds`` of end, request and seat."""
+class _Flights:
+    """The state of one group of flights. ``waiting`` has rows of time, kind, request and flight.
+
+    By flight, ``cabins`` has rows of a section and its masks, ``holds`` of end, request and seat, and ``confirmed`` of
+    a seat.
+    """
 
-    def __init__(self, code: int, hold_time: int, *packed: bytes):
-        cabin, waiting, holds, confirmed = (np.frombuffer(part, np.int64) for part in packed)
-        self.code, self.hold_time = code, hold_time
-        self.cabin, self.waiting = cabin, [waiting.reshape(-1, 3)]
-        self.holds, self.confirmed = deque(holds.reshape(-1, 3).tolist()), confirmed.tolist()
+    def __init__(self, hold_time: int, cabins: bytes, waiting: bytes, holds: bytes, confirmed: bytes):
+        self.hold_time, self.waiting = hold_time, [np.frombuffer(waiting, np.int64).reshape(-1, 4)]
+        self.cabins, self.holds, self.confirmed = _by_flight(cabins, 3), _by_flight(holds, 3), _by_flight(confirmed, 1)
 
     def packed(self) -> tuple[bytearray, ...]:
-        parts = self.cabin, np.concatenate(self.waiting), self.holds, self.confirmed
+        """Every request brings its cabin along, so a cabin is kept only while requests wait for it."""
+        waiting = np.concatenate(self.waiting)
+        needed = {code: self.cabins[code] for code in np.unique(waiting[:, 3]).tolist()}
+        parts = _with_flight(needed), waiting, _with_flight(self.holds), _with_flight(self.confirmed)
         return tuple(bytearray(np.asarray(part, np.int64).tobytes()) for part in parts)
 
     def receive(self, events: pd.DataFrame, now: int) -> None:
-        times, kinds, requests = (events[name].to_numpy() for name in ("at", "kind", "request_id"))
-        self.cabin = np.asarray(events["cabin"].iat[0], np.int64)
-        self.waiting.append(np.column_stack([np.maximum(times, now), kinds, requests]))
+        times, *rest, codes = (events[name].to_numpy() for name in ("at", "kind", "request_id", "flight_code"))
+        for code, cabin in dict(zip(codes.tolist(), events["cabin"].tolist(), strict=True)).items():
+            self.cabins[code] = np.asarray(cabin, np.int64).reshape(-1, 3).tolist()
+        self.waiting.append(np.column_stack([np.maximum(times, now), *rest, codes]))
 
     def next_due(self) -> int | None:
         """The next time at which a request waits or a hold ends."""
         times = [int(events[:, 0].min()) for events in self.waiting if len(events)]
-        return min(times + [end for end, *_ in self.holds], default=None)
+        return min(times + [end for holds in self.holds.values() for end, *_ in holds], default=None)
 
     def advance(self, now: int) -> Iterator[tuple]:
         """Serve all that happened before ``now``, searches before bookings of the same instant, and yield outcomes."""
         events = np.concatenate(self.waiting)
         due, self.waiting = events[events[:, 0] < now], [events[events[:, 0] >= now]]
+        in_order = due[np.lexsort((due[:, 2], due[:, 1] == BOOKING, due[:, 0], due[:, 3]))]
         sold_out = set()
-        for at, kind, request in map(np.ndarray.tolist, due[np.lexsort((due[:, 2], due[:, 1] == BOOKING, due[:, 0]))]):
-            for outcome in self._release(at):
+        for at, kind, request, code in map(np.ndarray.tolist, in_order):
+            for outcome in self._release(code, at):
                 sold_out.clear()
                 yield outcome
             if kind == BOOKING:
-                if self.holds:
-                    _, search, seat = self.holds.popleft()
-                    self.confirmed.append(seat)
-                    yield search, self.code, seat, "confirmed", request
-            elif kind in sold_out or (seat := self._lowest_free_pair(kind)) is None:
-                sold_out.add(kind)
-                yield request, self.code, 0, "no_pair", 0
+                if self.holds[code]:
+                    _, search, seat = self.holds[code].popleft()
+                    self.confirmed[code].append([seat])
+                    yield search, code, seat, "confirmed", request
+            elif (code, kind) in sold_out or (seat := self._lowest_free_pair(code, kind)) is None:
+                sold_out.add((code, kind))
+                yield request, code, 0, "no_pair", 0
             else:
-                self.holds.append((at + self.hold_time, request, seat))
-        yield from self._release(now)
-
-    def _release(self, now: int) -> Iterator[tuple]:
-        while self.holds and self.holds[0][0] < now:
-            _, search, seat = self.holds.popleft()
-            yield search, self.code, seat, "expired", 0
-
-    def _lowest_free_pair(self, kind: int) -> int | None:
-        taken = {*self.confirmed, *(seat for *_, seat in self.holds)}
-        for section, *masks in self.cabin.reshape(-1, 3).tolist():
+                self.holds[code].append((at + self.hold_time, request, seat))
+        for code in self.holds:
+            yield from self._release(code, now)
+
+    def _release(self, code: int, now: int) -> Iterator[tuple]:
+        holds = self.holds[code]
+        while holds and holds[0][0] < now:
+            _, search, seat = holds.popleft()
+            yield search, code, seat, "expired", 0
+
+    def _lowest_free_pair(self, code: int, kind: int) -> int | None:
+        taken = {row[-1] for rows in (self.confirmed[code], self.holds[code]) for row in rows}
+        for section, *masks in self.cabins[code]:
             for seat in seat_ids_in(section, masks[kind]):
                 if taken.isdisjoint((seat - 1, seat, seat + 1)):
                     return seat
         return None
+
+
+def _by_flight(packed: bytes, width: int) -> defaultdict[int, deque]:
+    """Unpack rows of a flight and ``width`` more numbers, keeping each flight's rows in their order."""
+    rows = defaultdict(deque)
+    for code, *row in np.frombuffer(packed, np.int64).reshape(-1, 1 + width).tolist():
+        rows[code].append(row)
+    return rows
+
+
+def _with_flight(rows: dict[int, Iterable]) -> list[tuple]:
+    return [(code, *row) for code, own in rows.items() for row in own]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.manifests import records
 from tarmac.functions.times import epoch_microsecond
+from tarmac.operators.joins import broadcast_if_few
 from tarmac.operators.verdicts import accepted
 from tarmac.plans.bookings.held_pairs import book_held_pairs
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS, new_bookings
@@ -23,7 +24,7 @@ from tarmac.plans.flights.routes import flight_directory
 from tarmac.plans.seats.search import prepare_answers
 from tarmac.plans.seats.seat_maps import build_seat_map, empty_seat_map, stored_seat_map
 from tarmac.session import concurrently
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import materialize, materialize_counted
 from tarmac.sources.store import Store
 from tarmac.streaming import demand, holds, seats
 from tarmac.streaming.inboxes import catch_up, open_inbox, replay_together, run_stream
@@ -105,7 +106,9 @@ def hold_seat_pairs_stream(
 
     seat_map = build_seat_map(flight_directory(store.flights), store.aircraft_seats, store.bookings, store.passengers)
     spans = timedelta(minutes=hold_minutes), timedelta(minutes=lateness_minutes)
-    outcomes = holds.hold_seat_pairs(*streams, materialize(holds.open_cabins(seat_map)), output / "ticks", *spans)
+    cabins, flights = materialize_counted(holds.open_cabins(seat_map))
+    groups = holds.flight_groups(output / "groups", flights)
+    outcomes = holds.hold_seat_pairs(*streams, broadcast_if_few(cabins, flights), output / "ticks", *spans, groups)
     start = partial(append_to_folder, outcomes, output)
     catch_up(inboxes, start)
     if end is not None:

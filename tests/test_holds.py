@@ -6,6 +6,8 @@ from shutil import copy
 
 import pytest
 
+from tarmac.sources.folders import Folder
+from tarmac.streaming.holds import FLIGHTS_PER_GROUP, flight_groups
 from tarmac.streaming.queries import hold_seat_pairs_stream
 from tests.support import assert_same_rows, rows_of, select, write_tables
 
@@ -74,3 +76,22 @@ def test_a_live_inbox_waits_for_the_slower_stream_and_loses_no_late_search(spark
     assert deliver(1, [(1, 0), (6, 63)], [(71, 30), (72, 200)]) == settled
     settled |= {5: (33, "expired", None), 6: (None, "no_pair", None), 7: (None, "no_pair", None)}
     assert deliver(2, [(7, -600)], [(71, 30)], complete_until=at(300)) == settled
+
+
+def test_many_flights_share_few_keys_of_state_but_no_seats(spread_spark, tmp_path):
+    day, start, codes = date(2024, 3, 10), datetime(2024, 3, 1), range(1, 301)
+    data = write_tables(
+        tmp_path / "data",
+        flights=[(code, day, f"N{code}", "small", "1:00") for code in codes],
+        aircraft_seats=[(seat, "small", 1, "m") for seat in (31, 32, 33, 34)],
+        seat_requests=[(4 * code + n, f"N{code}", day, 0, start + n * HOLD / 1.5) for code in codes for n in range(4)],
+        booking_requests=[(code, code, start + code % 5 * HOLD / 2, None, None, None, None) for code in codes],
+    )
+    assert_same_rows(rows_of(hold_seat_pairs_stream(spread_spark, data, f"{tmp_path}/store")), replayed(data))
+    state = spread_spark.read.format("statestore").load(f"{tmp_path}/store/streams/seat_holds/progress")
+    assert 0 < state.count() < len(codes) / 4
+
+
+def test_the_groups_grow_with_the_flights_but_stay_fixed_for_a_stream(spark, tmp_path):
+    record = Folder(spark, f"{tmp_path}/groups")
+    assert flight_groups(record, 1000 * FLIGHTS_PER_GROUP) == flight_groups(record, 5000 * FLIGHTS_PER_GROUP) == 1000
