@@ -1,6 +1,7 @@
 """Aircraft, homecomings, pairings and releases are legal and as good as a plain solver's, also when spread out."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from functools import cache
 from itertools import combinations, pairwise
 from random import Random
@@ -12,10 +13,12 @@ from tarmac.operators.auction import assign_by_auction, auction
 from tarmac.operators.covering import cheapest_cover
 from tarmac.operators.flows import SINK, SOURCE, maximum_flow
 from tarmac.operators.stacks import serve_from_stacks
+from tarmac.plans.crews import pairings as crew_pairings
+from tarmac.plans.crews.queries import plan_crew_pairings
 from tarmac.plans.crews.releases import longest_schedule
 from tarmac.plans.travellers.queries import bring_travellers_home
 from tests.solvers import cheapest_assignment, greatest_flow, largest_matching, reachable
-from tests.support import assert_same_rows, rows_of, select
+from tests.support import assert_same_rows, rows_of, select, write_tables
 
 TIMES = "epoch(departure_time)::BIGINT // 60 AS departs, epoch(arrival_time)::BIGINT // 60 AS arrives"
 PLENTY = 10**9
@@ -223,6 +226,25 @@ def test_pairings_are_legal_cover_all_they_can_and_prove_their_gap(result, folde
     assert sum(rows[0].pairing_minutes for rows in pairings.values()) <= 1.03 * sum(prices.values())
 
 
+def test_a_busy_hub_stores_few_pairings_and_its_prices_hold_for_all(spark, tmp_path, monkeypatch):
+    dice, session = Random(0), spark.newSession()
+    routes = [("HUB", f"S{dice.randrange(30)}")[:: dice.choice((1, -1))] for _ in range(600)]
+    folder = write_tables(
+        tmp_path,
+        flight_schedules=[(f"N{code}", *route, dice.randrange(1440)) for code, route in enumerate(routes)],
+        flights=[(code, date(2024, 3, 1), f"N{code}", "A", f"{dice.randint(1, 3)}:10") for code in range(600)],
+    )
+    stored = []
+
+    def cover(sets, **options):
+        stored.append(sets.count() if sets.sparkSession is session else 0)
+        return cheapest_cover(sets, **options)
+
+    monkeypatch.setattr(crew_pairings, "cheapest_cover", cover)
+    test_pairings_are_legal_cover_all_they_can_and_prove_their_gap(rows_of(plan_crew_pairings(session, folder)), folder)
+    assert 0 < max(stored) < 15 * len(routes)
+
+
 def test_the_longest_schedule_beats_every_subset():
     dice = Random(0)
     for _ in range(200):
