@@ -21,11 +21,15 @@ from pyspark.sql.types import StructType
 from tarmac.operators.joins import lookup
 from tarmac.sources.scratch import materialize, materialize_counted, materialize_measured
 
-ARCS_PER_TASK = 500_000
+# A region is held in flat arrays of some tens of bytes per arc. Each further region on a path costs more passes.
+ARCS_PER_TASK = 2_000_000
 
 SOURCE, SINK = -1, -2
 UNLIMITED = 1 << 60
 
+# The distance of a node that has no way to a goal.
+_FAR = (1 << 30) - 1
+
 
 def maximum_flow(arcs: DataFrame, near: Sequence[str], arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
     """Add a greatest ``flow`` from ``SOURCE`` to ``SINK`` to arcs with a ``tail``, ``head`` and whole ``capacity``.
@@ -102,7 +106,8 @@ def _reach(arcs: pa.Table, goals: pa.Table) -> pa.Table:
     nodes = np.empty(0, np.int64)
     if len(goals):
         region = Residual(arcs)
-        nodes = region.nodes[np.isfinite(region.distances(region.places(goals["node"]), [True] * len(region.nodes)))]
+        distances = region.distances(region.places(goals["node"]), np.ones(len(region.nodes), bool))
+        nodes = region.nodes[distances < _FAR]
     return pa.table({"node": nodes, "owner": pa.repeat(arcs["region"][0], len(nodes))})
 
 
@@ -117,57 +122,80 @@ def _discharge(arcs: pa.Table, nodes: pa.Table) -> pa.Table:
     for label in np.unique(labels[places][owned > 0]):
         excess = np.zeros(len(labels), np.int64)
         excess[places] = owned * (labels[places] == label)
-        region.push(excess.tolist(), np.flatnonzero(labels < label), (labels == label).tolist())
-    return arcs.set_column(arcs.column_names.index("flow"), "flow", pa.array(region.room[1::2], pa.int64()))
+        region.push(excess, np.flatnonzero(labels < label), labels == label)
+    return arcs.set_column(arcs.column_names.index("flow"), "flow", pa.array(region.flows(), pa.int64()))
 
 
 class Residual:
-    """The room on one region's arcs. Edge ``2 i`` runs along arc ``i``, and edge ``2 i + 1`` takes its flow back."""
+    """The room on one region's arcs. One edge runs along each arc, and its twin takes the arc's flow back.
+
+    The edges that leave a node lie side by side, from its place in ``starts`` to the next node's.
+    """
 
     def __init__(self, arcs: pa.Table):
         tails, heads, capacities, flows = (arcs[name].to_numpy() for name in ("tail", "head", "capacity", "flow"))
-        self.nodes, ends = np.unique(np.column_stack([heads, tails]).ravel(), return_inverse=True)
-        self.ends, self.room = ends.tolist(), np.column_stack([capacities - flows, flows]).ravel().tolist()
-        self.edges = [[] for _ in self.nodes]
-        for edge, end in enumerate(self.ends):
-            if end != self.ends[edge ^ 1]:
-                self.edges[end].append(edge ^ 1)
+        self.nodes, owners = np.unique(np.column_stack([tails, heads]).ravel(), return_inverse=True)
+        # Loops lead nowhere, so they lie behind the edges of the last node.
+        owners[np.repeat(tails == heads, 2)] = len(self.nodes)
+        order = np.argsort(owners, kind="stable")
+        edges = np.empty(len(order), np.int32)
+        edges[order] = np.arange(len(order))
+        self.starts = np.searchsorted(owners[order], np.arange(len(self.nodes) + 1))
+        self.ends, self.twins, self._back = owners[order ^ 1].astype(np.int32), edges[order ^ 1], edges[1::2]
+        self.room = np.column_stack([capacities - flows, flows]).ravel()[order]
 
     def places(self, nodes: pa.ChunkedArray) -> np.ndarray:
         return np.searchsorted(self.nodes, nodes.to_numpy())
 
-    def distances(self, goals: np.ndarray, passable: list[bool]) -> list[float]:
-        """The fewest edges with room from each passable node to a goal."""
-        distances, queue = [inf] * len(self.edges), goals.tolist()
-        for goal in queue:
-            distances[goal] = 0
-        for node in queue:
-            for edge in self.edges[node]:
-                if self.room[edge ^ 1] and distances[other := self.ends[edge]] == inf and passable[other]:
-                    distances[other] = distances[node] + 1
-                    queue.append(other)
+    def flows(self) -> np.ndarray:
+        return self.room[self._back]
+
+    def distances(self, goals: np.ndarray, passable: np.ndarray) -> np.ndarray:
+        """The fewest edges with room from each passable node to a goal, found for a whole level at once."""
+        distances, unseen = np.full(len(self.nodes), _FAR, np.int32), passable.copy()
+        leads_here, level, distance = (self.room != 0)[self.twins], goals, 0
+        while len(level):
+            distances[level], unseen[level] = distance, False
+            stops = self.starts[level + 1]
+            degrees = stops - self.starts[level]
+            edges = np.repeat(stops - degrees.cumsum(), degrees) + np.arange(degrees.sum())
+            others = self.ends[edges[leads_here[edges]]]
+            found = np.sort(others[unseen[others]])
+            level, distance = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]), distance + 1
         return distances
 
-    def push(self, excess: list[int], goals: np.ndarray, passable: list[bool]) -> None:
+    def push(self, excess: np.ndarray, goals: np.ndarray, passable: np.ndarray) -> None:
         """Push and relabel until no excess has a way to a goal. Heights are measured anew after many relabellings."""
-        ends, room = self.ends, self.room
         while True:
             heights = self.distances(goals, passable)
-            active = (node for node, height in enumerate(heights) if excess[node] and 0 < height < inf)
-            queue, patience = deque(sorted(active, key=heights.__getitem__, reverse=True)), len(heights) // 4 + 1
-            if not queue:
+            active = np.flatnonzero((excess != 0) & (heights > 0) & (heights < _FAR))
+            if not len(active):
                 return
-            while queue and patience > 0:
-                node = queue.popleft()
-                while excess[node]:
-                    exits = [(heights[ends[edge]], edge) for edge in self.edges[node] if room[edge]]
-                    lowest, edge = min(exits, default=(inf, None))
-                    patience -= lowest >= heights[node]
-                    heights[node] = lowest + 1
-                    if lowest == inf:
-                        break
-                    amount, other = min(excess[node], room[edge]), ends[edge]
-                    if lowest and not excess[other]:
-                        queue.append(other)
-                    room[edge], room[edge ^ 1] = room[edge] - amount, room[edge ^ 1] + amount
-                    excess[node], excess[other] = excess[node] - amount, excess[other] + amount
+            highest_first = active[np.argsort(-heights[active], kind="stable")]
+            self._work_off(deque(highest_first.tolist()), excess.data, heights.data)
+
+    def _work_off(self, queue: deque, excess: memoryview, heights: memoryview) -> None:
+        """Move each queued node's excess to its lowest neighbours, which then queue up themselves."""
+        starts, ends, twins, room = self.starts.data, self.ends.data, self.twins.data, self.room.data
+        patience = len(heights) // 4 + 1
+        while queue and patience > 0:
+            node = queue.popleft()
+            left, edges = excess[node], range(starts[node], starts[node + 1])
+            while left:
+                lowest = _FAR
+                for edge in edges:
+                    if room[edge] and (height := heights[ends[edge]]) < lowest:
+                        lowest, best = height, edge
+                patience -= lowest >= heights[node]
+                if lowest == _FAR:
+                    heights[node] = _FAR
+                    break
+                heights[node] = lowest + 1
+                amount, other = min(left, room[best]), ends[best]
+                if lowest and not excess[other]:
+                    queue.append(other)
+                room[best] -= amount
+                room[twins[best]] += amount
+                excess[other] += amount
+                left -= amount
+            excess[node] = left

@@ -7,11 +7,12 @@ from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac.operators.auction import assign_by_auction, auction
 from tarmac.operators.covering import cheapest_cover
-from tarmac.operators.flows import SINK, SOURCE, maximum_flow
+from tarmac.operators.flows import SINK, SOURCE, Residual, maximum_flow
 from tarmac.operators.stacks import serve_from_stacks
 from tarmac.plans.crews import pairings as crew_pairings
 from tarmac.plans.crews.queries import plan_crew_pairings
@@ -128,6 +129,21 @@ def test_flow_equals_its_cut_and_a_plain_solver(spark, arcs_per_task):
     assert 0 < most == sum(row.capacity for row in rows if row.in_cut) < 33
 
 
+def test_a_region_is_held_in_flat_arrays_and_drained_like_a_plain_solver():
+    dice = np.random.default_rng(0)
+    tails, heads, capacities = dice.integers(300, size=2000), dice.integers(300, size=2000), dice.integers(9, size=2000)
+    region = Residual(pa.table({"tail": tails, "head": heads, "capacity": capacities, "flow": 0 * capacities}))
+    assert all(isinstance(part, np.ndarray) for part in vars(region).values())
+    assert sum(part.nbytes for part in vars(region).values()) < 50 * len(tails)
+
+    excess = np.where(region.nodes >= 200, 20, 0)
+    region.push(excess, np.flatnonzero(region.nodes < 50), region.nodes >= 50)
+    arcs = np.column_stack([tails, heads, capacities]).tolist()
+    arcs += [(SOURCE, node, 20) for node in range(200, 300)] + [(node, SINK, PLENTY) for node in range(50)]
+    assert excess[region.nodes < 50].sum() == greatest_flow(arcs, SOURCE, SINK)[0]
+    assert ((region.flows() >= 0) & (region.flows() <= capacities)).all()
+
+
 @pytest.mark.runs("bring_travellers_home")
 def test_as_many_travellers_as_possible_get_home(result, folder):
     assert_best_homecoming(result, folder, "QQV")
