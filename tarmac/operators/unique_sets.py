@@ -8,16 +8,19 @@ which prunes the search in four ways:
 - a set whose columns have too few values between them fails without being counted;
 - rows that clash on a set clash on its subsets, so beyond a near key only that key's few clashing rows are read.
 
-See Huhtala, Kärkkäinen, Porkka and Toivonen, "TANE" (1999). Only counts per column set are collected.
+See Huhtala, Kärkkäinen, Porkka and Toivonen, "TANE" (1999). Only counts and hashes of common values are collected.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from functools import cache
+from functools import cache, partial
 from itertools import combinations
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,15 @@ TOLERANCE = 0.05
 # The most column sets that one pass over the rows counts.
 _SETS_PER_PASS = 64
 
+# The rows that one task compares. A value with more rows than this is too common to deal rows by.
+ROWS_PER_TASK = 500_000
+
+# How many of that many rows are looked at to find such values. This decides where rows are counted, but no count.
+_DRAWS = 200
+
+# The types whose values are equal in Arrow exactly if they are in Spark.
+_PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz"}
+
 Columns = tuple[str, ...]
 
 
@@ -55,7 +67,10 @@ def unique_sets(rows: DataFrame, tolerance: float = TOLERANCE) -> list[UniqueSet
     allowed = int(total * Fraction(str(tolerance)))
     clashing_on = cache(lambda key: _clashing_rows(rows, key) if key else rows)
     level = [(column,) for column in columns]
-    counts = _count({rows: sorted({*level, columns})})
+    # Shuffling a large table once per level costs more than counting all sets of its few columns at once.
+    at_once = len(columns) if _is_dealt(rows, total) and 2 ** len(columns) <= _SETS_PER_PASS else 1
+    first = (chosen for size in range(at_once) for chosen in combinations(columns, size + 1))
+    counts = _count({rows: sorted({*first, columns})})
     least_excess, exact, near = counts[columns].excess, [], []
 
     def best_near_key(chosen: Columns) -> Columns:
@@ -100,20 +115,88 @@ def _clashing_rows(rows: DataFrame, key: Columns) -> DataFrame:
 
 
 def _count(wanted: dict[DataFrame, list[Columns]]) -> dict[Columns, _Count]:
-    """Count many column sets, each on its own choice of one table's rows, with a single shuffle."""
+    """Count many column sets, each on its own choice of one table's rows, in a single query."""
     sets = [chosen for own in wanted.values() for chosen in own]
     if not sets:
         return {}
-    values = stack(
-        rows.select(_projections(rows, own[first : first + _SETS_PER_PASS], sets))
+    parts = stack(
+        part
         for rows, own in wanted.items()
         for first in range(0, len(own), _SETS_PER_PASS)
-    ).where("_set IS NOT NULL")
-    copies = values.groupBy(*values.columns).agg(F.count("*").alias("_copies"))
-    found = copies.groupBy("_set").agg(F.count("*"), F.sum(F.col("_copies") - 1)).collect()
+        for part in _partial_counts(rows, own[first : first + _SETS_PER_PASS], sets)
+    )
+    found = parts.groupBy("_set").agg(F.sum("values"), F.sum("excess")).collect()
     return dict.fromkeys(sets, _Count(0, 0)) | {sets[number]: _Count(*counted) for number, *counted in found}
 
 
+def _is_dealt(rows: DataFrame, total: int) -> bool:
+    return total > ROWS_PER_TASK and _PLAIN_TYPES.issuperset(kind for _, kind in rows.dtypes)
+
+
+def _partial_counts(rows: DataFrame, own: list[Columns], sets: list[Columns]) -> Iterator[DataFrame]:
+    """Each set's ``values`` and ``excess`` in parts of the rows that have none of its values in common.
+
+    Rows that clash on a set agree in each of its columns. So a large table is dealt out by one column, and all sets
+    with that column are counted where the rows then lie. Rows with a very common value are grouped by whole sets.
+    """
+    if not _is_dealt(rows, total := rows.count()):
+        yield _count_by_grouping(rows, own, sets)
+        return
+    for column, common in _common_values(rows, sorted(set().union(*own))).items():
+        served, own = [chosen for chosen in own if column in chosen], [chosen for chosen in own if column not in chosen]
+        if not served:
+            continue
+        is_common = F.xxhash64(column).isin(common)
+        rare = rows.where(F.isnotnull(column) & ~is_common).select(sorted(set().union(*served)))
+        count = partial(_count_in_task, {sets.index(chosen): chosen for chosen in served})
+        dealt = rare.repartition(ceil(total / ROWS_PER_TASK), column)
+        yield dealt.mapInArrow(count, "_set bigint, values bigint, excess bigint")
+        if common:
+            yield _count_by_grouping(rows.where(F.isnotnull(column) & is_common), served, sets)
+
+
+def _count_by_grouping(rows: DataFrame, own: list[Columns], sets: list[Columns]) -> DataFrame:
+    values = rows.select(_projections(rows, own, sets)).where("_set IS NOT NULL")
+    copies = values.groupBy(*values.columns).agg((F.count("*") - 1).alias("_excess"))
+    return copies.selectExpr("bigint(_set) AS _set", "1L AS values", "_excess AS excess")
+
+
+def _count_in_task(sets: dict[int, Columns], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count numbered sets in one partition. Each further column is compared only in the rows that still clash."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    encoded = {name: rows[name].dictionary_encode().combine_chunks() for name in rows.column_names}
+    codes = {name: own.indices.fill_null(-1).to_numpy() for name, own in encoded.items()}
+    clashes = {(): (np.arange(len(rows)), np.zeros(len(rows), np.int64), 0)}
+    for number, chosen in sets.items():
+        for size, column in enumerate(chosen, 1):
+            if chosen[:size] not in clashes:
+                clashes[chosen[:size]] = _refined(*clashes[chosen[: size - 1]][:2], codes[column])
+        whole, excess = np.logical_and.reduce([codes[column] >= 0 for column in chosen]).sum(), clashes[chosen][2]
+        yield pa.record_batch({"_set": [number], "values": [whole - excess], "excess": [excess]})
+
+
+def _refined(places: np.ndarray, groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Split groups of rows by one more column. Returns the rows that are not alone, their groups and their excess."""
+    filled = codes[places] >= 0
+    places = places[filled]
+    _, groups, sizes = np.unique(groups[filled] << 32 | codes[places], return_inverse=True, return_counts=True)
+    shared = sizes[groups] > 1
+    return places[shared], groups[shared], len(places) - len(sizes)
+
+
+def _common_values(rows: DataFrame, columns: list[str]) -> dict[str, list[int]]:
+    """The hashes of each column's very common values. The columns in which those fill the fewest rows come first."""
+    drawn = rows.sample(min(_DRAWS / ROWS_PER_TASK, 1.0), seed=0)
+    hashes = drawn.select(F.posexplode(F.array(*map(F.xxhash64, columns))).alias("place", "hash"))
+    common, filled = defaultdict(list), defaultdict(int)
+    for place, value, draws in hashes.groupBy("place", "hash").count().where(F.col("count") > _DRAWS).collect():
+        common[columns[place]].append(value)
+        filled[columns[place]] += draws
+    return {column: common[column] for column in sorted(columns, key=filled.__getitem__)}
+
+
 def _projections(rows: DataFrame, own: Iterable[Columns], sets: list[Columns]) -> Column:
     """Each row once per set, with the other columns blanked, and the set's number unless the row has a null in it."""
 

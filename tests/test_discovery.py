@@ -8,7 +8,7 @@ import pytest
 from tarmac.operators import unique_sets
 from tarmac.operators.inclusions import inclusions
 from tarmac.sources.schemas import STORED
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 NAMES = "abcdef"
 
@@ -39,6 +39,25 @@ def test_the_pruned_search_finds_what_trying_every_set_does(spark, repeated_rows
     assert sum(set(chosen) <= set(NAMES) for chosen in counted) < 2 ** len(NAMES) * 0.6
 
 
+def test_a_large_table_with_common_values_and_nulls_is_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(unique_sets, "ROWS_PER_TASK", 20_000)
+    columns = "IF(id % 3 = 0, id DIV 6, -1) AS a", "string(nullif(id % 7, 0)) AS b", "id % 45000 AS c"
+    frame = spark.range(0, 50_000, 1, 2).selectExpr(*columns)
+    rows, sets = rows_of(frame), [chosen for size in (1, 2, 3) for chosen in combinations("abc", size)]
+    for chosen, counted in unique_sets._count({frame: sets}).items():
+        whole = [own for row in rows if None not in (own := tuple(getattr(row, name) for name in chosen))]
+        assert counted == (len(set(whole)), len(whole) - len(set(whole)))
+
+
+def test_the_sets_with_a_column_in_common_share_one_shuffle_of_the_rows(spread_spark, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    frame = spread_spark.range(0, 600_000, 1, 2).selectExpr(*(f"id + {at} AS {name}" for at, name in enumerate("abcd")))
+    queries, collect = [], type(frame).collect
+    monkeypatch.setattr(type(frame), "collect", lambda query: queries.append(query) or collect(query))
+    assert set(unique_sets._count({frame: [("a", name) for name in "bcd"]}).values()) == {(600_000, 0)}
+    assert sum(shuffled_rows(query) for query in queries if query.sparkSession is spread_spark) < 610_000
+
+
 def test_inclusions_count_rows_keep_types_apart_and_honour_the_tolerance_exactly(spark):
     child = spark.range(0, 20, 1, 1).selectExpr("tinyint(IF(id = 0, 99, id % 2)) AS link", "string(id % 2) AS text")
     parent = spark.range(0, 4, 1, 1).selectExpr("id AS key", "current_date() AS day", "string(NULL) AS blank")
