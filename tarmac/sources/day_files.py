@@ -35,8 +35,9 @@ PARTITIONS = {
     "passengers": {"flight_date": "date", "crowded": "boolean"},
 }
 
-# The passenger rows of one bucket over all days, and the most that one booking may add to them.
-BUCKET_ROWS = 64_000_000
+# The passenger rows of one bucket over all days, and the most that one booking may add to them. A search of all days
+# sorts a whole bucket with its bookings in one task, which takes about 100 bytes per passenger row.
+BUCKET_ROWS = 2_000_000
 CROWD_ROWS = 100_000
 
 _BUCKET_KEY = "booking_number"

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tarmac.plans.upkeep.filing import answer_from_files, refile
-from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles
+from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles, buckets_for
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
 from tarmac.sources.store import Store
@@ -133,3 +133,8 @@ def test_a_filing_whose_buckets_are_outgrown_is_made_anew(store, tmp_path, monke
     monkeypatch.setattr(DayFiles, "contents", replace(refile(store).contents, passenger_rows=3 * BUCKET_ROWS))
     load(store, tmp_path / "one", passengers=[(8, 10)])
     assert len(refile(store).own_days()) == 4
+
+
+@pytest.mark.parametrize("passenger_rows", [40_000_000, 250_000_000, 10**10])
+def test_a_bucket_stays_small_enough_to_be_sorted_in_memory(spark, passenger_rows):
+    assert 100 * passenger_rows / buckets_for(spark, passenger_rows) < 256 << 20
