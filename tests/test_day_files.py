@@ -138,3 +138,13 @@ def test_a_filing_whose_buckets_are_outgrown_is_made_anew(store, tmp_path, monke
 @pytest.mark.parametrize("passenger_rows", [40_000_000, 250_000_000, 10**10])
 def test_a_bucket_stays_small_enough_to_be_sorted_in_memory(spark, passenger_rows):
     assert 100 * passenger_rows / buckets_for(spark, passenger_rows) < 256 << 20
+
+
+def test_a_search_of_all_days_gets_more_tasks_for_more_passengers(store, tmp_path, monkeypatch):
+    frames, count = type(store.passengers), type(store.passengers).count
+    with monkeypatch.context() as large:
+        large.setattr(frames, "count", lambda rows: 20_000_000 if rows.sparkSession is store.spark else count(rows))
+        files = DayFiles.write(Folder(store.spark, tmp_path / "filed"), store)
+    with files.seats_held() as holdings:
+        assert sorted(holdings.collect()) == [(1, 1), (2, 2), (2, 2), (3, 3)]
+        assert holdings.rdd.getNumPartitions() == 10
