@@ -102,3 +102,17 @@ def test_a_live_inbox_is_booked_as_far_as_its_holds_are_final(spark, tmp_path):
     assert deliver(100, first, second) == [(0, 5, 1), (100, 105, 3)]
     seated = [row for row in stored_seats(Store(session, data, f"{tmp_path}/store")) if row.seat_id]
     assert_same_rows(seated, [(1, "a", 31), (1, "b", 32), (3, "c", 33)])
+
+
+def test_the_holds_of_many_flights_are_booked_from_few_keys_of_state(spread_spark, tmp_path):
+    days = {code: DAY - timedelta(days=code) for code in range(3, 303)}
+    data = write_tables(
+        tmp_path / "data",
+        **AIRLINE | {"flights": AIRLINE["flights"] + [(*dated, "OUT", "small", "1:00") for dated in days.items()]},
+        seat_requests=[(code, "OUT", day, 0, at(code)) for code, day in days.items()],
+        booking_requests=[(code, code, *trip(code, "a,1,5,1")[2:]) for code in days],
+    )
+    report = rows_of(book_confirmed_holds(spread_spark, data, f"{tmp_path}/store"))
+    assert sorted(row[:6] for row in report) == [(code, code, code, 31, 32, None) for code in days]
+    state = spread_spark.read.format("statestore").load(f"{tmp_path}/store/streams/seat_holds/progress")
+    assert 0 < state.count() < len(days) / 4
