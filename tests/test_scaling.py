@@ -12,6 +12,7 @@ from tarmac.catalog import entry_points
 from tarmac.operators.joins import lookup
 from tarmac.operators.numbering import number_rows
 from tarmac.plans.bookings import rebooking
+from tarmac.plans.crews import vacancies
 from tarmac.plans.crews.duties import crew_rosters
 from tarmac.plans.crews.vacancies import fill_crew_vacancies
 from tarmac.plans.flights.network import airport_reachability
@@ -22,7 +23,7 @@ from tarmac.sources.schemas import TABLES
 from tarmac.sources.tables import Tables
 from tarmac.streaming.demand import match_searches_to_requests
 from tests.faults import losing_map_outputs
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 
 def plan_of(frame, capsys) -> str:
@@ -147,3 +148,23 @@ def test_only_parties_that_may_find_room_enter_the_pass_of_a_crowded_route(spark
     assert entered.value == 7 // 1 + 7 // 2
     seated = [(1, 8, 0), (2, 8, 1), (4, 8, 3), (5, 9, 0), (7, 9, 2)]
     assert_same_rows(offers, seated + [(booking, 7, 0) for booking in range(0, 2990, 3)])
+
+
+def test_bidders_are_shuffled_but_not_their_bids_and_teams_change_nothing(spread_spark, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    timed = spread_spark.range(0, 20, 1, 1).selectExpr("id AS flight_code", "60 * id AS departs", "departs + 9 arrives")
+    staff = spread_spark.range(0, 5000, 1, 1).selectExpr("id AS employee_id", "'captain' AS position", "1L AS salary")
+    crews = spread_spark.range(0).selectExpr("id AS flight_code", "id AS employee_id")
+    moved, write = [], vacancies.materialize_counted
+
+    def measured(rows):
+        if {"employee_id", "flight_code"} <= set(rows.columns) and rows.sparkSession is spread_spark:
+            rows.collect()
+            moved.append(shuffled_rows(rows))
+        return write(rows)
+
+    monkeypatch.setattr(vacancies, "materialize_counted", measured)
+    filled = rows_of(fill_crew_vacancies(timed, crews, staff))
+    assert sum(row.employee_id is not None for row in filled) == 20 and max(moved) < 6000
+    monkeypatch.setattr(vacancies, "TEAM_SIZE", 2000)
+    assert_same_rows(rows_of(fill_crew_vacancies(timed, crews, staff)), filled)
