@@ -177,9 +177,9 @@ def search_to_booking_stream(
         spark,
         partial(open_inbox, store, "seat_requests", inbox_dir),
         partial(open_inbox, store, "booking_requests", inbox_dir),
-        partial(materialize, flight_directory(store.flights)),
+        partial(materialize_counted, flight_directory(store.flights)),
     )
-    searched = demand.searched_flights(searches.stream(keep_copies=True), directory)
+    searched = demand.searched_flights(searches.stream(keep_copies=True), broadcast_if_few(*directory))
     searched_once = stream_appended(between, searched.schema).dropDuplicates(["request_id"])
     matches = demand.match_searches_to_requests(searched_once, requests.stream())
     starters = partial(append_to_folder, searched, between), partial(append_to_folder, matches, output)

@@ -5,14 +5,17 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tarmac.operators import joins
 from tarmac.plans.bookings.round_trips import BOOK_ROUND_TRIPS
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import TABLES
 from tarmac.sources.store import Store
+from tarmac.sources.tables import scan_table
+from tarmac.streaming import demand
 from tarmac.streaming.inboxes import Inbox
-from tarmac.streaming.queries import booking_rate_stream, search_bursts_stream
+from tarmac.streaming.queries import booking_rate_stream, search_bursts_stream, search_to_booking_stream
 from tarmac.streaming.sinks import UpsertTable, load_continuously
-from tests.support import assert_same_rows, rows_of, select, write_tables
+from tests.support import assert_same_rows, broadcast_sides, rows_of, select, write_tables
 
 DAY = date(2024, 3, 10)
 NIGHT = datetime(2024, 3, 10, 1, 50)
@@ -96,3 +99,18 @@ def test_upserts_replace_keys_ignore_replays_and_survive_compaction(spark, tmp_p
         table.upsert(spark.sql(f"SELECT CAST(key AS INT), value FROM VALUES {values} AS rows(key, value)"), version)
     assert_same_rows(rows_of(table.read()), [(1, "e"), (2, "c"), (None, "f")])
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"000000002-whole", "000000003-changes"}
+
+
+def test_a_directory_of_many_flights_is_not_broadcast_for_each_batch(spark, folders, monkeypatch):
+    session, sides, search = spark.newSession(), [], demand.searched_flights
+
+    def planned(searches, directory):
+        if directory.sparkSession is session:
+            sides.append(broadcast_sides(search(scan_table(session, folders["messy"], "seat_requests"), directory)))
+        return search(searches, directory)
+
+    monkeypatch.setattr(demand, "searched_flights", planned)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 5)
+    matches = rows_of(search_to_booking_stream(session, folders["messy"]))
+    assert_same_rows(matches, select(folders["messy"], "FROM search_to_booking_stream"))
+    assert sides == [[]]
