@@ -1,7 +1,7 @@
 """Flights, bookings and passengers filed by flight date, the last two in matching buckets of booking numbers.
 
     VERSION-BUCKETS/flights/flight_date=D/
-    VERSION-BUCKETS/bookings/flight_date=D/               one sorted file per bucket
+    VERSION-BUCKETS/bookings/flight_date=D/               one sorted file per bucket, and one for its newest rows
     VERSION-BUCKETS/passengers/flight_date=D/crowded=C/   the same
     VERSION-BUCKETS/contents/                             one row that says what the version holds and borrows
 
@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import lookup, narrow_to_batch, stack
-from tarmac.session import concurrently
+from tarmac.operators.joins import broadcast_if_few, lookup, narrow_to_batch, stack
+from tarmac.session import concurrently, overridden
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
-from tarmac.sources.scratch import materialize, temporary_scratch
+from tarmac.sources.scratch import materialize, materialize_counted, temporary_scratch
 from tarmac.sources.tables import Tables
 
 PARTITIONS = {
@@ -42,6 +42,9 @@ CROWD_ROWS = 100_000
 
 _BUCKET_KEY = "booking_number"
 
+# Spark would otherwise read a bucket in one task only where a join or an aggregate follows.
+_READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 # What Spark calls null in the name of a partition's folder.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -95,11 +98,21 @@ class DayFiles:
         parts: Names | None = None,
     ) -> "DayFiles":
         """File the tables as the next version, which appears all at once. Rows without a known date go under null."""
-        bookings = _dated(tables.bookings, tables.flights, "flight_code")
-        passengers = _dated(tables.passengers, bookings, _BUCKET_KEY)
-        rows = {"flights": tables.flights, "bookings": bookings, "passengers": passengers}
         contents = Contents(tables.passengers.count(), parts or {})
-        return _publish(root, rows, contents, buckets_for(root.spark, contents.passenger_rows, bucket_rows), crowd_rows)
+        buckets = buckets_for(root.spark, contents.passenger_rows, bucket_rows)
+        bookings = _dated(tables.bookings, tables.flights, "flight_code")
+        marked = _marked(tables.passengers, _crowds(tables.passengers, crowd_rows))
+
+        # One shuffle takes most passengers both to their booking and to the task that writes their bucket.
+        may_be_many = F.col("crowded") | F.isnull(_BUCKET_KEY)
+        dates = bookings.select(_BUCKET_KEY, "flight_date").repartition(buckets, _BUCKET_KEY).hint("merge")
+        passengers = marked.where(~may_be_many).repartition(buckets, _BUCKET_KEY).join(dates, _BUCKET_KEY, "left")
+        if not (others := marked.where(may_be_many)).isEmpty():
+            passengers = stack([passengers, _dealt(_dated(others, bookings, _BUCKET_KEY), buckets)])
+        rows = {"flights": tables.flights, "bookings": _dealt(bookings, buckets), "passengers": passengers}
+        # Spark would spread a join over the session's partitions, and each of those would write to every bucket.
+        with overridden(root.spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+            return _publish(root, rows, contents, buckets)
 
     def add(
         self, added: Mapping[str, DataFrame], crowd_rows: int = CROWD_ROWS, parts: Names | None = None
@@ -107,7 +120,8 @@ class DayFiles:
         """The next version, with rows ``added`` to each table. It borrows the files of all days that stay the same.
 
         A new flight or booking also gives their date to the rows that were waiting for it under null. Of the unchanged
-        days, only the keys of flights and bookings are scanned, and no passenger is read.
+        days, only the keys of flights and bookings are scanned, and no passenger is read. The rows that a changed day
+        has already are copied within their buckets, without a shuffle.
         """
         with temporary_scratch(self.spark):
             loose = self._date_loose_rows(added)
@@ -115,14 +129,30 @@ class DayFiles:
             touched = moves.where("is_new OR flight_date IS NOT NULL").select(day_name(), "is_new").distinct().collect()
             changed = {day for day, _ in touched} | {f"flight_date={_NO_DATE}" for _, is_new in touched if not is_new}
 
-            rows = {
-                table: stack([self.read(table).where(on_day(None)), own.drop("is_new")]).where(day_name().isin(changed))
-                for table, own in loose.items()
-            }
             homes = self.contents.borrowed | {self.folder.name: self.own_days()}
             borrowed = {version: days - changed for version, days in homes.items() if days - changed}
             contents = Contents(self.contents.passenger_rows + added["passengers"].count(), parts or {}, borrowed)
-            return _publish(self.root, rows, contents, self.buckets, crowd_rows)
+            with self._with_loose_rows(loose, changed, crowd_rows) as rows:
+                return _publish(self.root, rows, contents, self.buckets)
+
+    @contextmanager
+    def _with_loose_rows(self, loose: dict[str, DataFrame], days: set[str], crowd_rows: int) -> Iterator[dict]:
+        """Each table's filed and loose rows of some days, ready to be written inside the block."""
+        loose = {table: rows.drop("is_new").where(day_name().isin(days)) for table, rows in loose.items()}
+        stays = on_day(None) & day_name().isin(days)
+        filed = self.read("passengers").where(stays)
+        crowds = _crowds(stack([filed, loose["passengers"]]), crowd_rows)
+        unsettled = _dealt(_marked(stack([filed.where("crowded"), loose["passengers"]]), crowds), self.buckets)
+        with (
+            overridden(self.spark, _READ_BY_BUCKET),
+            self._in_buckets("bookings") as bookings,
+            self._in_buckets("passengers") as passengers,
+        ):
+            yield {
+                "flights": stack([self.read("flights").where(stays), loose["flights"]]),
+                "bookings": stack([bookings.where(stays), _dealt(loose["bookings"], self.buckets)]),
+                "passengers": stack([_marked(passengers.where(stays & ~F.col("crowded")), crowds), unsettled]),
+            }
 
     def _date_loose_rows(self, added: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """The rows of each table that are new or had no date, with the date that they have now."""
@@ -214,11 +244,23 @@ def _dated(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows.drop("flight_date"), parents.select(key, "flight_date"), key)
 
 
-def _publish(root: Folder, rows: dict[str, DataFrame], contents: Contents, buckets: int, crowd_rows: int) -> DayFiles:
-    """Write each table's dated ``rows`` as the next version, and make all of it appear at once."""
-    crowds = rows["passengers"].groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
-    marked = lookup(rows["passengers"].drop("crowded"), crowds, _BUCKET_KEY).fillna(False, "crowded")
+def _crowds(passengers: DataFrame, crowd_rows: int) -> DataFrame:
+    crowds = passengers.groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
+    return broadcast_if_few(*materialize_counted(crowds))
+
 
+def _marked(passengers: DataFrame, crowds: DataFrame) -> DataFrame:
+    return passengers.drop("crowded").join(crowds, _BUCKET_KEY, "left").fillna(False, "crowded")
+
+
+def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """Send each day's bucket to one task, so that it becomes one file, unless it is too large for that."""
+    bucket = F.pmod(F.hash(_BUCKET_KEY), F.lit(buckets))
+    return rows.withColumn("bucket", bucket).hint("rebalance", "flight_date", "bucket").drop("bucket")
+
+
+def _publish(root: Folder, rows: dict[str, DataFrame], contents: Contents, buckets: int) -> DayFiles:
+    """Write each table's dated ``rows`` as the next version, and make all of it appear at once."""
     number = max((int(name.partition("-")[0]) for name in root.names()), default=0) + 1
     version = root / f"{number:06d}-{buckets}"
     draft = version.draft()
@@ -227,7 +269,7 @@ def _publish(root: Folder, rows: dict[str, DataFrame], contents: Contents, bucke
         root.spark,
         partial(by_day.parquet, (draft / "flights").path),
         partial(_write_buckets, rows["bookings"], draft, "bookings", buckets),
-        partial(_write_buckets, marked, draft, "passengers", buckets),
+        partial(_write_buckets, rows["passengers"], draft, "passengers", buckets),
         partial(contents.write, draft / "contents"),
     )
     draft.move_to(version)
@@ -253,10 +295,8 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
 
 
 def _write_buckets(rows: DataFrame, folder: Folder, table: str, buckets: int) -> None:
-    """Send each day's bucket to one task, so that it becomes one file, unless it is too large for that."""
-    bucket = F.pmod(F.hash(_BUCKET_KEY), F.lit(buckets))
-    dealt = rows.withColumn("bucket", bucket).hint("rebalance", "flight_date", "bucket")
-    writer = dealt.select(*STORED[table].columns, *PARTITIONS[table]).write.partitionBy(*PARTITIONS[table])
+    """Every task writes a file for each day and bucket of which it has rows."""
+    writer = rows.select(*STORED[table].columns, *PARTITIONS[table]).write.partitionBy(*PARTITIONS[table])
     with _external_table(folder.spark) as name:
         writer = writer.bucketBy(buckets, _BUCKET_KEY).sortBy(_BUCKET_KEY)
-        writer.saveAsTable(name, "parquet", path=(folder / table).absolute_path())
+        writer.saveAsTable(name, "parquet", path=(folder / table).absolute_path(), compression="zstd")

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from tarmac.plans.upkeep.filing import answer_from_files, refile
+from tarmac.sources import day_files
 from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles, buckets_for
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
-from tests.support import assert_same_rows, rows_of, select, write_tables
+from tests.support import assert_same_rows, rows_of, select, shuffled_rows, write_tables
 
 DAY = date(2024, 3, 10)
 UNDATED = "flight_date=__HIVE_DEFAULT_PARTITION__"
@@ -148,3 +149,24 @@ def test_a_search_of_all_days_gets_more_tasks_for_more_passengers(store, tmp_pat
     with files.seats_held() as holdings:
         assert sorted(holdings.collect()) == [(1, 1), (2, 2), (2, 2), (3, 3)]
         assert holdings.rdd.getNumPartitions() == 10
+
+
+def test_passengers_are_shuffled_once_when_filed_and_not_when_their_day_is_refiled(store, tmp_path, monkeypatch):
+    store.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    many = Tables(store.spark, small_tables(tmp_path / "many", [(1, 1)], [(10, 1)], [(n, 10) for n in range(500)]))
+    added = Tables(store.spark, small_tables(tmp_path / "added", passengers=[(500, 10)]))
+    moved, write = [], day_files._write_buckets
+
+    def measured(rows, folder, table, buckets):
+        if table == "passengers" and rows.sparkSession is store.spark:
+            moved.append((len(rows.collect()), shuffled_rows(rows) // 100))
+        write(rows, folder, table, buckets)
+
+    monkeypatch.setattr(day_files, "_write_buckets", measured)
+    DayFiles.write(Folder(store.spark, tmp_path / "filed"), many).add({name: added.read(name) for name in PARTITIONS})
+    assert moved == [(500, 5), (501, 0)]
+
+
+def test_a_first_filing_writes_one_file_per_day_and_bucket(tables, tmp_path):
+    files = DayFiles.write(Folder(tables.spark, tmp_path), tables)
+    assert len((files.folder / f"passengers/flight_date={DAY}/crowded=false").names()) == files.buckets
