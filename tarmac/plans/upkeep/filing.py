@@ -1,5 +1,6 @@
 """Filing the store by flight date, and answering seat searches from those files."""
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from tarmac.operators.joins import stack
 from tarmac.plans.flights.routes import FLIGHT_NAME, flight_directory
 from tarmac.plans.seats.search import answer_searches, answers_from_map
 from tarmac.plans.seats.seat_maps import empty_seat_map, take_seats
-from tarmac.sources.day_files import PARTITIONS, DayFiles, buckets_for, day_name, on_day
+from tarmac.session import shuffles_sized_for
+from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles, buckets_for, day_name, on_day
 from tarmac.sources.scratch import materialize
 from tarmac.sources.store import Store
 
@@ -61,7 +63,8 @@ def answer_from_files(files: DayFiles, searches: DataFrame, seats: DataFrame, da
         searches = searches.where(on_day(day))
     names = searches.select(*FLIGHT_NAME).distinct()
     directory = flight_directory(files.read("flights").where(on_day(day)).join(names, list(FLIGHT_NAME), "left_semi"))
-    with files.seats_held(day) as holdings:
+    sized = shuffles_sized_for(files.spark, files.buckets * BUCKET_ROWS) if day is None else nullcontext()
+    with sized, files.seats_held(day) as holdings:
         answers = materialize(answers_from_map(take_seats(empty_seat_map(directory, seats), holdings), seats))
     return answer_searches(searches, answers, "flight_date")
 

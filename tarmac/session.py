@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,12 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The rows of a job's largest table whose work one task takes on average, however few partitions the session asks for.
+TASK_ROWS = 2_000_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
@@ -58,6 +65,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Within a ``with`` block, every shuffle has a task per ``TASK_ROWS`` of so many rows at least.
+
+    Adaptive execution only merges partitions, and goes by compressed bytes, which take twenty times as much memory
+    once they are sorted or grouped. So it is left to do that only where the cores alone call for enough tasks.
+    """
+    tasks, partitions = ceil(rows / TASK_ROWS), int(spark.conf.get(_PARTITIONS))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return nullcontext()
+    return overridden(spark, {_PARTITIONS: str(max(tasks, partitions)), _MERGE_PARTITIONS: "false"})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -40,6 +40,9 @@ PARTITIONS = {
 BUCKET_ROWS = 2_000_000
 CROWD_ROWS = 100_000
 
+# Crowds are looked for in this many groups of bookings per bucket, each of which has far fewer rows than a crowd.
+_GROUPS_PER_BUCKET = 256
+
 _BUCKET_KEY = "booking_number"
 
 # Spark would otherwise read a bucket in one task only where a join or an aggregate follows.
@@ -101,7 +104,7 @@ class DayFiles:
         contents = Contents(tables.passengers.count(), parts or {})
         buckets = buckets_for(root.spark, contents.passenger_rows, bucket_rows)
         bookings = _dated(tables.bookings, tables.flights, "flight_code")
-        marked = _marked(tables.passengers, _crowds(tables.passengers, crowd_rows))
+        marked = _marked(tables.passengers, _crowds(tables.passengers, crowd_rows, buckets))
 
         # One shuffle takes most passengers both to their booking and to the task that writes their bucket.
         may_be_many = F.col("crowded") | F.isnull(_BUCKET_KEY)
@@ -141,7 +144,7 @@ class DayFiles:
         loose = {table: rows.drop("is_new").where(day_name().isin(days)) for table, rows in loose.items()}
         stays = on_day(None) & day_name().isin(days)
         filed = self.read("passengers").where(stays)
-        crowds = _crowds(stack([filed, loose["passengers"]]), crowd_rows)
+        crowds = _crowds(stack([filed, loose["passengers"]]), crowd_rows, self.buckets)
         unsettled = _dealt(_marked(stack([filed.where("crowded"), loose["passengers"]]), crowds), self.buckets)
         with (
             overridden(self.spark, _READ_BY_BUCKET),
@@ -244,8 +247,17 @@ def _dated(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows.drop("flight_date"), parents.select(key, "flight_date"), key)
 
 
-def _crowds(passengers: DataFrame, crowd_rows: int) -> DataFrame:
-    crowds = passengers.groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
+def _crowds(passengers: DataFrame, crowd_rows: int, buckets: int) -> DataFrame:
+    """The bookings with more than ``crowd_rows`` passengers.
+
+    A counter for every booking would fill a task's memory. So groups of bookings are counted first, and single ones
+    only in the groups that have enough rows to contain a crowd.
+    """
+    group = F.pmod(F.xxhash64(_BUCKET_KEY), F.lit(buckets * _GROUPS_PER_BUCKET)).alias("group")
+    keys = passengers.where(F.isnotnull(_BUCKET_KEY)).select(_BUCKET_KEY, group)
+    full, groups = materialize_counted(keys.groupBy("group").count().where(F.col("count") > crowd_rows))
+    candidates = keys.join(broadcast_if_few(full, groups), "group", "left_semi") if groups else keys.where("false")
+    crowds = candidates.groupBy(_BUCKET_KEY).agg((F.count("*") > crowd_rows).alias("crowded")).where("crowded")
     return broadcast_if_few(*materialize_counted(crowds))
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tarmac.plans.upkeep import filing
 from tarmac.plans.upkeep.filing import answer_from_files, refile
 from tarmac.sources import day_files
 from tarmac.sources.day_files import BUCKET_ROWS, PARTITIONS, DayFiles, buckets_for
@@ -170,3 +171,36 @@ def test_passengers_are_shuffled_once_when_filed_and_not_when_their_day_is_refil
 def test_a_first_filing_writes_one_file_per_day_and_bucket(tables, tmp_path):
     files = DayFiles.write(Folder(tables.spark, tmp_path), tables)
     assert len((files.folder / f"passengers/flight_date={DAY}/crowded=false").names()) == files.buckets
+
+
+def test_crowds_are_found_without_counting_every_booking(spread_spark, tmp_path, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    passengers = [(1, number) for number in [*range(20_000), *[7] * 200, *[8] * 199, *[None] * 300]]
+    tables = Tables(spread_spark, small_tables(tmp_path / "data", passengers=passengers))
+    moved, materialize = [], day_files.materialize_counted
+
+    def measured(rows):
+        if rows.sparkSession is spread_spark and rows.collect():
+            moved.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(day_files, "materialize_counted", measured)
+    filed = DayFiles.write(Folder(spread_spark, tmp_path / "filed"), tables, crowd_rows=200).read("passengers")
+    assert rows_of(filed.where("crowded").groupBy("booking_number").count()) == [(7, 201)]
+    assert filed.count() == len(passengers) and 0 < sum(moved) < 1000
+
+
+def test_the_seat_map_of_a_search_gets_a_task_per_bucket(tables, tmp_path, monkeypatch):
+    files = DayFiles.write(Folder(tables.spark, tmp_path), tables, bucket_rows=100)
+    tasks, take_seats = [], filing.take_seats
+
+    def measured(seat_map, holdings):
+        taken = take_seats(seat_map, holdings)
+        if taken.sparkSession is tables.spark:
+            tasks.append(taken.rdd.getNumPartitions())
+        return taken
+
+    monkeypatch.setattr(filing, "take_seats", measured)
+    answers = rows_of(answer_from_files(files, tables.seat_requests, tables.aircraft_seats))
+    assert_same_rows(answers, select(tables.data_dir, "FROM find_filed_seat_pairs"))
+    assert tasks == [files.buckets] and files.buckets > int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
