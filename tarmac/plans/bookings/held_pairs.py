@@ -15,6 +15,8 @@ from tarmac.sources.loads import LoadJob
 from tarmac.sources.scratch import materialize, materialize_counted
 from tarmac.sources.store import Store
 
+_SEAT = ["flight_code", "seat_id"]
+
 
 def confirming_requests(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
     """Each booking request that has confirmed a hold, with the ``search_id`` and the two seats of that hold."""
@@ -31,15 +33,16 @@ def seats_used() -> Column:
 def check_still_vacant(requests: DataFrame, bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """Reject a request as ``seat_taken`` if a job that knows nothing of holds has sold a seat that it would use.
 
-    Both stored tables are thinned out while they are scanned, so only the held flights' rows are shuffled.
+    Both stored tables are thinned out while they are scanned, so only rows of held flights and seats are shuffled.
     """
     claims = requests.select("request_id", "flight_code", F.explode(seats_used()).alias("seat_id"))
     claims, claim_count = materialize_counted(claims)
     on_board = narrow_to_batch(bookings, claims, claim_count, ["flight_code"]).select("booking_number", "flight_code")
     on_board, booking_count = materialize_counted(on_board)
-    seated = narrow_to_batch(passengers, on_board, booking_count, ["booking_number"])
-    sold = lookup(seated, on_board, "booking_number", "inner").select("flight_code", "seat_id").distinct()
-    losers = claims.join(sold, ["flight_code", "seat_id"]).selectExpr("request_id", "true AS sold").distinct()
+    seated = narrow_to_batch(passengers, claims, claim_count, ["seat_id"])
+    seated = narrow_to_batch(seated, on_board, booking_count, ["booking_number"])
+    sold = narrow_to_batch(lookup(seated, on_board, "booking_number", "inner"), claims, claim_count, _SEAT)
+    losers = claims.join(sold.select(*_SEAT).distinct(), _SEAT).selectExpr("request_id", "true AS sold").distinct()
     return reject(requests.join(losers, "request_id", "left"), "seat_taken", F.col("sold")).drop("sold")
 
 

@@ -9,11 +9,13 @@ Reading and writing one key of state costs far more than serving a flight's few
 """
 
 import uuid
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,8 @@ END_OF_TIME = 260_000_000_000_000_000
 # The kinds of event. A search's kind is also the place of its mask among a section's two.
 ANY_PAIR, TRUE_PAIR, BOOKING, TICK = range(4)
 
+_ROWS_AT_ONCE = 10_000
+
 _STATE = "cabins binary, waiting binary, holds binary, confirmed binary"
 _OUTCOME = {"request_id": "bigint", "flight": "bigint", "seat": "bigint", "outcome": "string", "booking": "bigint"}
 
@@ -127,11 +131,10 @@ def _serve(hold_time: int, key: tuple, frames: Iterable[pd.DataFrame], state: Gr
     watermark = state.getCurrentWatermarkMs()
     now = 1000 * watermark if watermark else -END_OF_TIME
     flights = _Flights(hold_time, *(state.getOption or (b"",) * 4))
-    for frame in filter(len, frames):
-        flights.receive(frame, now)
+    flights.receive(frames, now)
     outcomes = list(flights.advance(now))
 
-    if (due := flights.next_due()) is None and not any(flights.confirmed.values()):
+    if (due := flights.next_due()) is None and not len(flights.confirmed):
         state.remove()
     else:
         state.update(flights.packed())
@@ -142,79 +145,93 @@ def _serve(hold_time: int, key: tuple, frames: Iterable[pd.DataFrame], state: Gr
 
 
 class _Flights:
-    """The state of one group of flights. ``waiting`` has rows of time, kind, request and flight.
+    """The state of one group of flights, in flat arrays. Only the flights on which something happens are unpacked.
 
-    By flight, ``cabins`` has rows of a section and its masks, ``holds`` of end, request and seat, and ``confirmed`` of
-    a seat.
+    ``waiting`` has rows of time, kind, request and flight. All other rows start with their flight, which is followed
+    by a section and its masks in ``cabins``, by end, request and seat in ``holds``, and by a seat in ``confirmed``.
     """
 
     def __init__(self, hold_time: int, cabins: bytes, waiting: bytes, holds: bytes, confirmed: bytes):
-        self.hold_time, self.waiting = hold_time, [np.frombuffer(waiting, np.int64).reshape(-1, 4)]
-        self.cabins, self.holds, self.confirmed = _by_flight(cabins, 3), _by_flight(holds, 3), _by_flight(confirmed, 1)
+        self.hold_time, self.confirmed = hold_time, np.frombuffer(confirmed, np.int64).reshape(-1, 2)
+        self.cabins, self.waiting, self.holds = (
+            np.frombuffer(part, np.int64).reshape(-1, 4) for part in (cabins, waiting, holds)
+        )
 
     def packed(self) -> tuple[bytearray, ...]:
         """Every request brings its cabin along, so a cabin is kept only while requests wait for it."""
-        waiting = np.concatenate(self.waiting)
-        needed = {code: self.cabins[code] for code in np.unique(waiting[:, 3]).tolist()}
-        parts = _with_flight(needed), waiting, _with_flight(self.holds), _with_flight(self.confirmed)
-        return tuple(bytearray(np.asarray(part, np.int64).tobytes()) for part in parts)
-
-    def receive(self, events: pd.DataFrame, now: int) -> None:
-        times, *rest, codes = (events[name].to_numpy() for name in ("at", "kind", "request_id", "flight_code"))
-        for code, cabin in dict(zip(codes.tolist(), events["cabin"].tolist(), strict=True)).items():
-            self.cabins[code] = np.asarray(cabin, np.int64).reshape(-1, 3).tolist()
-        self.waiting.append(np.column_stack([np.maximum(times, now), *rest, codes]))
+        needed = self.cabins[np.isin(self.cabins[:, 0], self.waiting[:, 3])]
+        return tuple(bytearray(part.tobytes()) for part in (needed, self.waiting, self.holds, self.confirmed))
+
+    def receive(self, frames: Iterable[pd.DataFrame], now: int) -> None:
+        waiting, cabins = [self.waiting], {}
+        for events in filter(len, frames):
+            times, *rest, codes = (events[name].to_numpy() for name in ("at", "kind", "request_id", "flight_code"))
+            cabins.update(zip(codes.tolist(), events["cabin"].tolist(), strict=True))
+            waiting.append(np.column_stack([np.maximum(times, now), *rest, codes]))
+        if cabins:
+            codes = np.array(list(cabins), np.int64)
+            owners = codes.repeat([len(cabin) // 3 for cabin in cabins.values()])
+            sections = np.column_stack([owners, np.concatenate(list(cabins.values())).reshape(-1, 3)])
+            self.cabins = np.concatenate([self.cabins[~np.isin(self.cabins[:, 0], codes)], sections], dtype=np.int64)
+            self.waiting = np.concatenate(waiting, dtype=np.int64)
 
     def next_due(self) -> int | None:
         """The next time at which a request waits or a hold ends."""
-        times = [int(events[:, 0].min()) for events in self.waiting if len(events)]
-        return min(times + [end for holds in self.holds.values() for end, *_ in holds], default=None)
+        return min((int(times.min()) for times in (self.waiting[:, 0], self.holds[:, 1]) if len(times)), default=None)
 
     def advance(self, now: int) -> Iterator[tuple]:
         """Serve all that happened before ``now``, searches before bookings of the same instant, and yield outcomes."""
-        events = np.concatenate(self.waiting)
-        due, self.waiting = events[events[:, 0] < now], [events[events[:, 0] >= now]]
+        if (next_due := self.next_due()) is None or next_due >= now:
+            return
+        is_due = self.waiting[:, 0] < now
+        due, self.waiting = self.waiting[is_due], self.waiting[~is_due]
         in_order = due[np.lexsort((due[:, 2], due[:, 1] == BOOKING, due[:, 0], due[:, 3]))]
-        sold_out = set()
-        for at, kind, request, code in map(np.ndarray.tolist, in_order):
-            for outcome in self._release(code, at):
-                sold_out.clear()
-                yield outcome
-            if kind == BOOKING:
-                if self.holds[code]:
-                    _, search, seat = self.holds[code].popleft()
-                    self.confirmed[code].append([seat])
-                    yield search, code, seat, "confirmed", request
-            elif (code, kind) in sold_out or (seat := self._lowest_free_pair(code, kind)) is None:
-                sold_out.add((code, kind))
-                yield request, code, 0, "no_pair", 0
-            else:
-                self.holds[code].append((at + self.hold_time, request, seat))
-        for code in self.holds:
-            yield from self._release(code, now)
-
-    def _release(self, code: int, now: int) -> Iterator[tuple]:
-        holds = self.holds[code]
-        while holds and holds[0][0] < now:
-            _, search, seat = holds.popleft()
-            yield search, code, seat, "expired", 0
-
-    def _lowest_free_pair(self, code: int, kind: int) -> int | None:
-        taken = {row[-1] for rows in (self.confirmed[code], self.holds[code]) for row in rows}
-        for section, *masks in self.cabins[code]:
-            for seat in seat_ids_in(section, masks[kind]):
-                if taken.isdisjoint((seat - 1, seat, seat + 1)):
-                    return seat
-        return None
-
-
-def _by_flight(packed: bytes, width: int) -> defaultdict[int, deque]:
-    """Unpack rows of a flight and ``width`` more numbers, keeping each flight's rows in their order."""
-    rows = defaultdict(deque)
-    for code, *row in np.frombuffer(packed, np.int64).reshape(-1, 1 + width).tolist():
-        rows[code].append(row)
-    return rows
-
-
-def _with_flight(rows: dict[int, Iterable]) -> list[tuple]:
-    return [(code, *row) for code, own in rows.items() for row in own]
+        searched = np.unique(due[due[:, 1] != BOOKING, 3])
+        cabins, sold = (_by_flight(rows[np.isin(rows[:, 0], searched)]) for rows in (self.cabins, self.confirmed))
+        running, confirmed = _by_flight(self.holds), []
+
+        for code, events in groupby(_rows(in_order), itemgetter(3)):
+            holds, sold_out = running.setdefault(code, deque()), set()
+            taken = {row[-1] for rows in (sold.get(code, ()), holds) for row in rows}
+            for at, kind, request, _ in events:
+                while holds and holds[0][1] < at:
+                    _, _, search, seat = holds.popleft()
+                    taken.discard(seat)
+                    sold_out.clear()
+                    yield search, code, seat, "expired", 0
+                if kind == BOOKING:
+                    if holds:
+                        _, _, search, seat = holds.popleft()
+                        confirmed.append((code, seat))
+                        yield search, code, seat, "confirmed", request
+                elif kind in sold_out or (seat := _lowest_free_pair(cabins[code], kind, taken)) is None:
+                    sold_out.add(kind)
+                    yield request, code, 0, "no_pair", 0
+                else:
+                    holds.append((code, at + self.hold_time, request, seat))
+                    taken.add(seat)
+
+        for holds in running.values():
+            while holds and holds[0][1] < now:
+                code, _, search, seat = holds.popleft()
+                yield search, code, seat, "expired", 0
+        self.holds = np.array([hold for holds in running.values() for hold in holds], np.int64).reshape(-1, 4)
+        self.confirmed = np.concatenate([self.confirmed, np.array(confirmed, np.int64).reshape(-1, 2)])
+
+
+def _lowest_free_pair(cabin: Iterable[list[int]], kind: int, taken: set[int]) -> int | None:
+    for _, section, *masks in cabin:
+        for seat in seat_ids_in(section, masks[kind]):
+            if taken.isdisjoint((seat - 1, seat, seat + 1)):
+                return seat
+    return None
+
+
+def _by_flight(rows: np.ndarray) -> dict[int, deque]:
+    """Unpack rows that start with their flight, keeping each flight's rows in their order."""
+    return {code: deque(own) for code, own in groupby(_rows(rows[rows[:, 0].argsort(kind="stable")]), itemgetter(0))}
+
+
+def _rows(rows: np.ndarray) -> Iterator[list[int]]:
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        yield from rows[start : start + _ROWS_AT_ONCE].tolist()

@@ -124,11 +124,19 @@ def open_inbox(store: Store, table: str, inbox_dir: str | None, in_key_order: bo
     return Inbox(store.spark, f"{inbox_dir}/{table}", table) if inbox_dir else Replay(store, table, in_key_order)
 
 
-def catch_up(inboxes: Sequence[Inbox], *starters: Callable[[], StreamingQuery]) -> None:
-    """After each delivery, start a job's streams from their saved progress, upstream first, and wait for them."""
-    for number in range(max(inbox.deliveries for inbox in inboxes)):
+def catch_up(
+    inboxes: Sequence[Inbox], *starters: Callable[[], StreamingQuery], all_delivered: Callable[[], None] | None = None
+) -> None:
+    """After each delivery, start a job's streams from their saved progress, upstream first, and wait for them.
+
+    ``all_delivered`` is called between the last delivery and the streams' last start.
+    """
+    deliveries = max(inbox.deliveries for inbox in inboxes)
+    for number in range(deliveries):
         for inbox in inboxes:
             inbox.deliver(number)
+        if all_delivered and number == deliveries - 1:
+            all_delivered()
         for start in starters:
             run_stream(inboxes, start)
 

@@ -23,7 +23,7 @@ from tarmac.plans.flights.admission import ADMIT_FLIGHTS
 from tarmac.plans.flights.routes import flight_directory
 from tarmac.plans.seats.search import prepare_answers
 from tarmac.plans.seats.seat_maps import build_seat_map, empty_seat_map, stored_seat_map
-from tarmac.session import concurrently
+from tarmac.session import concurrently, shuffles_sized_for
 from tarmac.sources.scratch import materialize, materialize_counted
 from tarmac.sources.store import Store
 from tarmac.streaming import demand, holds, seats
@@ -99,19 +99,23 @@ def hold_seat_pairs_stream(
     if inbox_dir:
         inboxes = [open_inbox(store, table, inbox_dir) for table in times]
         streams = [inbox.stream(keep_copies=True, batch_bytes=holds.BATCH_BYTES) for inbox in inboxes]
-        end = complete_until and epoch_microsecond(F.lit(complete_until.isoformat()).cast("timestamp_ntz"))
+        end_replay = None
     else:
         inboxes = replay_together(store, times, holds.BATCH_BYTES)
-        streams, end = [inbox.stream(keep_copies=True) for inbox in inboxes], F.lit(holds.END_OF_TIME)
+        streams = [inbox.stream(keep_copies=True) for inbox in inboxes]
+        # The end comes in one batch with the last delivery, since a batch of its own would load all state again.
+        end_replay = partial(holds.declare_complete, output / "ticks", F.lit(holds.END_OF_TIME))
 
     seat_map = build_seat_map(flight_directory(store.flights), store.aircraft_seats, store.bookings, store.passengers)
     spans = timedelta(minutes=hold_minutes), timedelta(minutes=lateness_minutes)
-    cabins, flights = materialize_counted(holds.open_cabins(seat_map))
+    with shuffles_sized_for(spark, store.passengers.count()):
+        cabins, flights = materialize_counted(holds.open_cabins(seat_map))
     groups = holds.flight_groups(output / "groups", flights)
     outcomes = holds.hold_seat_pairs(*streams, broadcast_if_few(cabins, flights), output / "ticks", *spans, groups)
     start = partial(append_to_folder, outcomes, output)
-    catch_up(inboxes, start)
-    if end is not None:
+    catch_up(inboxes, start, all_delivered=end_replay)
+    if inbox_dir and complete_until:
+        end = epoch_microsecond(F.lit(complete_until.isoformat()).cast("timestamp_ntz"))
         holds.declare_complete(output / "ticks", end)
         run_stream(inboxes, start)
     return read_appended(output, outcomes.schema)

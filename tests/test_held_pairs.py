@@ -116,3 +116,13 @@ def test_the_holds_of_many_flights_are_booked_from_few_keys_of_state(spread_spar
     assert sorted(row[:6] for row in report) == [(code, code, code, 31, 32, None) for code in days]
     state = spread_spark.read.format("statestore").load(f"{tmp_path}/store/streams/seat_holds/progress")
     assert 0 < state.count() < len(days) / 4
+
+
+def test_a_replay_ends_with_its_last_delivery_and_needs_no_further_batches(spread_spark, tmp_path):
+    searches = [(minute, "OUT", DAY, 0, at(minute)) for minute in (0, 100, 200)]
+    requests = [trip(minute, "a,1,5,1") for minute in (5, 140, 205)]
+    data = write_tables(tmp_path / "data", **AIRLINE, seat_requests=searches, booking_requests=requests)
+    report = rows_of(book_confirmed_holds(spread_spark, data, f"{tmp_path}/store"))
+    assert sorted(row[:6] for row in report) == [(5, 0, 1, 31, 32, None), (205, 200, 1, 33, 34, None)]
+    # Each of the three deliveries has a batch for its rows, and one for the time that they move on.
+    assert len(list((tmp_path / "store/streams/seat_holds/progress/commits").glob("[0-9]"))) <= 6
