@@ -71,6 +71,20 @@ def screen_by_batch(
     return bloom.screen(table, fingerprint, bloom.build(batch, fingerprint))
 
 
+def without_keys(table: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
+    """The rows of a large table whose numeric ``key`` none of a batch's ``batch_rows`` rows has.
+
+    Only rows that a Bloom filter cannot tell from the batch are shuffled, and none if its keys can be broadcast.
+    """
+    keys = batch.select(key)
+    if batch_rows <= MOST_FINGERPRINTS:
+        return table.join(F.broadcast(keys), key, "left_anti").select(*table.columns)
+    bloom, fingerprint = BloomFilter.sized_for(batch_rows), _fingerprint(table, [key])
+    blocks = bloom.build(keys, fingerprint)
+    clear, doubtful = (bloom.screen(table, fingerprint, blocks, how) for how in ("left_anti", "left_semi"))
+    return stack([clear, doubtful.join(keys, key, "left_anti")])
+
+
 def _fingerprint(table: DataFrame, columns: Sequence[str]) -> Column:
     types = dict(table.dtypes)
     return F.expr(f"xxhash64({', '.join(f'CAST({column} AS {types[column]})' for column in columns)})")

@@ -1,18 +1,20 @@
 """Withdrawing stored flights that break the weekday rule, and moving their parties to the next flight with room."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import lookup, stack
+from tarmac.operators.joins import lookup, narrow_to_batch, stack, without_keys
 from tarmac.operators.numbering import number_within
 from tarmac.plans.flights.routes import ROUTE, stored_routes
 from tarmac.plans.flights.schedule import flight_weekday_audit
 from tarmac.plans.seats.seat_maps import build_seat_map, count_in
 from tarmac.plans.seats.vacancy import vacant_seats
-from tarmac.sources.scratch import materialize, temporary_scratch
+from tarmac.session import concurrently, shuffles_sized_for
+from tarmac.sources.scratch import materialize, materialize_counted, temporary_scratch
 from tarmac.sources.store import Store
 from tarmac.sources.tables import Tables
 
@@ -31,14 +33,21 @@ def rebook_withdrawn_flights(store: Store) -> DataFrame:
     pending, journal = store.root / f"pending/{JOB}/{name}", store.root / f"journal/{JOB}/{name}"
     with temporary_scratch(store.spark):
         audit = flight_weekday_audit(store.flights, store.schedule_weekdays)
-        withdrawn = materialize(audit.where("NOT on_schedule").select("flight_code"))
+        withdrawn, flights = materialize_counted(audit.where("NOT on_schedule").select("flight_code"))
         if not pending.exists():
             store.require_no_pending_loads()
             pending.publish(plan_rebooking(withdrawn, store))
-        _move_parties(store, pending.read(), name)
-        for table in ("flight_crews", "flights"):
-            store.retire_keys(table, store.read(table).join(withdrawn, "flight_code", "left_semi"))
-            store.replace_rows(table, store.read(table).join(withdrawn, "flight_code", "left_anti"))
+
+        def withdraw_from(table: str) -> None:
+            rows = store.read(table)
+            affected = narrow_to_batch(rows, withdrawn, flights, ["flight_code"])
+            store.retire_keys(table, affected.join(withdrawn, "flight_code", "left_semi"))
+            store.replace_rows(table, without_keys(rows, withdrawn, flights, "flight_code"))
+
+        moves = (partial(move, store, pending.read(), name) for move in (_move_passengers, _move_bookings))
+        concurrently(store.spark, *moves, partial(withdraw_from, "flight_crews"))
+        # A run that stopped finds the withdrawn flights again only as long as they are stored.
+        withdraw_from("flights")
     pending.move_to(journal)
     return journal.read()
 
@@ -48,8 +57,10 @@ def plan_rebooking(withdrawn: DataFrame, tables: Tables) -> DataFrame:
 
     In order of booking, each party takes the earliest flight of its route, from its own day on, that holds it whole.
     """
-    displaced = lookup(tables.bookings, withdrawn, "flight_code", "left_semi")
-    travellers = tables.passengers.join(displaced, "booking_number", "left_semi").distinct()
+    displaced = narrow_to_batch(tables.bookings, withdrawn, withdrawn.count(), ["flight_code"])
+    displaced, party_count = materialize_counted(lookup(displaced, withdrawn, "flight_code", "left_semi"))
+    travellers = narrow_to_batch(tables.passengers, displaced, party_count, ["booking_number"])
+    travellers = travellers.join(displaced, "booking_number", "left_semi").distinct()
     sizes = travellers.groupBy("booking_number").agg(F.count("*").alias("party_size"))
     routes = stored_routes(tables).where("flight_date IS NOT NULL").withColumn("day", F.unix_date("flight_date"))
     parties = displaced.join(sizes, "booking_number", "left").fillna(0, "party_size")
@@ -58,7 +69,8 @@ def plan_rebooking(withdrawn: DataFrame, tables: Tables) -> DataFrame:
     remaining = routes.join(withdrawn, "flight_code", "left_anti")
     options = lookup(remaining, parties.select(*ROUTE).distinct(), ROUTE, "left_semi")
     booked = lookup(tables.bookings, options, "flight_code", "left_semi")
-    seat_map = materialize(build_seat_map(options, tables.aircraft_seats, booked, tables.passengers))
+    with shuffles_sized_for(tables.spark, tables.passengers.count()):
+        seat_map = materialize(build_seat_map(options, tables.aircraft_seats, booked, tables.passengers))
     offers = materialize(first_fit(parties, seat_map.groupBy("flight_code", *ROUTE, "day").agg(count_in("vacant"))))
 
     chosen = lookup(seat_map, offers.select("flight_code").distinct(), "flight_code", "left_semi")
@@ -138,23 +150,33 @@ def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(offers)
 
 
-def _move_parties(store: Store, plan: DataFrame, name: str) -> None:
-    stranded = plan.where("new_flight_code IS NULL").select("booking_number", F.lit("stranded").alias("reason"))
-    for table in ("bookings", "passengers"):
-        quarantine = store.quarantine_folder(f"stranded_{table}") / name
-        quarantine.publish(store.read(table).join(stranded, "booking_number"))
-    store.retire_keys("bookings", stranded)
-
-    bookings, passengers = store.bookings, store.passengers
-    moves = plan.where("new_flight_code IS NOT NULL").select("booking_number", "new_flight_code", "new_seats")
+def _move_passengers(store: Store, plan: DataFrame, name: str) -> None:
+    others, displaced = _set_aside(store, "passengers", plan, name)
+    moves = plan.where("new_flight_code IS NOT NULL").select("booking_number", "new_seats")
     # The new seats rise in the order of the old ones, so seating a party again changes nothing.
-    in_party = Window.partitionBy("booking_number").orderBy("seat_id", *passengers.columns)
-    travellers = passengers.join(moves, "booking_number", "left_semi").groupBy(*passengers.columns).count()
+    in_party = Window.partitionBy("booking_number").orderBy("seat_id", *displaced.columns)
     reseated = (
-        travellers.join(moves, "booking_number")
+        displaced.groupBy(*displaced.columns)
+        .count()
+        .join(moves, "booking_number")
         .withColumn("seat_id", F.element_at("new_seats", F.row_number().over(in_party)))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     )
-    rebooked = bookings.join(moves, "booking_number").withColumn("flight_code", F.col("new_flight_code"))
-    for table, before, moved in (("passengers", passengers, reseated), ("bookings", bookings, rebooked)):
-        store.replace_rows(table, stack([before.join(plan, "booking_number", "left_anti"), moved]))
+    store.replace_rows("passengers", stack([others, reseated]))
+
+
+def _move_bookings(store: Store, plan: DataFrame, name: str) -> None:
+    others, displaced = _set_aside(store, "bookings", plan, name)
+    store.retire_keys("bookings", plan.where("new_flight_code IS NULL"))
+    moves = plan.where("new_flight_code IS NOT NULL").selectExpr("booking_number", "new_flight_code AS flight_code")
+    store.replace_rows("bookings", stack([others, displaced.drop("flight_code").join(moves, "booking_number")]))
+
+
+def _set_aside(store: Store, table: str, plan: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantine a table's stranded rows. Returns the rows that the plan leaves alone, and those that it names."""
+    rows, parties = store.read(table), plan.count()
+    displaced = narrow_to_batch(rows, plan, parties, ["booking_number"]).join(plan, "booking_number", "left_semi")
+    displaced = materialize(displaced.select(*rows.columns))
+    stranded = plan.where("new_flight_code IS NULL").select("booking_number", F.lit("stranded").alias("reason"))
+    (store.quarantine_folder(f"stranded_{table}") / name).publish(displaced.join(stranded, "booking_number"))
+    return without_keys(rows, plan, parties, "booking_number"), displaced

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import lookup, stack
+from tarmac.session import concurrently, shuffles_sized_for
 from tarmac.sources.store import Store
 
 # The tables, each before those that it refers to, with the column that ties its rows to a flight.
@@ -17,6 +20,9 @@ LINKS = {
     "flights": "flight_code",
 }
 
+# So many flown flights or bookings nearly always show that a table has rows to archive, and need no shuffle for it.
+_WITNESSES = 1000
+
 
 def archive_flights(store: Store, cutoff: date, tables: Sequence[str] = tuple(LINKS)) -> None:
     """Archive the flights that are dated before ``cutoff``, under the month of their date.
@@ -27,10 +33,28 @@ def archive_flights(store: Store, cutoff: date, tables: Sequence[str] = tuple(LI
     store.require_no_pending_loads()
     flown = store.flights.where(F.col("flight_date") < cutoff)
     flown = flown.select("flight_code", F.date_format("flight_date", "yyyy-MM").alias("month"))
-    months = {"flight_code": flown, "booking_number": lookup(store.bookings, flown, "flight_code", "inner")}
     for table in tables:
-        link = LINKS[table]
-        store.archive_rows(table, lookup(store.read(table), months[link].select(link, "month"), link))
+        store.file_archived(table)
+    with shuffles_sized_for(store.spark, store.passengers.count()):
+        affected = concurrently(store.spark, *(partial(_has_flown_rows, store, table, flown) for table in tables))
+        store.archive_rows({table: _with_month(store, table, flown) for table in compress(tables, affected)})
+
+
+def _with_month(store: Store, table: str, flown: DataFrame) -> DataFrame:
+    """All of a table's rows, with the ``month`` of those that belong to a flown flight."""
+    link = LINKS[table]
+    months = flown if link == "flight_code" else lookup(store.bookings, flown, "flight_code", "inner")
+    return lookup(store.read(table), months.select(link, "month"), link)
+
+
+def _has_flown_rows(store: Store, table: str, flown: DataFrame) -> bool:
+    """Whether a table needs a new version. The whole join decides that only if a few witnesses do not."""
+    link, witnesses = LINKS[table], flown.limit(_WITNESSES)
+    if link != "flight_code":
+        witnesses = store.bookings.join(F.broadcast(witnesses), "flight_code", "left_semi").limit(_WITNESSES)
+    if not store.read(table).join(F.broadcast(witnesses), link, "left_semi").isEmpty():
+        return True
+    return not _with_month(store, table, flown).where("month IS NOT NULL").isEmpty()
 
 
 def rows_by_place(store: Store) -> DataFrame:

@@ -16,7 +16,7 @@ Nothing is overwritten or removed. A store expects one writer at a time and atom
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 from threading import Lock
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarmac.operators.joins import stack
-from tarmac.session import concurrently
+from tarmac.session import concurrently, overridden
 from tarmac.sources.folders import Folder
 from tarmac.sources.schemas import STORED
 from tarmac.sources.scratch import scratch_folder
@@ -32,6 +32,10 @@ from tarmac.sources.tables import Tables, conform
 
 _ARCHIVED = "_archived"
 
+# A task writes this many months side by side before it falls back on sorting its rows. Each buffers one row group.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_ROW_GROUP_BYTES = 32 << 20
+
 # The part of a table that equals the input folder's rows, whether they have been copied yet or not.
 _COPY = "copy"
 _INPUT_PART = f"{1:06d}/{_COPY}"
@@ -74,7 +78,7 @@ class Store(Tables):
         Keys are checked and generated against these rows, so that none ever names two. All other rules ignore nulls,
         and thus see only the live rows.
         """
-        self._file_archived(table)
+        self.file_archived(table)
         rows, key = [self.read(table)], STORED[table].key
         if (self.root / f"archive/{table}").names():
             rows.append(self.archive(table).select(key))
@@ -105,25 +109,26 @@ class Store(Tables):
         """Make ``rows`` the table's next version. They may be computed from the current one."""
         self._next_version(table).publish(conform(rows, table), within="base")
 
-    def archive_rows(self, table: str, rows: DataFrame) -> None:
-        """Split all of a table's ``rows`` between the archive, for those that have a ``month``, and its next version.
+    def archive_rows(self, tables: Mapping[str, DataFrame]) -> None:
+        """Split all rows of each table between the archive, for those that have a ``month``, and its next version.
 
-        One rename publishes both parts, so a stop neither loses nor doubles a row. If it keeps the archived part
-        from being moved on to the archive folder, the next call does that.
+        The tables are written side by side and published in their order. One rename publishes both parts of a table,
+        so a stop neither loses nor doubles a row.
         """
-        self._file_archived(table)
-        if rows.where("month IS NOT NULL").isEmpty():
-            return
-        version = self._next_version(table)
-        draft = version.draft()
-        places = rows.select(*STORED[table].columns, "month").fillna("none", "month")
-        places.write.partitionBy("month").parquet((draft / _ARCHIVED).path)
-        if (live := draft / f"{_ARCHIVED}/month=none").exists():
-            live.move_to(draft / "base")
-        else:
-            (draft / "base").make()
-        draft.move_to(version)
-        self._file_archived(table)
+        versions = {table: self._next_version(table) for table in tables}
+        rows = {table: tables[table].select(*STORED[table].columns, "month") for table in tables}
+        with overridden(self.spark, _OPEN_MONTHS):
+            drafts = concurrently(self.spark, *(partial(_split, rows[table], versions[table]) for table in tables))
+        for table, draft in zip(tables, drafts, strict=True):
+            draft.move_to(versions[table])
+            self.file_archived(table)
+
+    def file_archived(self, table: str) -> None:
+        """Move a table's archived parts on to the archive folder, including any that a stop has left behind."""
+        versions = self.root / f"tables/{table}"
+        for number in versions.names():
+            if (archived := versions / f"{number}/{_ARCHIVED}").exists():
+                archived.move_to(self.root / f"archive/{table}/run={number}")
 
     def archive(self, table: str) -> DataFrame:
         """A table's archived rows with their ``month``. A filter on that opens only the month's folders."""
@@ -166,12 +171,6 @@ class Store(Tables):
             if self._current_version(table) is None:
                 self._next_version(table).publish(conform(super().read(table), table), within=_COPY)
 
-    def _file_archived(self, table: str) -> None:
-        versions = self.root / f"tables/{table}"
-        for number in versions.names():
-            if (archived := versions / f"{number}/{_ARCHIVED}").exists():
-                archived.move_to(self.root / f"archive/{table}/run={number}")
-
     def _next_version(self, table: str) -> Folder:
         versions = self.root / f"tables/{table}"
         return versions / f"{max(map(int, versions.names()), default=0) + 1:06d}"
@@ -187,5 +186,17 @@ def load_label(job: str, load: str) -> str:
     return f"{job}-{load}"
 
 
+def _split(rows: DataFrame, version: Folder) -> Folder:
+    """A draft of the version, with the rows that have no ``month`` as its content and all others set apart."""
+    draft = version.draft()
+    writer = rows.fillna("none", "month").write.partitionBy("month").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet((draft / _ARCHIVED).path)
+    if (live := draft / f"{_ARCHIVED}/month=none").exists():
+        live.move_to(draft / "base")
+    else:
+        (draft / "base").make()
+    return draft
+
+
 def _typed_nulls(table: str) -> str:
     return ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in STORED[table].columns.items())

@@ -40,3 +40,13 @@ def test_a_uniqueness_check_shuffles_a_fraction_of_the_stored_rows(spread_spark)
 def test_large_batches_get_the_same_verdicts(spark, folders, job, monkeypatch):
     monkeypatch.setattr(joins, "MOST_FINGERPRINTS", 0)
     assert_same_rows(rows_of(job(spark, folders["messy"])), select(folders["messy"], f"FROM {job.__name__}"))
+
+
+@pytest.mark.parametrize("batch_rows", [100, joins.MOST_FINGERPRINTS + 1])
+def test_rows_are_removed_by_key_without_shuffling_the_others(spread_spark, batch_rows):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    table = spread_spark.range(10_000).selectExpr("id AS place", "nullif(id DIV 2, 0) AS key")
+    batch = spread_spark.range(100).selectExpr("nullif(id % 50, 0) AS key")
+    left = joins.without_keys(table, batch, batch_rows, "key")
+    assert sorted(left.collect()) == [(0, None), (1, None), *((place, place // 2) for place in range(100, 10_000))]
+    assert shuffled_rows(left) < 1000

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from tarmac.plans.bookings.queries import book_round_trips, merge_duplicate_bookings
+from tarmac.plans.bookings.queries import book_round_trips, merge_duplicate_bookings, rebook_withdrawn_flights
 from tarmac.plans.crews.queries import assign_crews, release_crew_overlaps
+from tarmac.plans.upkeep.archiving import archive_flights
 from tarmac.plans.upkeep.queries import close_season
 from tarmac.sources.schemas import STORED, TABLES
 from tarmac.sources.store import Store
-from tests.support import assert_same_rows, rows_of, select, write_tables
+from tests.support import assert_same_rows, rows_of, select, shuffled_rows, write_tables
 
 PAID = (datetime(2024, 1, 1), "Card", "Bo")
 SHUTTLE = {
@@ -85,3 +86,39 @@ def test_closing_a_season_equals_the_three_loads_on_what_is_left(result, runner,
     ]
     expected = [select(source, f"SELECT '{job}', {key}, reason, {new} FROM {job}") for source, job, key, new in loads]
     assert_same_rows(result, sum(expected, []))
+
+
+def test_withdrawing_flights_shuffles_only_the_whole_rows_of_displaced_passengers(spread_spark, tmp_path, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    data = write_tables(
+        tmp_path / "data",
+        **SHUTTLE,
+        schedule_weekdays=[("ODD", 3)],
+        flights=[*BOTH_WAYS, (9, date(2024, 3, 25), "ODD", "small", "")],
+        bookings=[(50, 1, *PAID), (60, 9, *PAID)],
+        passengers=[(None, None, seat, None, 50 if seat else 60) for seat in range(2000)],
+    )
+    moved, replace_rows = [], Store.replace_rows
+
+    def measured(store, table, rows):
+        if table == "passengers" and store.spark is spread_spark:
+            moved.append((len(rows.collect()), shuffled_rows(rows) // 100))
+        replace_rows(store, table, rows)
+
+    monkeypatch.setattr(Store, "replace_rows", measured)
+    rebook_withdrawn_flights(spread_spark, data)
+    assert moved == [(1999, 0)]
+
+
+def test_a_lone_passenger_among_many_flown_bookings_is_archived_once(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        flights=BOTH_WAYS,
+        bookings=[(number, 1, *PAID) for number in range(5000)],
+        passengers=[(None, None, 1, None, 4999)],
+    )
+    store = Store(spark, data, str(tmp_path / "store"))
+    for _ in range(2):
+        archive_flights(store, date(2024, 4, 1), tables=["passengers"])
+    assert rows_of(store.archive("passengers")) == [(None, None, 1, None, 4999, "2024-03")]
+    assert store.passengers.isEmpty() and (store.root / "tables/passengers").names() == ["000001"]
