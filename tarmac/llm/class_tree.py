@@ -10,18 +10,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tarmac.llm.arrays import offsets_of
+from tarmac.llm.arrays import offsets_of, run_offsets
 
 _DIGIT_BITS = 5
 WIDTH = 1 << _DIGIT_BITS
 
+# The runs of this many first symbols are listed. Those of all others are searched for.
+_LISTED_SYMBOLS = 1 << 17
+
 
 @dataclass(frozen=True)
 class ClassTree:
     """Each run's first symbol, first path, depth and log prior, and for each level the classes that span runs.
 
     ``biases`` has the log priors of the branches of those ``mixed`` classes, and a last row for all other classes,
-    whose branches are equally likely.
+    whose branches are equally likely. ``listed_runs`` has the run of each of the most frequent symbols.
     """
 
     firsts: np.ndarray
@@ -30,6 +33,7 @@ class ClassTree:
     log_priors: np.ndarray
     mixed: list[np.ndarray]
     biases: list[np.ndarray]
+    listed_runs: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, repeats: np.ndarray) -> "ClassTree":
@@ -46,23 +50,33 @@ class ClassTree:
             shares = branches / np.maximum(branches.sum(axis=1, keepdims=True), counts.min())
             mixed.append(np.append(classes, np.iinfo(np.int64).max))
             biases.append(np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0).astype(np.float32))
-        return cls(offsets_of(repeats), paths, depths, log_priors, mixed, biases)
+        firsts = offsets_of(repeats)
+        listed_runs = np.searchsorted(firsts, np.arange(min(firsts[-1], _LISTED_SYMBOLS)), "right") - 1
+        return cls(firsts, paths, depths, log_priors, mixed, biases, listed_runs)
 
     def runs_of(self, symbols: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.firsts, symbols, "right") - 1
+        runs = self.listed_runs.take(symbols, mode="clip")
+        others = np.flatnonzero(symbols >= len(self.listed_runs))
+        runs[others] = np.searchsorted(self.firsts, symbols[others], "right") - 1
+        return runs
+
+    def descend(self, symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level: which symbols reach it, a number for their class, its row of ``biases``, and their branch.
 
-    def descend(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: which symbols reach it, a number for their class, its branches' log priors, their branch."""
+        The symbols must ascend. Their depths then do too, so those that reach a level are always the last ones.
+        """
         runs = self.runs_of(symbols)
         depths, deepest = self.depths[runs], self.depths[-1]
         paths = self.paths[runs] + (symbols - self.firsts[runs] << _DIGIT_BITS * (deepest - depths))
-        for level in range(depths.max()):
-            reaching = np.flatnonzero(depths > level)
+        for level in range(depths[-1]):
+            reaching = slice(depths.searchsorted(level, "right"), None)
             prefixes = paths[reaching] >> _DIGIT_BITS * (deepest - level - 1)
             classes = prefixes >> _DIGIT_BITS
-            rows = np.searchsorted(self.mixed[level], classes)
-            bias = self.biases[level].take(np.where(self.mixed[level][rows] == classes, rows, -1), axis=0)
-            yield reaching, classes + WIDTH**level, bias, prefixes & WIDTH - 1
+            offsets = run_offsets(classes)
+            distinct = classes[offsets[:-1]]
+            rows = self.mixed[level].searchsorted(distinct)
+            rows[self.mixed[level][rows] != distinct] = len(self.mixed[level]) - 1
+            yield reaching, classes + WIDTH**level, rows.repeat(offsets[1:] - offsets[:-1]), prefixes & WIDTH - 1
 
 
 def _depths(log_priors: np.ndarray, repeats: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ unseen words occur, so they keep their smoothed share after any history. The voc
 with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -24,6 +24,7 @@ from tarmac.llm.arrays import (
     offsets_of,
     per_text,
     portions,
+    run_offsets,
     run_sums,
     struct_of,
     text_portions,
@@ -56,6 +57,10 @@ STEPS = 4
 _WIDE, _RARE = 0xFFFE, 0xFFFF
 _SEQUENCE = ("symbols", "wide_symbols", "rare_symbols")
 
+# Changes to the weights travel in packed ranges of this many rows, since Spark pays for every row and every element.
+_RANGE_ROWS = 4096
+_CHANGES = "first_row bigint, rows binary, seen binary, change binary"
+
 _PORTION_BYTES = 4 << 20
 
 
@@ -97,19 +102,21 @@ def score_documents(
     shared = docs.sparkSession.sparkContext.broadcast(model.arrays())
 
     @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double, score double")
-    def score(sequences: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trained = MaxEntModel.from_arrays(shared.value)
-        symbols, sizes = _unpack(*sequences.flatten())
-        known = symbols != unseen
-        shares = run_sums(np.log10(np.where(known, 1 - unseen_share, unseen_share)), sizes)
-        by_count = known * trained.tree.log_priors[trained.tree.runs_of(symbols * known)]
-        by_model = trained.log_probabilities(np.where(known, symbols, UNSEEN), sizes)
-        return struct_of(
-            n_tokens=sizes,
-            n_known=run_sums(known, sizes),
-            base_score=shares + run_sums(by_count, sizes) / np.log(10),
-            score=shares + run_sums(by_model, sizes) / np.log(10),
-        )
+        log_probabilities = trained.scorer()
+        for sequences in batches:
+            symbols, sizes = _unpack(*sequences.flatten())
+            known = symbols != unseen
+            shares = run_sums(np.log10(np.where(known, 1 - unseen_share, unseen_share)), sizes)
+            by_count = known * trained.tree.log_priors[trained.tree.runs_of(symbols * known)]
+            by_model = log_probabilities(np.where(known, symbols, UNSEEN), sizes)
+            yield struct_of(
+                n_tokens=sizes,
+                n_known=run_sums(known, sizes),
+                base_score=shares + run_sums(by_count, sizes) / np.log(10),
+                score=shares + run_sums(by_model, sizes) / np.log(10),
+            )
 
     return with_fields(encoded, score(F.struct(*_SEQUENCE))).select(
         "doc_id",
@@ -138,7 +145,7 @@ def train(model: MaxEntModel, sequences: DataFrame, shards: int, steps: int = ST
     drawn = sequences.select("draw", *_SEQUENCE)
     dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw DIV {steps}, {shards}))"))
     for step in range(steps):
-        _learn_together(model, dealt.where(f"pmod(draw, {steps}) = {step}").distinct(), shards)
+        _learn_together(model, dealt.where(f"pmod(draw, {steps}) = {step}"), shards)
     return model
 
 
@@ -149,18 +156,41 @@ def _learn_together(model: MaxEntModel, dealt: DataFrame, shards: int) -> None:
         shard = shard.sort_by("draw")
         parts = (shard[own] for own in portions(pc.binary_length(shard["symbols"]).to_numpy() // 2, SHARD_TOKENS))
         unpacked = (_unpack(*(part[name].combine_chunks() for name in _SEQUENCE)) for part in parts)
-        rows, seen, change = MaxEntModel.from_arrays(shared.value).learn_portions(unpacked)
-        return pa.table({"row": rows, "seen": seen, "change": cut_lists(change.ravel(), np.full(len(rows), WIDTH))})
-
-    tasks = dealt.repartitionById(shards, "shard").groupBy("shard")
-    changes = tasks.applyInArrow(learn, "row bigint, seen bigint, change array<smallint>")
-    means = (F.rint(F.sum(F.col("change")[at] * F.col("seen")) / F.sum("seen")) for at in range(WIDTH))
-    mixed = changes.groupBy("row").agg(F.sum("seen"), F.array(*means).cast("array<smallint>"))
-    for rows, seen, change in (batch.columns for batch in mixed.toArrow().to_batches()):
-        model.update(rows.to_numpy(), seen.to_numpy(), change.flatten().to_numpy().reshape(-1, WIDTH))
+        return pa.table(_pack_changes(*MaxEntModel.from_arrays(shared.value).learn_portions(unpacked)))
+
+    changes = dealt.repartitionById(shards, "shard").distinct().groupBy("shard").applyInArrow(learn, _CHANGES)
+    mixed = changes.groupBy("first_row").applyInArrow(_average, _CHANGES)
+    for rows, seen, change in _unpack_changes(mixed.toArrow().to_batches()):
+        model.update(rows, seen, change)
     shared.destroy()
 
 
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of the shards' changes to one range of rows, each weighted by how often its shard saw the row."""
+    totals, sums = np.zeros(_RANGE_ROWS, np.int64), np.zeros((_RANGE_ROWS, WIDTH), np.int64)
+    for rows, seen, change in _unpack_changes(batches):
+        first_row = rows[0] // _RANGE_ROWS * _RANGE_ROWS
+        totals[rows - first_row] += seen
+        sums[rows - first_row] += change * seen[:, None]
+    rows = np.flatnonzero(totals)
+    yield _pack_changes(first_row + rows, totals[rows], np.rint(sums[rows] / totals[rows, None]).astype(np.int16))
+
+
+def _pack_changes(rows: np.ndarray, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    first_rows = rows // _RANGE_ROWS * _RANGE_ROWS
+    offsets = run_offsets(first_rows)
+    sizes = np.diff(offsets)
+    packed = {"rows": _pack(rows, sizes), "seen": _pack(seen, sizes), "change": _pack(change.ravel(), sizes * WIDTH)}
+    return pa.record_batch({"first_row": first_rows[offsets[:-1]], **packed})
+
+
+def _unpack_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for packed in batch.to_pylist():
+            rows, seen = (np.frombuffer(packed[name], np.int64) for name in ("rows", "seen"))
+            yield rows, seen, np.frombuffer(packed["change"], np.int16).reshape(-1, WIDTH)
+
+
 def _unpack(narrow: pa.Array, wide: pa.Array, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(narrow)
     marks = data.view(np.uint16)
@@ -193,7 +223,9 @@ def _encode(texts: DataFrame, ranked: DataFrame, vocabulary: "_Vocabulary") -> D
 
     rare = encoded.selectExpr("row", "posexplode(rare_words) AS (place, word)").join(ranked, "word", "left")
     found = F.struct("place", F.coalesce("symbol", F.lit(vocabulary.unseen)).alias("symbol"))
-    rare = rare.groupBy("row").agg(F.sort_array(F.collect_list(found))["symbol"].alias("rare_symbols"))
+    # A text's rare words lie in different tasks after the join, so gathering them before the shuffle saves nothing.
+    rare = rare.repartition("row").groupBy("row")
+    rare = rare.agg(F.sort_array(F.collect_list(found))["symbol"].alias("rare_symbols"))
     complete = encoded.drop("rare_words").join(rare, "row", "left").drop("row")
     return materialize(complete.withColumn("rare_symbols", F.coalesce("rare_symbols", F.array())))
 

@@ -5,10 +5,9 @@ its path. Each feature of the history is hashed with the class to one row of a w
 short rows however large the vocabulary is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import iadd
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -26,8 +25,14 @@ UNSEEN = -2
 HASH_BITS = 16
 
 _HISTORY = max(map(max, TEMPLATES))
-_BATCH_TOKENS = 4096
+_PREFIXES = sorted({own[: at + 1] for own in TEMPLATES for at in range(len(own))})
+_BATCH_BITS = 12
+_BATCH_TOKENS = 1 << _BATCH_BITS
 _START = -1
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# A batch's scores are worked out for this many tokens at a time, so that their rows stay in the processor's cache.
+_BLOCK_TOKENS = 2048
 
 # Weights are kept and shipped as whole multiples of this, in a range in which those of a token add up within 16 bits.
 _UNIT = np.float32(2**-10)
@@ -71,13 +76,13 @@ class MaxEntModel:
 
         ``UNSEEN`` gets 0, and features that contain it are left out, since their rows hold only others' weights.
         """
-        sequence, places = _with_starts(symbols, sizes)
-        result = np.zeros(len(places))
-        for batch in _batches(np.flatnonzero(symbols != UNSEEN), symbols):
-            for tokens, _, scores, outcomes in self._factors(sequence, places[batch]):
-                chosen = scores.take(np.arange(0, scores.size, WIDTH) + outcomes)
-                result[batch[tokens]] += chosen - np.log(np.einsum("ij->i", np.exp(scores, out=scores)))
-        return result
+        return self.scorer()(symbols, sizes)
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """``log_probabilities`` for many calls, which share one copy of the present weights."""
+        weights = _aligned(len(self.weights) + 1, np.int16)
+        weights[:-1], weights[-1] = self.weights, 0
+        return partial(self._score, weights)
 
     def learn(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``learn_portions`` for texts that fit in memory together."""
@@ -91,74 +96,143 @@ class MaxEntModel:
         A token's gradient is its true outcome less the model's distribution. One outcome that is drawn from that
         distribution, by the Gumbel-max trick, estimates it without bias, so a step writes two weights per row.
         """
-        model = MaxEntModel(self.tree, _aligned_floats(self.weights), self.seen.copy())
+        values = np.multiply(self.weights, _UNIT, out=_aligned(len(self.weights), np.float32))
+        model = MaxEntModel(self.tree, values, self.seen)
         for symbols, sizes in portions:
+            # Narrow counters leave more of the processor's cache to the weights.
+            most_seen = model.seen.max() + len(symbols) * self.tree.depths[-1]
+            model.seen = model.seen.astype(np.int32 if most_seen < 2**31 else np.int64)
             model._pass_over(symbols, sizes)
         rows = np.flatnonzero(model.seen != self.seen)
-        reached = np.rint(model.weights[rows]).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT).astype(np.int16)
-        return rows, (model.seen - self.seen)[rows], reached - self.weights[rows]
+        values /= _UNIT
+        change = np.rint(values, out=values).clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=values).astype(np.int16)
+        change -= self.weights
+        return rows, (model.seen - self.seen)[rows], change.take(rows, axis=0)
 
     def update(self, rows: np.ndarray, seen: np.ndarray, change: np.ndarray) -> None:
         """Apply what ``learn`` returned, or an average of that over several shards."""
         self.seen[rows] += seen
         self.weights[rows] += change
 
+    def _score(self, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Features that are left out get a row beyond the table, where ``weights`` ends in a row of zeros."""
+        sequence, places = _with_starts(symbols, sizes)
+        result = np.zeros(len(places))
+        room, score_room = _Room(np.int16), _Room(np.float32)
+        for batch in _batches(np.flatnonzero(symbols != UNSEEN), symbols):
+            history, sums = _history(sequence, places[batch]), np.zeros(len(batch))
+            unseen = history == UNSEEN
+            left_out = np.array([unseen[list(own)].any(axis=0) for own in TEMPLATES])
+            templates, spoilt = np.divmod(np.flatnonzero(left_out), len(batch))
+            for tokens, features, biases, bias_rows, outcomes in self._factors(history):
+                reaching = spoilt >= tokens.start
+                features[templates[reaching], spoilt[reaching] - tokens.start] = len(self.weights)
+                chosen, totals = np.empty((2, len(outcomes)), np.float32)
+                for block in _blocks(len(outcomes)):
+                    scores = score_room.copy(room.sum_rows(weights, features[:, block]))
+                    scores *= _UNIT
+                    scores += score_room.rows(biases, bias_rows[block])
+                    chosen[block] = scores.take(np.arange(0, scores.size, WIDTH) + outcomes[block])
+                    np.einsum("ij->i", np.exp(scores, out=scores), out=totals[block])
+                sums[tokens] += chosen - np.log(totals)
+            result[batch] = sums
+        return result
+
     def _pass_over(self, symbols: np.ndarray, sizes: np.ndarray) -> None:
         sequence, places = _with_starts(symbols, sizes)
         dice = np.random.default_rng(len(places))
         dice.shuffle(places)
         noise = dice.gumbel(size=2 * _BATCH_TOKENS * WIDTH).astype(np.float32)
+        room = _Room(np.float32)
         for batch in _batches(places, sequence):
-            for _, features, scores, outcomes in self._factors(sequence, batch):
-                scores += noise[dice.integers(len(noise) // 2) :][: scores.size].reshape(scores.shape)
-                drawn = scores.argmax(axis=1)
-                for rows in features:
-                    self._descend(rows, outcomes, drawn)
-
-    def _factors(self, sequence: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """For each level: the tokens that reach it, the rows of their features, all scores, and the true outcomes."""
-        before = {back: sequence[places - back] for back in range(1, _HISTORY + 1)}
-        contexts = [reduce(lambda key, back: scramble(key + before[back].view(np.uint64)), own, 1) for own in TEMPLATES]
-        untrained = [np.logical_or.reduce([before[back] == UNSEEN for back in own]) for own in TEMPLATES]
-        for tokens, classes, scores, outcomes in self.tree.descend(sequence[places]):
-            given, bits = classes.view(np.uint64), self.hash_bits
-            features = [at << bits | _hash(context[tokens] + given, bits) for at, context in enumerate(contexts)]
-            shifts = reduce(iadd, map(self._weights_of, features, (left_out[tokens] for left_out in untrained)))
-            scores += shifts * _UNIT
-            yield tokens, features, scores, outcomes
-
-    def _weights_of(self, rows: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-        weights = self.weights.take(rows, axis=0)
-        if left_out.any():
-            weights[np.flatnonzero(left_out)] = 0
-        return weights
-
-    def _descend(self, rows: np.ndarray, outcomes: np.ndarray, drawn: np.ndarray) -> None:
-        earlier = self.seen.take(rows)
-        np.add.at(self.seen, rows, 1)
-        seen, firsts = self.seen.take(rows), rows * WIDTH
-        steps = (_LEARNING_RATE / _UNIT / (np.sqrt(seen + _WARM_UP) + _DAMPING * (seen - earlier))).astype(np.float32)
-        np.add.at(self.weights.ravel(), firsts + outcomes, steps)
-        np.add.at(self.weights.ravel(), firsts + drawn, -steps)
+            for _, features, biases, bias_rows, outcomes in self._factors(_history(sequence, batch)):
+                own_noise = noise[dice.integers(len(noise) // 2) :][: len(outcomes) * WIDTH].reshape(-1, WIDTH)
+                drawn = np.empty_like(outcomes)
+                for block in _blocks(len(outcomes)):
+                    scores = room.sum_rows(self.weights, features[:, block])
+                    scores += room.rows(biases, bias_rows[block])
+                    scores += own_noise[block]
+                    drawn[block] = scores.argmax(axis=1)
+                self._descend(features, outcomes, drawn)
+
+    def _factors(self, history: np.ndarray) -> Iterator[tuple]:
+        """For each level: the tokens that reach it, their features' rows, its biases, their rows, and the outcomes."""
+        keys = {(): 1}
+        for prefix in _PREFIXES:
+            keys[prefix] = scramble(keys[prefix[:-1]] + history[prefix[-1]].view(np.uint64))
+        contexts, bits = np.array([keys[own] for own in TEMPLATES]), self.hash_bits
+        contexts *= _MULTIPLIER
+        first_rows = np.arange(len(TEMPLATES), dtype=np.uint64) << bits
+        for level, (tokens, classes, bias_rows, outcomes) in enumerate(self.tree.descend(history[0])):
+            given = classes.view(np.uint64) * _MULTIPLIER
+            features = np.empty((len(TEMPLATES), len(given)), np.uint64)
+            for rows, context, first_row in zip(features, contexts[:, tokens], first_rows, strict=True):
+                np.add(context, given, out=rows)
+                rows >>= 64 - bits
+                rows |= first_row
+            yield tokens, features.view(np.int64), self.tree.biases[level], bias_rows, outcomes
+
+    def _descend(self, features: np.ndarray, outcomes: np.ndarray, drawn: np.ndarray) -> None:
+        weights, ones = self.weights.ravel(), np.ones(len(outcomes), self.seen.dtype)
+        for rows in features:
+            earlier = self.seen.take(rows, mode="clip")
+            np.add.at(self.seen, rows, ones)
+            seen = self.seen.take(rows, mode="clip")
+            steps = seen.astype(np.float64)
+            steps += _WARM_UP
+            np.sqrt(steps, out=steps)
+            steps += _DAMPING * (seen - earlier).astype(np.float64)
+            steps, firsts = np.divide(_LEARNING_RATE, steps, out=steps).astype(np.float32), rows * WIDTH
+            np.add.at(weights, firsts + outcomes, steps)
+            np.subtract.at(weights, np.add(firsts, drawn, out=firsts), steps)
+
+
+class _Room:
+    """Two arrays that every block of tokens uses again: one for its sums, and one for the rows that are added."""
+
+    def __init__(self, kind: type):
+        self._sums, self._rows = _aligned(_BLOCK_TOKENS, kind), _aligned(_BLOCK_TOKENS, kind)
+
+    def rows(self, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return table.take(rows, 0, self._rows[: len(rows)], "clip")
+
+    def sum_rows(self, table: np.ndarray, features: np.ndarray) -> np.ndarray:
+        sums = table.take(features[0], 0, self._sums[: features.shape[1]], "clip")
+        for rows in features[1:]:
+            sums += self.rows(table, rows)
+        return sums
+
+    def copy(self, values: np.ndarray) -> np.ndarray:
+        sums = self._sums[: len(values)]
+        sums[:] = values
+        return sums
 
 
 def _batches(places: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
     """Consecutive batches of the places, each ordered by symbol, so that neighbours take like paths down the tree."""
     for start in range(0, len(places), _BATCH_TOKENS):
         batch = places[start : start + _BATCH_TOKENS]
-        yield batch[np.sort(symbols[batch] * _BATCH_TOKENS + np.arange(len(batch))) % _BATCH_TOKENS]
+        order = symbols.take(batch) << _BATCH_BITS | np.arange(len(batch))
+        order.sort()
+        yield batch.take(order & _BATCH_TOKENS - 1)
+
+
+def _blocks(tokens: int) -> Iterator[slice]:
+    return (slice(start, start + _BLOCK_TOKENS) for start in range(0, tokens, _BLOCK_TOKENS))
 
 
-def _aligned_floats(weights: np.ndarray) -> np.ndarray:
-    """A copy whose rows start at multiples of their size, so that reading one fetches no further cache line."""
-    spare = np.empty(weights.size + WIDTH, np.float32)
-    copy = spare[-spare.ctypes.data // spare.itemsize % WIDTH :][: weights.size].reshape(weights.shape)
-    copy[:] = weights
-    return copy
+def _aligned(rows: int, kind: type) -> np.ndarray:
+    """An empty table whose rows start at multiples of their size, so that reading one fetches no further cache line."""
+    spare = np.empty((rows + 1) * WIDTH, kind)
+    return spare[-spare.ctypes.data // spare.itemsize % WIDTH :][: rows * WIDTH].reshape(rows, WIDTH)
 
 
-def _hash(features: np.ndarray, bits: int) -> np.ndarray:
-    return (features * np.uint64(0x9E3779B97F4A7C15) >> (64 - bits)).view(np.int64)
+def _history(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The symbols at the places in row 0, and in each further row those that are so many places back."""
+    history, earliest = np.empty((_HISTORY + 1, len(places)), np.int64), places - _HISTORY
+    for back, row in enumerate(history):
+        sequence[_HISTORY - back :].take(earliest, out=row, mode="clip")
+    return history
 
 
 def _with_starts(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

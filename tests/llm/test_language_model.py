@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.llm import language_model
 from tarmac.llm.arrays import scramble
 from tarmac.llm.class_tree import WIDTH
 from tarmac.llm.language_model import MOST_HASH_BITS, hash_bits_for, score_documents
 from tarmac.llm.maxent import HASH_BITS, TEMPLATES, MaxEntModel
 from tarmac.llm.queries import language_model_scores
 from tests.llm import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 
 def test_counts_are_exact_and_the_model_improves_on_them(spark, corpus, texts):
@@ -104,3 +105,29 @@ def test_many_shards_learn_a_skip_dependency_alike_under_any_partitioning(spread
     assert_same_rows([row[:6] for row in one], brute_force.count_scores(docs))
     # Knowing only the word before leaves 8, 40 and 8 choices; knowing the key leaves one for the value.
     assert max(row.perplexity for row in one if row.held_out) < (8 * 40 * 8) ** (1 / 3)
+
+
+def test_shards_are_averaged_exactly_without_a_shuffled_row_per_row_of_weights(spread_spark, monkeypatch):
+    spread_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = np.random.default_rng(0).zipf(1.2, (3, 5000)) % 3000
+    sequences = spread_spark.createDataFrame(
+        2 * [(draw, text.astype(np.uint16).tobytes(), b"", []) for draw, text in enumerate(texts)],
+        "draw bigint, symbols binary, wide_symbols binary, rare_symbols array<bigint>",
+    )
+    model = MaxEntModel.from_counts(np.arange(3000, 0, -1) + 0.5, hash_bits=11)
+    totals, sums = np.zeros(model.seen.shape), np.zeros(model.weights.shape)
+    for rows, seen, change in (model.learn(text, np.array([len(text)])) for text in texts):
+        totals[rows] += seen
+        sums[rows] += change * seen[:, None]
+    moved, to_arrow = [], type(sequences).toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        if frame.sparkSession is spread_spark:
+            moved.append(shuffled_rows(frame))
+        return table
+
+    monkeypatch.setattr(type(sequences), "toArrow", measured)
+    language_model.train(model, sequences, shards=3, steps=1)
+    assert (model.seen == totals).all() and (model.weights == np.rint(sums / totals.clip(1)[:, None])).all()
+    assert 0 < sum(moved) < 30
